@@ -1,0 +1,150 @@
+"""Searches for similar users whose work stays linear even if everyone rated the same movie."""
+
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastekin.functions.hashing import bucket
+from tastekin.functions.ratings import rounded
+from tastekin.operators.cleaning import PAIR
+from tastekin.operators.joins import lookup, spread
+from tastekin.operators.neighbours import nearest_first, vector_overlap
+from tastekin.operators.overlap import Overlap
+from tastekin.operators.ranking import top_per_group
+from tastekin.operators.strips import Strip, places
+from tastekin.sources.scratch import materialize
+
+# Accounts with equal sets are listed in packs of about this many.
+_PACK_SIZE = 1000
+
+
+def _most_promising(strip: Strip, n: int) -> list[np.ndarray]:
+    partial_sum = strip.total()
+    kept = np.flatnonzero(places(strip.row, partial_sum) <= n)
+    return [strip.of_subject()[kept], strip.of_partner()[kept], partial_sum[kept]]
+
+
+def approximate_neighbours(
+    vectors: DataFrame, k: int, voices: int = 128, candidates_per_place: int = 2
+) -> DataFrame:
+    """Most of each user's ``k`` nearest like-minded neighbours, with their exact similarity.
+
+    A movie introduces its raters only to the ``voices`` users who feel most strongly for it and
+    the ``voices`` most strongly against. The best candidates by these products get the products
+    that were left out added, and are ranked again.
+    """
+    entries = vectors.where("unit_deviation != 0").select(*PAIR, "unit_deviation")
+    loudest_first = [F.abs("unit_deviation").desc(), "user_id"]
+    sided = entries.selectExpr("*", "unit_deviation > 0 AS is_for")
+    loud = top_per_group(sided, ["item_id", "is_for"], loudest_first, voices)
+    loud = materialize(loud.select(entries.columns), "loud-entries")
+    n = candidates_per_place * k
+    candidates = vector_overlap(entries, loud).reduce(
+        partial(_most_promising, n=n),
+        "user_id bigint, neighbour_id bigint, similarity double",
+        merge=lambda rows: top_per_group(rows, ["user_id"], nearest_first(), n).drop("rank"),
+    )
+    candidates = materialize(candidates, "candidates")
+
+    quiet = materialize(entries.join(loud, PAIR, "left_anti"), "quiet-entries")
+    on_crowded = lookup(entries, quiet.select("item_id").distinct(), "item_id", "left_semi")
+    left_out = lookup(
+        lookup(on_crowded, candidates.drop("similarity"), "user_id"),
+        quiet.toDF("neighbour_id", "item_id", "quiet_weight"),
+        ["neighbour_id", "item_id"],
+    ).selectExpr("user_id", "neighbour_id", "unit_deviation * quiet_weight AS similarity")
+    exact = (
+        candidates.unionByName(left_out)
+        .groupBy("user_id", "neighbour_id")
+        .agg(rounded(F.sum("similarity")).alias("similarity"))
+        .where("similarity > 0")
+    )
+    ranked = top_per_group(exact, ["user_id"], nearest_first(), k)
+    return ranked.select("user_id", "neighbour_id", "rank", "similarity")
+
+
+def _equal_set_groups(pairs: DataFrame) -> DataFrame:
+    """``user_id, set_size, leader, group_size``; the smallest id leads the users of equal sets."""
+    fingerprint = ["set_size", "low_bits", "high_bits"]
+    users = pairs.groupBy("user_id").agg(
+        F.expr("count(*) AS set_size"),
+        F.expr("bit_xor(xxhash64(item_id, 'low')) AS low_bits"),
+        F.expr("bit_xor(xxhash64(item_id, 'high')) AS high_bits"),
+    )
+    groups = users.groupBy(fingerprint).agg(
+        F.min("user_id").alias("leader"), F.count("*").alias("group_size")
+    )
+    return lookup(users, groups, fingerprint).drop("low_bits", "high_bits")
+
+
+def _comparable_sizes(strip: Strip, threshold: float) -> list[np.ndarray]:
+    """Pairs whose sizes allow the similarity, with the user of the smaller set first."""
+    a, b = strip.of_subject(), strip.of_partner()
+    size_a, size_b = strip.of_subject("set_size"), strip.of_partner("set_size")
+    kept = np.minimum(size_a, size_b) / np.maximum(size_a, size_b) >= threshold
+    smaller, larger = np.where(size_a <= size_b, a, b), np.where(size_a <= size_b, b, a)
+    return [smaller[kept], larger[kept], (size_a + size_b)[kept]]
+
+
+def _minhash_candidates(pairs: DataFrame, threshold: float, bands: int, rows: int) -> DataFrame:
+    """``user_id, other_id, sizes`` of the users who agree on all ``rows`` min-hashes of a band."""
+    minima = ", ".join(f"min(xxhash64(item_id, band, {row}))" for row in range(rows))
+    buckets = (
+        pairs.selectExpr("*", f"explode(sequence(1, {bands})) AS band")
+        .groupBy("user_id", "band")
+        .agg(F.expr(f"xxhash64({minima}) AS link"), F.count("*").alias("set_size"))
+        .selectExpr("user_id AS subject", "link", "set_size")
+    )
+    buckets = materialize(buckets, "buckets")
+    shared = buckets.groupBy("link").count().where("count > 1").select("link")
+    buckets = materialize(lookup(buckets, shared, "link", "left_semi"), "shared-buckets")
+    return Overlap(buckets, buckets.withColumnRenamed("subject", "partner"), np.less).reduce(
+        partial(_comparable_sizes, threshold=threshold),
+        "user_id bigint, other_id bigint, sizes bigint",
+    )
+
+
+def _member_pairs(similar: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of leaders into the pairs of their members, a pack against a pack per row."""
+    packs = members.groupBy(
+        "leader", bucket("user_id", F.expr(f"ceil(group_size / {_PACK_SIZE})")).alias("pack")
+    ).agg(F.collect_list("user_id"))
+    packed = lookup(packs.toDF("user_id", "pack", "ones"), similar, "user_id")
+    packed = lookup(packed, packs.toDF("other_id", "other_pack", "others"), "other_id")
+    return (
+        spread(packed, "user_id", "pack", "other_id", "other_pack")
+        .withColumn("one", F.explode("ones"))
+        .withColumn("other", F.explode("others"))
+        .where("user_id != other_id OR one < other")
+        .selectExpr(
+            "least(one, other) AS user_a", "greatest(one, other) AS user_b", "n_common", "similarity"
+        )
+    )
+
+
+def near_duplicate_users(
+    pairs: DataFrame, threshold: float = 0.5, bands: int = 48, rows_per_band: int = 3
+) -> DataFrame:
+    """Users ``user_a < user_b`` whose sets of movies have a Jaccard similarity of ``threshold``.
+
+    Equal sets are found by a 128-bit fingerprint and searched only once. MinHash bands propose
+    the other pairs, which are then counted exactly. The defaults miss 1 in 600 pairs of
+    similarity 0.5, and fewer above.
+    """
+    pairs = materialize(pairs, "pairs")
+    members = materialize(_equal_set_groups(pairs), "members")
+    leaders = members.where("user_id = leader")
+    distinct_sets = lookup(pairs, leaders.select("user_id"), "user_id", "left_semi")
+    candidates = _minhash_candidates(distinct_sets, threshold, bands, rows_per_band)
+    probes = lookup(pairs, materialize(candidates, "candidates"), "user_id")
+    similar = (
+        lookup(probes, pairs.toDF("other_id", "item_id"), ["other_id", "item_id"], "left_semi")
+        .groupBy("user_id", "other_id", "sizes")
+        .agg(F.count("*").alias("n_common"))
+        .selectExpr("user_id", "other_id", "n_common", "n_common / (sizes - n_common) AS similarity")
+        .where(f"similarity >= {threshold}D")
+    )
+    equal = leaders.where("group_size > 1").selectExpr("user_id", "user_id", "set_size", "1D")
+    return _member_pairs(similar.union(equal), members)
