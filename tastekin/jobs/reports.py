@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tastekin.jobs.imports import parse_delivery
 from tastekin.operators.baseline_evaluation import simple_predictor_errors
 from tastekin.operators.capacity import NEIGHBOURHOOD_SIZES, memory_per_user
-from tastekin.operators.cleaning import latest_ratings, valid_ratings
+from tastekin.operators.cleaning import valid_ratings
 from tastekin.operators.deviations import taste_vectors
 from tastekin.operators.neighbour_evaluation import (
     errors_by_k,
@@ -73,7 +73,7 @@ def evaluate_sparse_neighbourhoods(
     ks: Sequence[int] = (100, LARGE_K),
 ) -> DataFrame:
     """Report the test error when neighbours who rated a movie at their own mean have no vote."""
-    vectors = taste_vectors(latest_ratings(_valid(spark, train)))
+    vectors = taste_vectors(_valid(spark, train))
     return write_summary(errors_by_k(vectors, _valid(spark, test), ks, sparse_rules=True), report)
 
 
@@ -90,7 +90,7 @@ def evaluate_delivery(
         parsed.where("status != 'ok'"), ImportedRatings.KEYS
     )
     train, test = (parsed.where(f"status = 'ok' AND file_role = '{r}'") for r in ("train", "test"))
-    vectors = taste_vectors(latest_ratings(train, recency=ImportedRatings.KEYS))
+    vectors = taste_vectors(train, recency=ImportedRatings.KEYS)
     result = errors_by_k(vectors, test, [k], sparse_rules=True).select(
         "k",
         vectors.agg(F.count("*")).scalar().alias("n_train"),

@@ -17,12 +17,9 @@ from tastekin.operators.alternating import biases
 from tastekin.operators.cleaning import hold_out
 from tastekin.operators.joins import lookup, union_all
 from tastekin.operators.ranking import running_totals
+from tastekin.settings import HOT_KEY_ROWS
 from tastekin.sources.scratch import materialize
 
-# ALS solves for each user and movie in one place. One with more ratings than this is trained as
-# several, each with a share of the ratings, and gets the mean of their factors.
-MAX_RATINGS_PER_NODE = 50_000
-
 _RATINGS_PER_BLOCK = 5_000_000
 
 
@@ -78,9 +75,14 @@ class FactorModel:
 
 
 class FactorTraining:
-    """Ratings made ready for ALS, for any number of fits: biases removed, ids made 32-bit."""
+    """Ratings made ready for any number of ALS fits: biases removed, ids turned into node numbers.
+
+    ALS solves for each node in one place. A hot user or movie is therefore trained as several
+    nodes, each with a share of the ratings, and gets the mean of their factors.
+    """
 
-    def __init__(self, ratings: DataFrame, max_per_node: int = MAX_RATINGS_PER_NODE):
+    def __init__(self, ratings: DataFrame):
+        max_per_node = HOT_KEY_ROWS.of(ratings.sparkSession)
         ratings = materialize(ratings, "ratings")
         self._n_ratings, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
         self._overall = ratings.selectExpr(f"coalesce(avg(rating), {MID_RATING}D) AS global_mean")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastekin.functions.ratings import LIKED_FROM
 from tastekin.operators.cleaning import PAIR
-from tastekin.operators.deviations import with_deviation
+from tastekin.operators.deviations import unit_deviations
 from tastekin.operators.joins import lookup
 from tastekin.sources.scratch import materialize
 
@@ -16,12 +16,12 @@ SIGNALS = {"user_id": ("label", "rating"), "item_id": ("label", "rating", "devia
 
 
 def like_probabilities(ratings: DataFrame, pairs: DataFrame, shrinkage: float = 3.0) -> DataFrame:
-    """``user_id, item_id, probability`` for ``pairs``, learned from one rating per user and movie.
+    """``user_id, item_id, probability`` for ``pairs``, learned from the latest valid ratings.
 
     A feature is a mean's offset from the overall one, pulled towards 0 by ``shrinkage`` imaginary
     ratings. A training row is left out of its own features, as a new row would be.
     """
-    rows = with_deviation(ratings).selectExpr(
+    rows = unit_deviations(ratings).selectExpr(
         *PAIR, "rating", "deviation", f"double(rating >= {LIKED_FROM}) AS label"
     )
     rows = materialize(rows, "signals")

@@ -11,27 +11,25 @@ from tastekin.operators.cleaning import PAIR, unrated
 from tastekin.operators.neighbours import count_users, rank_partners
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.shortlists import LIST_LENGTH, RankedLists, movies_per_user
-from tastekin.operators.similarity import jaccard, user_overlap, with_set_size
-from tastekin.operators.strips import Strip, places
+from tastekin.operators.similarity import jaccard, rated_sets, user_overlap
+from tastekin.operators.strips import Strip, best_per_group
 from tastekin.sources.scratch import materialize
 
 
 def _most_backed(strip: Strip, n: int) -> list[np.ndarray]:
     backing = np.round(strip.total(lambda similarity, _: similarity), DECIMALS)
-    pairs = np.flatnonzero(~np.isnan(backing))
-    rank = places(strip.row[pairs], backing[pairs])
-    pairs, rank = pairs[rank <= n], rank[rank <= n]
-    return [strip.of_subject()[pairs], strip.of_partner()[pairs], backing[pairs], rank]
+    best, rank = best_per_group(strip.row, backing, n, ~np.isnan(backing))
+    return [*strip.ids(best), backing[best], rank]
 
 
-def likely_next_items(pairs: DataFrame, k: int = 30, n: int = LIST_LENGTH) -> DataFrame:
-    """``user_id, rank, item_id, score`` from distinct pairs of a user and a rated movie.
+def likely_next_items(ratings: DataFrame, k: int = 30, n: int = LIST_LENGTH) -> DataFrame:
+    """``user_id, rank, item_id, score`` for every user of the valid ``ratings``.
 
     A movie's score is the summed Jaccard similarity of those among the user's ``k`` nearest
     neighbours who rated it. Lists that stay short are filled up by popularity, with scores below 0.
     """
     wanted = movies_per_user(n)
-    sets = materialize(with_set_size(pairs), "sets")
+    sets = rated_sets(ratings)
     neighbours = rank_partners(user_overlap(sets, "set_size"), k, count_users(sets) - 1, jaccard)
     # Users also follow themselves, with a weight that spoils the sums of the movies they rated.
     themselves = sets.select("user_id").distinct().selectExpr("*", "user_id", "double('NaN')")

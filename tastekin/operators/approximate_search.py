@@ -13,7 +13,7 @@ from tastekin.operators.joins import lookup, spread
 from tastekin.operators.neighbours import nearest_first, vector_overlap
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.ranking import top_per_group
-from tastekin.operators.strips import Strip, places
+from tastekin.operators.strips import Strip, best_per_group
 from tastekin.sources.scratch import materialize
 
 # Accounts with equal sets are listed in packs of about this many.
@@ -22,8 +22,8 @@ _PACK_SIZE = 1000
 
 def _most_promising(strip: Strip, n: int) -> list[np.ndarray]:
     partial_sum = strip.total()
-    kept = np.flatnonzero(places(strip.row, partial_sum) <= n)
-    return [strip.of_subject()[kept], strip.of_partner()[kept], partial_sum[kept]]
+    kept, _ = best_per_group(strip.row, partial_sum, n)
+    return [*strip.ids(kept), partial_sum[kept]]
 
 
 def approximate_neighbours(
@@ -81,7 +81,7 @@ def _equal_set_groups(pairs: DataFrame) -> DataFrame:
 
 def _comparable_sizes(strip: Strip, threshold: float) -> list[np.ndarray]:
     """Pairs whose sizes allow the similarity, with the user of the smaller set first."""
-    a, b = strip.of_subject(), strip.of_partner()
+    a, b = strip.ids()
     size_a, size_b = strip.of_subject("set_size"), strip.of_partner("set_size")
     kept = np.minimum(size_a, size_b) / np.maximum(size_a, size_b) >= threshold
     smaller, larger = np.where(size_a <= size_b, a, b), np.where(size_a <= size_b, b, a)

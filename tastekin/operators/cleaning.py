@@ -9,6 +9,7 @@ from tastekin.functions.hashing import uniform
 from tastekin.functions.ratings import on_scale
 
 PAIR = ["user_id", "item_id"]
+BY_TIME = ("rated_at",)
 
 
 def has_ids() -> Column:
@@ -25,7 +26,7 @@ def rated_pairs(ratings: DataFrame) -> DataFrame:
     return ratings.select(PAIR).distinct()
 
 
-def latest_ratings(ratings: DataFrame, recency: Sequence[str] = ("rated_at",)) -> DataFrame:
+def latest_ratings(ratings: DataFrame, recency: Sequence[str] = BY_TIME) -> DataFrame:
     """One ``rating`` per user and movie: the last by ``recency``, and of those the highest."""
     winner = F.max(F.struct(*recency, "rating")).alias("winner")
     return ratings.groupBy(PAIR).agg(winner).select(*PAIR, "winner.rating")

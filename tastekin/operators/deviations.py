@@ -1,16 +1,21 @@
 """Ratings as deviations from their user's mean, and users as vectors of those deviations."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.ratings import deviation
-from tastekin.operators.cleaning import PAIR
+from tastekin.operators.cleaning import BY_TIME, PAIR, latest_ratings
+from tastekin.operators.grouping import Attach, per_group
 from tastekin.operators.joins import lookup
 from tastekin.sources.scratch import materialize
 
 # A user is balanced if their deviations sum to less than this in absolute value.
 BALANCED_WITHIN = 0.000001
 
+NORM = "sqrt(sum(deviation * deviation))"
+
 
 def user_means(ratings: DataFrame) -> DataFrame:
     """``user_id, user_mean, user_count``."""
@@ -19,45 +24,38 @@ def user_means(ratings: DataFrame) -> DataFrame:
     )
 
 
-def with_deviation(ratings: DataFrame, users: DataFrame | None = None) -> DataFrame:
-    """Add ``deviation`` and the columns of ``users``, by default the raters' own means."""
-    users = user_means(ratings) if users is None else users
+def with_deviation(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the columns of ``users``, among them ``user_mean``, and each rating's ``deviation``."""
     return lookup(ratings, users, "user_id").withColumn("deviation", deviation())
 
 
-def user_norms(ratings: DataFrame) -> DataFrame:
-    """``user_id, user_mean`` with the length (``norm``) and the sum of the user's deviations."""
-    return (
-        with_deviation(ratings)
-        .groupBy("user_id")
-        .agg(
-            F.max("user_mean").alias("user_mean"),
-            F.expr("sqrt(sum(deviation * deviation)) AS norm"),
-            F.sum("deviation").alias("sum_deviation"),
-        )
-    )
-
-
-def unit_deviations(ratings: DataFrame, mute_balanced: bool = False) -> DataFrame:
-    """Add ``user_mean``, ``deviation`` and ``unit_deviation`` to one rating per user and movie.
+def unit_deviations(
+    ratings: DataFrame, recency: Sequence[str] = BY_TIME, mute_balanced: bool = False
+) -> DataFrame:
+    """The latest of valid ratings, with ``user_mean, set_size, deviation, unit_deviation``.
 
     A user's unit deviations form a vector of length 1, so the cosine of two users is a plain dot
     product. The vector is zero for a user who always gives the same rating and, with
     ``mute_balanced``, for one whose deviations cancel out; such users resemble nobody.
     """
-    has_taste = f"abs(sum_deviation) >= {BALANCED_WITHIN}" if mute_balanced else "norm > 0"
-    return with_deviation(ratings, user_norms(ratings)).selectExpr(
-        *PAIR,
-        "rating",
-        "user_mean",
-        "deviation",
-        f"if({has_taste}, deviation / norm, 0D) AS unit_deviation",
-    )
+    has_taste = f"abs(total) >= {BALANCED_WITHIN}" if mute_balanced else "squares > 0"
+
+    def steps(rows: DataFrame, attach: Attach) -> DataFrame:
+        means = {"user_mean": F.avg("rating"), "set_size": F.count("*")}
+        sums = {"total": F.sum("deviation"), "squares": F.expr("sum(deviation * deviation)")}
+        rows = attach(latest_ratings(rows, recency), means).withColumn("deviation", deviation())
+        return attach(rows, sums).selectExpr(
+            *rows.columns, f"if({has_taste}, deviation / sqrt(squares), 0D) AS unit_deviation"
+        )
+
+    return per_group(ratings.select(*PAIR, "rating", *recency), "user_id", steps)
 
 
-def taste_vectors(ratings: DataFrame, mute_balanced: bool = False) -> DataFrame:
+def taste_vectors(
+    ratings: DataFrame, recency: Sequence[str] = BY_TIME, mute_balanced: bool = False
+) -> DataFrame:
     """:func:`unit_deviations`, computed once for the many passes of the neighbourhood operators."""
-    return materialize(unit_deviations(ratings, mute_balanced), "vectors")
+    return materialize(unit_deviations(ratings, recency, mute_balanced), "vectors")
 
 
 def vector_means(vectors: DataFrame) -> DataFrame:

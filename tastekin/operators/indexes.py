@@ -7,36 +7,30 @@ from pyspark.sql import functions as F
 
 from tastekin.functions.ratings import rounded
 from tastekin.operators.cleaning import PAIR, rated_pairs
-from tastekin.operators.deviations import user_norms
+from tastekin.operators.deviations import NORM, unit_deviations
 from tastekin.operators.joins import lookup
 from tastekin.operators.ranking import numbered
 from tastekin.sources.scratch import materialize, write_table
 
 
-def _id_lists(pairs: DataFrame, key: str, member: str, name: str) -> DataFrame:
-    """One ascending array of distinct members per key.
+def rater_lists(ratings: DataFrame) -> DataFrame:
+    """``item_id, n_raters, raters``: who rated each movie, as one ascending array.
 
-    The array is the result itself, so a key's ids do end up in one row. Only bare ids travel, and
-    each task packs its share of a key into one partial list before the shuffle.
+    The array is the result itself, so a movie's raters do end up in one row, and Spark's limit on
+    a row applies. Repeats are removed across all tasks first, and only bare ids are gathered.
     """
-    return pairs.groupBy(key).agg(F.sort_array(F.collect_list(member)).alias(name))
-
-
-def rater_lists(ratings: DataFrame) -> DataFrame:
-    """``item_id, n_raters, raters``: who rated each movie."""
-    lists = _id_lists(rated_pairs(ratings), "item_id", "user_id", "raters")
-    return lists.selectExpr("item_id", "bigint(size(raters)) AS n_raters", "raters")
+    return rated_pairs(ratings).groupBy("item_id").agg(
+        F.count("*").alias("n_raters"), F.sort_array(F.collect_list("user_id")).alias("raters")
+    )
 
 
 def item_sets(ratings: DataFrame) -> DataFrame:
-    """Each user's movies and the length and sum of their deviations, from one rating per pair."""
-    lists = _id_lists(ratings, "user_id", "item_id", "item_ids")
-    return lists.join(user_norms(ratings), "user_id").select(
-        "user_id",
-        F.size("item_ids").cast("bigint").alias("n_items"),
-        "item_ids",
-        rounded("norm").alias("norm"),
-        rounded("sum_deviation").alias("sum_deviation"),
+    """Each user's movies, gathered like :func:`rater_lists`, with norm and sum of the deviations."""
+    return unit_deviations(ratings).groupBy("user_id").agg(
+        F.count("*").alias("n_items"),
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"),
+        rounded(F.expr(NORM)).alias("norm"),
+        rounded(F.sum("deviation")).alias("sum_deviation"),
     )
 
 

@@ -17,7 +17,7 @@ from tastekin.operators.joins import lookup
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.ranking import top_per_group
 from tastekin.operators.similarity import cosine
-from tastekin.operators.strips import Answers, Strip, places
+from tastekin.operators.strips import Answers, Strip, best_per_group, places
 from tastekin.sources.scratch import materialize
 
 # The everyday neighbourhood size, and the one that suits large data sets.
@@ -25,7 +25,10 @@ DEFAULT_K = 30
 LARGE_K = 200
 
 NEIGHBOURS = "user_id bigint, neighbour_id bigint, rank int, similarity double"
-VOTES = f"{NEIGHBOURS}, item_id bigint, deviation double"
+VOTES = (
+    "user_id bigint, item_id bigint, neighbour_id bigint, deviation double, similarity double, "
+    "rank int"
+)
 
 Measure = Callable[[Strip], np.ndarray]
 
@@ -38,26 +41,31 @@ def count_users(rows: DataFrame) -> int:
     return rows.select("user_id").distinct().count()
 
 
-def _ranks(strip: Strip, similarity: np.ndarray, n_rivals: int) -> np.ndarray:
-    """Rank of each pair among ``n_rivals`` users, of whom those not in the strip count as 0."""
-    n_strangers = n_rivals - np.bincount(strip.row)[strip.row]
-    return places(strip.row, similarity) + np.where(similarity < 0, n_strangers, 0)
+def _top_ranks(
+    strip: Strip, similarity: np.ndarray, k: int, n_rivals: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes and ranks of the neighbours. Rivals who share no movie count as similarity 0."""
+    n_met = np.bincount(strip.row)
+    if n_rivals - n_met.max(initial=0) >= k:
+        # Strangers fill every list before a user of opposite taste could enter it.
+        return best_per_group(strip.row, similarity, k, similarity > 0)
+    rank = places(strip.row, similarity) + np.where(similarity < 0, n_rivals - n_met[strip.row], 0)
+    kept = np.flatnonzero((rank <= k) & (similarity != 0))
+    return kept, rank[kept]
 
 
 def _nearest(strip: Strip, k: int, n_rivals: int, measure: Measure) -> list[np.ndarray]:
     similarity = measure(strip)
-    rank = _ranks(strip, similarity, n_rivals)
-    kept = np.flatnonzero((rank <= k) & (similarity != 0))
-    return [strip.of_subject()[kept], strip.of_partner()[kept], rank[kept], similarity[kept]]
+    kept, rank = _top_ranks(strip, similarity, k, n_rivals)
+    return [*strip.ids(kept), rank, similarity[kept]]
 
 
 def _nearest_in_slice(strip: Strip, k: int, measure: Measure) -> list[np.ndarray]:
     """The slice's best ``k`` per user. The first of them says how many users the slice met."""
     similarity = measure(strip)
-    place = places(strip.row, similarity)
-    n_met = np.where(place == 1, np.bincount(strip.row)[strip.row], 0)
-    kept = np.flatnonzero(place <= k)
-    return [strip.of_subject()[kept], strip.of_partner()[kept], similarity[kept], n_met[kept]]
+    kept, place = best_per_group(strip.row, similarity, k)
+    n_met = np.where(place == 1, np.bincount(strip.row)[strip.row[kept]], 0)
+    return [*strip.ids(kept), similarity[kept], n_met]
 
 
 def _neighbours_of_sliced(overlap: Overlap, k: int, n_rivals: int, measure: Measure) -> DataFrame:
@@ -104,7 +112,8 @@ def nearest_neighbours(vectors: DataFrame, k: int, users: DataFrame | None = Non
 
 def question_overlap(vectors: DataFrame, questions: DataFrame, *per_user: str) -> Overlap:
     """Users against users, asking who rated the movie of each distinct ``user_id, item_id``."""
-    own = vectors.selectExpr(*PAIR, "unit_deviation", "false", *per_user)
+    own = lookup(vectors, questions.select("user_id").distinct(), "user_id", "left_semi")
+    own = own.selectExpr(*PAIR, "unit_deviation", "false", *per_user)
     asked = questions.selectExpr(*PAIR, "0D", "true", *("0" for _ in per_user))
     raters = vectors.select(*PAIR, "unit_deviation", "deviation", *per_user)
     return Overlap(
@@ -115,18 +124,17 @@ def question_overlap(vectors: DataFrame, questions: DataFrame, *per_user: str) -
 
 
 def _votes(strip: Strip, k: int, n_rivals: int) -> list[np.ndarray]:
-    answers, pair_similarity = Answers(strip), cosine(strip)
-    rank = answers.of_pair(_ranks(strip, pair_similarity, n_rivals))
-    similarity = answers.of_pair(pair_similarity)
-    kept = np.flatnonzero((rank <= k) & (similarity != 0))
-    question = answers.question[kept]
+    answers, similarity = Answers(strip), cosine(strip)
+    ranks = np.zeros(len(similarity), np.int32)
+    np.put(ranks, *_top_ranks(strip, similarity, k, n_rivals))
+    rank = answers.of_pair(ranks)
+    kept = np.flatnonzero(rank)
     return [
-        answers.of_question("subject")[question],
-        answers.of_partner()[kept],
+        *answers.asked(answers.question[kept]),
+        answers.of_partner("partner", kept),
+        answers.of_partner("deviation", kept),
+        answers.of_pair(similarity)[kept],
         rank[kept],
-        similarity[kept],
-        answers.of_question("link")[question],
-        answers.of_partner("deviation")[kept],
     ]
 
 

@@ -18,6 +18,7 @@ from tastekin.operators.cleaning import PAIR, rated_pairs
 from tastekin.operators.deviations import vector_means
 from tastekin.operators.joins import lookup
 from tastekin.operators.neighbours import (
+    VOTES,
     count_users,
     listed_votes,
     nearest_first,
@@ -26,9 +27,8 @@ from tastekin.operators.neighbours import (
     question_overlap,
 )
 from tastekin.operators.ranking import top_per_group
-from tastekin.operators.similarity import cosine, jaccard, with_set_size
-from tastekin.operators.strips import Answers, Strip, places
-from tastekin.sources.scratch import materialize
+from tastekin.operators.similarity import cosine, jaccard
+from tastekin.operators.strips import Answers, Strip, best_per_group
 
 MEASURES = {"cosine": cosine, "jaccard": jaccard}
 
@@ -103,7 +103,7 @@ def predict_for_each_k(
 def _weighted_sums(strip: Strip, measures: Sequence[str]) -> list[np.ndarray]:
     answers = Answers(strip)
     deviation = answers.of_partner("deviation")
-    columns = [answers.of_question("subject"), answers.of_question("link")]
+    columns = list(answers.asked())
     for name in measures:
         similarity = answers.of_pair(MEASURES[name](strip))
         columns += [answers.total(similarity * deviation), answers.total(np.abs(similarity))]
@@ -115,12 +115,8 @@ def predict_with_all_raters(vectors: DataFrame, rows: DataFrame, *measures: str)
 
     Each prediction is a column named after its measure. Both are found in the same pass.
     """
-    if "jaccard" in measures:
-        sized = materialize(with_set_size(vectors), "sized-vectors")
-        overlap = question_overlap(sized, rated_pairs(rows), "set_size")
-    else:
-        overlap = question_overlap(vectors, rated_pairs(rows))
-    sums = overlap.reduce(
+    per_user = ["set_size"] if "jaccard" in measures else []
+    sums = question_overlap(vectors, rated_pairs(rows), *per_user).reduce(
         partial(_weighted_sums, measures=measures),
         "user_id bigint, item_id bigint, "
         + ", ".join(f"{name}_sum double, {name}_weight double" for name in measures),
@@ -136,23 +132,17 @@ def predict_with_all_raters(vectors: DataFrame, rows: DataFrame, *measures: str)
 def _nearest_raters(strip: Strip, n: int) -> list[np.ndarray]:
     answers = Answers(strip)
     similarity = answers.of_pair(cosine(strip))
-    kept = np.flatnonzero(places(answers.question, similarity) <= n)
-    question = answers.question[kept]
-    return [
-        answers.of_question("subject")[question],
-        answers.of_question("link")[question],
-        answers.of_partner()[kept],
-        similarity[kept],
-        answers.of_partner("deviation")[kept],
-    ]
+    kept, rank = best_per_group(answers.question, similarity, n)
+    rater, deviation = answers.of_partner("partner", kept), answers.of_partner("deviation", kept)
+    return [*answers.asked(answers.question[kept]), rater, deviation, similarity[kept], rank]
 
 
 def predict_with_nearest_raters(vectors: DataFrame, rows: DataFrame, n: int = 10) -> DataFrame:
     """Predict from the ``n`` most similar users among those who rated the movie."""
     votes = question_overlap(vectors, rated_pairs(rows)).reduce(
         partial(_nearest_raters, n=n),
-        "user_id bigint, item_id bigint, neighbour_id bigint, similarity double, deviation double",
-        merge=lambda finalists: top_per_group(finalists, PAIR, nearest_first(), n).drop("rank"),
+        VOTES,
+        merge=lambda finalists: top_per_group(finalists, PAIR, nearest_first(), n),
     )
     return predict_from_votes(rows, votes, vector_means(vectors))
 

@@ -94,7 +94,7 @@ def estimated_neighbour_error(
 
 def _count_partners(strip: Strip) -> list[np.ndarray]:
     openings = np.flatnonzero(np.diff(strip.row, prepend=-1))
-    return [strip.of_subject()[openings], np.diff(openings, append=len(strip.row))]
+    return [strip.of_subject("subject", openings), np.diff(openings, append=len(strip.row))]
 
 
 def estimated_similarity_size(

@@ -13,7 +13,7 @@ from tastekin.operators.joins import lookup, union_all, with_every_label
 from tastekin.operators.neighbours import neighbour_votes
 from tastekin.operators.prediction import predict_for_each_k, predict_from_votes
 from tastekin.operators.ranking import top_per_group
-from tastekin.operators.sheets import latest_pooled_ratings, pooled_ratings, sheet_candidates
+from tastekin.operators.sheets import SHEETS_FIRST, pooled_ratings, sheet_candidates
 from tastekin.operators.shortlists import LIST_COLUMNS, LIST_LENGTH, movies_per_user
 from tastekin.sources.scratch import materialize
 
@@ -22,7 +22,7 @@ SHEET_NEIGHBOURHOODS = (30, 300)
 
 
 def _pooled_vectors(ratings: DataFrame, sheets: DataFrame) -> DataFrame:
-    return taste_vectors(latest_pooled_ratings(ratings, sheets), mute_balanced=True)
+    return taste_vectors(pooled_ratings(ratings, sheets), SHEETS_FIRST, mute_balanced=True)
 
 
 def baseline_lists(

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.ratings import on_scale
-from tastekin.operators.cleaning import PAIR, latest_ratings, valid_ratings
+from tastekin.operators.cleaning import PAIR, valid_ratings
 from tastekin.operators.joins import lookup
 
 # Personal recommendations require this many rated movies.
 REQUIRED_RATINGS = 20
 
+# Which pooled rating of a user and movie stands: a sheet overrules the history.
+SHEETS_FIRST = ("from_sheet", "rated_at")
+
 
 def pooled_ratings(ratings: DataFrame, sheets: DataFrame) -> DataFrame:
     """The valid rows of the history and of the sheets, told apart by ``from_sheet``."""
@@ -18,11 +21,6 @@ def pooled_ratings(ratings: DataFrame, sheets: DataFrame) -> DataFrame:
     return valid_ratings(history.unionByName(personal, allowMissingColumns=True))
 
 
-def latest_pooled_ratings(ratings: DataFrame, sheets: DataFrame) -> DataFrame:
-    """One pooled rating per user and movie, where a sheet overrules the history."""
-    return latest_ratings(pooled_ratings(ratings, sheets), recency=("from_sheet", "rated_at"))
-
-
 def sheet_candidates(sheets: DataFrame) -> DataFrame:
     """``user_id, item_id, title`` of the movies that a sheet lists but never rates."""
     return (

@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.ratings import DECIMALS
+from tastekin.operators.cleaning import PAIR
+from tastekin.operators.deviations import NORM
+from tastekin.operators.grouping import Attach, per_group
 from tastekin.operators.joins import lookup
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.ranking import top_per_group
-from tastekin.operators.strips import Strip, places
+from tastekin.operators.strips import Strip, best_per_group
 from tastekin.sources.scratch import materialize
 
 BYTES_PER_SIMILARITY = 8
@@ -30,9 +33,13 @@ def _n_union(strip: Strip) -> np.ndarray:
     return strip.of_subject("set_size") + strip.of_partner("set_size") - strip.n_common
 
 
-def with_set_size(pairs: DataFrame) -> DataFrame:
-    """Add ``set_size``, the user's number of movies, to one row per user and movie."""
-    return lookup(pairs, pairs.groupBy("user_id").agg(F.count("*").alias("set_size")), "user_id")
+def rated_sets(ratings: DataFrame) -> DataFrame:
+    """Each ``user_id, item_id`` once, with the user's number of movies in ``set_size``."""
+
+    def steps(rows: DataFrame, attach: Attach) -> DataFrame:
+        return attach(rows.distinct(), {"set_size": F.count("*")})
+
+    return materialize(per_group(ratings.select(PAIR), "user_id", steps), "sets")
 
 
 def user_overlap(
@@ -46,16 +53,15 @@ def user_overlap(
 def cosine_pairs(vectors: DataFrame) -> DataFrame:
     """Adjusted cosine of all users ``user_a < user_b`` who rated a common movie."""
     return user_overlap(vectors, "unit_deviation AS weight", pair_rule=np.less).reduce(
-        lambda strip: [strip.of_subject(), strip.of_partner(), strip.n_common, cosine(strip)],
+        lambda strip: [*strip.ids(), strip.n_common, cosine(strip)],
         "user_a bigint, user_b bigint, n_common bigint, similarity double",
     )
 
 
-def jaccard_pairs(pairs: DataFrame) -> DataFrame:
+def jaccard_pairs(ratings: DataFrame) -> DataFrame:
     """Jaccard similarity of all users ``user_a < user_b`` whose sets of movies overlap."""
-    entries = materialize(with_set_size(pairs), "sets")
-    overlaps = user_overlap(entries, "set_size", pair_rule=np.less).reduce(
-        lambda strip: [strip.of_subject(), strip.of_partner(), strip.n_common, _n_union(strip)],
+    overlaps = user_overlap(rated_sets(ratings), "set_size", pair_rule=np.less).reduce(
+        lambda strip: [*strip.ids(), strip.n_common, _n_union(strip)],
         "user_a bigint, user_b bigint, n_common bigint, n_union bigint",
     )
     return overlaps.selectExpr("*", "n_common / n_union AS similarity")
@@ -117,11 +123,10 @@ def _closest_items(strip: Strip, n: int, min_common: int, carried: list[str]) ->
         rated_both = ~np.isnan(product)
         dot, n_common = dot + np.where(rated_both, product, 0.0), n_common + rated_both
     similarity = np.round(dot, DECIMALS)
-    pairs = np.flatnonzero((similarity > 0) & (n_common >= min_common))
-    rank = places(strip.row[pairs], similarity[pairs])
-    pairs, rank = pairs[rank <= n], rank[rank <= n]
-    item, similar = strip.of_subject()[pairs], strip.of_partner()[pairs]
-    return [item, rank, similar, n_common[pairs], similarity[pairs]]
+    qualifies = (similarity > 0) & (n_common >= min_common)
+    best, rank = best_per_group(strip.row, similarity, n, qualifies)
+    item, similar = strip.ids(best)
+    return [item, rank, similar, n_common[best], similarity[best]]
 
 
 def most_similar_items(vectors: DataFrame, n: int = 30, min_common: int = 3) -> DataFrame:
@@ -136,7 +141,7 @@ def most_similar_items(vectors: DataFrame, n: int = 30, min_common: int = 3) ->
     busiest = [row["user_id"] for row in activity.take(min_common - 1)]
     carried = {f"busy_{place}": user for place, user in enumerate(busiest)}
     items = vectors.groupBy("item_id").agg(
-        F.expr("sqrt(sum(deviation * deviation)) AS norm"),
+        F.expr(f"{NORM} AS norm"),
         *(
             F.max(F.when(F.col("user_id") == user, F.col("deviation"))).alias(name)
             for name, user in carried.items()

@@ -11,6 +11,9 @@ from tastekin.operators.statistics import SIDES, by_side
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
+# Large sketches are merged by this many tasks before one task merges what remains.
+_MERGERS = 512
+
 
 def hot_keys(ratings: DataFrame, share: float = 0.001) -> DataFrame:
     """The users and movies with at least ``share`` of all rows, in one pass without a key shuffle.
@@ -19,12 +22,16 @@ def hot_keys(ratings: DataFrame, share: float = 0.001) -> DataFrame:
     Reporting from three quarters of it therefore misses no hot key and lists none below half.
     """
     reported_from = 0.75 * share
-    sizes = f"{math.ceil(2 / share)}, {math.ceil(20 / share)}"
-    sketches = [f"approx_top_k({side}_id, {sizes}) AS {side}s" for side in SIDES]
+    counters, most_listed = math.ceil(20 / share), math.ceil(2 / share)
+    merged = f"approx_top_k_combine(sketch, {counters})"
     return (
-        ratings.selectExpr("count(*) AS n_total", *sketches)
-        .selectExpr("n_total", "stack(2, 'user', users, 'item', items) AS (side, keys)")
-        .selectExpr("side", "inline(keys) AS (key_id, est_rows)", "n_total")
+        by_side(ratings)
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("side", "merger")
+        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(key_id, {counters}) sketch"))
+        .groupBy("side")
+        .agg(F.expr("sum(n) AS n_total"), F.expr(f"approx_top_k_estimate({merged}, {most_listed}) top"))
+        .selectExpr("side", "inline(top) AS (key_id, est_rows)", "n_total")
         .where(f"est_rows >= n_total * {reported_from}D")
     )
 

@@ -1,7 +1,7 @@
 """What one task does with one tile of a :class:`~tastekin.operators.overlap.Overlap`.
 
-A tile is worked off in strips of a few subjects. A strip's pairs exist only as numpy arrays that
-fit the processor's cache, and are reduced before the next strip starts.
+A tile is worked off in strips of a few subjects. A strip's pairs exist only as small numpy arrays
+and are reduced before the next strip starts.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,10 @@ import pyarrow.compute as pc
 
 from tastekin.functions.ratings import DECIMALS
 
-STRIP_PRODUCTS = 2**15
+STRIP_PRODUCTS = 2**16
+
+Selection = np.ndarray | slice
+ALL = slice(None)
 
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
@@ -23,7 +26,9 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
     bits = len(keys).bit_length()
     if int(keys.max(initial=0)).bit_length() + bits > 63:
         return np.argsort(keys, kind="stable")
-    return np.sort(keys << bits | np.arange(len(keys))) & (2**bits - 1)
+    packed = keys << bits | np.arange(len(keys))
+    packed.sort()
+    return packed & (2**bits - 1)
 
 
 def places(groups: np.ndarray, scores: np.ndarray) -> np.ndarray:
@@ -37,6 +42,16 @@ def places(groups: np.ndarray, scores: np.ndarray) -> np.ndarray:
     return result
 
 
+def best_per_group(
+    groups: np.ndarray, scores: np.ndarray, n: int, eligible: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Indexes and :func:`places` of each group's ``n`` highest scores among the ``eligible``."""
+    at = np.arange(len(groups)) if eligible is None else np.flatnonzero(eligible)
+    place = places(groups[at], scores[at])
+    kept = np.flatnonzero(place <= n)
+    return at[kept], place[kept]
+
+
 class Tile:
     """The subject and partner entries of one tile, unpacked into flat arrays."""
 
@@ -45,11 +60,11 @@ class Tile:
             names = [name for name in table.column_names if name.startswith(prefix)]
             return {name[len(prefix) :]: pc.list_flatten(table[name]).to_numpy() for name in names}
 
-        self.pair_rule = pair_rule
+        self._pair_rule = pair_rule
         self.left, self.right = side("left_"), side("right_")
         self.row, _ = pd.factorize(self.left["subject"])
         self.column, partners = pd.factorize(self.right["partner"], sort=True)
-        self.width = len(partners)
+        self.column_bits = len(partners).bit_length()
         lengths = pc.list_value_length(table["right_partner"]).to_numpy().astype(np.int64)
         link_of = pc.list_parent_indices(table["left_subject"]).to_numpy()
         self.left["link"] = table["link"].to_numpy()[link_of]
@@ -65,15 +80,15 @@ class Tile:
             yield Strip(self, entries[start:stop])
 
     def meet(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Indexes into ``left`` and ``right`` that pair subject entries with their link's list."""
+        """Pair subject entries with their links' lists: indexes into ``entries`` and ``right``."""
         lengths = self._length[entries]
-        left = np.repeat(entries, lengths)
+        which = np.repeat(np.arange(len(entries)), lengths)
         shift = self._start[entries] - (lengths.cumsum() - lengths)
-        right = np.arange(len(left)) + np.repeat(shift, lengths)
-        if self.pair_rule is None:
-            return left, right
-        kept = self.pair_rule(self.left["subject"][left], self.right["partner"][right])
-        return left[kept], right[kept]
+        right = np.arange(len(which)) + shift[which]
+        if self._pair_rule is None:
+            return which, right
+        kept = self._pair_rule(self.left["subject"][entries][which], self.right["partner"][right])
+        return which[kept], right[kept]
 
 
 class Strip:
@@ -89,26 +104,33 @@ class Strip:
         if "asked" in tile.left:
             asked = tile.left["asked"][entries]
             self.questions, entries = entries[asked], entries[~asked]
-        left, right = tile.meet(entries)
-        keys = self.pair_keys(left, right)
-        order = stable_order(keys)
-        keys, self._left, self._right = keys[order], left[order], right[order]
+        self._entries = entries
+        self._which, self._right = tile.meet(entries)
+        keys = self.pair_keys(entries, self._which, self._right)
+        self._order = stable_order(keys)
+        keys = keys[self._order]
         opens_pair = np.diff(keys, prepend=-1) != 0
         self._pair = opens_pair.cumsum() - 1
         self._first = np.flatnonzero(opens_pair)
         self.keys = keys[self._first]
-        self.row = self.keys // tile.width
+        self.row = self.keys >> tile.column_bits
+
+    def pair_keys(self, entries: np.ndarray, which: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """One number per result of :meth:`Tile.meet` that orders by subject and then partner."""
+        rows = self.tile.row[entries] - self._first_row
+        return (rows << self.tile.column_bits)[which] | self.tile.column[right]
 
-    def pair_keys(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (self.tile.row[left] - self._first_row) * self.tile.width + self.tile.column[right]
+    def of_subject(self, name: str, pairs: Selection = ALL) -> np.ndarray:
+        """A column that is the same in all entries of a subject."""
+        return self.tile.left[name][self._entries][self._which[self._order[self._first[pairs]]]]
 
-    def of_subject(self, name: str = "subject") -> np.ndarray:
-        """A column that is the same in all entries of a subject; by default its id."""
-        return self.tile.left[name][self._left[self._first]]
+    def of_partner(self, name: str, pairs: Selection = ALL) -> np.ndarray:
+        """A column that is the same in all entries of a partner."""
+        return self.tile.right[name][self._right[self._order[self._first[pairs]]]]
 
-    def of_partner(self, name: str = "partner") -> np.ndarray:
-        """A column that is the same in all entries of a partner; by default its id."""
-        return self.tile.right[name][self._right[self._first]]
+    def ids(self, pairs: Selection = ALL) -> tuple[np.ndarray, np.ndarray]:
+        """Subject and partner of some pairs."""
+        return self.of_subject("subject", pairs), self.of_partner("partner", pairs)
 
     @cached_property
     def n_common(self) -> np.ndarray:
@@ -116,8 +138,9 @@ class Strip:
 
     def total(self, term=np.multiply) -> np.ndarray:
         """Sum, over the common links, of ``term(subject's weight, partner's weight)``."""
-        terms = term(self.tile.left["weight"][self._left], self.tile.right["weight"][self._right])
-        return np.bincount(self._pair, terms).astype(float, copy=False)
+        own = self.tile.left["weight"][self._entries][self._which]
+        terms = term(own, self.tile.right["weight"][self._right])
+        return np.bincount(self._pair, terms[self._order]).astype(float, copy=False)
 
 
 class Answers:
@@ -128,22 +151,22 @@ class Answers:
     """
 
     def __init__(self, strip: Strip):
-        self._tile, self._questions = strip.tile, np.sort(strip.questions)
-        left, right = self._tile.meet(self._questions)
-        self.question = np.searchsorted(self._questions, left)
-        order = stable_order(self.question * self._tile.width + self._tile.column[right])
-        self._right = right[order]
-        keys = strip.pair_keys(left, self._right)
+        self._tile, self._questions = strip.tile, strip.questions
+        self.question, right = self._tile.meet(self._questions)
+        by_partner = self.question << self._tile.column_bits | self._tile.column[right]
+        self._right = right[stable_order(by_partner)]
+        keys = strip.pair_keys(self._questions, self.question, self._right)
         found = np.searchsorted(strip.keys, keys)
         self._pair = np.where(np.append(strip.keys, -1)[found] == keys, found, -1)
 
-    def of_question(self, name: str) -> np.ndarray:
-        """``subject`` or ``link``, with one element per question."""
-        return self._tile.left[name][self._questions]
+    def asked(self, questions: Selection = ALL) -> tuple[np.ndarray, np.ndarray]:
+        """Subject and link of some questions."""
+        entries = self._questions[questions]
+        return self._tile.left["subject"][entries], self._tile.left["link"][entries]
 
-    def of_partner(self, name: str = "partner") -> np.ndarray:
-        """A column of the partner's entry for the link in question; by default its id."""
-        return self._tile.right[name][self._right]
+    def of_partner(self, name: str, answers: Selection = ALL) -> np.ndarray:
+        """A column of the partner's entry for the link in question."""
+        return self._tile.right[name][self._right[answers]]
 
     def of_pair(self, values: np.ndarray) -> np.ndarray:
         """Pick from values per pair of the strip; 0 where subject and partner share no link."""

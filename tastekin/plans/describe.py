@@ -39,7 +39,7 @@ def item_popularity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalized_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standing training rating as a deviation and as an entry of its user's unit vector."""
-    return unit_deviations(latest_ratings(training_set(spark, data_dir))).drop("user_mean")
+    return unit_deviations(training_set(spark, data_dir)).drop("user_mean", "set_size")
 
 
 def item_raters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def item_raters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, the sorted list of training movies, with norm and sum of the deviations."""
-    return indexes.item_sets(latest_ratings(training_set(spark, data_dir)))
+    return indexes.item_sets(training_set(spark, data_dir))
 
 
 def rating_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

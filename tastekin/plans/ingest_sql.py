@@ -1,6 +1,6 @@
 """The results of :mod:`tastekin.plans.ingest`, stated in DuckDB SQL."""
 
-from tastekin.plans.shared_sql import TEST, TRAIN, VALID
+from tastekin.plans.shared_sql import ON_SCALE, TEST, TRAIN, VALID
 
 _ID = "'[0-9]{1,18}'"
 _NUMBER = r"'[0-9]+(\.[0-9]+)?'"
@@ -65,15 +65,15 @@ RATING_FILE_AUDIT = f"""
                 WHEN n_lines < expected_lines THEN 'too_few' ELSE 'too_many' END AS verdict
     FROM parsed JOIN delivered USING (file_id) FULL JOIN rating_files USING (file_id)"""
 
-SHEET_VERDICTS = """
+SHEET_VERDICTS = f"""
     WITH marked AS (
         SELECT *, item_id IN (SELECT item_id FROM movies) AS is_known,
-               count(DISTINCT rating) FILTER (rating BETWEEN 1 AND 5)
+               count(DISTINCT rating) FILTER {ON_SCALE}
                    OVER (PARTITION BY user_id, item_id) AS n_values
         FROM personal_sheets)
     SELECT *, n_rated >= 20 AS has_enough, n_missing = 0 AS is_complete FROM (
         SELECT user_id, count(*) AS n_rows,
-               count(*) FILTER (item_id IS NULL OR rating NOT BETWEEN 1 AND 5) AS n_bad_rows,
+               count(*) FILTER (item_id IS NULL OR NOT {ON_SCALE}) AS n_bad_rows,
                count(DISTINCT item_id) FILTER (n_values > 0) AS n_rated,
                count(DISTINCT item_id) FILTER (n_values > 1) AS n_conflicting,
                count(DISTINCT item_id) FILTER (NOT is_known) AS n_unknown,
@@ -86,7 +86,7 @@ RATINGS_QUALITY = f"""
             WHEN user_id IS NULL THEN 'null_user'
             WHEN item_id IS NULL THEN 'null_item'
             WHEN rating IS NULL THEN 'null_rating'
-            WHEN rating NOT BETWEEN 1 AND 5 THEN 'out_of_range'
+            WHEN NOT {ON_SCALE} THEN 'out_of_range'
             WHEN row_number() OVER (PARTITION BY user_id, item_id, rating, rated_at) > 1
                 THEN 'repeat'
             WHEN rank() OVER (PARTITION BY user_id, item_id, {VALID}

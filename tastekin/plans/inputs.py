@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastekin.operators.cleaning import latest_ratings, valid_ratings
+from tastekin.operators.cleaning import valid_ratings
 from tastekin.operators.deviations import taste_vectors
 from tastekin.sources.scratch import scratch_path
 from tastekin.sources.tables import read_table, table_path
@@ -30,12 +30,12 @@ def split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taste vectors of the latest training ratings."""
-    return taste_vectors(latest_ratings(training_set(spark, data_dir)))
+    return taste_vectors(training_set(spark, data_dir))
 
 
 def history_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taste vectors of the latest ratings in the whole history."""
-    return taste_vectors(latest_ratings(history(spark, data_dir)))
+    return taste_vectors(history(spark, data_dir))
 
 
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tastekin.jobs import reports
 from tastekin.operators import neighbour_evaluation as evaluation
 from tastekin.operators import prediction, similarity
-from tastekin.operators.cleaning import rated_pairs
 from tastekin.operators.neighbours import DEFAULT_K, LARGE_K, nearest_neighbours
 from tastekin.plans.inputs import (
     destination,
@@ -29,7 +28,7 @@ def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jaccard_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Jaccard similarity of every two users who share a training movie."""
-    return similarity.jaccard_pairs(rated_pairs(training_set(spark, data_dir)))
+    return similarity.jaccard_pairs(training_set(spark, data_dir))
 
 
 def common_item_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

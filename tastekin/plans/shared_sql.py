@@ -1,6 +1,8 @@
 """Building blocks of the DuckDB statements. Functions named for a model return its WITH items."""
 
-VALID = "user_id IS NOT NULL AND item_id IS NOT NULL AND rating BETWEEN 1 AND 5"
+# DuckDB skips a range check that a Parquet file's statistics satisfy, and those leave out NaN.
+ON_SCALE = "(rating BETWEEN 1 AND 5 AND NOT isnan(rating))"
+VALID = f"user_id IS NOT NULL AND item_id IS NOT NULL AND {ON_SCALE}"
 HISTORY = f"(SELECT * FROM ratings WHERE {VALID})"
 TRAIN = f"(SELECT * FROM train_ratings WHERE {VALID})"
 TEST = f"(SELECT user_id, item_id, rating FROM test_ratings WHERE {VALID})"

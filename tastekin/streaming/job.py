@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that take effect once."""
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -30,6 +32,16 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Take a batch out of the stream's own session, in which joins are not split on hot keys."""
+    view = f"batch_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 class StreamJob(ABC):
     """A stream whose results, and whose checkpoint, are kept under ``path``.
 
@@ -73,9 +85,11 @@ class StreamJob(ABC):
         return self.result()
 
     def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        # Counting advances the state exactly once, also when the tables skip a replayed batch.
-        rows.persist().count()
+        cores = self.spark.sparkContext.defaultParallelism
+        rows = _in_session(self.spark, rows).coalesce(cores).persist()
         try:
+            # Counting advances the state just once, also when the tables skip a replayed batch.
+            rows.count()
             self.store(rows, batch)
         finally:
             rows.unpersist()

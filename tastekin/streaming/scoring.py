@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tastekin.functions.periods import utc_day
 from tastekin.functions.ratings import absolute_error
 from tastekin.operators.baseline import BaselineModel
-from tastekin.operators.cleaning import latest_ratings, valid_ratings
+from tastekin.operators.cleaning import valid_ratings
 from tastekin.operators.deviations import taste_vectors
 from tastekin.operators.events import counted_ratings
 from tastekin.operators.neighbours import DEFAULT_K
@@ -55,7 +55,7 @@ class NeighbourScores(StreamJob):
         super().__init__(spark, path)
 
         def fit() -> NeighbourModel:
-            return NeighbourModel.fit(taste_vectors(latest_ratings(valid_ratings(history))), k)
+            return NeighbourModel.fit(taste_vectors(valid_ratings(history)), k)
 
         self.model = load_or_fit(spark, NeighbourModel, f"{path}/model", fit)
         self.scores = AppendTable(

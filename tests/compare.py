@@ -19,7 +19,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pd.DataFrame:
@@ -36,9 +36,8 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     actual = result.toArrow()
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
-    pd.testing.assert_frame_equal(
-        _in_order(actual), _in_order(expected.cast(pa.schema(zip(actual.column_names, actual.schema.types)))), rtol=1e-12, atol=5e-9
-    )
+    expected = expected.cast(pa.schema(zip(actual.column_names, actual.schema.types)))
+    pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-12, atol=5e-9)
 
 
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
