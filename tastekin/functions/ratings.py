@@ -26,6 +26,9 @@ CLOSE_WITHIN = 0.5
 # Scores are compared at this precision, so that the order of a sum cannot decide a tie.
 DECIMALS = 9
 
+# Deviations that agree to this many decimals differ only by the order in which they were summed.
+LEVEL_DECIMALS = 14
+
 # A rating this near to a mean equals it: the computed mean of 3.3, 3.3 and 3.3 is not quite 3.3.
 SUMMATION_NOISE = 1e-12
 

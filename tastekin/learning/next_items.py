@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tastekin.functions.ratings import DECIMALS
 from tastekin.operators.cleaning import PAIR, unrated
-from tastekin.operators.neighbours import count_users, rank_partners
+from tastekin.operators.neighbours import DEFAULT_K, count_users, rank_partners
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.shortlists import LIST_LENGTH, RankedLists, movies_per_user
 from tastekin.operators.similarity import jaccard, rated_sets, user_overlap
@@ -22,18 +22,23 @@ def _most_backed(strip: Strip, n: int) -> list[np.ndarray]:
     return [*strip.ids(best), backing[best], rank]
 
 
-def likely_next_items(ratings: DataFrame, k: int = 30, n: int = LIST_LENGTH) -> DataFrame:
+def likely_next_items(
+    ratings: DataFrame, k: int = DEFAULT_K, n: int = LIST_LENGTH, min_similarity: float = 0.002
+) -> DataFrame:
     """``user_id, rank, item_id, score`` for every user of the valid ``ratings``.
 
     A movie's score is the summed Jaccard similarity of those among the user's ``k`` nearest
-    neighbours who rated it. Lists that stay short are filled up by popularity, with scores below 0.
+    neighbours who rated it. Below ``min_similarity``, as with an account that rated everything,
+    a shared movie says nothing about habits. Lists that stay short are filled up by popularity,
+    with scores below 0.
     """
     wanted = movies_per_user(n)
     sets = rated_sets(ratings)
     neighbours = rank_partners(user_overlap(sets, "set_size"), k, count_users(sets) - 1, jaccard)
     # Users also follow themselves, with a weight that spoils the sums of the movies they rated.
     themselves = sets.select("user_id").distinct().selectExpr("*", "user_id", "double('NaN')")
-    follows = neighbours.drop("rank").union(themselves).toDF("subject", "link", "weight")
+    similar = neighbours.where(F.col("similarity") >= min_similarity).drop("rank")
+    follows = similar.union(themselves).toDF("subject", "link", "weight")
     backed = Overlap(
         materialize(follows, "follows"),
         sets.selectExpr("item_id AS partner", "user_id AS link", "1Y AS weight"),

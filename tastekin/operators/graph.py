@@ -1,13 +1,14 @@
 """The neighbour table as a graph of users."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastekin.operators.joins import lookup
+from tastekin.operators.neighbours import count_users
 from tastekin.sources.scratch import materialize
 
 # Passes that are chained in one Spark plan before their result is written down.
-_PASSES_PER_PLAN = 5
+_PASSES_PER_PLAN = 7
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -68,27 +69,22 @@ def influence(
     such users hold the same ``floor`` score, and what they spread over everyone follows from that
     one number instead of from a sum over the table in every pass.
     """
-    edges = materialize(neighbours.where("similarity > 0"), "edges")
-    totals = edges.groupBy("user_id").agg(F.sum("similarity").alias("total"))
-    n_users, n_linked = users.count(), totals.count()
-    edges = edges.join(totals, "user_id")
-    edges = edges.selectExpr("user_id", "neighbour_id", "similarity / total AS share")
-    edges = materialize(edges, "shares")
-    isolated_share = 1 - n_linked / max(n_users, 1)
+    share = F.col("similarity") / F.sum("similarity").over(Window.partitionBy("user_id"))
+    edges = neighbours.where("similarity > 0").select("user_id", "neighbour_id", share.alias("share"))
+    edges = materialize(edges, "edges")
+    isolated_share = 1 - count_users(edges) / max(users.count(), 1)
 
-    floor, received = 1.0, users.selectExpr("user_id", "0L AS n_followers", "0D AS gain").limit(0)
+    floor, senders = 1.0, edges.withColumn("gain", F.lit(0.0))
     for done in range(1, passes + 1):
-        received = (
-            lookup(edges, received, "user_id", "left", table_rows=n_users)
-            .groupBy(F.col("neighbour_id").alias("user_id"))
-            .agg(
-                F.count("*").alias("n_followers"),
-                F.expr(f"{passed_on}D * sum(share * ({floor}D + coalesce(gain, 0))) AS gain"),
-            )
+        received = senders.groupBy(F.expr("neighbour_id AS user_id")).agg(
+            F.expr("count(*) AS n_followers"),
+            F.expr(f"{passed_on}D * sum(share * ({floor}D + coalesce(gain, 0))) AS gain"),
         )
         floor = 1 - passed_on + passed_on * floor * isolated_share
         if done % _PASSES_PER_PLAN == 0 and done < passes:
             received = materialize(received, "received")
+        # Nobody has more than k edges, so the passes of a plan can share one shuffle of them.
+        senders = edges.join(received.hint("shuffle_hash"), "user_id", "left")
     return users.join(received, "user_id", "left").selectExpr(
         "user_id",
         "coalesce(n_followers, 0) AS n_followers",

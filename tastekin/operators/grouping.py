@@ -15,7 +15,7 @@ Attach = Callable[[DataFrame, dict[str, Column]], DataFrame]
 
 
 def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """The values of ``key`` with too many rows for one task."""
+    """The values of ``key`` with too many rows for one task, largest first."""
     hot = rows.groupBy(key).count().where(f"count > {HOT_KEY_ROWS.of(rows.sparkSession)}")
     return [row[key] for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 

@@ -1,4 +1,4 @@
-"""Each user's k nearest neighbours by signed adjusted cosine, and their votes on movies.
+"""Each user's k nearest neighbours by signed adjusted cosine.
 
 All other users compete for the k places, also those of similarity 0, so a user of opposite taste
 gets a place only after every stranger has one. Neighbours of similarity 0 change no prediction;
@@ -7,17 +7,20 @@ they take their places but are not listed.
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators.cleaning import PAIR
+from tastekin.functions.ratings import DECIMALS, LEVEL_DECIMALS
+from tastekin.operators.grouping import find_hot_keys
 from tastekin.operators.joins import lookup
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.ranking import top_per_group
 from tastekin.operators.similarity import cosine
-from tastekin.operators.strips import Answers, Strip, best_per_group, places
+from tastekin.operators.strips import Strip, best_per_group, places
+from tastekin.settings import HOT_KEY_ROWS
 from tastekin.sources.scratch import materialize
 
 # The everyday neighbourhood size, and the one that suits large data sets.
@@ -25,26 +28,41 @@ DEFAULT_K = 30
 LARGE_K = 200
 
 NEIGHBOURS = "user_id bigint, neighbour_id bigint, rank int, similarity double"
-VOTES = (
-    "user_id bigint, item_id bigint, neighbour_id bigint, deviation double, similarity double, "
-    "rank int"
-)
+
+# A blockbuster introduces its raters to this many of its loudest, per place to fill and per side.
+_VOICES_PER_PLACE = 2
 
 Measure = Callable[[Strip], np.ndarray]
 
 
-def nearest_first() -> list[Column | str]:
-    return [F.desc("similarity"), "neighbour_id"]
+class Population(NamedTuple):
+    """How many users there are, and the most rated movie if it is a hot key."""
+
+    n_users: int
+    blockbuster: int | None
+
+    @classmethod
+    def of(cls, vectors: DataFrame, others: DataFrame | None = None) -> "Population":
+        """Count the users who have a vector or occur in ``others``."""
+        users = vectors.select("user_id")
+        n_users = count_users(users if others is None else users.union(others.select("user_id")))
+        could_be_hot = n_users > HOT_KEY_ROWS.of(vectors.sparkSession)
+        hot_items = find_hot_keys(vectors, "item_id") if could_be_hot else []
+        return cls(n_users, hot_items[0] if hot_items else None)
 
 
 def count_users(rows: DataFrame) -> int:
     return rows.select("user_id").distinct().count()
 
 
-def _top_ranks(
+def nearest_first() -> list[Column | str]:
+    return [F.desc("similarity"), "neighbour_id"]
+
+
+def top_ranks(
     strip: Strip, similarity: np.ndarray, k: int, n_rivals: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes and ranks of the neighbours. Rivals who share no movie count as similarity 0."""
+    """Indexes and ranks of a strip's neighbours. Rivals who share no movie have similarity 0."""
     n_met = np.bincount(strip.row)
     if n_rivals - n_met.max(initial=0) >= k:
         # Strangers fill every list before a user of opposite taste could enter it.
@@ -56,7 +74,7 @@ def _top_ranks(
 
 def _nearest(strip: Strip, k: int, n_rivals: int, measure: Measure) -> list[np.ndarray]:
     similarity = measure(strip)
-    kept, rank = _top_ranks(strip, similarity, k, n_rivals)
+    kept, rank = top_ranks(strip, similarity, k, n_rivals)
     return [*strip.ids(kept), rank, similarity[kept]]
 
 
@@ -68,7 +86,8 @@ def _nearest_in_slice(strip: Strip, k: int, measure: Measure) -> list[np.ndarray
     return [*strip.ids(kept), similarity[kept], n_met]
 
 
-def _neighbours_of_sliced(overlap: Overlap, k: int, n_rivals: int, measure: Measure) -> DataFrame:
+def rank_sliced(overlap: Overlap, k: int, n_rivals: int, measure: Measure = cosine) -> DataFrame:
+    """The part of :func:`rank_partners` for the users who meet their partners in slices."""
     finalists = overlap.reduce_sliced(
         partial(_nearest_in_slice, k=k, measure=measure),
         "user_id bigint, neighbour_id bigint, similarity double, n_met bigint",
@@ -86,17 +105,16 @@ def _neighbours_of_sliced(overlap: Overlap, k: int, n_rivals: int, measure: Meas
 
 def rank_partners(overlap: Overlap, k: int, n_rivals: int, measure: Measure = cosine) -> DataFrame:
     """The neighbour table of an overlap of users, in which ``n_rivals`` compete for each list."""
-    whole = overlap.reduce_whole(
-        partial(_nearest, k=k, n_rivals=n_rivals, measure=measure), NEIGHBOURS
-    )
+    nearest = partial(_nearest, k=k, n_rivals=n_rivals, measure=measure)
+    whole = overlap.reduce_whole(nearest, NEIGHBOURS)
     if not overlap.has_slices:
         return whole
-    return whole.unionByName(_neighbours_of_sliced(overlap, k, n_rivals, measure))
+    return whole.unionByName(rank_sliced(overlap, k, n_rivals, measure))
 
 
-def vector_overlap(users: DataFrame, rivals: DataFrame) -> Overlap:
+def vector_overlap(users: DataFrame, rivals: DataFrame, *per_user: str) -> Overlap:
     """The vectors of some users against the vectors of others."""
-    entry = ("item_id AS link", "unit_deviation AS weight")
+    entry = ("item_id AS link", "unit_deviation AS weight", *per_user)
     return Overlap(
         users.where("unit_deviation != 0").selectExpr("user_id AS subject", *entry),
         rivals.where("unit_deviation != 0").selectExpr("user_id AS partner", *entry),
@@ -104,61 +122,76 @@ def vector_overlap(users: DataFrame, rivals: DataFrame) -> Overlap:
     )
 
 
-def nearest_neighbours(vectors: DataFrame, k: int, users: DataFrame | None = None) -> DataFrame:
-    """``user_id, neighbour_id, rank, similarity`` for everyone, or only for some ``users``."""
-    wanted = vectors if users is None else lookup(vectors, users, "user_id", "left_semi")
-    return rank_partners(vector_overlap(wanted, vectors), k, count_users(vectors) - 1)
-
-
-def question_overlap(vectors: DataFrame, questions: DataFrame, *per_user: str) -> Overlap:
-    """Users against users, asking who rated the movie of each distinct ``user_id, item_id``."""
-    own = lookup(vectors, questions.select("user_id").distinct(), "user_id", "left_semi")
-    own = own.selectExpr(*PAIR, "unit_deviation", "false", *per_user)
-    asked = questions.selectExpr(*PAIR, "0D", "true", *("0" for _ in per_user))
-    raters = vectors.select(*PAIR, "unit_deviation", "deviation", *per_user)
-    return Overlap(
-        own.union(asked).toDF("subject", "link", "weight", "asked", *per_user),
-        raters.toDF("partner", "link", "weight", "deviation", *per_user),
-        np.not_equal,
-    )
+def _cosine_with_stance(strip: Strip) -> np.ndarray:
+    """The cosine of vectors that carry one entry as ``stance`` and have NaN in its place."""
+    others = strip.total(lambda own, other: np.nan_to_num(own * other))
+    return np.round(others + strip.of_subject("stance") * strip.of_partner("stance"), DECIMALS)
 
 
-def _votes(strip: Strip, k: int, n_rivals: int) -> list[np.ndarray]:
-    answers, similarity = Answers(strip), cosine(strip)
-    ranks = np.zeros(len(similarity), np.int32)
-    np.put(ranks, *_top_ranks(strip, similarity, k, n_rivals))
-    rank = answers.of_pair(ranks)
-    kept = np.flatnonzero(rank)
-    return [
-        *answers.asked(answers.question[kept]),
-        answers.of_partner("partner", kept),
-        answers.of_partner("deviation", kept),
-        answers.of_pair(similarity)[kept],
-        rank[kept],
-    ]
-
+def _search_past_blockbuster(
+    users: DataFrame, rivals: DataFrame, k: int, n_rivals: int, blockbuster: int
+) -> DataFrame:
+    """The exact neighbours, without comparing all raters of one hugely popular movie.
 
-def listed_votes(neighbours: DataFrame, vectors: DataFrame, questions: DataFrame) -> DataFrame:
-    """Like :func:`neighbour_votes`, but from a neighbour table that already exists."""
-    asked = lookup(questions.select(PAIR), neighbours, "user_id")
-    opinions = vectors.selectExpr("user_id AS neighbour_id", "item_id", "deviation")
-    return lookup(asked, opinions, ["neighbour_id", "item_id"])
+    Every user carries their *stance*, their entry for that movie, so any two who meet get their
+    exact similarity. The movie itself introduces its raters only to the loudest on either side.
+    Whoever else shares nothing but this movie with a user can at best reach the product of their
+    stances, which proves most lists complete. Users without that proof are searched in full.
+    """
+    is_stance = f"item_id = {blockbuster} AND unit_deviation != 0"
+    sided = ("unit_deviation > 0 AS is_for", f"round(abs(unit_deviation), {LEVEL_DECIMALS}) level")
+    stances = rivals.where(is_stance).selectExpr("user_id", *sided)
+    loud = top_per_group(stances, ["is_for"], [F.desc("level"), "user_id"], _VOICES_PER_PLACE * k)
+    quiet = materialize(stances.join(loud, "user_id", "left_anti"), "quiet-raters")
+
+    def carrying(vectors: DataFrame) -> DataFrame:
+        own = vectors.where(is_stance).selectExpr("user_id", "unit_deviation AS stance")
+        return lookup(vectors, own, "user_id", "left").selectExpr(
+            "user_id",
+            "item_id",
+            f"if({is_stance}, double('NaN'), unit_deviation) AS unit_deviation",
+            "coalesce(stance, 0) AS stance",
+        )
+
+    heard = lookup(carrying(rivals), quiet, "user_id", "left")
+    heard = materialize(heard.where(f"item_id != {blockbuster} OR level IS NULL"), "heard")
+    overlap = vector_overlap(materialize(carrying(users), "carrying"), heard, "stance")
+    found = materialize(rank_partners(overlap, k, n_rivals, _cosine_with_stance), "neighbours")
+
+    loudest_quiet = quiet.groupBy("is_for").agg(
+        F.expr("max(level) AS top_level"), F.expr("min_by(user_id, (-level, user_id)) AS unheard")
+    )
+    frontier = (
+        quiet.join(loudest_quiet, "is_for")
+        .groupBy(loudest_quiet.columns)
+        .agg(F.expr("max(if(level < top_level, level, 0)) AS next_level"))
+    )
+    here, below = (f"round(level * {name}, {DECIMALS})" for name in ("top_level", "next_level"))
+    unproven = (
+        users.where(is_stance)
+        .selectExpr("user_id", *sided)
+        .join(frontier, "is_for", "left")
+        .join(found.where(f"rank = {k} AND similarity > 0"), "user_id", "left")
+        .where(f"""
+            similarity IS NULL OR {here} > similarity OR {below} >= similarity
+            OR ({here} = similarity AND unheard < neighbour_id)""")
+    )
+    unproven = materialize(unproven.select("user_id"), "unproven-users")
+    in_full = vector_overlap(lookup(users, unproven, "user_id", "left_semi"), rivals)
+    proven = lookup(found, unproven, "user_id", "left_anti")
+    return proven.unionByName(rank_partners(in_full, k, n_rivals))
 
 
-def neighbour_votes(
-    vectors: DataFrame, questions: DataFrame, k: int, n_rivals: int | None = None
+def search(
+    users: DataFrame, rivals: DataFrame, k: int, n_rivals: int, blockbuster: int | None
 ) -> DataFrame:
-    """For each distinct ``user_id, item_id`` asked, the user's neighbours who rated the movie.
+    """The neighbours of the vectors ``users`` among the vectors ``rivals`` and further strangers."""
+    if blockbuster is None:
+        return rank_partners(vector_overlap(users, rivals), k, n_rivals)
+    return _search_past_blockbuster(users, rivals, k, n_rivals, blockbuster)
 
-    Rows have the neighbour table's columns, ``item_id`` and the neighbour's ``deviation``. A user
-    is ranked and answered in the same task, so the neighbour table is built only for the few who
-    are sliced. ``n_rivals`` compete for the places, by default all other users with a vector.
-    """
-    if n_rivals is None:
-        n_rivals = count_users(vectors) - 1
-    overlap = question_overlap(vectors, questions)
-    votes = overlap.reduce_whole(partial(_votes, k=k, n_rivals=n_rivals), VOTES)
-    if not overlap.has_slices:
-        return votes
-    neighbours = materialize(_neighbours_of_sliced(overlap, k, n_rivals, cosine), "neighbours")
-    return votes.unionByName(listed_votes(neighbours, vectors, questions))
+
+def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
+    """``user_id, neighbour_id, rank, similarity`` for every user."""
+    n_users, blockbuster = Population.of(vectors)
+    return search(vectors, vectors, k, n_users - 1, blockbuster)

@@ -64,7 +64,8 @@ class Overlap:
     ``np.not_equal`` leaves out self-pairs and ``np.less`` gives each unordered pair once.
 
     If ``subjects`` has a column ``asked``, rows where it is true are questions: they add nothing
-    to the overlap, but let the reducer see who else has that link.
+    to the overlap, but let the reducer see who else has that link. Only subjects with a question
+    are then compared.
     """
 
     def __init__(self, subjects: DataFrame, partners: DataFrame, pair_rule: np.ufunc | None = None):
@@ -118,6 +119,8 @@ class Overlap:
 
     def _measured_layers(self) -> list[_Layer]:
         """One layer per number of slices, a power of 4, starting with the unsliced subjects."""
+        self._subjects = materialize(self._subjects, "subjects")
+        is_wanted = "bool_or(asked)" if "asked" in self._subjects.columns else "true"
         links = materialize(self._link_sizes(), "links")
         crowded = links.where(f"""
             greatest(n_subjects, length) > {self._slice_load}
@@ -131,7 +134,9 @@ class Overlap:
                 F.expr(f"int(pow(4, {exponent})) AS n_slices"),
                 F.expr("max_by(link, length) AS anchor"),
                 F.expr("max(length) AS anchor_length"),
+                F.expr(f"{is_wanted} AS is_wanted"),
             )
+            .where("is_wanted")
         )
         loads = materialize(loads, "loads")
         found = loads.groupBy("n_slices").agg(F.sum("load"), F.max("anchor_length")).collect()

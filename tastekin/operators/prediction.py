@@ -17,18 +17,11 @@ from tastekin.functions.ratings import predicted_rating, rounded
 from tastekin.operators.cleaning import PAIR, rated_pairs
 from tastekin.operators.deviations import vector_means
 from tastekin.operators.joins import lookup
-from tastekin.operators.neighbours import (
-    VOTES,
-    count_users,
-    listed_votes,
-    nearest_first,
-    nearest_neighbours,
-    neighbour_votes,
-    question_overlap,
-)
+from tastekin.operators.neighbours import nearest_first, nearest_neighbours
 from tastekin.operators.ranking import top_per_group
 from tastekin.operators.similarity import cosine, jaccard
 from tastekin.operators.strips import Answers, Strip, best_per_group
+from tastekin.operators.votes import VOTES, listed_votes, neighbour_votes, question_overlap
 
 MEASURES = {"cosine": cosine, "jaccard": jaccard}
 
@@ -76,9 +69,7 @@ def predict_for_each_k(
     the users of ``rows`` and the user themself compete for places with similarity 0.
     """
     ks = sorted(set(ks))
-    everyone = vectors.select("user_id").union(rows.select("user_id"))
-    n_rivals = count_users(everyone) if sparse_rules else None
-    votes = neighbour_votes(vectors, rated_pairs(rows), ks[-1], n_rivals)
+    votes = neighbour_votes(vectors, rated_pairs(rows), ks[-1], everyone_competes=sparse_rules)
     if sparse_rules:
         votes = votes.where("deviation != 0")
     estimates = votes.groupBy(PAIR).agg(

@@ -10,11 +10,11 @@ from tastekin.operators.baseline import BaselineModel
 from tastekin.operators.cleaning import PAIR, valid_ratings
 from tastekin.operators.deviations import taste_vectors, vector_means
 from tastekin.operators.joins import lookup, union_all, with_every_label
-from tastekin.operators.neighbours import neighbour_votes
 from tastekin.operators.prediction import predict_for_each_k, predict_from_votes
 from tastekin.operators.ranking import top_per_group
 from tastekin.operators.sheets import SHEETS_FIRST, pooled_ratings, sheet_candidates
 from tastekin.operators.shortlists import LIST_COLUMNS, LIST_LENGTH, movies_per_user
+from tastekin.operators.votes import neighbour_votes
 from tastekin.sources.scratch import materialize
 
 # A narrow and a wide neighbourhood, whose lists are offered side by side.

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastekin.functions.periods import utc_period_start
-from tastekin.operators.statistics import SIDES, by_side
+from tastekin.operators.statistics import by_side
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 

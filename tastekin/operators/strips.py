@@ -73,6 +73,9 @@ class Tile:
     def strips(self) -> Iterator["Strip"]:
         """Runs of whole subjects with about ``STRIP_PRODUCTS`` products each."""
         entries = stable_order(self.row)
+        if "asked" in self.left:
+            has_questions = np.bincount(self.row, self.left["asked"]) > 0
+            entries = entries[has_questions[self.row[entries]]]
         openings = np.flatnonzero(np.diff(self.row[entries], prepend=-1))
         work_before = (self._length[entries].cumsum() - self._length[entries])[openings]
         cuts = openings[np.flatnonzero(np.diff(work_before // STRIP_PRODUCTS, prepend=-1))]

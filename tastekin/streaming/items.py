@@ -1,12 +1,12 @@
 """What the incoming ratings say about movies."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekin.functions.periods import MICROS_PER_HOUR, utc_day
+from tastekin.operators.cleaning import PAIR, rated_pairs
 from tastekin.operators.events import counted_ratings
+from tastekin.operators.joins import lookup
 from tastekin.operators.ranking import top_per_group
 from tastekin.sources.batches import AppendTable, KeyedTable, TotalsTable
 from tastekin.sources.tables import SCHEMAS
@@ -51,54 +51,55 @@ class DailyItemRatings(StreamJob):
 class TrendingItems(StreamJob):
     """For each day, the ``n`` movies with the most distinct raters in the ``days`` up to it.
 
-    Distinct raters cannot be added up batch by batch, so the job logs activity per user, movie
-    and day, and charts again those windows that a batch touched.
+    The job logs on which days a user rated a movie, to tell in which windows a rater is new. The
+    figures of a window then only grow, so a chart can be entered only by movies of the batch.
     """
 
     def __init__(self, spark: SparkSession, path: str, days: int = 7, n: int = 10):
         super().__init__(spark, path)
         self._days, self._n = days, n
-        self.activity = AppendTable(
+        figures = "item_id bigint, n_raters bigint, n_ratings bigint, avg_rating double"
+        self._log = AppendTable(spark, f"{path}/log", "user_id bigint, item_id bigint, day date")
+        self.windows = TotalsTable(
             spark,
-            f"{path}/activity",
-            "day date, item_id bigint, user_id bigint, n_ratings bigint, rating_sum double",
+            f"{path}/windows",
+            f"last_day date, {figures}, rating_sum double",
+            ["last_day", "item_id"],
+            derived={"avg_rating": "rating_sum / n_ratings"},
         )
         self.charts = KeyedTable(
-            spark,
-            f"{path}/charts",
-            "last_day date, rank int, item_id bigint, n_raters bigint, n_ratings bigint, "
-            "avg_rating double",
-            ["last_day", "rank"],
+            spark, f"{path}/charts", f"last_day date, rank int, {figures}", ["last_day", "rank"]
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return counted_ratings(stream).withColumn("day", utc_day("rated_at"))
+        return counted_ratings(stream).select(*PAIR, "rating", utc_day("rated_at").alias("day"))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        activity = rows.groupBy("day", "item_id", "user_id").agg(
-            F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum")
+        self._log.write(batch, rows)
+        self.windows.add(batch, self._additions(rows, self._log.read_batches(range(batch))))
+        changed = self.windows.changes(batch)
+        holders = (
+            self.charts.read(batch - 1)
+            .join(changed.select("last_day").distinct(), "last_day", "left_semi")
+            .join(changed, ["last_day", "item_id"], "left_anti")
         )
-        self.activity.write(batch, activity)
-        first, last = rows.agg(F.min("day"), F.max("day")).first()
-        if first is not None:
-            self.charts.write(batch, self._chart(first, last + timedelta(self._days - 1)))
-
-    def _chart(self, first: date, last: date) -> DataFrame:
-        """The charts of the windows that end from ``first`` to ``last``."""
-        reach = self._days - 1
-        figures = (
-            self.activity.read()
-            .where(F.col("day").between(first - timedelta(reach), last))
-            .withColumn("last_day", F.explode(F.expr(f"sequence(day, day + {reach})")))
-            .where(F.col("last_day").between(first, last))
-            .groupBy("last_day", "item_id")
-            .agg(
-                F.count_distinct("user_id").alias("n_raters"),
-                F.sum("n_ratings").alias("n_ratings"),
-                F.expr("sum(rating_sum) / sum(n_ratings) AS avg_rating"),
-            )
+        contenders = holders.unionByName(changed, allowMissingColumns=True).drop("is_deleted")
+        most_raters = [F.desc("n_raters"), "item_id"]
+        self.charts.write(batch, top_per_group(contenders, ["last_day"], most_raters, self._n))
+
+    def _additions(self, rows: DataFrame, earlier: DataFrame) -> DataFrame:
+        """What each user's ratings of a movie in this batch add to each window."""
+        rater = [*PAIR, "last_day"]
+        windows = f"explode(sequence(day, day + {self._days - 1})) AS last_day"
+        counted = lookup(earlier, rated_pairs(rows), PAIR, "left_semi")
+        counted = counted.selectExpr(*PAIR, windows, "0L AS n_raters").distinct()
+        return (
+            rows.selectExpr("*", windows)
+            .groupBy(rater)
+            .agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("rating_sum"))
+            .join(counted, rater, "left")
+            .fillna(1, ["n_raters"])
         )
-        return top_per_group(figures, ["last_day"], [F.desc("n_raters"), "item_id"], self._n)
 
     def result(self) -> DataFrame:
         return self.charts.read()

@@ -53,6 +53,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
+        self._cores = spark.sparkContext.defaultParallelism
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a batch ``every`` so often, such as ``"1 minute"``, or else stop when caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _defaults(self.spark, STATE_SETTINGS):
+        state_partitions = {"spark.sql.shuffle.partitions": str(self._cores)}
+        with _defaults(self.spark, STATE_SETTINGS | state_partitions):
             return (
                 self.transform(stream)
                 .writeStream.outputMode(self.output_mode)
@@ -85,8 +87,7 @@ class StreamJob(ABC):
         return self.result()
 
     def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        cores = self.spark.sparkContext.defaultParallelism
-        rows = _in_session(self.spark, rows).coalesce(cores).persist()
+        rows = _in_session(self.spark, rows).coalesce(self._cores).persist()
         try:
             # Counting advances the state just once, also when the tables skip a replayed batch.
             rows.count()

@@ -153,7 +153,7 @@ def _events(ratings: list[tuple], chance: random.Random) -> list[tuple]:
     for _ in range(420):
         user = chance.choice([GUEST, 90, 91, *USERS[:9], LARGEST_ID, None])
         item = chance.choice([11, 11, 11, *ITEMS, None])
-        kind = chance.choice(["rate"] * 12 + ["retract", "retract", "RATE", "preview", ""])
+        kind = chance.choice(["rate"] * 12 + ["retract", "retract", "RATE", "skip", ""])
         rated_at = at(days=chance.choice([0, 0, 1, 5, 20]), minutes=15 * chance.randrange(-6, 6))
         changes.append((user, item, kind, chance.choice(STARS * 6 + BAD_RATINGS), rated_at))
     for user, item, _, rated_at in chance.sample(ratings, 40):
