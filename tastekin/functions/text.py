@@ -3,12 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters stripped from both ends of a field: the space and all control characters before it.
-PADDING = "".join(map(chr, range(0x21)))
+# Padding that may surround a field: the space and all control characters before it.
+PADDING = r"[\x00-\x20]*+"
 
 # Formats of an id (18 digits always fit a bigint), of a rating, and of the year ending a title.
-WHOLE_NUMBER = r"\A[0-9]{1,18}\z"
-DECIMAL_NUMBER = r"\A[0-9]++(\.[0-9]++)?\z"
+WHOLE_NUMBER = rf"\A{PADDING}[0-9]{{1,18}}{PADDING}\z"
+DECIMAL_NUMBER = rf"\A{PADDING}[0-9]++(\.[0-9]++)?{PADDING}\z"
 TITLE_YEAR = r"\(([0-9]{4})\) *\z"
 
 # One comma-separated field: quoted with inner quotes doubled, or free of quotes and commas.
@@ -18,7 +18,12 @@ CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 
 def stripped(text: Column | str) -> Column:
     """The text without padding at either end."""
-    return F.btrim(text, F.lit(PADDING))
+    return F.regexp_extract(text, r"(?s)[^\x00-\x20](.*[^\x00-\x20])?", 0)
+
+
+def is_blank(text: Column) -> Column:
+    """True for null and for nothing but padding."""
+    return text.isNull() | text.rlike(rf"\A{PADDING}\z")
 
 
 def split_literally(text: Column | str, separator: Column | str, limit: int) -> Column:
@@ -27,12 +32,12 @@ def split_literally(text: Column | str, separator: Column | str, limit: int) ->
 
 
 def whole_number(field: Column) -> Column:
-    """The value of a field of ASCII digits; null for anything else."""
+    """The value of a padded field of ASCII digits; null for anything else."""
     return F.when(field.rlike(WHOLE_NUMBER), field.try_cast("bigint"))
 
 
 def decimal_number(field: Column) -> Column:
-    """The value of a field such as ``4`` or ``3.50``; null for anything else."""
+    """The value of a padded field such as ``4`` or ``3.50``; null for anything else."""
     return F.when(field.rlike(DECIMAL_NUMBER), field.try_cast("double"))
 
 

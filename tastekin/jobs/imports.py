@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastekin.operators.audits import parse_delivered_lines
+from tastekin.operators.cleaning import PAIR
 from tastekin.sources.lines import parse_sheet_lines
 from tastekin.sources.scratch import materialize
 from tastekin.sources.tables import read_as
@@ -20,7 +21,7 @@ def import_rating_files(spark: SparkSession, files: str, lines: str, output: str
     """Store good rating lines by file role, quarantine the others, and return every verdict."""
     parsed = parse_delivery(spark, files, lines)
     ImportedRatings(spark, output).add_missing(parsed)
-    return parsed.select("file_id", "line_no", "file_role", "status", "user_id", "item_id", "rating")
+    return parsed.select("file_id", "line_no", "file_role", "status", *PAIR, "rating")
 
 
 def import_sheets(spark: SparkSession, lines: str, output: str) -> DataFrame:

@@ -18,7 +18,9 @@ def cluster_users(vectors: DataFrame, n_clusters: int = 8, passes: int = 4) -> D
     entries = vectors.where("unit_deviation != 0").select("user_id", "item_id", "unit_deviation")
     n_users, n_items = entries.agg(F.count_distinct("user_id"), F.count_distinct("item_id")).first()
     clusters = range(n_clusters)
-    members = entries.select("user_id", bucket("user_id", n_clusters).alias("cluster_id")).distinct()
+    members = entries.select("user_id").distinct()
+    members = members.withColumn("cluster_id", bucket("user_id", n_clusters))
+    nearest = "int(array_position(cosines, array_max(cosines)) - 1) AS cluster_id"
     for _ in range(passes):
         assigned = lookup(entries, members, "user_id", table_rows=n_users)
         sums = (f"sum(if(cluster_id = {c}, unit_deviation, 0)) AS centre_{c}" for c in clusters)
@@ -32,7 +34,7 @@ def cluster_users(vectors: DataFrame, n_clusters: int = 8, passes: int = 4) -> D
             lookup(assigned, centres, "item_id", table_rows=n_items)
             .groupBy("user_id", "cluster_id")
             .agg(F.expr(f"array({cosines}) AS cosines"))
-            .selectExpr("user_id", "int(array_position(cosines, array_max(cosines)) - 1) cluster_id")
+            .selectExpr("user_id", nearest)
         )
         members = materialize(members, "members")
     sizes = vectors.groupBy("user_id").agg(F.count("*").alias("n_items"))

@@ -59,18 +59,17 @@ class FactorModel:
     def recommend(self, users: DataFrame, movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
         """``user_id, rank, item_id, prediction``: each user's exact best ``n`` unrated movies."""
         width = self.keys.agg(F.max(F.array_size("factors"))).first()[0] or 0
-        zeros = f"array_repeat(0D, {width})"
-        users = users.select("user_id").join(self._side("user"), "user_id", "left")
-        users = users.selectExpr(
-            "user_id", "user_bias", f"array_append(coalesce(user_factors, {zeros}), 1D) AS vector"
-        )
-        users = materialize(users.fillna(0.0), "user-vectors")
-        items = movies.join(self._side("item"), "item_id", "left").selectExpr(
-            "item_id",
-            f"array_append(coalesce(item_factors, {zeros}), coalesce(item_bias, 0)) AS vector",
-        )
+
+        def vectors(keys: DataFrame, side: str) -> DataFrame:
+            return keys.join(self._side(side), f"{side}_id", "left").selectExpr(
+                f"{side}_id",
+                f"coalesce({side}_bias, 0) AS bias",
+                f"coalesce({side}_factors, array_repeat(0D, {width})) AS vector",
+            )
+
+        users, items = materialize(vectors(users, "user"), "user-vectors"), vectors(movies, "item")
         best = best_inner_products(users, items, rated, n).join(users, "user_id")
-        prediction = clipped(self.overall.scalar() + F.expr("user_bias + prediction"))
+        prediction = clipped(self.overall.scalar() + F.expr("bias + prediction"))
         return best.select("user_id", "rank", "item_id", prediction.alias("prediction"))
 
 
@@ -86,8 +85,8 @@ class FactorTraining:
         ratings = materialize(ratings, "ratings")
         self._n_ratings, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
         self._overall = ratings.selectExpr(f"coalesce(avg(rating), {MID_RATING}D) AS global_mean")
-        keys = biases(ratings, passes=2, shrinkage=3.0)
-        keys = materialize(keys.selectExpr("*", f"ceil(n_ratings / {max_per_node}) n_nodes"), "biases")
+        keys = materialize(biases(ratings, passes=2, shrinkage=3.0), "biases")
+        keys = keys.withColumn("n_nodes", F.ceil(F.col("n_ratings") / max_per_node))
         keys = running_totals(keys, ["side", "key_id"], last_node=F.col("n_nodes"))
         self._keys = materialize(keys, "nodes")
         residuals = ratings.withColumn("residual", F.col("rating") - (mean or MID_RATING))
@@ -117,8 +116,9 @@ class FactorTraining:
             seed=1,
         ).fit(self._residuals)
         means = ", ".join(f"avg(features[{j}])" for j in range(settings.n_factors))
+        nodes = F.expr("explode(sequence(last_node - n_nodes + 1, last_node))")
         keys = (
-            self._keys.selectExpr("*", "explode(sequence(last_node - n_nodes + 1, last_node)) AS id")
+            self._keys.withColumn("id", nodes)
             .join(solved.userFactors.union(solved.itemFactors), "id")
             .groupBy("side", "key_id", "bias")
             .agg(F.expr(f"array({means}) AS factors"))

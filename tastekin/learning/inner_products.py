@@ -1,17 +1,16 @@
-"""Exact search for the movies whose vectors have the greatest dot product with a user's.
+"""Exact search for each user's movies of greatest bias plus dot product.
 
-A dot product is at most the product of the two lengths. So the movies are cut into pages, longest
-vectors first, and a user stops reading once no later page can beat their list (as in LEMP,
-Teflioudi et al. 2015). A task multiplies one block of users by one page.
+A dot product is at most the product of the two lengths. So the movies are cut into pages, those
+with a high bias and a long vector first, and a user stops reading once no later page can beat
+their list (as in LEMP, Teflioudi et al. 2015). A task multiplies one block of users by one page.
 """
 
 import math
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.hashing import bucket
@@ -22,33 +21,41 @@ from tastekin.operators.shortlists import movies_per_user
 from tastekin.sources.scratch import materialize
 
 _USERS_PER_BLOCK = 50_000
-_USERS_PER_PRODUCT = 64
+_USERS_PER_PRODUCT = 16
+
+# What the unread pages can offer is worked out for this many lengths of a user's vector.
+_LENGTH_STEPS = 32
+
 _LENGTH = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS length"
 
 
-def _best_on_page(n: int, users: pa.Table, page: pa.Table) -> pa.Table:
+def _best_on_page(users: pa.Table, page: pa.Table, n: int) -> pa.Table:
+    """Each user's best ``n`` unrated movies on the page, as far as they beat the user's ``bar``."""
     page = page.sort_by("slot")
-    n = min(n, len(page))
-    item_ids, item_vectors = page["item_id"].to_numpy(), as_matrix(page["vector"])
-    slots, scores = np.empty((len(users), n), np.int64), np.empty((len(users), n))
+    item_vectors = np.vstack([as_matrix(page["vector"]).T, page["bias"].to_numpy()])
+    user_vectors = np.hstack([as_matrix(users["vector"]), np.ones((len(users), 1))])
+    bars, rated = users["bar"].to_numpy(), users["rated_slots"]
+    rater, rated_slot = pc.list_parent_indices(rated).to_numpy(), pc.list_flatten(rated).to_numpy()
+    slots, scores = np.zeros((len(users), n), np.int64), np.full((len(users), n), -np.inf)
     for start in range(0, len(users), _USERS_PER_PRODUCT):
         some = slice(start, start + _USERS_PER_PRODUCT)
-        products = as_matrix(users["vector"][some]) @ item_vectors.T
-        rated = users["rated_slots"][some]
-        products[pc.list_parent_indices(rated), pc.list_flatten(rated)] = -np.inf
-        slots[some] = np.argpartition(products, -n)[:, -n:]
-        scores[some] = np.take_along_axis(products, slots[some], axis=1)
-    best = pa.table(
-        {
-            "user_id": np.repeat(users["user_id"].to_numpy(), n),
-            "item_id": item_ids[slots.ravel()],
-            "prediction": scores.ravel(),
-        }
-    )
-    return best.filter(pc.is_finite(best["prediction"]))
+        products = user_vectors[some] @ item_vectors
+        theirs = slice(*np.searchsorted(rater, [some.start, some.stop]))
+        products[rater[theirs] - start, rated_slot[theirs]] = -np.inf
+        for place in range(n):
+            slots[some, place] = products.argmax(axis=1)
+            taken = np.arange(len(products)), slots[some, place]
+            scores[some, place], products[taken] = products[taken], -np.inf
+            if (scores[some, place] <= bars[some]).all():
+                break
+    user, place = np.nonzero(scores > bars[:, None])
+    columns = users["user_id"].take(user), page["item_id"].take(slots[user, place])
+    return pa.table([*columns, scores[user, place]], ["user_id", "item_id", "prediction"])
 
 
-def _read_pages(readers: DataFrame, pages: DataFrame, span: range, rated: DataFrame, n: int):
+def _read_pages(
+    readers: DataFrame, pages: DataFrame, span: range, rated: DataFrame, n: int
+) -> DataFrame:
     cores = readers.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil(readers.count() / _USERS_PER_BLOCK), math.ceil(cores / len(span)))
     pages = pages.where(F.col("page").between(span[0], span[-1]))
@@ -58,42 +65,53 @@ def _read_pages(readers: DataFrame, pages: DataFrame, span: range, rated: DataFr
         .agg(F.collect_set("slot").alias("rated_slots"))
     )
     users = (
-        readers.select("user_id", "vector", bucket("user_id", n_blocks).alias("block"))
+        readers.select("user_id", "vector", "bar", bucket("user_id", n_blocks).alias("block"))
         .selectExpr("*", f"explode(sequence({span[0]}L, {span[-1]}L)) AS page")
         .join(rated_slots, ["user_id", "page"], "left")
     )
     pages = pages.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
     users, pages = (
         side.selectExpr("*", f"int((page - {span[0]}) * {n_blocks} + block) AS tile")
-        .repartition(n_blocks * len(span), "tile")
+        .repartitionById(n_blocks * len(span), "tile")
         .groupBy("tile")
         for side in (users, pages)
     )
-    best_on_page = partial(_best_on_page, n)
     return users.cogroup(pages).applyInArrow(
-        lambda block, page: best_on_page(block, page),
+        lambda block, page: _best_on_page(block, page, n),
         "user_id bigint, item_id bigint, prediction double",
     )
 
 
+def _best_possible(unread: DataFrame, longest: float) -> Column:
+    """An upper bound on what any of the ``unread`` movies scores for a user of some ``length``."""
+    step = (longest or 1.0) / _LENGTH_STEPS
+    bounds = ", ".join(f"max(bias + {at * step}D * length)" for at in range(_LENGTH_STEPS + 2))
+    step_above = F.expr(f"int(length / {step}D) + 1")
+    return F.get(unread.selectExpr(f"array({bounds})").scalar(), step_above)
+
+
 def best_inner_products(
-    users: DataFrame, items: DataFrame, rated: DataFrame, n: int, page_size: int = 4096
+    users: DataFrame, items: DataFrame, rated: DataFrame, n: int, page_size: int = 8192
 ) -> DataFrame:
-    """``user_id, item_id, prediction, rank`` from two frames with a ``vector``, leaving out pairs
-    that are ``rated``."""
-    wanted = movies_per_user(n)
-    pages = numbered(items.selectExpr("*", _LENGTH), [F.desc("length"), "item_id"], "position")
-    pages = pages.selectExpr("*", f"position div {page_size} AS page", f"position % {page_size} slot")
-    pages = materialize(pages, "pages")
+    """``user_id, item_id, prediction, rank`` of each user's best ``n``, without ``rated`` pairs.
+
+    ``users`` has ``user_id, vector`` and ``items`` has ``item_id, bias, vector``.
+    """
+    wanted, users = movies_per_user(n), users.selectExpr("user_id", "vector", _LENGTH)
+    typical, longest = users.agg(F.avg("length"), F.max("length")).first()
+    promise = F.col("bias") + F.col("length") * typical
+    pages = numbered(items.selectExpr("*", _LENGTH), [promise.desc(), "item_id"], "position")
+    place = (f"position div {page_size} AS page", f"position % {page_size} AS slot")
+    pages = materialize(pages.selectExpr("*", *place), "pages")
     n_pages = math.ceil(pages.count() / page_size)
-    span = range(1)
-    best = materialize(wanted.select(_read_pages(users, pages, span, rated, n)), "top-lists")
+
+    span, readers = range(1), users.withColumn("bar", F.lit(-math.inf)).where(F.lit(n_pages > 0))
+    best = materialize(wanted.select(_read_pages(readers, pages, span, rated, n)), "top-lists")
     while span := range(span.stop, min(4 * span.stop, n_pages)):
-        longest = pages.where(f"position = {span[0] * page_size}").select("length").scalar()
         bars = best.where(f"rank = {n}").selectExpr("user_id", "prediction AS bar")
-        readers = users.selectExpr("*", _LENGTH).join(bars, "user_id", "left")
-        readers = readers.where(F.col("bar").isNull() | (F.col("length") * longest > F.col("bar")))
-        readers = materialize(readers, "readers")
+        within_reach = _best_possible(pages.where(f"page >= {span[0]}"), longest)
+        readers = users.join(bars, "user_id", "left").fillna(-math.inf, ["bar"])
+        readers = materialize(readers.where(within_reach > F.col("bar")), "readers")
         if readers.isEmpty():
             break
         scored = _read_pages(readers, pages, span, rated, n)

@@ -1,4 +1,4 @@
-"""The probability that a user likes a movie, by logistic regression."""
+"""The probability that a user likes a movie."""
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -6,42 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.ratings import LIKED_FROM
-from tastekin.operators.cleaning import PAIR
-from tastekin.operators.deviations import unit_deviations
-from tastekin.operators.joins import lookup
+from tastekin.learning.factors import FactorModel
+from tastekin.operators.cleaning import PAIR, hold_out
 from tastekin.sources.scratch import materialize
 
-# The signals whose mean per user or per movie serves as a feature.
-SIGNALS = {"user_id": ("label", "rating"), "item_id": ("label", "rating", "deviation")}
 
+def like_probabilities(
+    ratings: DataFrame, pairs: DataFrame, held_out_share: float = 0.1
+) -> DataFrame:
+    """``user_id, item_id, probability`` for ``pairs``, learned from one rating per user and movie.
 
-def like_probabilities(ratings: DataFrame, pairs: DataFrame, shrinkage: float = 3.0) -> DataFrame:
-    """``user_id, item_id, probability`` for ``pairs``, learned from the latest valid ratings.
-
-    A feature is a mean's offset from the overall one, pulled towards 0 by ``shrinkage`` imaginary
-    ratings. A training row is left out of its own features, as a new row would be.
+    A factor model predicts the stars. Logistic regression turns those into a probability, and is
+    fitted on ratings that the factor model has not seen, so that it trusts it no more than is due.
     """
-    rows = unit_deviations(ratings).selectExpr(
-        *PAIR, "rating", "deviation", f"double(rating >= {LIKED_FROM}) AS label"
-    )
-    rows = materialize(rows, "signals")
-    overall = rows.agg(*(F.avg(name).alias(name) for name in SIGNALS["item_id"])).first()
-    if overall.label in (None, 0.0, 1.0):
-        constant = 0.5 if overall.label is None else overall.label
-        return pairs.select(*PAIR, F.lit(constant).alias("probability"))
+    fitting, held_out = hold_out(ratings, held_out_share)
+    stars = FactorModel.fit(fitting)
 
-    def with_features(frame: DataFrame, leave_out: bool) -> DataFrame:
-        offsets = []
-        for key, signals in SIGNALS.items():
-            sums = [F.expr(f"sum({name} - {overall[name]}D) AS {key}_{name}") for name in signals]
-            frame = lookup(frame, rows.groupBy(key).agg(F.count("*").alias(f"{key}_n"), *sums), key, "left")
-            for name in signals:
-                own = f"({name} - {overall[name]}D)" if leave_out else "0"
-                evidence = f"({key}_n - {int(leave_out)} + {shrinkage}D)"
-                offsets.append(F.expr(f"coalesce(({key}_{name} - {own}) / {evidence}, 0)"))
-        return frame.withColumn("features", array_to_vector(F.array(*offsets)))
+    def with_features(rows: DataFrame) -> DataFrame:
+        return stars.predict(rows).select(
+            *rows.columns, array_to_vector(F.array("prediction")).alias("features")
+        )
 
-    examples = materialize(with_features(rows, leave_out=True).select("label", "features"), "examples")
-    model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples)
-    scored = model.transform(with_features(pairs, leave_out=False))
+    examples = with_features(held_out).selectExpr(
+        "features", f"double(rating >= {LIKED_FROM}) AS label"
+    )
+    examples = materialize(examples, "examples")
+    if examples.isEmpty():
+        return pairs.select(*PAIR, F.lit(0.5).alias("probability"))
+    scored = LogisticRegression(regParam=1e-4).fit(examples).transform(with_features(pairs))
     return scored.select(*PAIR, vector_to_array(F.col("probability"))[1].alias("probability"))

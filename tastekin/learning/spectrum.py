@@ -27,17 +27,19 @@ class _ItemCovariance:
         self.sizes = self._entries.agg(*counts).first()
 
     def random_block(self) -> DataFrame:
-        draws = ", ".join(f"xxhash64(item_id, {j}) / {2.0**63}D" for j in range(self._width))
+        """Columns of hashed numbers, scaled to a length of about 1."""
+        scale = (3 / self.sizes.item_id) ** 0.5 / 2**63
+        draws = ", ".join(f"xxhash64(item_id, {j}) * {scale}D" for j in range(self._width))
         items = self._entries.select("item_id").distinct()
-        scale = (3 / self.sizes.item_id) ** 0.5
-        return items.selectExpr("item_id", f"transform(array({draws}), x -> x * {scale}D) AS vector")
+        return items.selectExpr("item_id", f"array({draws}) AS vector")
 
     def apply(self, block: DataFrame) -> DataFrame:
         return self._carry(self._carry(block, "item_id", "user_id"), "user_id", "item_id")
 
     def _carry(self, block: DataFrame, source: str, target: str) -> DataFrame:
-        sums = ", ".join(f"sum(unit_deviation * vector[{j}])" for j in range(self._width))
-        joined = lookup(self._entries, block, source, table_rows=self.sizes[source] * self._width // 2)
+        sums = ", ".join(f"sum(unit_deviation * x{j})" for j in range(self._width))
+        columns = block.selectExpr(source, *(f"vector[{j}] AS x{j}" for j in range(self._width)))
+        joined = lookup(self._entries, columns, source, table_rows=self.sizes[source])
         return joined.groupBy(target).agg(F.expr(f"array({sums}) AS vector"))
 
 
@@ -48,7 +50,9 @@ def _whitening(squares: np.ndarray) -> np.ndarray:
     return directions[:, real] / np.sqrt(lengths[real])
 
 
-def leading_singular_values(vectors: DataFrame, n: int = 10, tolerance: float = 0.02) -> list[float]:
+def leading_singular_values(
+    vectors: DataFrame, n: int = 10, tolerance: float = 0.02
+) -> list[float]:
     """The ``n`` largest singular values within a relative ``tolerance``, by block Lanczos.
 
     The growing basis stays a table with one row per movie. Only the dot products of its columns

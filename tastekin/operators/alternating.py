@@ -5,9 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators.baseline import global_mean
-from tastekin.operators.cleaning import PAIR
-from tastekin.operators.joins import lookup, spread
+from tastekin.operators.joins import lookup
 from tastekin.operators.statistics import SIDES, by_side
 from tastekin.sources.scratch import materialize
 
@@ -23,11 +21,10 @@ def _alternate(
     """Run two aggregations in turn, and return ``side, key_id, n_ratings, value``.
 
     A step maps the other side's value, as seen on each row, to an aggregate over a key's rows.
-    Users start with the value ``start`` and movies go first.
+    Users start with the value ``start`` and movies go first. ``rows`` is read twice in each pass.
     """
     if passes < 1:
         raise ValueError("at least one pass is needed")
-    rows = materialize(spread(rows, *PAIR), "rows")
     n_users, n_items = rows.agg(F.count_distinct("user_id"), F.count_distinct("item_id")).first()
 
     def update(seen: DataFrame, key: str, step: Step) -> DataFrame:
@@ -50,12 +47,12 @@ def biases(ratings: DataFrame, passes: int = 10, shrinkage: float = 5.0) -> Data
 
     ``shrinkage`` imaginary ratings without offset pull the bias of a little-rated key towards 0.
     """
-    offsets = ratings.select(*PAIR, (F.col("rating") - global_mean(ratings)).alias("offset"))
+    global_mean = ratings.agg(F.avg("rating")).first()[0]
 
     def bias(other_bias: Column) -> Column:
-        return F.sum(F.col("offset") - other_bias) / (F.count("*") + shrinkage)
+        return F.sum(F.col("rating") - global_mean - other_bias) / (F.count("*") + shrinkage)
 
-    return _alternate(offsets, 0.0, bias, bias, passes).withColumnRenamed("value", "bias")
+    return _alternate(ratings, 0.0, bias, bias, passes).withColumnRenamed("value", "bias")
 
 
 def reputations(ratings: DataFrame, passes: int = 10, leniency: float = 0.5) -> DataFrame:
@@ -71,7 +68,8 @@ def reputations(ratings: DataFrame, passes: int = 10, leniency: float = 0.5) ->
         distance = F.col("rating") - item_score
         return 1.0 / (leniency + F.avg(distance * distance))
 
-    return _alternate(ratings, 1.0, score, weight, passes).withColumnRenamed("value", "score")
+    values = _alternate(materialize(ratings, "ratings"), 1.0, score, weight, passes)
+    return values.withColumnRenamed("value", "score")
 
 
 def dense_core(pairs: DataFrame, min_items: int = 20, min_raters: int = 10) -> DataFrame:

@@ -44,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def communities(neighbours: DataFrame, users: DataFrame) -> DataFrame:
-    """Group ``users`` by chains of mutual, like-minded neighbours; the smallest id names a group."""
+    """Group ``users`` by chains of mutual, like-minded neighbours, named by their smallest id."""
     mutual = (
         neighbours.where("similarity > 0")
         .groupBy(F.least("user_id", "neighbour_id"), F.greatest("user_id", "neighbour_id"))
@@ -70,8 +70,8 @@ def influence(
     one number instead of from a sum over the table in every pass.
     """
     share = F.col("similarity") / F.sum("similarity").over(Window.partitionBy("user_id"))
-    edges = neighbours.where("similarity > 0").select("user_id", "neighbour_id", share.alias("share"))
-    edges = materialize(edges, "edges")
+    edges = neighbours.where("similarity > 0").withColumn("share", share)
+    edges = materialize(edges.select("user_id", "neighbour_id", "share"), "edges")
     isolated_share = 1 - count_users(edges) / max(users.count(), 1)
 
     floor, senders = 1.0, edges.withColumn("gain", F.lit(0.0))

@@ -20,7 +20,9 @@ def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
     return [row[key] for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
 
 
-def per_group(rows: DataFrame, key: str, steps: Callable[[DataFrame, Attach], DataFrame]) -> DataFrame:
+def per_group(
+    rows: DataFrame, key: str, steps: Callable[[DataFrame, Attach], DataFrame]
+) -> DataFrame:
     """Run ``steps(rows, attach)``, where ``attach`` adds named aggregates by ``key`` to a frame.
 
     Ordinary groups are shuffled once and then served by windows, however many steps there are.

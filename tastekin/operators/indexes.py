@@ -25,7 +25,7 @@ def rater_lists(ratings: DataFrame) -> DataFrame:
 
 
 def item_sets(ratings: DataFrame) -> DataFrame:
-    """Each user's movies, gathered like :func:`rater_lists`, with norm and sum of the deviations."""
+    """Each user's movies, gathered like :func:`rater_lists`, with norm and sum of deviations."""
     return unit_deviations(ratings).groupBy("user_id").agg(
         F.count("*").alias("n_items"),
         F.sort_array(F.collect_list("item_id")).alias("item_ids"),

@@ -185,7 +185,7 @@ def _search_past_blockbuster(
 def search(
     users: DataFrame, rivals: DataFrame, k: int, n_rivals: int, blockbuster: int | None
 ) -> DataFrame:
-    """The neighbours of the vectors ``users`` among the vectors ``rivals`` and further strangers."""
+    """The neighbours of the vectors ``users`` among the vectors ``rivals`` and any strangers."""
     if blockbuster is None:
         return rank_partners(vector_overlap(users, rivals), k, n_rivals)
     return _search_past_blockbuster(users, rivals, k, n_rivals, blockbuster)

@@ -46,7 +46,7 @@ Reducer = Callable[[Strip], list[np.ndarray]]
 
 @dataclass(frozen=True)
 class _Layer:
-    """Subjects with their ``block`` and partners with their ``slice``, to be matched on ``keys``."""
+    """Subjects with their ``block`` and partners with their ``slice``, matched on ``keys``."""
 
     subjects: DataFrame
     partners: DataFrame

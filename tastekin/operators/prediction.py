@@ -138,7 +138,9 @@ def predict_with_nearest_raters(vectors: DataFrame, rows: DataFrame, n: int = 10
     return predict_from_votes(rows, votes, vector_means(vectors))
 
 
-def predict_with_similar_items(vectors: DataFrame, rows: DataFrame, similar: DataFrame) -> DataFrame:
+def predict_with_similar_items(
+    vectors: DataFrame, rows: DataFrame, similar: DataFrame
+) -> DataFrame:
     """Predict from the user's own ratings of the movies that ``similar`` lists for the movie."""
     listed = similar.select("item_id", "similar_id", "similarity")
     own = vectors.selectExpr("user_id", "item_id AS similar_id", "deviation")

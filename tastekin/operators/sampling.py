@@ -98,7 +98,7 @@ def _count_partners(strip: Strip) -> list[np.ndarray]:
 
 
 def estimated_similarity_size(
-    pairs: DataFrame, tolerance: float = 0.05, sample_size: int = 1000
+    pairs: DataFrame, tolerance: float = 0.05, sample_size: int = 4000
 ) -> DataFrame:
     """One row: users, products, and the estimated ordered user pairs that share a movie.
 

@@ -117,6 +117,8 @@ class RankedLists:
         return (
             lookup(lookup(readers, self._outlook(), "start"), last, owner, "left")
             .withColumns({"here": here, "below": below})
-            .where("bar IS NULL OR here > bar OR (here = bar AND unread < last_member) OR below >= bar")
+            .where("""
+                bar IS NULL OR here > bar OR below >= bar
+                OR (here = bar AND unread < last_member)""")
             .select(readers.columns)
         )

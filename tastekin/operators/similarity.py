@@ -155,8 +155,9 @@ def most_similar_items(vectors: DataFrame, n: int = 30, min_common: int = 3) ->
         *(f"coalesce({name} / norm, double('NaN')) AS {name}" for name in carried),
     )
     entries = materialize(entries, "item-vectors")
+    closest_first = [F.desc("similarity"), "similar_id"]
     return Overlap(entries, entries.withColumnRenamed("subject", "partner"), np.not_equal).reduce(
         partial(_closest_items, n=n, min_common=min_common, carried=list(carried)),
         "item_id bigint, rank int, similar_id bigint, n_common bigint, similarity double",
-        merge=lambda rows: top_per_group(rows, ["item_id"], [F.desc("similarity"), "similar_id"], n),
+        merge=lambda rows: top_per_group(rows, ["item_id"], closest_first, n),
     )

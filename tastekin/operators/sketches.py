@@ -23,14 +23,14 @@ def hot_keys(ratings: DataFrame, share: float = 0.001) -> DataFrame:
     """
     reported_from = 0.75 * share
     counters, most_listed = math.ceil(20 / share), math.ceil(2 / share)
-    merged = f"approx_top_k_combine(sketch, {counters})"
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_listed})"
     return (
         by_side(ratings)
         .withColumn("merger", F.spark_partition_id() % _MERGERS)
         .groupBy("side", "merger")
         .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(key_id, {counters}) sketch"))
         .groupBy("side")
-        .agg(F.expr("sum(n) AS n_total"), F.expr(f"approx_top_k_estimate({merged}, {most_listed}) top"))
+        .agg(F.expr("sum(n) AS n_total"), F.expr(f"{top} AS top"))
         .selectExpr("side", "inline(top) AS (key_id, est_rows)", "n_total")
         .where(f"est_rows >= n_total * {reported_from}D")
     )

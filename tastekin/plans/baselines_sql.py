@@ -44,7 +44,8 @@ CROSS_VALIDATED_ERRORS = " UNION ALL ".join(
 
 ERRORS_BY_SEGMENT = f"""
     SELECT coalesce(u, 'all') AS user_band, coalesce(i, 'all') AS item_band, count(*) AS n_test,
-           round(avg(abs(e)), 9) AS mae, round(sqrt(avg(e * e)), 9) AS rmse, round(avg(e), 9) AS bias
+           round(avg(abs(e)), 9) AS mae, round(sqrt(avg(e * e)), 9) AS rmse,
+           round(avg(e), 9) AS bias
     FROM (SELECT {_band("user_n")} AS u, {_band("n")} AS i, m + {STEP} - rating AS e
           FROM {_FEATURES})
     GROUP BY CUBE (u, i) HAVING count(*) > 0"""
@@ -82,8 +83,9 @@ DAMPING_ERRORS = f"""
         SELECT slope, unnest([0, 3, 10, 30, 100, 300]) AS midpoint
         FROM unnest([0.005, 0.023, 0.1, 0.5]::DOUBLE[]) AS slopes(slope)),
     errors AS (
-        SELECT *, (SELECT round(avg(abs(rating - m - {STEP} / (1 + exp(-slope * (n - midpoint))))), 9)
-                   FROM {_FEATURES}) AS mae
+        SELECT *, (
+            SELECT round(avg(abs(rating - m - {STEP} / (1 + exp(-slope * (n - midpoint))))), 9)
+            FROM {_FEATURES}) AS mae
         FROM grid)
     SELECT *, mae IS NOT NULL AND row_number() OVER (ORDER BY mae, slope, midpoint) = 1 AS is_best
     FROM errors"""

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tastekin.operators import sampling, sketches
-from tastekin.operators.approximate_search import approximate_neighbours, near_duplicate_users
+from tastekin.operators.approximate_neighbours import approximate_neighbours
 from tastekin.operators.cleaning import rated_pairs
+from tastekin.operators.duplicates import near_duplicate_users
 from tastekin.operators.neighbours import DEFAULT_K, LARGE_K
 from tastekin.plans.inputs import history, test_set, training_vectors
 
@@ -42,4 +43,4 @@ def approx_knn_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_jaccard_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that have at least half of their movies in common, such as copies of each other."""
-    return near_duplicate_users(rated_pairs(history(spark, data_dir)))
+    return near_duplicate_users(history(spark, data_dir))

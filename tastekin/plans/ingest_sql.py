@@ -77,7 +77,8 @@ SHEET_VERDICTS = f"""
                count(DISTINCT item_id) FILTER (n_values > 0) AS n_rated,
                count(DISTINCT item_id) FILTER (n_values > 1) AS n_conflicting,
                count(DISTINCT item_id) FILTER (NOT is_known) AS n_unknown,
-               (SELECT count(*) FROM movies) - count(DISTINCT item_id) FILTER (is_known) AS n_missing
+               (SELECT count(*) FROM movies) - count(DISTINCT item_id) FILTER (is_known)
+                   AS n_missing
         FROM marked GROUP BY user_id)"""
 
 RATINGS_QUALITY = f"""

@@ -194,7 +194,8 @@ RANKING_SCORES = f"""
         UNION SELECT 'knn', user_id, item_id, prediction FROM ({NEIGHBOUR_PREDICTIONS})),
     scores AS (
         SELECT method, user_id, n_liked, count(*) FILTER (is_liked) AS hits,
-               sum(is_liked::INT / log2(rank + 1)) / sum((rank <= n_liked)::INT / log2(rank + 1)) AS ndcg
+               sum(is_liked::INT / log2(rank + 1))
+               / sum((rank <= n_liked)::INT / log2(rank + 1)) AS ndcg
         FROM {top("(FROM judged JOIN predicted USING (user_id, item_id))", 5, "method, user_id")}
         GROUP BY method, user_id, n_liked)
     SELECT method, count(user_id) AS n_users, avg(hits / 5) AS precision_at_5,

@@ -1,6 +1,7 @@
 """Structure in the ratings that takes many passes to find."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastekin.functions.ratings import rounded
 from tastekin.learning.spectrum import leading_singular_values
@@ -41,4 +42,5 @@ def neighbour_influence(spark: SparkSession, data_dir: str) -> DataFrame:
 def deviation_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strength of the ten main dimensions of taste behind the users' similarities."""
     values = leading_singular_values(training_vectors(spark, data_dir))
-    return spark.createDataFrame(list(enumerate(values, 1)), "rank int, singular_value double")
+    ranked = spark.range(1).select(F.posexplode(F.lit(values).cast("array<double>")))
+    return ranked.selectExpr("pos + 1 AS rank", "col AS singular_value")

@@ -68,7 +68,8 @@ _INFLUENCE_PASSES = "".join(
                + avg(if(has_edges, 0, influence)) OVER ()) AS influence
         FROM scores_{n - 1} LEFT JOIN (
             SELECT neighbour_id AS user_id, sum(share * influence) AS received
-            FROM edges JOIN scores_{n - 1} USING (user_id) GROUP BY neighbour_id) USING (user_id))"""
+            FROM edges JOIN scores_{n - 1} USING (user_id) GROUP BY neighbour_id)
+        USING (user_id))"""
     for n in range(1, 21)
 )
 

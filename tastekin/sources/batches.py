@@ -145,7 +145,8 @@ class TotalsTable(KeyedTable):
         """Add any number of rows of keys and amounts to the totals before ``batch``."""
         rows = amounts.select(*self._keys, *self._amounts)
         sums = [F.sum(name).alias(name) for name in self._amounts]
-        stored = self.read(batch - 1).join(rows.select(self._keys).distinct(), self._keys, "left_semi")
+        touched = rows.select(self._keys).distinct()
+        stored = self.read(batch - 1).join(touched, self._keys, "left_semi")
         totals = rows.unionByName(stored.select(rows.columns)).groupBy(self._keys).agg(*sums)
         derived = {name: F.expr(expression) for name, expression in self._derived.items()}
         self.write(batch, totals.withColumns(derived))

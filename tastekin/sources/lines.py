@@ -7,6 +7,7 @@ from tastekin.functions.ratings import on_scale
 from tastekin.functions.text import (
     CSV_FIELD,
     decimal_number,
+    is_blank,
     split_literally,
     stripped,
     unquoted,
@@ -28,10 +29,10 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     is optional and never makes a line fail.
     """
     fields = F.col("fields")
-    user, item, rating, seconds = (stripped(F.get(fields, place)) for place in range(4))
+    user, item, rating, seconds = (F.get(fields, place) for place in range(4))
     status = (
         F.when(F.expr("field_sep IS NULL OR field_sep = ''"), "unknown_file")
-        .when(F.col("raw_line").isNull() | (stripped("raw_line") == ""), "blank")
+        .when(is_blank(F.col("raw_line")), "blank")
         .when(F.size(fields) < 3, "short")
         .when(F.expr("user_id IS NULL OR item_id IS NULL"), "bad_id")
         .when(F.col("rating").isNull(), "bad_rating")

@@ -59,7 +59,8 @@ class RunningAverages(StreamJob):
 
     def _follow_ratings(self, batch: int) -> None:
         sides = "stack(3, 'user', user_id, 'item', item_id, 'global', 0L) AS (side, key_id)"
-        self.means.add(batch, rating_differences(self.ratings.changes(batch)).selectExpr("*", sides))
+        differences = rating_differences(self.ratings.changes(batch))
+        self.means.add(batch, differences.selectExpr("*", sides))
 
     def result(self) -> DataFrame:
         return self.means.read().drop("rating_sum")

@@ -96,8 +96,12 @@ class ReadyUsers(StreamJob):
             ["user_id"],
         )
         # A full list marks a user who is ready already; which movies it names does not matter.
-        known = top_per_group(rated_pairs(valid_ratings(history)), ["user_id"], ["item_id"], required)
-        self.known.write(0, known.groupBy("user_id").agg(F.collect_list("item_id").alias("known_items")))
+        known = (
+            top_per_group(rated_pairs(valid_ratings(history)), ["user_id"], ["item_id"], required)
+            .groupBy("user_id")
+            .agg(F.collect_list("item_id").alias("known_items"))
+        )
+        self.known.write(0, known)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rated = valid_ratings(stream.where("kind = 'rate'"))

@@ -44,8 +44,9 @@ def test_a_report_never_replaces_an_existing_folder(tmp_path):
 
 
 def test_a_wrong_row_count_stops_the_job_before_it_reports(tmp_path):
+    options = [*split_files(tmp_path), "--test-rows", "8"]
     with pytest.raises(SystemExit, match="has 7 rows, expected 8"):
-        run_for_report(tmp_path, "evaluate-neighbourhoods", *split_files(tmp_path), "--test-rows", "8")
+        run_for_report(tmp_path, "evaluate-neighbourhoods", *options)
     assert not (tmp_path / "report").exists()
 
 

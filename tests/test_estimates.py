@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from tastekin.operators import sampling, sketches
-from tastekin.operators.approximate_search import approximate_neighbours, near_duplicate_users
+from tastekin.operators.approximate_neighbours import approximate_neighbours
+from tastekin.operators.duplicates import near_duplicate_users
 from tastekin.plans import estimates, inputs
 from tastekin.plans.shared_sql import (
     HISTORY,

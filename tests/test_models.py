@@ -83,8 +83,9 @@ def test_factor_lists_cover_everyone_with_unrated_movies(spark, awkward_data):
 def test_paged_search_finds_the_greatest_inner_products(spark):
     chance = np.random.default_rng(6)
     users, items = chance.normal(size=(150, 3)), chance.normal(size=(90, 3))
+    biases = chance.normal(size=90)
     rated = chance.random((150, 90)) < chance.choice([0, 0.3, 0.97], size=(150, 1))
-    products = np.where(rated, -np.inf, users @ items.T)
+    products = np.where(rated, -np.inf, users @ items.T + biases)
     expected = [
         (user, rank, item)
         for user, row in enumerate(products)
@@ -93,7 +94,11 @@ def test_paged_search_finds_the_greatest_inner_products(spark):
     ]
     best = best_inner_products(
         frame(spark, enumerate(users.tolist()), "user_id bigint, vector array<double>"),
-        frame(spark, enumerate(items.tolist()), "item_id bigint, vector array<double>"),
+        frame(
+            spark,
+            zip(range(90), biases, items.tolist()),
+            "item_id bigint, bias double, vector array<double>",
+        ),
         frame(spark, np.argwhere(rated).tolist(), "user_id bigint, item_id bigint"),
         n=4,
         page_size=11,
@@ -112,7 +117,10 @@ class TestOnBothFolders:
     def test_blend_beats_its_parts(self, spark, data, folder):
         scored = on_test_rows(models.blended_predictions(spark, data), data)
         assert scored.prediction.between(1, 5).all()
-        parts = {"baseline_prediction": BASELINE_PREDICTIONS, "knn_prediction": NEIGHBOUR_PREDICTIONS}
+        parts = {
+            "baseline_prediction": BASELINE_PREDICTIONS,
+            "knn_prediction": NEIGHBOUR_PREDICTIONS,
+        }
         for name, statement in parts.items():
             expected = table(data, f"({statement})").sort_values(PAIR).prediction
             np.testing.assert_allclose(scored.sort_values(PAIR)[name], expected, atol=5e-9)
@@ -132,7 +140,7 @@ class TestOnBothFolders:
         lists, dense = local(models.next_movies_to_rate(spark, data)), DenseRatings.read(data)
         later = set(table(data, TEST)[PAIR].itertuples(index=False, name=None))
         assert_ranked(lists, "score")
-        assert lists.is_hit.tolist() == [pair in later for pair in zip(lists.user_id, lists.item_id)]
+        assert list(lists.is_hit) == [pair in later for pair in zip(lists.user_id, lists.item_id)]
         by_popularity, popular_hits = np.argsort(-dense.rated.sum(axis=0), kind="stable"), 0
         for user, rated in zip(dense.users, dense.rated):
             unrated = [dense.items[column] for column in by_popularity[~rated[by_popularity]]]

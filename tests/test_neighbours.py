@@ -70,7 +70,8 @@ def test_lists_and_audiences_equal_scoring_every_pair(spark, vectors, dense, con
     def best_two(owners, rows):
         for owner in owners:
             ranked = sorted((-stars, member) for key, member, stars in rows if key == owner)
-            yield from ((owner, n, member, -stars) for n, (stars, member) in enumerate(ranked[:2], 1))
+            for rank, (stars, member) in enumerate(ranked[:2], 1):
+                yield owner, rank, member, -stars
 
     lists = best_two(dense.users, [row[:3] for row in scored])
     assert_rows(recommender.lists_for_all(2).drop("title"), lists)

@@ -99,7 +99,8 @@ def test_running_totals_carry_over_from_range_to_range(spark, configure, capsys)
 
 
 def test_the_scan_gets_the_filter_and_only_the_needed_columns(spark, small_data, capsys):
-    plan = executed_plan(user_means(valid_ratings(read_table(spark, small_data, "ratings"))), capsys)
+    ratings = valid_ratings(read_table(spark, small_data, "ratings"))
+    plan = executed_plan(user_means(ratings), capsys)
     assert "GreaterThanOrEqual(rating,1.0)" in plan
     assert "rated_at" not in plan
 

@@ -14,6 +14,8 @@ NOTHING = (None, None, None)
 RATING_LINES = {
     ("1::1193::5::978300760", "::"): ("ok", 1, 1193, 5.0),
     (" 007 \t 8\t3.50\r", "\t"): ("ok", 7, 8, 3.5),
+    ("\x001\x1f|\x012\x00|\x003\x1c", "|"): ("ok", 1, 2, 3.0),
+    ("1\x7f|2|3", "|"): ("bad_id", *NOTHING),
     ("1|2|3|yesterday|more", "|"): ("ok", 1, 2, 3.0),
     ("1\\E2\\E3", "\\E"): ("ok", 1, 2, 3.0),
     ("1\t2\t3", None): ("unknown_file", *NOTHING),

@@ -24,7 +24,8 @@ def test_a_batch_is_stored_whole_and_once(spark, tmp_path):
     assert rows_of(table.read()) == []
     table.write(0, spark.range(2))
     table.write(0, spark.range(9))
-    assert rows_of(table.read()) == rows_of(spark.read.parquet(str(tmp_path)).select("id")) == [(0,), (1,)]
+    assert rows_of(table.read()) == [(0,), (1,)]
+    assert rows_of(spark.read.parquet(str(tmp_path))) == [(0, 0), (1, 0)]
 
 
 def test_a_keyed_table_reads_the_same_with_and_without_a_snapshot(spark, tmp_path):

@@ -55,7 +55,7 @@ def test_a_late_rating_joins_two_sittings(spark, tmp_path):
 
 
 def test_too_late_events_are_set_aside_once(spark, tmp_path):
-    events = [event(1, "rate", 4.0, at(), at(hours=168)), event(2, "rate", 1.0, at(), at(hours=169))]
+    events = [event(1, "rate", 4.0, at(), at(days=7)), event(2, "rate", 1.0, at(), at(hours=169))]
     folder = write_folder(tmp_path / "data", rating_events=events)
     deliver(folder, "rating_events", events)
     job = DailyItemRatings(spark, f"{tmp_path}/job")

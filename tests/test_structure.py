@@ -19,8 +19,8 @@ ENTRIES = "user_id bigint, item_id bigint, unit_deviation double"
 def test_long_chains_are_single_components(spark):
     nodes = random.Random(2).sample(range(-1000, 1000), 700)
     chains = [nodes[:600], nodes[600:698], nodes[698:]]
-    edges = frame(spark, [edge for chain in chains for edge in pairwise(chain)], "a bigint, b bigint")
-    labels = dict(rows_of(connected_components(edges)))
+    edges = [edge for chain in chains for edge in pairwise(chain)]
+    labels = dict(rows_of(connected_components(frame(spark, edges, "a bigint, b bigint"))))
     assert [len({labels[node] for node in chain}) for chain in chains] == [1, 1, 1]
     assert len(set(labels.values())) == 3
 
