@@ -25,6 +25,7 @@ from tastekin.sources.scratch import write_table
 JOBS = (
     reports.report_statistics,
     reports.report_capacity,
+    reports.report_hosting_costs,
     reports.evaluate_baselines,
     reports.evaluate_similarities,
     reports.evaluate_neighbourhoods,

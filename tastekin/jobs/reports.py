@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastekin.jobs.imports import parse_delivery
 from tastekin.operators.baseline_evaluation import simple_predictor_errors
-from tastekin.operators.capacity import NEIGHBOURHOOD_SIZES, memory_per_user
+from tastekin.operators.capacity import NEIGHBOURHOOD_SIZES, hosting_costs, memory_per_user
 from tastekin.operators.cleaning import valid_ratings
 from tastekin.operators.deviations import taste_vectors
 from tastekin.operators.neighbour_evaluation import (
@@ -41,6 +41,13 @@ def report_capacity(
     return write_summary(memory_per_user(_valid(spark, ratings), ks), report)
 
 
+def report_hosting_costs(
+    spark: SparkSession, ratings: Source, report: str, ks: Sequence[int] = NEIGHBOURHOOD_SIZES
+) -> DataFrame:
+    """Report how many machines of each kind hold the model, and when buying beats renting."""
+    return write_summary(hosting_costs(_valid(spark, ratings), ks), report)
+
+
 def evaluate_baselines(spark: SparkSession, train: Source, test: Source, report: str) -> DataFrame:
     """Report the test error of the global, user, item and deviation-baseline predictors."""
     return write_summary(simple_predictor_errors(_valid(spark, train), _valid(spark, test)), report)

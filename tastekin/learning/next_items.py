@@ -6,18 +6,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.ratings import DECIMALS
 from tastekin.operators.cleaning import PAIR, unrated
 from tastekin.operators.neighbours import DEFAULT_K, count_users, rank_partners
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.shortlists import LIST_LENGTH, RankedLists, movies_per_user
 from tastekin.operators.similarity import jaccard, rated_sets, user_overlap
-from tastekin.operators.strips import Strip, best_per_group
+from tastekin.operators.strips import Strip, best_per_group, round_scores
 from tastekin.sources.scratch import materialize
 
 
 def _most_backed(strip: Strip, n: int) -> list[np.ndarray]:
-    backing = np.round(strip.total(lambda similarity, _: similarity), DECIMALS)
+    backing = round_scores(strip.total(lambda similarity, _: similarity))
     best, rank = best_per_group(strip.row, backing, n, ~np.isnan(backing))
     return [*strip.ids(best), backing[best], rank]
 

@@ -18,6 +18,7 @@ def rater_lists(ratings: DataFrame) -> DataFrame:
 
     The array is the result itself, so a movie's raters do end up in one row, and Spark's limit on
     a row applies. Repeats are removed across all tasks first, and only bare ids are gathered.
+    :func:`id_pages` holds the same without any such limit.
     """
     return rated_pairs(ratings).groupBy("item_id").agg(
         F.count("*").alias("n_raters"), F.sort_array(F.collect_list("user_id")).alias("raters")
@@ -34,6 +35,17 @@ def item_sets(ratings: DataFrame) -> DataFrame:
     )
 
 
+def id_pages(ratings: DataFrame, key: str, member: str, page_size: int = 1000) -> DataFrame:
+    """``key, page_no, ids``: each key's distinct members in ascending order, in pages from 0."""
+    entries = materialize(numbered(rated_pairs(ratings), [key, member], "position"), "entries")
+    starts = entries.groupBy(key).agg(F.min("position").alias("start"))
+    return (
+        lookup(entries, starts, key)
+        .groupBy(key, F.expr(f"(position - start) div {page_size} AS page_no"))
+        .agg(F.sort_array(F.collect_list(member)).alias("ids"))
+    )
+
+
 @dataclass(frozen=True)
 class RatingMatrix:
     """A stored sparse users-by-items matrix whose indexes run from 0 in the order of the ids."""

@@ -19,7 +19,7 @@ from tastekin.operators.joins import lookup
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.ranking import top_per_group
 from tastekin.operators.similarity import cosine
-from tastekin.operators.strips import Strip, best_per_group, places
+from tastekin.operators.strips import Strip, best_per_group, places, round_scores
 from tastekin.settings import HOT_KEY_ROWS
 from tastekin.sources.scratch import materialize
 
@@ -125,7 +125,7 @@ def vector_overlap(users: DataFrame, rivals: DataFrame, *per_user: str) -> Overl
 def _cosine_with_stance(strip: Strip) -> np.ndarray:
     """The cosine of vectors that carry one entry as ``stance`` and have NaN in its place."""
     others = strip.total(lambda own, other: np.nan_to_num(own * other))
-    return np.round(others + strip.of_subject("stance") * strip.of_partner("stance"), DECIMALS)
+    return round_scores(others + strip.of_subject("stance") * strip.of_partner("stance"))
 
 
 def _search_past_blockbuster(

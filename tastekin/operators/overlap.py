@@ -35,7 +35,7 @@ from tastekin.sources.scratch import materialize
 
 # A tile has room for at least this many subjects, and is filled from about this many portions.
 _SUBJECTS_PER_TILE = 16
-_PORTIONS_PER_TILE = 48
+_PORTIONS_PER_TILE = 16
 
 # Fewer rows than this are not worth a task of their own.
 _MIN_TASK_ROWS = 8192

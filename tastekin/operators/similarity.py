@@ -6,22 +6,21 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.ratings import DECIMALS
 from tastekin.operators.cleaning import PAIR
 from tastekin.operators.deviations import NORM
 from tastekin.operators.grouping import Attach, per_group
 from tastekin.operators.joins import lookup
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.ranking import top_per_group
-from tastekin.operators.strips import Strip, best_per_group
+from tastekin.operators.strips import Strip, best_per_group, round_scores
 from tastekin.sources.scratch import materialize
 
 BYTES_PER_SIMILARITY = 8
 
 
 def cosine(strip: Strip) -> np.ndarray:
-    """Cosine per pair, for weights that are unit vectors. Adding 0 turns -0 into 0."""
-    return np.round(strip.total(), DECIMALS) + 0.0
+    """Cosine per pair, for weights that are unit vectors."""
+    return round_scores(strip.total())
 
 
 def jaccard(strip: Strip) -> np.ndarray:
@@ -122,7 +121,7 @@ def _closest_items(strip: Strip, n: int, min_common: int, carried: list[str]) ->
         product = strip.of_subject(name) * strip.of_partner(name)
         rated_both = ~np.isnan(product)
         dot, n_common = dot + np.where(rated_both, product, 0.0), n_common + rated_both
-    similarity = np.round(dot, DECIMALS)
+    similarity = round_scores(dot)
     qualifies = (similarity > 0) & (n_common >= min_common)
     best, rank = best_per_group(strip.row, similarity, n, qualifies)
     item, similar = strip.ids(best)

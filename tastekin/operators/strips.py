@@ -21,6 +21,11 @@ Selection = np.ndarray | slice
 ALL = slice(None)
 
 
+def round_scores(values: np.ndarray) -> np.ndarray:
+    """:func:`~tastekin.functions.ratings.rounded` for arrays. Adding 0 turns -0 into 0."""
+    return np.trunc(values * 10**DECIMALS + np.copysign(0.5, values)) / 10**DECIMALS + 0.0
+
+
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """The stable ``argsort`` of non-negative integers; a plain sort does it if the bits allow."""
     bits = len(keys).bit_length()

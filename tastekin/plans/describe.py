@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastekin.jobs.reports import report_capacity, report_statistics
+from tastekin.jobs.reports import report_capacity, report_hosting_costs, report_statistics
 from tastekin.operators import indexes, statistics
 from tastekin.operators.cleaning import latest_ratings
 from tastekin.operators.deviations import unit_deviations
@@ -22,6 +22,11 @@ def capacity_report_job(spark: SparkSession, data_dir: str, output: str | None =
     return report_capacity(spark, table_path(data_dir, "ratings"), destination(spark, output))
 
 
+def hosting_cost_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Report what holding the history's neighbour model in memory costs, rented or bought."""
+    return report_hosting_costs(spark, table_path(data_dir, "ratings"), destination(spark, output))
+
+
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much, how highly and how evenly each user rates, and since when."""
     return statistics.profile_users(history(spark, data_dir))
@@ -47,6 +52,11 @@ def item_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexes.rater_lists(training_set(spark, data_dir))
 
 
+def item_rater_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lists of :func:`item_raters` in pages of 1,000, for movies with any number of raters."""
+    return indexes.id_pages(training_set(spark, data_dir), "item_id", "user_id")
+
+
 def user_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user, the sorted list of training movies, with norm and sum of the deviations."""
     return indexes.item_sets(training_set(spark, data_dir))

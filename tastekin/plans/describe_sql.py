@@ -30,6 +30,21 @@ CAPACITY_REPORT = f"""
                  count(DISTINCT (user_id, item_id)) / nullif(n_users, 0) AS ratings_per_user
           FROM {HISTORY})"""
 
+HOSTING_COSTS = f"""
+    SELECT k, machine, coalesce(n_users * bytes_per_user * 2 / 1e9, 0) AS needed_gb,
+           ceil(needed_gb / ram_gb)::BIGINT AS n_machines, n_machines * price::DOUBLE AS purchase,
+           n_machines * per_day::DOUBLE AS machines_per_day,
+           n_machines * (0.012 * ram_gb + 0.088 * cpus)::DOUBLE AS container_per_day,
+           CASE WHEN container_per_day > machines_per_day
+                THEN ceil(purchase / (container_per_day - machines_per_day))::BIGINT
+           END AS payback_days
+    FROM (SELECT *,
+                 unnest(['rented_server', 'bought_server', 'idle_board', 'busy_board']) AS machine,
+                 unnest([1536, 1536, 8, 8]) AS ram_gb, unnest([28, 28, 0.25, 0.25]) AS cpus,
+                 unnest([0, 35000, 94.83, 94.83]) AS price,
+                 unnest([20.40, 0, 0.0108, 0.054]) AS per_day
+          FROM ({CAPACITY_REPORT}))"""
+
 USER_PROFILES = f"""
     SELECT user_id, count(*) AS n_ratings, count(DISTINCT item_id) AS n_items,
            avg(rating) AS avg_rating, round(stddev_pop(rating), 9) AS std_rating,
@@ -61,6 +76,10 @@ ITEM_RATERS = f"""
     SELECT item_id, count(DISTINCT user_id) AS n_raters, list_sort(list(DISTINCT user_id)) AS raters
     FROM {TRAIN} GROUP BY item_id"""
 
+ITEM_RATER_PAGES = f"""
+    SELECT item_id, page_no, raters[1000 * page_no + 1:1000 * page_no + 1000] AS ids
+    FROM (SELECT *, unnest(range((n_raters + 999) // 1000)) AS page_no FROM ({ITEM_RATERS}))"""
+
 USER_ITEM_SETS = f"""
     WITH {baseline_model(latest(TRAIN))}
     SELECT user_id, count(*) AS n_items, list(item_id ORDER BY item_id) AS item_ids,

@@ -8,7 +8,7 @@ import pytest
 from tastekin.operators.catalogue_recommendations import NeighbourRecommender
 from tastekin.operators.deviations import taste_vectors
 from tastekin.operators.neighbours import nearest_neighbours
-from tastekin.settings import NEIGHBOUR_FAN_OUT, TILE_PRODUCTS
+from tastekin.settings import HOT_KEY_ROWS, NEIGHBOUR_FAN_OUT, TILE_PRODUCTS
 from tests.brute_force import DenseRatings
 from tests.folders import frame, ratings_frame, rows_of
 
@@ -36,6 +36,15 @@ def vectors(spark, triples):
     return taste_vectors(ratings_frame(spark, triples))
 
 
+def ranked_neighbours(dense, k):
+    return [
+        (user, other, rank, similarity)
+        for user in dense.users
+        for rank, (other, similarity) in enumerate(dense.neighbours(user, k), 1)
+        if similarity
+    ]
+
+
 def assert_rows(result, expected):
     np.testing.assert_allclose(rows_of(result), sorted(expected), rtol=0, atol=5e-9)
 
@@ -45,16 +54,24 @@ def test_ranks_count_strangers_between_like_and_opposite_users(
     vectors, dense, configure, k, tile_products
 ):
     configure({TILE_PRODUCTS.key: tile_products})
-    expected = [
-        (user, other, rank, similarity)
-        for user in dense.users
-        for rank, (other, similarity) in enumerate(dense.neighbours(user, k), 1)
-        if similarity
-    ]
+    expected = ranked_neighbours(dense, k)
     assert any(row[3] < 0 for row in expected) == (k == 36)
     assert_rows(nearest_neighbours(vectors, k), expected)
 
 
+@pytest.mark.parametrize("k", [1, 4])
+def test_a_movie_that_everyone_rated_is_passed_by_without_changing_a_rank(spark, configure, k):
+    configure({HOT_KEY_ROWS.key: 100})
+    chance = random.Random(k)
+    triples = [
+        (user, item, chance.randint(1, 5))
+        for user in range(400)
+        for item in [0, *chance.sample(range(1, 150), chance.choice([0, 1, 1, 2, 5]))]
+    ]
+    found = nearest_neighbours(taste_vectors(ratings_frame(spark, triples)), k)
+    assert_rows(found, ranked_neighbours(DenseRatings(triples), k))
+
+
 @pytest.mark.parametrize("fan_out", [2**28, 100], ids=["scored in full", "prolific neighbours"])
 def test_lists_and_audiences_equal_scoring_every_pair(spark, vectors, dense, configure, fan_out):
     configure({NEIGHBOUR_FAN_OUT.key: fan_out})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tastekin.operators.cleaning import valid_ratings
 from tastekin.operators.deviations import user_means
 from tastekin.operators.grouping import per_group
+from tastekin.operators.indexes import id_pages
 from tastekin.operators.joins import lookup
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.ranking import running_totals, top_per_group
@@ -91,6 +92,12 @@ def test_top_rows_are_thinned_before_a_group_is_gathered(skewed, capsys, n):
     assert rows_of(top.select("rank", "item_id")) == [(r, 60_000 - 3 * r) for r in range(1, n + 1)]
 
 
+def test_a_hot_list_is_cut_into_pages_in_order(skewed):
+    pages = rows_of(id_pages(skewed, "user_id", "item_id", page_size=6000).where("user_id = 7"))
+    assert [(page, len(ids)) for _, page, ids in pages] == list(enumerate([6000] * 3 + [2000]))
+    assert [item for *_, ids in pages for item in ids] == list(range(0, 60_000, 3))
+
+
 def test_running_totals_carry_over_from_range_to_range(spark, configure, capsys):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     totals = running_totals(spark.range(500), [F.desc("id")], place=F.lit(1), total=F.col("id"))
