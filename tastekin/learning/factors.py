@@ -16,6 +16,7 @@ from tastekin.learning.inner_products import best_inner_products
 from tastekin.operators.alternating import biases
 from tastekin.operators.cleaning import hold_out
 from tastekin.operators.joins import lookup, union_all
+from tastekin.operators.partitioning import share_count
 from tastekin.operators.ranking import running_totals
 from tastekin.settings import HOT_KEY_ROWS
 from tastekin.sources.scratch import materialize
@@ -104,8 +105,7 @@ class FactorTraining:
         if not self._n_ratings:
             nothing = self._keys.selectExpr("side", "key_id", "bias", "array(0D) AS factors")
             return FactorModel(nothing, self._overall)
-        cores = self._keys.sparkSession.sparkContext.defaultParallelism
-        n_blocks = max(cores, self._n_ratings // _RATINGS_PER_BLOCK)
+        n_blocks = share_count(self._keys.sparkSession, self._n_ratings, _RATINGS_PER_BLOCK)
         solved = ALS(
             rank=settings.n_factors,
             regParam=settings.regularisation,

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tastekin.functions.hashing import bucket
 from tastekin.learning.dense import as_matrix
 from tastekin.operators.joins import lookup
+from tastekin.operators.partitioning import core_count, deal_tiles
 from tastekin.operators.ranking import numbered
 from tastekin.operators.shortlists import movies_per_user
 from tastekin.sources.scratch import materialize
@@ -56,7 +57,7 @@ def _best_on_page(users: pa.Table, page: pa.Table, n: int) -> pa.Table:
 def _read_pages(
     readers: DataFrame, pages: DataFrame, span: range, rated: DataFrame, n: int
 ) -> DataFrame:
-    cores = readers.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(readers.sparkSession)
     n_blocks = max(math.ceil(readers.count() / _USERS_PER_BLOCK), math.ceil(cores / len(span)))
     pages = pages.where(F.col("page").between(span[0], span[-1]))
     rated_slots = (
@@ -70,10 +71,9 @@ def _read_pages(
         .join(rated_slots, ["user_id", "page"], "left")
     )
     pages = pages.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
+    tile = F.expr(f"int((page - {span[0]}) * {n_blocks} + block)")
     users, pages = (
-        side.selectExpr("*", f"int((page - {span[0]}) * {n_blocks} + block) AS tile")
-        .repartitionById(n_blocks * len(span), "tile")
-        .groupBy("tile")
+        deal_tiles(side.withColumn("tile", tile), n_blocks * len(span)).groupBy("tile")
         for side in (users, pages)
     )
     return users.cogroup(pages).applyInArrow(

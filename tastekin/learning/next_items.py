@@ -6,53 +6,63 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators.cleaning import PAIR, unrated
-from tastekin.operators.neighbours import DEFAULT_K, count_users, rank_partners
+from tastekin.operators.cleaning import PAIR, rated_pairs, unrated
+from tastekin.operators.grouping import Attach, per_group
+from tastekin.operators.joins import lookup
+from tastekin.operators.neighbours import DEFAULT_K, nearest_neighbours
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.shortlists import LIST_LENGTH, RankedLists, movies_per_user
-from tastekin.operators.similarity import jaccard, rated_sets, user_overlap
 from tastekin.operators.strips import Strip, best_per_group, round_scores
 from tastekin.sources.scratch import materialize
 
 
+def _habit_vectors(pairs: DataFrame, raters: DataFrame) -> DataFrame:
+    """Users as unit vectors of the movies they rated, in which a rare movie counts for more."""
+
+    def to_length_one(rows: DataFrame, attach: Attach) -> DataFrame:
+        rows = attach(rows, {"squares": F.expr("sum(rarity * rarity)")})
+        return rows.selectExpr(*PAIR, "rarity / sqrt(squares) AS unit_deviation")
+
+    weighted = lookup(pairs, raters, "item_id").selectExpr(*PAIR, "1 / log2(1 + count) AS rarity")
+    return materialize(per_group(weighted, "user_id", to_length_one), "vectors")
+
+
 def _most_backed(strip: Strip, n: int) -> list[np.ndarray]:
-    backing = round_scores(strip.total(lambda similarity, _: similarity))
+    backing = round_scores(strip.total())
     best, rank = best_per_group(strip.row, backing, n, ~np.isnan(backing))
     return [*strip.ids(best), backing[best], rank]
 
 
 def likely_next_items(
-    ratings: DataFrame, k: int = DEFAULT_K, n: int = LIST_LENGTH, min_similarity: float = 0.002
+    ratings: DataFrame, k: int = DEFAULT_K, n: int = LIST_LENGTH, min_similarity: float = 0.05
 ) -> DataFrame:
     """``user_id, rank, item_id, score`` for every user of the valid ``ratings``.
 
-    A movie's score is the summed Jaccard similarity of those among the user's ``k`` nearest
-    neighbours who rated it. Below ``min_similarity``, as with an account that rated everything,
-    a shared movie says nothing about habits. Lists that stay short are filled up by popularity,
-    with scores below 0.
+    A movie's score is the summed similarity of those among the user's ``k`` nearest neighbours who
+    rated it. Below ``min_similarity``, as with an account that rated everything, shared movies say
+    nothing about habits. Lists that stay short are filled up by popularity, with scores below 0.
     """
     wanted = movies_per_user(n)
-    sets = rated_sets(ratings)
-    neighbours = rank_partners(user_overlap(sets, "set_size"), k, count_users(sets) - 1, jaccard)
-    # Users also follow themselves, with a weight that spoils the sums of the movies they rated.
-    themselves = sets.select("user_id").distinct().selectExpr("*", "user_id", "double('NaN')")
+    pairs = materialize(rated_pairs(ratings), "pairs")
+    users, raters = pairs.select("user_id").distinct(), pairs.groupBy("item_id").count()
+    neighbours = nearest_neighbours(_habit_vectors(pairs, raters), k)
     similar = neighbours.where(F.col("similarity") >= min_similarity).drop("rank")
-    follows = similar.union(themselves).toDF("subject", "link", "weight")
+    # Users also follow themselves, with a weight that spoils the sums of the movies they rated.
+    follows = similar.union(users.selectExpr("user_id", "user_id", "double('NaN')"))
     backed = Overlap(
-        materialize(follows, "follows"),
-        sets.selectExpr("item_id AS partner", "user_id AS link", "1Y AS weight"),
+        materialize(follows, "follows").toDF("subject", "link", "weight"),
+        pairs.selectExpr("item_id AS partner", "user_id AS link", "1Y AS weight"),
     ).reduce(
         partial(_most_backed, n=n),
         "user_id bigint, item_id bigint, prediction double, rank int",
         merge=wanted.select,
     )
 
-    popular = sets.groupBy("item_id").agg(F.expr("-1 / count(*) AS level"), F.lit(0).alias("list"))
-    readers = sets.select("user_id").distinct().selectExpr("*", "0 AS list", f"{4 * n} AS stride")
+    popular = raters.selectExpr("0 AS list", "item_id", "-1 / count AS level")
     best = RankedLists(popular, ["list"], wanted).read_best(
-        readers,
+        users.selectExpr("user_id", "0 AS list", f"{4 * n} AS stride"),
         lambda level: level,
-        lambda read: unrated(read, sets).selectExpr(*PAIR, "level AS prediction"),
+        lambda read: unrated(read, pairs).selectExpr(*PAIR, "level AS prediction"),
         materialize(backed, "top-lists"),
     )
     return best.selectExpr("user_id", "rank", "item_id", "prediction AS score")

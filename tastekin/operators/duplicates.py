@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.hashing import bucket
-from tastekin.operators.joins import lookup, spread
+from tastekin.operators.joins import lookup
 from tastekin.operators.overlap import Overlap
+from tastekin.operators.partitioning import spread
 from tastekin.operators.similarity import rated_sets
 from tastekin.operators.strips import Strip
 from tastekin.sources.scratch import materialize

@@ -40,11 +40,6 @@ def lookup(
     return rows.join(table, F.expr(condition), how).drop(*aliases.values())
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all cores before a step that multiplies them, however few they are now."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names."""
     return reduce(lambda first, second: first.unionByName(second), frames)

@@ -1,60 +1,29 @@
 """Compare everything that shares a link, without ever shuffling the pairs.
 
 Users share movies, movies share raters. A self-join on the link would emit n² rows for a link
-with n members. Here Spark instead cuts the work into *tiles* of bounded size: a block of subjects
-and, for each link they use, that link's partners packed in one array. A task sums the products of
-its tile and returns only what is wanted, such as the best k partners or one sum per prediction.
-
-* A subject's *load* is the number of products it takes part in. Blocks have about equal load, and
-  subjects with the same longest link share blocks, so that long arrays travel to few tiles.
-* A subject with a great load, such as an account that rated everything or any rater of a movie
-  that everyone saw, meets its partners in several *slices*, each in a tile of its own.
-* A *crowded* link is salted into several *routes*, so that no task packs or sends out all of it.
-
-None of this is worth measuring while both sides together would fit into one tile. Subjects are
-then simply hashed into one block per core.
+with n members. Here Spark instead cuts the work into tiles (:mod:`~tastekin.operators.tiling`).
+A task sums the products of its tile (:mod:`~tastekin.operators.strips`) and returns only what is
+wanted, such as the best k partners or one sum per prediction.
 """
 
-import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastekin.functions.hashing import bucket, uniform
-from tastekin.operators.joins import lookup, union_all
+from tastekin.operators.joins import union_all
 from tastekin.operators.strips import Strip, Tile
-from tastekin.settings import TILE_PRODUCTS
-from tastekin.sources.scratch import materialize
+from tastekin.operators.tiling import cut_into_tiles
 
-# A tile has room for at least this many subjects, and is filled from about this many portions.
-_SUBJECTS_PER_TILE = 16
-_PORTIONS_PER_TILE = 16
-
-# Fewer rows than this are not worth a task of their own.
-_MIN_TASK_ROWS = 8192
 _STRIPS_PER_BATCH = 8
 
 Reducer = Callable[[Strip], list[np.ndarray]]
 
 
-@dataclass(frozen=True)
-class _Layer:
-    """Subjects with their ``block`` and partners with their ``slice``, matched on ``keys``."""
-
-    subjects: DataFrame
-    partners: DataFrame
-    n_blocks: int
-    n_slices: int
-    keys: tuple[str, ...] = ("link",)
-
-
 class Overlap:
     """All pairs of a subject and a partner that share a link, ready to be reduced.
 
@@ -69,16 +38,13 @@ class Overlap:
     """
 
     def __init__(self, subjects: DataFrame, partners: DataFrame, pair_rule: np.ufunc | None = None):
-        self._subjects, self._partners, self._pair_rule = subjects, partners, pair_rule
-        self._cores = subjects.sparkSession.sparkContext.defaultParallelism
-        self._tile_load = TILE_PRODUCTS.of(subjects.sparkSession)
-        self._slice_load = math.ceil(self._tile_load / _SUBJECTS_PER_TILE)
-        n_rows = subjects.select().union(partners.select()).count()
-        self._n_packers = min(
-            self._task_count(n_rows, self._slice_load), n_rows // _MIN_TASK_ROWS + 1
-        )
-        layers = [self._hashed_layer()] if n_rows <= self._tile_load else self._measured_layers()
-        self._whole, *self._sliced = map(self._tiles, layers)
+        self._pair_rule = pair_rule
+        self._whole, *self._sliced = cut_into_tiles(subjects, partners, pair_rule is not None)
+
+    @property
+    def has_slices(self) -> bool:
+        """Whether some subjects have so many partners that they meet them in several tiles."""
+        return bool(self._sliced)
 
     def reduce(
         self, reducer: Reducer, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
@@ -93,10 +59,6 @@ class Overlap:
         partial = self.reduce_sliced(reducer, schema)
         return whole.unionByName(merge(partial) if merge else partial)
 
-    @property
-    def has_slices(self) -> bool:
-        return bool(self._sliced)
-
     def reduce_whole(self, reducer: Reducer, schema: str) -> DataFrame:
         """Reduce only the subjects that meet all their partners in one tile."""
         return self._run(self._whole, reducer, schema)
@@ -105,108 +67,6 @@ class Overlap:
         """Reduce only the sliced subjects, of which there must be some."""
         return union_all(self._run(tiles, reducer, schema) for tiles in self._sliced)
 
-    def _task_count(self, amount: float, per_task: int) -> int:
-        """Tasks enough to bound their share, and the same number for every core."""
-        return max(math.ceil(amount / per_task / self._cores), 1) * self._cores
-
-    def _layer(self, subjects: DataFrame, n_blocks: int, n_slices: int) -> _Layer:
-        partners = self._partners.withColumn("slice", bucket("partner", n_slices))
-        return _Layer(subjects, partners, n_blocks, n_slices)
-
-    def _hashed_layer(self) -> _Layer:
-        subjects = self._subjects.withColumn("block", bucket("subject", self._n_packers))
-        return self._layer(subjects, self._n_packers, 1)
-
-    def _measured_layers(self) -> list[_Layer]:
-        """One layer per number of slices, a power of 4, starting with the unsliced subjects."""
-        self._subjects = materialize(self._subjects, "subjects")
-        is_wanted = "bool_or(asked)" if "asked" in self._subjects.columns else "true"
-        links = materialize(self._link_sizes(), "links")
-        crowded = links.where(f"""
-            greatest(n_subjects, length) > {self._slice_load}
-            OR double(n_subjects) * length > {self._tile_load}""")
-        exponent = f"greatest(ceil(log(4, sum(length) / {self._slice_load})), 0)"
-        loads = (
-            lookup(self._subjects, links.where("length > 0"), "link")
-            .groupBy("subject")
-            .agg(
-                F.expr("sum(length) AS load"),
-                F.expr(f"int(pow(4, {exponent})) AS n_slices"),
-                F.expr("max_by(link, length) AS anchor"),
-                F.expr("max(length) AS anchor_length"),
-                F.expr(f"{is_wanted} AS is_wanted"),
-            )
-            .where("is_wanted")
-        )
-        loads = materialize(loads, "loads")
-        found = loads.groupBy("n_slices").agg(F.sum("load"), F.max("anchor_length")).collect()
-        sizes = {1: (0, 0)} | {n_slices: size for n_slices, *size in found}
-        has_crowded, layers = not crowded.isEmpty(), []
-        for n_slices, (load, longest_link) in sizes.items():
-            layer = self._balanced_layer(loads.where(f"n_slices = {n_slices}"), load, n_slices)
-            layers.append(self._routed(layer, crowded, longest_link) if has_crowded else layer)
-        return layers
-
-    def _link_sizes(self) -> DataFrame:
-        """Per link: how many subjects and how many partners (``length``) it has."""
-        entries = self._subjects.selectExpr("link", "1 AS n_subjects", "0 AS length")
-        entries = entries.union(self._partners.selectExpr("link", "0", "1"))
-        return entries.groupBy("link").sum("n_subjects", "length").toDF(*entries.columns)
-
-    def _balanced_layer(self, loads: DataFrame, total_load: int, n_slices: int) -> _Layer:
-        """Deal out the subjects of each ``anchor``, their longest link, in like portions."""
-        n_blocks = math.ceil(self._task_count(total_load, self._tile_load) / n_slices)
-        portion_load = max(total_load / n_blocks / _PORTIONS_PER_TILE, 1.0)
-        n_portions = F.expr(f"double(anchor_length) * load / {portion_load}D")
-        portion = F.struct("anchor", F.floor(uniform("portion", "subject") * n_portions))
-        blocks = loads.select("subject", bucket(portion, n_blocks).alias("block"))
-        return self._layer(lookup(self._subjects, blocks, "subject"), n_blocks, n_slices)
-
-    def _routed(self, layer: _Layer, crowded: DataFrame, longest_link: int) -> _Layer:
-        """Give both sides routes, on just one of which a subject meets a partner of its link.
-
-        An ordinary link has a single route. A crowded one has some ``copies`` of each slice, and
-        each copy serves a share of the blocks. Links too long for this layer are left out.
-        """
-        sent = f"length / {layer.n_slices} * least(n_subjects, {layer.n_blocks})"
-        copies = f"greatest({sent} / {self._tile_load}, n_subjects / {self._slice_load}, 1)"
-        crowded = crowded.selectExpr("link", "length", f"ceil({copies}) AS copies")
-
-        def routed(entries: DataFrame, routes: str) -> DataFrame:
-            return (
-                lookup(entries, crowded, "link", "left")
-                .where(f"length IS NULL OR length <= {longest_link}")
-                .selectExpr(*entries.columns, f"explode(coalesce({routes}, array(0L))) AS route")
-            )
-
-        every_slice = f"sequence(block % copies, {layer.n_slices} * copies - 1, copies)"
-        every_copy = "sequence(slice * copies, (slice + 1) * copies - 1)"
-        return replace(
-            layer,
-            subjects=routed(layer.subjects, every_slice),
-            partners=routed(layer.partners, every_copy),
-            keys=("link", "route"),
-        )
-
-    def _tiles(self, layer: _Layer) -> DataFrame:
-        """One row per tile and link, with the link's subjects and partners as parallel arrays."""
-
-        def packed(entries: DataFrame, part: str, prefix: str) -> DataFrame:
-            names = [name for name in entries.columns if name not in (*layer.keys, part)]
-            return (
-                entries.repartition(self._n_packers, *layer.keys)
-                .groupBy(*layer.keys, part)
-                .agg(*(F.expr(f"collect_list({name}) AS {prefix}{name}") for name in names))
-            )
-
-        tiles = packed(layer.subjects, "block", "left_").join(
-            packed(layer.partners, "slice", "right_").hint("merge"), list(layer.keys)
-        )
-        if self._pair_rule is not None:
-            tiles = tiles.where("size(right_partner) > 1 OR left_subject != right_partner")
-        tiles = tiles.selectExpr(f"block * {layer.n_slices} + slice AS tile", "*")
-        return tiles.repartitionById(layer.n_blocks * layer.n_slices, "tile")
-
     def _run(self, tiles: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
         columns = StructType.fromDDL(schema)
         arrow_schema, pair_rule = to_arrow_schema(columns), self._pair_rule

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.operators.joins import lookup, spread
+from tastekin.operators.joins import lookup
+from tastekin.operators.partitioning import spread
 from tastekin.operators.ranking import numbered, top_per_group
 from tastekin.sources.scratch import materialize
 
@@ -92,7 +93,8 @@ class RankedLists:
         positions = spread(pieces, self._wanted.owner, "piece").selectExpr(
             "*", f"explode(sequence(piece, least(piece + {_PIECE - 1}, {last}))) AS position"
         )
-        return lookup(positions, self._entries.drop(*self._keys), "position")
+        # Spark takes the positions for as few as the readers; an outer join never broadcasts them.
+        return lookup(positions, self._entries.drop(*self._keys), "position", "left")
 
     def _outlook(self) -> DataFrame:
         """Per position ``start``: the member there, its level, and the next lower level."""

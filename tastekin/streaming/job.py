@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tastekin.operators.partitioning import core_count
+
 # No event is ever too late to count, so there are no watermarks and state only grows. RocksDB
 # keeps it on disk instead of on the heap, and uploads only each batch's changes.
 STATE_SETTINGS = {
@@ -53,7 +55,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._cores = spark.sparkContext.defaultParallelism
+        self._cores = core_count(spark)
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
