@@ -19,7 +19,7 @@ from tastekin.plans import (
     updates,
 )
 from tastekin.session import build_session
-from tastekin.sources.inputs import Input, RowCountError, Source
+from tastekin.sources.inputs import Input, InputError, Source
 from tastekin.sources.scratch import write_table
 
 JOBS = (
@@ -154,5 +154,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(options.function.__name__)
     try:
         options.run(spark, options).show(30, truncate=60)
-    except RowCountError as error:
+    except InputError as error:
         raise SystemExit(f"tastekin: {error}") from None

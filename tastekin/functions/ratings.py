@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 # Ends of the star scale, and the rating from which a movie counts as liked.
 MIN_RATING = 1.0
 MAX_RATING = 5.0
+SCALE = (MIN_RATING, MAX_RATING)
 LIKED_FROM = 4.0
 
 # The guess of a model that had nothing to learn from.
@@ -52,26 +53,32 @@ def rounded(value: Column | str) -> Column:
     return F.round(value, DECIMALS)
 
 
-def headroom(
-    offset: Column, mean: Column, lowest: float = MIN_RATING, highest: float = MAX_RATING
-) -> Column:
+def headroom(offset: Column, mean: Column, scale: tuple[float, float] = SCALE) -> Column:
     """Distance from ``mean`` to the end of the scale that ``offset`` points to; 1 if it is 0."""
+    lowest, highest = scale
     return F.when(offset > 0, highest - mean).when(offset < 0, mean - lowest).otherwise(1.0)
 
 
-def deviation(rating: Column | str = "rating", mean: Column | str = "user_mean") -> Column:
+def deviation(
+    rating: Column | str = "rating",
+    mean: Column | str = "user_mean",
+    scale: tuple[float, float] = SCALE,
+) -> Column:
     """A rating's distance from its user's mean, as a share of the headroom on that side."""
-    mean = _column(mean)
-    offset = _column(rating) - mean
-    return F.when(F.abs(offset) > SUMMATION_NOISE, offset / headroom(offset, mean)).otherwise(0.0)
+    offset = _column(rating) - _column(mean)
+    share = offset / headroom(offset, _column(mean), scale)
+    return F.when(F.abs(offset) > SUMMATION_NOISE, share).otherwise(0.0)
 
 
 def predicted_rating(
-    estimate: Column | str, mean: Column | str = "user_mean", trust: Column | None = None
+    estimate: Column | str,
+    mean: Column | str = "user_mean",
+    trust: Column | None = None,
+    scale: tuple[float, float] = SCALE,
 ) -> Column:
     """Turn an estimated deviation back into stars, going only a share ``trust`` of the way."""
     estimate, mean = _column(estimate), _column(mean)
-    step = estimate * headroom(estimate, mean)
+    step = estimate * headroom(estimate, mean, scale)
     return mean + (step if trust is None else step * trust)
 
 

@@ -17,7 +17,7 @@ from tastekin.operators.alternating import biases
 from tastekin.operators.cleaning import hold_out
 from tastekin.operators.joins import lookup, union_all
 from tastekin.operators.partitioning import share_count
-from tastekin.operators.ranking import running_totals
+from tastekin.operators.ranking import mark_best, running_totals
 from tastekin.settings import HOT_KEY_ROWS
 from tastekin.sources.scratch import materialize
 
@@ -152,7 +152,5 @@ def tune_factors(
         )
 
     grid = [partial(trial, FactorSettings(*setting)) for setting in product(sizes, regularisations)]
-    trials = materialize(union_all(together(train.sparkSession, *grid)), "trials")
-    standing = F.struct("validation_mae", "n_factors", "regularisation")
-    best = trials.where("validation_mae IS NOT NULL").agg(F.min(standing)).scalar()
-    return trials.withColumn("is_best", standing.eqNullSafe(best))
+    trials = union_all(together(train.sparkSession, *grid))
+    return mark_best(trials, "validation_mae", "n_factors", "regularisation")

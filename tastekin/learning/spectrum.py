@@ -43,11 +43,42 @@ class _ItemCovariance:
         return joined.groupBy(target).agg(F.expr(f"array({sums}) AS vector"))
 
 
-def _whitening(squares: np.ndarray) -> np.ndarray:
-    """Combinations that make nearly orthonormal columns, with these dot products, exactly so."""
-    lengths, directions = np.linalg.eigh(squares)
-    real = lengths > np.sqrt(_NOISE)
-    return directions[:, real] / np.sqrt(lengths[real])
+class _Projection:
+    """AᵀA as seen from the basis found so far. All of its matrices are a few blocks wide."""
+
+    def __init__(self, width: int):
+        self._width = width
+        self._projected = np.zeros((0, 0))
+
+    def take_in(self, dots: np.ndarray) -> None:
+        """Grow by a block, given the dot products of the basis and of its newest block's image."""
+        size = len(dots) - self._width
+        overlap, image = dots[:size, size:], dots[size:, size:]
+        self._projected = np.pad(self._projected, (0, self._width))
+        self._projected[:, -self._width :], self._projected[-self._width :] = overlap, overlap.T
+        # Rounding leaves the basis not quite orthonormal, and some columns may be empty.
+        lengths, directions = np.linalg.eigh(dots[:size, :size])
+        real = lengths > np.sqrt(_NOISE)
+        whitening = directions[:, real] / np.sqrt(lengths[real])
+        values, mixtures = np.linalg.eigh(whitening.T @ self._projected @ whitening)
+        self.values, self._mixtures = values[::-1], whitening @ mixtures[:, ::-1]
+        self._inside = whitening @ whitening.T @ overlap
+        self._outside = image - overlap.T @ self._inside
+        self._noise = _NOISE * (image.trace() + self.values[0] ** 2)
+
+    def is_within(self, tolerance: float, n: int) -> bool:
+        """Whether the image's part outside the basis leaves the first ``n`` values that close."""
+        newest = self._mixtures[-self._width :, :n]
+        squared_errors = np.einsum("ij,ik,kj->j", newest, self._outside, newest)
+        allowed = tolerance * np.maximum(self.values[:n], SMALLEST_VALUE**2)
+        return (squared_errors <= allowed**2 + self._noise).all()
+
+    def extension(self) -> np.ndarray:
+        """The factor that keeps the basis and turns the image into its next orthonormal block."""
+        lengths, directions = np.linalg.eigh(self._outside)
+        normalise = directions / np.sqrt(np.maximum(lengths, self._noise))
+        block = np.vstack([-self._inside @ normalise, normalise])
+        return np.hstack([np.eye(len(block), len(self._inside)), block])
 
 
 def leading_singular_values(
@@ -55,38 +86,21 @@ def leading_singular_values(
 ) -> list[float]:
     """The ``n`` largest singular values within a relative ``tolerance``, by block Lanczos.
 
-    The growing basis stays a table with one row per movie. Only the dot products of its columns
-    are collected, and their number does not depend on the data's size.
+    They are the roots of the eigenvalues of AᵀA. The growing basis stays a table with one row per
+    movie. Only the dot products of its columns are collected, however large the data is.
     """
     width = n + _EXTRA_DIRECTIONS
-    covariance = _ItemCovariance(vectors, width)
+    covariance, projection = _ItemCovariance(vectors, width), _Projection(width)
     if not covariance.sizes.item_id:
         return []
-    basis, projected = covariance.random_block(), np.zeros((0, 0))
+    basis = covariance.random_block()
     for step in range(1, _MAX_STEPS + 1):
-        size = step * width
         image = covariance.apply(basis.withColumn("vector", F.slice("vector", -width, width)))
         both = basis.join(image.toDF("item_id", "image"), "item_id")
         both = materialize(both.selectExpr("item_id", "concat(vector, image) AS vector"), "basis")
-        dots = gram(both, size + width)
-
-        overlap = dots[:size, size:]
-        projected = np.pad(projected, (0, width))
-        projected[:, -width:], projected[-width:, :] = overlap, overlap.T
-        whitening = _whitening(dots[:size, :size])
-        values, mixtures = np.linalg.eigh(whitening.T @ projected @ whitening)
-        values, newest = values[::-1][:n], (whitening @ mixtures[:, ::-1][:, :n])[-width:]
-
-        # The part of the image outside the basis bounds the error, and becomes the next block.
-        inside = whitening @ whitening.T @ overlap
-        outside = dots[size:, size:] - overlap.T @ inside
-        noise = _NOISE * dots[size:, size:].trace() + _NOISE * values[0] ** 2
-        residuals = np.einsum("ij,ik,kj->j", newest, outside, newest)
-        allowed = (1.5 * tolerance * np.maximum(values, SMALLEST_VALUE**2)) ** 2 + noise
-        if step >= _MIN_STEPS and (residuals <= allowed).all():
-            return np.sqrt(values[values >= SMALLEST_VALUE**2]).tolist()
-        lengths, directions = np.linalg.eigh(outside)
-        normalise = directions / np.sqrt(np.maximum(lengths, noise))
-        extend = np.vstack([-inside @ normalise, normalise])
-        basis = times(both, np.hstack([np.eye(size + width, size), extend]))
+        projection.take_in(gram(both, (step + 1) * width))
+        if step >= _MIN_STEPS and projection.is_within(2 * tolerance, n):
+            squares = projection.values[:n]
+            return np.sqrt(squares[squares >= SMALLEST_VALUE**2]).tolist()
+        basis = times(both, projection.extension())
     raise RuntimeError(f"the singular values did not settle within {_MAX_STEPS} steps")

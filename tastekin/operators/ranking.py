@@ -31,6 +31,13 @@ def top_per_group(
     return first(rows)
 
 
+def mark_best(trials: DataFrame, error: str, *tie_breaks: str) -> DataFrame:
+    """Add ``is_best``, which is true only for the row of lowest non-null ``error``."""
+    trials, standing = materialize(trials, "trials"), F.struct(error, *tie_breaks)
+    best = trials.where(F.col(error).isNotNull()).agg(F.min(standing)).scalar()
+    return trials.withColumn("is_best", standing.eqNullSafe(best))
+
+
 def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
     """Add, under each keyword, the sum of a whole-number amount over all rows up to this one.
 

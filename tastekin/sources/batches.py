@@ -95,6 +95,16 @@ class KeyedTable:
         if batch and batch % self._snapshot_every == 0:
             self._snapshots.write(batch, self._merged(batch))
 
+    def write_difference(self, batch: int, old: DataFrame, new: DataFrame) -> None:
+        """Replace the stored rows ``old`` by ``new``, writing only the keys that differ."""
+        values = F.struct(*(name for name in self.columns if name not in self._keys))
+        differing = (
+            old.select(*self._keys, values.alias("before"))
+            .join(new.select(*self._keys, values.alias("after")), self._keys, "full")
+            .where("NOT before <=> after")
+        )
+        self.write(batch, differing.selectExpr("*", "after.*", "after IS NULL AS is_deleted"))
+
     def changes(self, batch: int) -> DataFrame:
         """The rows that one batch wrote, deletions included."""
         return self._changes.read_batches([batch]).drop("batch")

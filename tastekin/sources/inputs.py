@@ -9,8 +9,8 @@ from tastekin.sources.lines import parse_rating_lines, parse_sheet_lines
 from tastekin.sources.tables import SCHEMAS
 
 
-class RowCountError(ValueError):
-    """An input does not have the number of rows that it was announced with."""
+class InputError(ValueError):
+    """An input is not what it was announced to be."""
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class Input:
         else:
             rows = spark.read.text(self.path).toDF("raw_line")
         if self.expected_rows is not None and (found := rows.count()) != self.expected_rows:
-            raise RowCountError(f"{self.path} has {found} rows, expected {self.expected_rows}")
+            raise InputError(f"{self.path} has {found} rows, expected {self.expected_rows}")
         return rows
 
 
@@ -52,12 +52,17 @@ Source = Input | str
 
 
 def read_ratings(spark: SparkSession, source: Source) -> DataFrame:
-    """Read ``user_id, item_id, rating, rated_at``. A malformed line gives a row of nulls."""
+    """Read ``user_id, item_id, rating, rated_at``. A malformed line gives a row of nulls.
+
+    Text in which every line is malformed, as with a wrong separator, is refused.
+    """
     source = Input.of(source)
     rows = source.load(spark, SCHEMAS["ratings"])
     if source.is_parquet:
         return rows
     parsed = parse_rating_lines(rows.withColumn("field_sep", F.lit(source.separator)))
+    if parsed.where("status = 'ok'").isEmpty() and not rows.isEmpty():
+        raise InputError(f"{source.path} has no ratings separated by {source.separator!r}")
     return parsed.select("user_id", "item_id", "rating", "rated_at")
 
 

@@ -1,6 +1,5 @@
 """What all streaming jobs share: a folder, a checkpoint, and batches that take effect once."""
 
-import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tastekin.operators.partitioning import core_count
+from tastekin.sources.tables import empty_table
 
 # No event is ever too late to count, so there are no watermarks and state only grows. RocksDB
 # keeps it on disk instead of on the heap, and uploads only each batch's changes.
@@ -35,13 +35,9 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 
 
 def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """Take a batch out of the stream's own session, in which joins are not split on hot keys."""
-    view = f"batch_{uuid.uuid4().hex}"
-    rows.createGlobalTempView(view)
-    try:
-        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
+    """The same rows in ``spark``. A stream's own session does not split joins on hot keys."""
+    nothing = empty_table(spark, rows.schema.toDDL())
+    return nothing.union(rows)
 
 
 class StreamJob(ABC):

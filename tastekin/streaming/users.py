@@ -13,13 +13,17 @@ from tastekin.sources.batches import AppendTable, KeyedTable
 from tastekin.streaming.job import StreamJob
 
 
+def _of_users_in(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:
+    return lookup(stored, batch_rows.select("user_id").distinct(), "user_id", "left_semi")
+
+
 class RatingSessions(StreamJob):
     """Sittings: runs of a user's ratings with no pause of more than ``gap_minutes``.
 
     The state is one summary per user and time slot as long as the gap, since ratings in the same
-    slot always share a sitting. Sittings are joined up from the slots when they are read, so a
-    late rating can bridge two of them. A user has no more slots than the calendar allows, however
-    many ratings they send.
+    slot always share a sitting. The sittings of a batch's users are joined up anew from their
+    slots, so a late rating can bridge two of them. A user has no more slots than the calendar
+    allows, however many ratings they send.
     """
 
     output_mode = "update"
@@ -34,6 +38,13 @@ class RatingSessions(StreamJob):
             "rating_sum double, lowest double, highest double",
             ["user_id", "slot"],
         )
+        self.sittings = KeyedTable(
+            spark,
+            f"{path}/sittings",
+            "user_id bigint, started_at timestamp, ended_at timestamp, n_ratings bigint, "
+            "avg_rating double, is_uniform boolean",
+            ["user_id", "started_at"],
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -51,13 +62,18 @@ class RatingSessions(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.slots.write(batch, rows)
+        slots, before = self.slots.read(batch), self.sittings.read(batch - 1)
+        now = self._joined_up(_of_users_in(rows, slots))
+        self.sittings.write_difference(batch, _of_users_in(rows, before), now)
 
     def result(self) -> DataFrame:
+        return self.sittings.read()
+
+    def _joined_up(self, slots: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("user_id").orderBy("slot")
         pause = F.unix_micros("first_at") - F.lag(F.unix_micros("last_at")).over(in_time)
         return (
-            self.slots.read()
-            .withColumn("sitting", F.count_if(pause > self._gap).over(in_time))
+            slots.withColumn("sitting", F.count_if(pause > self._gap).over(in_time))
             .groupBy("user_id", "sitting")
             .agg(
                 F.min("first_at").alias("started_at"),
@@ -115,8 +131,7 @@ class ReadyUsers(StreamJob):
             .where("known_items IS NULL OR NOT array_contains(known_items, item_id)")
         )
         self.gained.write(batch, new)
-        touched = self.gained.changes(batch).select("user_id").distinct()
-        gained = lookup(self.gained.read(batch), touched, "user_id", "left_semi")
+        gained = _of_users_in(self.gained.changes(batch), self.gained.read(batch))
         deciding = (
             top_per_group(gained, ["user_id"], ["gained_at"], self._required)
             .where(f"n_known + rank = {self._required}")

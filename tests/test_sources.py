@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from tastekin.sources.inputs import Input, RowCountError, read_ratings
+from tastekin.sources.inputs import Input, InputError, read_ratings
 from tastekin.sources.lines import parse_rating_lines, parse_sheet_lines
 from tastekin.sources.scratch import materialize, shared_folder
 from tests.folders import frame, rows_of
@@ -60,8 +60,10 @@ def test_a_text_file_keeps_its_times_and_is_counted_by_lines(spark, tmp_path):
         (1, 86400),
         (4, None),
     ]
-    with pytest.raises(RowCountError, match="has 3 rows, expected 2"):
+    with pytest.raises(InputError, match="has 3 rows, expected 2"):
         read_ratings(spark, Input(str(path), "::", expected_rows=2))
+    with pytest.raises(InputError, match="no ratings separated by ';'"):
+        read_ratings(spark, Input(str(path), ";"))
 
 
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):

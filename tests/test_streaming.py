@@ -66,6 +66,17 @@ def test_too_late_events_are_set_aside_once(spark, tmp_path):
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_stateful_batch_is_stored_with_adaptive_execution(spark, awkward_data, tmp_path):
+    seen = []
+
+    class Probe(CurrentRatings):
+        def store(self, rows, batch):
+            seen.append(rows.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+
+    Probe(spark, str(tmp_path)).catch_up(stream_table(spark, awkward_data, "rating_events"))
+    assert seen == ["true"]
+
+
 def test_a_running_stream_keeps_a_retraction_against_an_older_rating(spark, tmp_path):
     folder = write_folder(tmp_path / "data", rating_events=[event(1, "rate", 4.0, at())])
     job = CurrentRatings(spark, f"{tmp_path}/job")

@@ -6,7 +6,7 @@ movie 2 at exactly their mean. Training has never seen user 6 or movie 9.
 
 import pytest
 
-from tastekin.functions.ratings import mean_absolute_error
+from tastekin.functions.ratings import deviation, mean_absolute_error, predicted_rating
 from tastekin.operators.baseline import BaselineModel
 from tastekin.operators.deviations import taste_vectors
 from tastekin.operators.neighbours import nearest_neighbours
@@ -52,6 +52,13 @@ def vectors(train):
     return taste_vectors(train)
 
 
+def test_deviations_turn_back_into_ratings_on_any_scale(spark):
+    ratings = spark.range(0, 11, 2).selectExpr("double(id) AS rating", "8D AS user_mean")
+    share = deviation(scale=(0, 10))
+    both = ratings.select(predicted_rating(share, scale=(0, 10)), share)
+    assert rows_of(both) == [(0, -1), (2, -0.75), (4, -0.5), (6, -0.25), (8, 0), (10, 1)]
+
+
 def test_baseline(train, asked):
     model = BaselineModel.fit(train)
     assert column(model.users, "user_mean") == close_to(3, 4, 3, 2.5, 3.333333)
