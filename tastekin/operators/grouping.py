@@ -5,7 +5,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastekin.operators.joins import lookup
 from tastekin.settings import HOT_KEY_ROWS
 
 # Only this many hot keys are listed. Any further one holds less than this fraction of all rows.
@@ -26,7 +25,8 @@ def per_group(
     """Run ``steps(rows, attach)``, where ``attach`` adds named aggregates by ``key`` to a frame.
 
     Ordinary groups are shuffled once and then served by windows, however many steps there are.
-    The rows of hot keys stay spread out: their aggregates are merged from parts and joined back.
+    The rows of hot keys stay spread out: their aggregates, one row for each of the few listed
+    keys, are merged from parts and broadcast.
     """
 
     def by_window(frame: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
@@ -35,7 +35,7 @@ def per_group(
 
     def by_join(frame: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
         totals = frame.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
-        return lookup(frame, totals, key, table_rows=len(hot))
+        return frame.join(F.broadcast(totals), key)
 
     hot = find_hot_keys(rows, key)
     is_hot = F.expr(f"{key} IN ({', '.join(map(str, hot))})" if hot else "false")

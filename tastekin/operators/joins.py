@@ -1,5 +1,6 @@
 """Joins and unions shared by the other operators."""
 
+import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -26,14 +27,15 @@ def lookup(
 
     Adaptive execution broadcasts a table that proves small, and otherwise splits the partition of
     a hot key over many tasks. It only splits a join that has both shuffles to itself, though, and
-    an aggregation by the same key just before or after the join would share one. Joining on the
-    bitwise complement of the key matches the same rows and keeps the shuffles apart.
+    an aggregation or another join by the same key would share one. So both sides flip the same
+    bits of the key, chosen by the columns involved: the same rows match, in shuffles of their own.
 
     A loop that has counted its table can pass ``table_rows``. A table known to be small is then
     broadcast from the start, which saves shuffling ``rows`` in every pass just to find that out.
     """
     aliases = {key: f"_{key}" for key in ([on] if isinstance(on, str) else on)}
-    condition = " AND ".join(f"~{key} = ~{alias}" for key, alias in aliases.items())
+    bits = zlib.crc32(repr((rows.columns, table.columns, how)).encode())
+    condition = " AND ".join(f"{key} ^ {bits} = {other} ^ {bits}" for key, other in aliases.items())
     table = table.withColumnsRenamed(aliases)
     if table_rows is not None and _fits_broadcast(table, table_rows):
         table = F.broadcast(table)

@@ -29,8 +29,8 @@ LARGE_K = 200
 
 NEIGHBOURS = "user_id bigint, neighbour_id bigint, rank int, similarity double"
 
-# A blockbuster introduces its raters to this many of its loudest, per place to fill and per side.
-_VOICES_PER_PLACE = 2
+# A blockbuster introduces its raters to 2k of its loudest on each side, and this many more.
+_SPARE_VOICES = 8
 
 Measure = Callable[[Strip], np.ndarray]
 
@@ -128,55 +128,76 @@ def _cosine_with_stance(strip: Strip) -> np.ndarray:
     return round_scores(others + strip.of_subject("stance") * strip.of_partner("stance"))
 
 
-def _search_past_blockbuster(
-    users: DataFrame, rivals: DataFrame, k: int, n_rivals: int, blockbuster: int
-) -> DataFrame:
-    """The exact neighbours, without comparing all raters of one hugely popular movie.
+def _stances(vectors: DataFrame, blockbuster: int) -> DataFrame:
+    """Each decided rater's entry for the movie, with its side and its absolute ``level``."""
+    return vectors.where(f"item_id = {blockbuster} AND unit_deviation != 0").selectExpr(
+        "user_id",
+        "unit_deviation AS stance",
+        "unit_deviation > 0 AS is_for",
+        f"round(abs(unit_deviation), {LEVEL_DECIMALS}) AS level",
+    )
 
-    Every user carries their *stance*, their entry for that movie, so any two who meet get their
-    exact similarity. The movie itself introduces its raters only to the loudest on either side.
-    Whoever else shares nothing but this movie with a user can at best reach the product of their
-    stances, which proves most lists complete. Users without that proof are searched in full.
-    """
-    is_stance = f"item_id = {blockbuster} AND unit_deviation != 0"
-    sided = ("unit_deviation > 0 AS is_for", f"round(abs(unit_deviation), {LEVEL_DECIMALS}) level")
-    stances = rivals.where(is_stance).selectExpr("user_id", *sided)
-    loud = top_per_group(stances, ["is_for"], [F.desc("level"), "user_id"], _VOICES_PER_PLACE * k)
-    quiet = materialize(stances.join(loud, "user_id", "left_anti"), "quiet-raters")
 
-    def carrying(vectors: DataFrame) -> DataFrame:
-        own = vectors.where(is_stance).selectExpr("user_id", "unit_deviation AS stance")
-        return lookup(vectors, own, "user_id", "left").selectExpr(
-            "user_id",
-            "item_id",
-            f"if({is_stance}, double('NaN'), unit_deviation) AS unit_deviation",
-            "coalesce(stance, 0) AS stance",
-        )
-
-    heard = lookup(carrying(rivals), quiet, "user_id", "left")
-    heard = materialize(heard.where(f"item_id != {blockbuster} OR level IS NULL"), "heard")
-    overlap = vector_overlap(materialize(carrying(users), "carrying"), heard, "stance")
-    found = materialize(rank_partners(overlap, k, n_rivals, _cosine_with_stance), "neighbours")
+def _carrying_stance(vectors: DataFrame, blockbuster: int) -> DataFrame:
+    """The vectors in the form that :func:`_cosine_with_stance` takes."""
+    is_stance = f"item_id = {blockbuster} AND stance IS NOT NULL"
+    return lookup(vectors, _stances(vectors, blockbuster), "user_id", "left").selectExpr(
+        "user_id",
+        "item_id",
+        f"if({is_stance}, double('NaN'), unit_deviation) AS unit_deviation",
+        "coalesce(stance, 0) AS stance",
+    )
+
 
-    loudest_quiet = quiet.groupBy("is_for").agg(
+def _unproven(stances: DataFrame, quiet: DataFrame, last_neighbours: DataFrame) -> DataFrame:
+    """The users who lack a last neighbour, or for whom a ``quiet`` rater could displace it."""
+    # Both summaries have one row for the movie's fans and one for its critics.
+    loudest = quiet.groupBy("is_for").agg(
         F.expr("max(level) AS top_level"), F.expr("min_by(user_id, (-level, user_id)) AS unheard")
     )
     frontier = (
-        quiet.join(loudest_quiet, "is_for")
-        .groupBy(loudest_quiet.columns)
+        quiet.join(F.broadcast(loudest), "is_for")
+        .groupBy(loudest.columns)
         .agg(F.expr("max(if(level < top_level, level, 0)) AS next_level"))
     )
     here, below = (f"round(level * {name}, {DECIMALS})" for name in ("top_level", "next_level"))
-    unproven = (
-        users.where(is_stance)
-        .selectExpr("user_id", *sided)
-        .join(frontier, "is_for", "left")
-        .join(found.where(f"rank = {k} AND similarity > 0"), "user_id", "left")
+    return (
+        stances.join(F.broadcast(frontier), "is_for", "left")
+        .join(last_neighbours, "user_id", "left")
         .where(f"""
             similarity IS NULL OR {here} > similarity OR {below} >= similarity
             OR ({here} = similarity AND unheard < neighbour_id)""")
+        .select("user_id")
     )
-    unproven = materialize(unproven.select("user_id"), "unproven-users")
+
+
+def _search_past_blockbuster(
+    users: DataFrame, rivals: DataFrame, k: int, n_rivals: int, blockbuster: int
+) -> DataFrame:
+    """The exact neighbours, without comparing all raters of one hugely popular movie.
+
+    Every user carries their *stance*, their entry for that movie, so any two who meet get their
+    exact similarity. The movie itself introduces its raters only to the loudest on either side.
+    Whoever else shares nothing but this movie with a user can at best reach the product of their
+    stances, which proves most lists complete. Users without that proof are searched in full.
+    """
+    stances = _stances(rivals, blockbuster)
+    loud = top_per_group(stances, ["is_for"], [F.desc("level"), "user_id"], 2 * k + _SPARE_VOICES)
+    quiet = materialize(stances.join(loud, "user_id", "left_anti"), "quiet-raters")
+    unheard = quiet.selectExpr("user_id", f"bigint({blockbuster}) AS item_id")
+    heard = _carrying_stance(rivals, blockbuster).join(unheard, unheard.columns, "left_anti")
+    overlap = vector_overlap(
+        materialize(_carrying_stance(users, blockbuster), "carrying"),
+        materialize(heard, "heard"),
+        "stance",
+    )
+    found = materialize(rank_partners(overlap, k, n_rivals, _cosine_with_stance), "neighbours")
+
+    last_neighbours = found.where(f"rank = {k} AND similarity > 0")
+    unproven = _unproven(_stances(users, blockbuster), quiet, last_neighbours)
+    unproven = materialize(unproven, "unproven-users")
+    if unproven.isEmpty():
+        return found
     in_full = vector_overlap(lookup(users, unproven, "user_id", "left_semi"), rivals)
     proven = lookup(found, unproven, "user_id", "left_anti")
     return proven.unionByName(rank_partners(in_full, k, n_rivals))

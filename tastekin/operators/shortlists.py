@@ -56,6 +56,15 @@ class RankedLists:
         self._keys, self._wanted = list(list_keys), wanted
         order = [*list_keys, F.desc("level"), wanted.member]
         self._entries = materialize(numbered(entries, order, "position"), "ranked-lists")
+        self._levels = materialize(self._find_levels(), "levels")
+
+    def _find_levels(self) -> DataFrame:
+        """Per list and level: the positions from ``start`` up to ``stop``, and the next level."""
+        levels = self._entries.groupBy(*self._keys, "level").agg(
+            F.expr("min(position) AS start"), F.expr("max(position) + 1 AS stop")
+        )
+        following = levels.selectExpr(*self._keys, "start AS stop", "level AS next_level")
+        return levels.join(following, [*self._keys, "stop"], "left")
 
     def read_best(
         self,
@@ -71,8 +80,8 @@ class RankedLists:
         must not rise as the level falls. ``score`` turns rows of a reader, a member and its
         ``level`` into one row per owner and eligible member with its ``prediction``.
         """
-        spans = self._entries.groupBy(self._keys).agg(
-            F.expr("min(position) AS start"), F.expr("max(position) + 1 AS stop")
+        spans = self._levels.groupBy(self._keys).agg(
+            F.min("start").alias("start"), F.max("stop").alias("stop")
         )
         readers = lookup(readers, spans, self._keys)
         while True:
@@ -96,18 +105,6 @@ class RankedLists:
         # Spark takes the positions for as few as the readers; an outer join never broadcasts them.
         return lookup(positions, self._entries.drop(*self._keys), "position", "left")
 
-    def _outlook(self) -> DataFrame:
-        """Per position ``start``: the member there, its level, and the next lower level."""
-        level = [*self._keys, "level"]
-        levels = self._entries.groupBy(level).agg(
-            F.expr("min(position) AS opening"), F.expr("max(position) + 1 AS after")
-        )
-        following = levels.selectExpr(*self._keys, "opening AS after", "level AS next_level")
-        steps = levels.join(following, [*self._keys, "after"]).select(*level, "next_level")
-        return self._entries.join(steps, level, "left").selectExpr(
-            "position AS start", f"{self._wanted.member} AS unread", "level", "next_level"
-        )
-
     def _unfinished(
         self, readers: DataFrame, ceiling: Callable[[Column], Column], best: DataFrame
     ) -> DataFrame:
@@ -115,9 +112,12 @@ class RankedLists:
         owner, member = self._wanted.owner, self._wanted.member
         last = best.where(f"rank = {self._wanted.n}")
         last = last.selectExpr(owner, "prediction AS bar", f"{member} AS last_member")
+        first_unread = self._entries.selectExpr("position AS start", f"{member} AS unread", "level")
+        steps = self._levels.drop("start", "stop")
+        outlook = lookup(readers, first_unread, "start").join(steps, [*self._keys, "level"])
         here, below = ceiling(F.col("level")), ceiling(F.col("next_level"))
         return (
-            lookup(lookup(readers, self._outlook(), "start"), last, owner, "left")
+            lookup(outlook, last, owner, "left")
             .withColumns({"here": here, "below": below})
             .where("""
                 bar IS NULL OR here > bar OR below >= bar

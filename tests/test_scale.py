@@ -36,7 +36,7 @@ def skewed(spark):
     )
 
 
-def test_a_lookup_splits_a_hot_key_even_between_aggregations_by_it(skewed, configure, capsys):
+def test_lookups_split_a_hot_key_even_between_other_steps_by_it(skewed, configure, capsys):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -45,9 +45,11 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregations_by_it(skewed, confi
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         }
     )
-    joined = lookup(skewed, user_means(skewed), "user_id")
-    regrouped = joined.groupBy("user_id").agg(F.sum(F.expr("item_id * user_mean")))
-    assert "skew=true" in executed_plan(regrouped, capsys)
+    lowest = skewed.groupBy("user_id").agg(F.min("rating").alias("lowest"))
+    joined = lookup(lookup(skewed, user_means(skewed), "user_id"), lowest, "user_id")
+    regrouped = joined.groupBy("user_id").agg(F.expr("sum(item_id * (user_mean - lowest))"))
+    final_plan = executed_plan(regrouped, capsys).partition("== Initial Plan ==")[0]
+    assert final_plan.count("skew=true") == 2
 
 
 @pytest.mark.parametrize("table_rows, hinted", [(1000, True), (10**9, False), (None, False)])
