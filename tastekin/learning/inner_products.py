@@ -27,11 +27,14 @@ _USERS_PER_PRODUCT = 16
 # What the unread pages can offer is worked out for this many lengths of a user's vector.
 _LENGTH_STEPS = 32
 
+_SCORED = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "prediction": pa.float64()})
 _LENGTH = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS length"
 
 
 def _best_on_page(users: pa.Table, page: pa.Table, n: int) -> pa.Table:
     """Each user's best ``n`` unrated movies on the page, as far as they beat the user's ``bar``."""
+    if not (len(users) and len(page)):
+        return _SCORED.empty_table()
     page = page.sort_by("slot")
     item_vectors = np.vstack([as_matrix(page["vector"]).T, page["bias"].to_numpy()])
     user_vectors = np.hstack([as_matrix(users["vector"]), np.ones((len(users), 1))])
@@ -51,7 +54,7 @@ def _best_on_page(users: pa.Table, page: pa.Table, n: int) -> pa.Table:
                 break
     user, place = np.nonzero(scores > bars[:, None])
     columns = users["user_id"].take(user), page["item_id"].take(slots[user, place])
-    return pa.table([*columns, scores[user, place]], ["user_id", "item_id", "prediction"])
+    return pa.table([*columns, scores[user, place]], schema=_SCORED)
 
 
 def _read_pages(
@@ -105,7 +108,7 @@ def best_inner_products(
     pages = materialize(pages.selectExpr("*", *place), "pages")
     n_pages = math.ceil(pages.count() / page_size)
 
-    span, readers = range(1), users.withColumn("bar", F.lit(-math.inf)).where(F.lit(n_pages > 0))
+    span, readers = range(1), users.withColumn("bar", F.lit(-math.inf))
     best = materialize(wanted.select(_read_pages(readers, pages, span, rated, n)), "top-lists")
     while span := range(span.stop, min(4 * span.stop, n_pages)):
         bars = best.where(f"rank = {n}").selectExpr("user_id", "prediction AS bar")

@@ -61,18 +61,18 @@ class Overlap:
 
     def reduce_whole(self, reducer: Reducer, schema: str) -> DataFrame:
         """Reduce only the subjects that meet all their partners in one tile."""
-        return self._run(self._whole, reducer, schema)
+        return self._run(self._whole, reducer, schema, is_slice=False)
 
     def reduce_sliced(self, reducer: Reducer, schema: str) -> DataFrame:
         """Reduce only the sliced subjects, of which there must be some."""
-        return union_all(self._run(tiles, reducer, schema) for tiles in self._sliced)
+        return union_all(self._run(tiles, reducer, schema, is_slice=True) for tiles in self._sliced)
 
-    def _run(self, tiles: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
+    def _run(self, tiles: DataFrame, reducer: Reducer, schema: str, is_slice: bool) -> DataFrame:
         columns = StructType.fromDDL(schema)
         arrow_schema, pair_rule = to_arrow_schema(columns), self._pair_rule
 
         def reduce_tile(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            results = map(reducer, Tile(pa.Table.from_batches(rows), pair_rule).strips())
+            results = map(reducer, Tile(pa.Table.from_batches(rows), pair_rule).strips(is_slice))
             for some in batched(results, _STRIPS_PER_BATCH):
                 yield pa.record_batch([np.concatenate(parts) for parts in zip(*some)], arrow_schema)
 

@@ -75,10 +75,14 @@ class Tile:
         self.left["link"] = table["link"].to_numpy()[link_of]
         self._length, self._start = lengths[link_of], (lengths.cumsum() - lengths)[link_of]
 
-    def strips(self) -> Iterator["Strip"]:
-        """Runs of whole subjects with about ``STRIP_PRODUCTS`` products each."""
+    def strips(self, is_slice: bool) -> Iterator["Strip"]:
+        """Runs of subjects with about ``STRIP_PRODUCTS`` products each.
+
+        Subjects without a question are skipped, except in a slice: their questions may have gone
+        to other slices, whose partners compete with those here.
+        """
         entries = stable_order(self.row)
-        if "asked" in self.left:
+        if "asked" in self.left and not is_slice:
             has_questions = np.bincount(self.row, self.left["asked"]) > 0
             entries = entries[has_questions[self.row[entries]]]
         openings = np.flatnonzero(np.diff(self.row[entries], prepend=-1))

@@ -80,11 +80,12 @@ def test_factor_lists_cover_everyone_with_unrated_movies(spark, awkward_data):
         assert listed <= unrated and len(listed) == min(5, len(unrated))
 
 
-def test_paged_search_finds_the_greatest_inner_products(spark):
+@pytest.mark.parametrize("n_users", [1, 150])
+def test_paged_search_finds_the_greatest_inner_products(spark, n_users):
     chance = np.random.default_rng(6)
-    users, items = chance.normal(size=(150, 3)), chance.normal(size=(90, 3))
+    users, items = chance.normal(size=(n_users, 3)), chance.normal(size=(90, 3))
     biases = chance.normal(size=90)
-    rated = chance.random((150, 90)) < chance.choice([0, 0.3, 0.97], size=(150, 1))
+    rated = chance.random((n_users, 90)) < chance.choice([0, 0.3, 0.97], size=(n_users, 1))
     products = np.where(rated, -np.inf, users @ items.T + biases)
     expected = [
         (user, rank, item)

@@ -8,11 +8,13 @@ import pytest
 from tastekin.operators.catalogue_recommendations import NeighbourRecommender
 from tastekin.operators.deviations import taste_vectors
 from tastekin.operators.neighbours import nearest_neighbours
+from tastekin.operators.prediction import predict_with_neighbours
 from tastekin.settings import HOT_KEY_ROWS, NEIGHBOUR_FAN_OUT, TILE_PRODUCTS
 from tests.brute_force import DenseRatings
 from tests.folders import frame, ratings_frame, rows_of
 
 CATALOGUE = range(1, 75)
+PAIRS = "user_id bigint, item_id bigint"
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +61,14 @@ def test_ranks_count_strangers_between_like_and_opposite_users(
     assert_rows(nearest_neighbours(vectors, k), expected)
 
 
+def test_a_slice_without_the_asked_movie_still_supplies_rivals(spark, vectors, dense, configure):
+    configure({TILE_PRODUCTS.key: 128})
+    asked = [(user, 7 * user % 70) for user in dense.users]
+    predicted = predict_with_neighbours(vectors, frame(spark, asked, PAIRS), k=3)
+    expected = [(*pair, *dense.predict(*pair, k=3)) for pair in asked]
+    assert_rows(predicted.select("user_id", "item_id", "prediction", "n_support"), expected)
+
+
 @pytest.mark.parametrize("k", [1, 4])
 def test_a_movie_that_everyone_rated_is_passed_by_without_changing_a_rank(spark, configure, k):
     configure({HOT_KEY_ROWS.key: 100})
