@@ -17,28 +17,41 @@ from tastekin.sources.scratch import materialize
 # Accounts with equal sets are listed in packs of about this many.
 _PACK_SIZE = 1000
 
+# Spark compiles an aggregation of this many bands well, but not one of all bands.
+_BANDS_AT_ONCE = 8
+
 # Columns that together tell a set apart from any other, and the words of its 256-bit bitmap.
 _FINGERPRINT = ["set_size", "low_hash", "high_hash"]
 _BITMAP = [f"bits_{word}" for word in range(4)]
 
 
-def _signatures(sets: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
-    """Per user: fingerprint, a bitmap in which each movie flips one bit, and MinHash buckets."""
+def _signatures(sets: DataFrame) -> DataFrame:
+    """Per user: the fingerprint, and a bitmap in which each movie flips one bit."""
     word, bit = f"pmod(hash(item_id), {len(_BITMAP)})", "shiftleft(1L, pmod(hash(item_id, 1), 64))"
     bits = [f"bit_xor(if({word} = {at}, {bit}, 0)) AS {name}" for at, name in enumerate(_BITMAP)]
-    minima = (
-        ", ".join(f"min(xxhash64(item_id, {band}, {row}))" for row in range(rows_per_band))
-        for band in range(bands)
-    )
-    buckets = ", ".join(f"xxhash64({of_band})" for of_band in minima)
     return sets.groupBy("user_id", "set_size").agg(
         F.expr("bit_xor(xxhash64(item_id, 'low')) AS low_hash"),
         F.expr("bit_xor(xxhash64(item_id, 'high')) AS high_hash"),
-        F.expr(f"array({buckets}) AS buckets"),
         *map(F.expr, bits),
     )
 
 
+def _minhash_buckets(sets: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
+    """``user_id, link``: per band, a bucket of the users who agree on all of its min-hashes."""
+    minima = (
+        ", ".join(f"min(xxhash64(seed, {band}, {row}))" for row in range(rows_per_band))
+        for band in range(_BANDS_AT_ONCE)
+    )
+    buckets = ", ".join(f"xxhash64({of_band})" for of_band in minima)
+    grouped = (
+        sets.selectExpr("*", f"explode(sequence({bands}, 1, -{_BANDS_AT_ONCE})) AS bands_left")
+        .selectExpr("*", "xxhash64(item_id, bands_left) AS seed")
+        .groupBy("user_id", "bands_left")
+        .agg(F.expr(f"slice(array({buckets}), 1, bands_left) AS buckets"))
+    )
+    return materialize(grouped, "buckets").selectExpr("user_id", "explode(buckets) AS link")
+
+
 def _could_be_similar(strip: Strip, threshold: float) -> list[np.ndarray]:
     """The pairs that sizes and bitmaps do not rule out, with the user of the smaller set first."""
     (a, b), size_a, size_b = strip.ids(), strip.of_subject("set_size"), strip.of_partner("set_size")
@@ -50,13 +63,11 @@ def _could_be_similar(strip: Strip, threshold: float) -> list[np.ndarray]:
     return [smaller[kept], larger[kept], sizes[kept]]
 
 
-def _candidates(leaders: DataFrame, threshold: float) -> DataFrame:
-    """``user_id, other_id, sizes`` of the users who share a bucket and could be similar."""
-    entries = leaders.selectExpr(
-        "user_id AS subject", "explode(buckets) AS link", "set_size", *_BITMAP
-    )
-    shared = entries.groupBy("link").count().where("count > 1").select("link")
-    entries = lookup(entries, materialize(shared, "shared-buckets"), "link", "left_semi")
+def _candidates(leaders: DataFrame, buckets: DataFrame, threshold: float) -> DataFrame:
+    """``user_id, other_id, sizes`` of the leaders who share a bucket and could be similar."""
+    shared = materialize(buckets.groupBy("link").count().where("count > 1"), "shared-buckets")
+    entries = lookup(buckets, shared, "link", "left_semi").join(leaders, "user_id")
+    entries = entries.selectExpr("user_id AS subject", "link", "set_size", *_BITMAP)
     entries = materialize(entries, "bucket-entries")
     return Overlap(entries, entries.withColumnRenamed("subject", "partner"), np.less).reduce(
         partial(_could_be_similar, threshold=threshold),
@@ -89,14 +100,15 @@ def near_duplicate_users(
     similarity 0.5, and fewer above.
     """
     sets = rated_sets(ratings)
-    users = materialize(_signatures(sets, bands, rows_per_band), "signatures")
+    users = materialize(_signatures(sets), "signatures")
     groups = users.groupBy(_FINGERPRINT).agg(
         F.min("user_id").alias("leader"), F.count("*").alias("group_size")
     )
     members = lookup(users, materialize(groups, "equal-sets"), _FINGERPRINT)
     leaders = members.where("user_id = leader")
 
-    probes = lookup(sets, materialize(_candidates(leaders, threshold), "candidates"), "user_id")
+    candidates = _candidates(leaders, _minhash_buckets(sets, bands, rows_per_band), threshold)
+    probes = lookup(sets, materialize(candidates, "candidates"), "user_id")
     others = sets.selectExpr("user_id AS other_id", "item_id")
     similar = (
         lookup(probes, others, ["other_id", "item_id"], "left_semi")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekin.sources.lines import parse_rating_lines, parse_sheet_lines
+from tastekin.sources.scratch import materialize
 from tastekin.sources.tables import SCHEMAS
 
 
@@ -54,16 +55,18 @@ Source = Input | str
 def read_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Read ``user_id, item_id, rating, rated_at``. A malformed line gives a row of nulls.
 
-    Text in which every line is malformed, as with a wrong separator, is refused.
+    Text is parsed once, since jobs pass over their ratings several times. If every line is
+    malformed, as with a wrong separator, it is refused.
     """
     source = Input.of(source)
     rows = source.load(spark, SCHEMAS["ratings"])
     if source.is_parquet:
         return rows
     parsed = parse_rating_lines(rows.withColumn("field_sep", F.lit(source.separator)))
-    if parsed.where("status = 'ok'").isEmpty() and not rows.isEmpty():
+    ratings = materialize(parsed.select("user_id", "item_id", "rating", "rated_at"), "ratings")
+    if ratings.where("rating IS NOT NULL").isEmpty() and not ratings.isEmpty():
         raise InputError(f"{source.path} has no ratings separated by {source.separator!r}")
-    return parsed.select("user_id", "item_id", "rating", "rated_at")
+    return ratings
 
 
 def read_sheets(spark: SparkSession, source: Source, owner: Column | int) -> DataFrame:

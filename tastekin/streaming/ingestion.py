@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastekin.operators.audits import parse_delivered_lines
 from tastekin.stores.imports import ImportedRatings
-from tastekin.streaming.job import StreamJob
+from tastekin.streaming.job import StreamJob, computed_once
 
 
 class LineIngestion(StreamJob):
@@ -19,7 +19,8 @@ class LineIngestion(StreamJob):
         return stream.dropDuplicates(list(ImportedRatings.KEYS))
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.imported.write(batch, parse_delivered_lines(rows, self._files))
+        with computed_once(parse_delivered_lines(rows, self._files)) as parsed:
+            self.imported.write(batch, parsed)
 
     def result(self) -> DataFrame:
         return self.imported.tally()

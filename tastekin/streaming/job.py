@@ -34,6 +34,17 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute a batch now and keep it for as long as it is being written."""
+    rows.persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """The same rows in ``spark``. A stream's own session does not split joins on hot keys."""
     nothing = empty_table(spark, rows.schema.toDDL())
@@ -85,10 +96,6 @@ class StreamJob(ABC):
         return self.result()
 
     def _take_batch(self, rows: DataFrame, batch: int) -> None:
-        rows = _in_session(self.spark, rows).coalesce(self._cores).persist()
-        try:
-            # Counting advances the state just once, also when the tables skip a replayed batch.
-            rows.count()
-            self.store(rows, batch)
-        finally:
-            rows.unpersist()
+        # This advances the state just once, also when the tables skip a replayed batch.
+        with computed_once(_in_session(self.spark, rows).coalesce(self._cores)) as held:
+            self.store(held, batch)
