@@ -38,30 +38,51 @@ def mark_best(trials: DataFrame, error: str, *tie_breaks: str) -> DataFrame:
     return trials.withColumn("is_best", standing.eqNullSafe(best))
 
 
-def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Column) -> DataFrame:
-    """Add, under each keyword, the sum of a whole-number amount over all rows up to this one.
+def running_totals(
+    rows: DataFrame, order: Sequence[Column | str], within: Sequence[str] = (), **amounts: Column
+) -> DataFrame:
+    """Add, under each keyword, the sum of an amount over the rows up to this one.
 
-    ``order`` must leave no ties. The table is cut into ranges of that order and written down, so
-    the cuts stay put. Each range is summed by itself and shifted by the totals of the ranges
-    before it; only those totals, one row per partition, are collected.
+    The sum starts anew for each value of the columns ``within``. ``order`` must leave no ties. The
+    table is cut into ranges of that order and written down, so the cuts stay put. Each range is
+    summed by itself and shifted by what its first group has in the ranges before it. That is one
+    row per partition at most, which is broadcast.
     """
-    ranged = materialize(
-        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges"
+    ranged = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges").withColumn("_piece", F.struct("_range", *within))
+    before = Window.partitionBy(*within).orderBy("_range")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranged.groupBy("_range", *within)
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(
+            F.struct("_range", *within).alias("_piece"),
+            F.count("*").over(before).alias("_n_before"),
+            F.struct(*(F.sum(name).over(before).alias(name) for name in amounts)).alias("_carry"),
+        )
+        .where("_n_before > 0")
     )
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    totals = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-    def offset(name: str) -> Column:
-        sizes = (totals[at][name] if at in totals else 0 for at in range(max(totals, default=0)))
-        starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=0))
-        return F.expr(f"array({starts})[_range]")
-
-    running = {name: F.sum(amount).over(so_far) + offset(name) for name, amount in amounts.items()}
-    return ranged.withColumns(running).drop("_range")
+    so_far = Window.partitionBy("_range", *within).orderBy(*order)
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
+    running = {
+        name: F.sum(amount).over(so_far) + F.zeroifnull(F.col("_carry")[name])
+        for name, amount in amounts.items()
+    }
+    shifted = ranged.join(F.broadcast(carried), "_piece", "left").withColumns(running)
+    return shifted.drop("_range", "_piece", "_n_before", "_carry")
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], index: str) -> DataFrame:
-    """Number all rows from 0, without gaps, in an order that leaves no ties."""
-    counted = running_totals(rows, order, **{index: F.lit(1)})
-    return counted.withColumn(index, F.col(index) - 1)
+    """Number all rows from 0, without gaps. Rows that tie in ``order`` come in any order.
+
+    The table is cut into sorted ranges that count their own rows, and is written down. Only the
+    size of each range is collected, to tell where the next one starts.
+    """
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    marks = {"_range": F.spark_partition_id(), index: F.monotonically_increasing_id()}
+    ranged = materialize(ranged.withColumns(marks), "ranges")
+    ranges = sorted(ranged.groupBy("_range").agg(F.min(index), F.count("*")).collect())
+    starts = accumulate((size for _, _, size in ranges), initial=0)
+    shifts = {at: start - first for (at, first, _), start in zip(ranges, starts)}
+    listed = ", ".join(f"{shifts.get(at, 0)}L" for at in range(max(shifts, default=0) + 1))
+    return ranged.withColumn(index, F.col(index) + F.expr(f"array({listed})[_range]")).drop("_range")

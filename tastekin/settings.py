@@ -1,5 +1,7 @@
 """Sizes at which work is split up. Each can be set on the Spark session; none changes a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -22,3 +24,19 @@ TILE_PRODUCTS = Setting("spark.tastekin.tileProducts", 2**24)
 
 # Pairs of a follower and a movie up to which one neighbour's support is scored in full.
 NEIGHBOUR_FAN_OUT = Setting("spark.tastekin.neighbourFanOut", 2**28)
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the actions inside, and put them back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
