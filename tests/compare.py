@@ -7,18 +7,14 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tastekin.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement with the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM '{files}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(statement).to_arrow_table()
 
 
