@@ -100,7 +100,7 @@ def _exploded_grams(blocks: DataFrame, n: int, n_tasks: int) -> DataFrame:
 
 
 def _as_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack neighbouring rows ``block, slot, total`` of one block, with slots as the steps between."""
+    """Pack neighbouring rows ``block, slot, count`` of a block, with the steps between slots."""
     for batch in batches:
         block, slot = batch["block"].to_numpy(), batch["slot"].to_numpy()
         starts = np.flatnonzero(np.diff(block, prepend=-1))
@@ -110,16 +110,13 @@ def _as_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             {
                 "block": block[starts],
                 "steps": as_lists(steps.astype(np.int32), sizes),
-                "totals": as_lists(batch["total"], sizes),
+                "counts": as_lists(batch["count"], sizes),
             }
         )
 
 
 def _corpus_counts(blocks: DataFrame, n: int, n_words: int) -> DataFrame:
-    """``n, block, steps, totals``: the corpus counts of the n-grams that several blocks share.
-
-    A block knows the count of any other n-gram by itself.
-    """
+    """``n, block, steps, counts``: how often other blocks have each n-gram that blocks share."""
     spark = blocks.sparkSession
     n_shares = share_count(spark, n_words, _GRAMS_PER_TASK)
     n_tasks = task_count(spark, n_shares)
@@ -131,8 +128,9 @@ def _corpus_counts(blocks: DataFrame, n: int, n_words: int) -> DataFrame:
         .where("n_blocks > 1")
         .hint("shuffle_hash" if n_tasks == n_shares else "merge")
     )
-    found = grams.join(counts, ["gram", "part"]).select("block", "slot", "total")
-    runs = found.mapInArrow(_as_runs, "block bigint, steps array<int>, totals array<bigint>")
+    found = grams.join(counts, ["gram", "part"])
+    found = found.selectExpr("block", "slot", "total - times AS count")
+    runs = found.mapInArrow(_as_runs, "block bigint, steps array<int>, counts array<bigint>")
     with overridden(spark, _WHILE_COUNTING):
         return materialize(runs, f"counts-{n}").withColumn("n", F.lit(n))
 
@@ -148,7 +146,7 @@ def _counts_elsewhere(block: dict, runs: pa.Table, n: int) -> np.ndarray:
     sizes = pc.list_value_length(runs["steps"]).to_numpy()
     walked = np.append(0, np.cumsum(pc.list_flatten(runs["steps"]).to_numpy(), dtype=np.int64))
     shared = walked[1:] - np.repeat(walked[np.cumsum(sizes) - sizes], sizes)
-    totals[shared] = pc.list_flatten(runs["totals"]).to_numpy()
+    totals[shared] += pc.list_flatten(runs["counts"]).to_numpy()
 
     uses = owners(lengths)[starts] * len(totals) + slots
     _, use_of, own = np.unique(uses, return_inverse=True, return_counts=True)
@@ -197,7 +195,7 @@ def backoff_scores(
             scores[history >= n - 1] *= backoff
             seen = np.flatnonzero(longer)
             scores[seen], shorter = longer[seen] / shorter[seen - 1], longer
-        sums = np.bincount(text_of, np.log10(scores), len(lengths)).astype(float)
+        sums = [logs.sum() for logs in np.split(np.log10(scores), np.cumsum(lengths)[:-1])]
         columns = [pa.array(block["doc_ids"], pa.int64()), lengths, n_unseen, sums]
         return pa.table(columns, ["doc_id", "n_words", "n_unseen", "log_score"])
 
