@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tastekin.learning.dense import gram, times
 from tastekin.operators.joins import lookup
-from tastekin.sources.scratch import materialize
+from tastekin.sources.scratch import LoopTable
 
 # Singular values below this are not reported.
 SMALLEST_VALUE = 0.001
@@ -93,11 +93,11 @@ def leading_singular_values(
     covariance, projection = _ItemCovariance(vectors, width), _Projection(width)
     if not covariance.sizes.item_id:
         return []
-    basis = covariance.random_block()
+    basis, written = covariance.random_block(), LoopTable("basis")
     for step in range(1, _MAX_STEPS + 1):
         image = covariance.apply(basis.withColumn("vector", F.slice("vector", -width, width)))
         both = basis.join(image.toDF("item_id", "image"), "item_id")
-        both = materialize(both.selectExpr("item_id", "concat(vector, image) AS vector"), "basis")
+        both = written.replace(both.selectExpr("item_id", "concat(vector, image) AS vector"))
         projection.take_in(gram(both, (step + 1) * width))
         if step >= _MIN_STEPS and projection.is_within(2 * tolerance, n):
             squares = projection.values[:n]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastekin.operators.joins import lookup
 from tastekin.operators.statistics import SIDES, by_side
-from tastekin.sources.scratch import materialize
+from tastekin.sources.scratch import LoopTable, materialize
 
 # Passes that are chained in one Spark plan before their result is written down.
 _PASSES_PER_PLAN = 2
@@ -31,11 +31,11 @@ def _alternate(
         value = step(F.col("value")).alias("value")
         return seen.groupBy(key).agg(F.count("*").alias("n_ratings"), value)
 
-    seen = rows.withColumn("value", F.lit(start))
+    seen, written = rows.withColumn("value", F.lit(start)), LoopTable("items")
     for remaining in reversed(range(passes)):
         items = update(seen, "item_id", item_step)
         if remaining % _PASSES_PER_PLAN == 0:
-            items = materialize(items, "items")
+            items = written.replace(items)
         users = update(lookup(rows, items, "item_id", table_rows=n_items), "user_id", user_step)
         seen = lookup(rows, users, "user_id", table_rows=n_users)
     both = users.selectExpr("'user'", "*").union(items.selectExpr("'item'", "*"))
@@ -77,14 +77,14 @@ def dense_core(pairs: DataFrame, min_items: int = 20, min_raters: int = 10) -> D
 
     Users and movies with too few are peeled off until none is left to peel.
     """
-    pairs = core = materialize(pairs, "pairs")
+    core, remaining, counted = pairs, LoopTable("core"), LoopTable("degrees")
     has_enough = f"n_in_core >= if(side = 'user', {min_items}, {min_raters})"
     while True:
+        core = remaining.replace(core)
         degrees = by_side(core).groupBy("side", "key_id").agg(F.count("*").alias("n_in_core"))
-        degrees = materialize(degrees, "degrees")
+        degrees = counted.replace(degrees)
         if degrees.where(f"NOT {has_enough}").isEmpty():
             return degrees
-        core = pairs
         for side in SIDES:
             kept = degrees.where(f"side = '{side}' AND {has_enough}")
             core = lookup(core, kept.selectExpr(f"key_id AS {side}_id"), f"{side}_id", "left_semi")

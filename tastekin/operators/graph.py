@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastekin.operators.joins import lookup
 from tastekin.operators.neighbours import count_users
-from tastekin.sources.scratch import materialize
+from tastekin.sources.scratch import LoopTable, materialize
 
 # Passes that are chained in one Spark plan before their result is written down.
 _PASSES_PER_PLAN = 7
@@ -24,8 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     between merged nodes. That shrinks any component by a constant factor, so even a long chain
     takes only logarithmically many passes (randomised contraction, Bögeholz et al. 2020).
     """
-    merges = []
-    edges = materialize(edges.toDF("a", "b"), "edges")
+    merges, remaining = [], LoopTable("edges")
+    edges = remaining.replace(edges.toDF("a", "b"))
     while not (merges and edges.isEmpty()):
         lowest = (
             edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(materialize(merged, "merges"))
         edges = _relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]).where("a != b")
         edges = edges.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        edges = materialize(edges, "edges")
+        edges = remaining.replace(edges)
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = _relabel(earlier, "label", labels)
@@ -75,6 +75,7 @@ def influence(
     isolated_share = 1 - count_users(edges) / max(users.count(), 1)
 
     floor, senders = 1.0, edges.withColumn("gain", F.lit(0.0))
+    written = LoopTable("received")
     for done in range(1, passes + 1):
         received = senders.groupBy(F.expr("neighbour_id AS user_id")).agg(
             F.expr("count(*) AS n_followers"),
@@ -82,7 +83,7 @@ def influence(
         )
         floor = 1 - passed_on + passed_on * floor * isolated_share
         if done % _PASSES_PER_PLAN == 0 and done < passes:
-            received = materialize(received, "received")
+            received = written.replace(received)
         # Nobody has more than k edges, so the passes of a plan can share one shuffle of them.
         senders = edges.join(received.hint("shuffle_hash"), "user_id", "left")
     return users.join(received, "user_id", "left").selectExpr(

@@ -3,41 +3,36 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
 
+from tastekin.operators.joins import lookup
 from tastekin.settings import HOT_KEY_ROWS
-
-# Only this many hot keys are listed. Any further one holds less than this fraction of all rows.
-_MAX_HOT_KEYS = 10_000
+from tastekin.sources.scratch import materialize
 
 Attach = Callable[[DataFrame, dict[str, Column]], DataFrame]
 
 
-def find_hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """The values of ``key`` with too many rows for one task, largest first."""
-    hot = rows.groupBy(key).count().where(f"count > {HOT_KEY_ROWS.of(rows.sparkSession)}")
-    return [row[key] for row in hot.orderBy(F.desc("count")).take(_MAX_HOT_KEYS)]
-
-
 def per_group(
     rows: DataFrame, key: str, steps: Callable[[DataFrame, Attach], DataFrame]
 ) -> DataFrame:
     """Run ``steps(rows, attach)``, where ``attach`` adds named aggregates by ``key`` to a frame.
 
     Ordinary groups are shuffled once and then served by windows, however many steps there are.
-    The rows of hot keys stay spread out: their aggregates, one row for each of the few listed
-    keys, are merged from parts and broadcast.
+    The rows of hot keys stay spread out: their aggregates are merged from parts and looked up.
     """
 
     def by_window(frame: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
         group = Window.partitionBy(key)
         return frame.withColumns({name: value.over(group) for name, value in aggregates.items()})
 
+    hot = rows.groupBy(key).count().where(f"count > {HOT_KEY_ROWS.of(rows.sparkSession)}")
+    if hot.isEmpty():
+        return steps(rows.repartition(key), by_window)
+    hot = materialize(hot.select(key), "hot-keys")
+    n_hot = hot.count()
+
     def by_join(frame: DataFrame, aggregates: dict[str, Column]) -> DataFrame:
         totals = frame.groupBy(key).agg(*(value.alias(name) for name, value in aggregates.items()))
-        return frame.join(F.broadcast(totals), key)
+        return lookup(frame, totals, key, table_rows=n_hot)
 
-    hot = find_hot_keys(rows, key)
-    is_hot = F.expr(f"{key} IN ({', '.join(map(str, hot))})" if hot else "false")
-    ordinary = steps(rows.where(~is_hot).repartition(key), by_window)
-    return ordinary.unionByName(steps(rows.where(is_hot), by_join)) if hot else ordinary
+    ordinary = steps(lookup(rows, hot, key, "left_anti", n_hot).repartition(key), by_window)
+    return ordinary.unionByName(steps(lookup(rows, hot, key, "left_semi", n_hot), by_join))

@@ -1,5 +1,6 @@
 """Joins and unions shared by the other operators."""
 
+import re
 import zlib
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -12,7 +13,9 @@ _BYTES_PER_NUMBER = 8
 
 def _fits_broadcast(table: DataFrame, n_rows: int) -> bool:
     """Whether that many rows of a table of numbers are within the session's broadcast limit."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", setting.lower()).groups()
+    limit = int(number) * 1024 ** "bkmgtp".index(unit)
     return n_rows * _BYTES_PER_NUMBER * (len(table.columns) + 1) <= limit
 
 

@@ -30,5 +30,9 @@ def deal_tiles(rows: DataFrame, n_tiles: int) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give all cores some of the rows before a step that multiplies them, however few they are."""
-    return rows.repartition(core_count(rows.sparkSession), *keys)
+    """Give all cores some of the rows before a step that multiplies them, however few they are.
+
+    A session that asks for more shuffle partitions than it has cores gets them.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "1"))
+    return rows.repartition(max(core_count(rows.sparkSession), configured), *keys)

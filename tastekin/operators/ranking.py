@@ -68,7 +68,8 @@ def running_totals(
         name: F.sum(amount).over(so_far) + F.zeroifnull(F.col("_carry")[name])
         for name, amount in amounts.items()
     }
-    shifted = ranged.join(F.broadcast(carried), "_piece", "left").withColumns(running)
+    carried = F.broadcast(materialize(carried, "carries"))
+    shifted = ranged.join(carried, "_piece", "left").withColumns(running)
     return shifted.drop("_range", "_piece", "_n_before", "_carry")
 
 
@@ -85,4 +86,5 @@ def numbered(rows: DataFrame, order: Sequence[Column | str], index: str) -> Data
     starts = accumulate((size for _, _, size in ranges), initial=0)
     shifts = {at: start - first for (at, first, _), start in zip(ranges, starts)}
     listed = ", ".join(f"{shifts.get(at, 0)}L" for at in range(max(shifts, default=0) + 1))
-    return ranged.withColumn(index, F.col(index) + F.expr(f"array({listed})[_range]")).drop("_range")
+    shifted = F.col(index) + F.expr(f"array({listed})[_range]")
+    return ranged.withColumn(index, shifted).drop("_range")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tastekin.operators.joins import lookup
 from tastekin.operators.partitioning import spread
 from tastekin.operators.ranking import numbered, top_per_group
-from tastekin.sources.scratch import materialize
+from tastekin.sources.scratch import LoopTable, materialize
 
 LIST_LENGTH = 5
 LIST_COLUMNS = ("user_id", "rank", "item_id", "title", "prediction")
@@ -84,14 +84,15 @@ class RankedLists:
             F.min("start").alias("start"), F.max("stop").alias("stop")
         )
         readers = lookup(readers, spans, self._keys)
+        reading, lists = LoopTable("readers"), LoopTable("top-lists")
         while True:
             if best is not None:
-                readers = materialize(self._unfinished(readers, ceiling, best), "readers")
+                readers = reading.replace(self._unfinished(readers, ceiling, best))
                 if readers.isEmpty():
                     return best
             scored = score(self._next_stride(readers))
             best = self._wanted.select(scored) if best is None else self._wanted.merge(best, scored)
-            best = materialize(best, "top-lists")
+            best = lists.replace(best)
             readers = readers.withColumns(
                 {"start": F.expr("start + stride"), "stride": F.expr(f"stride * {_STRIDE_GROWTH}L")}
             ).where("start < stop")

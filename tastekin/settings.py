@@ -19,12 +19,22 @@ class Setting:
 # A user or movie with more rows than this is never handled in one task.
 HOT_KEY_ROWS = Setting("spark.tastekin.hotKeyRows", 50_000)
 
+# At most this many hit movies, or busy accounts, are carried past a similarity search.
+MAX_HUBS = Setting("spark.tastekin.maxHubs", 32)
+
 # Products in one tile of a similarity search. A task needs at most about 60 bytes for each.
 TILE_PRODUCTS = Setting("spark.tastekin.tileProducts", 2**24)
 
 # Pairs of a follower and a movie up to which one neighbour's support is scored in full.
 NEIGHBOUR_FAN_OUT = Setting("spark.tastekin.neighbourFanOut", 2**28)
 
+# Partitions of a new stream's state, unless the session sets its shuffle partitions.
+STATE_PARTITIONS = Setting("spark.tastekin.statePartitions", 32)
+
+# Folders per batch of a stored table, of which an update reads only those it touches. It is
+# rounded up to a power of two, at most 4096, and may change from batch to batch.
+TABLE_PARTS = Setting("spark.tastekin.tableParts", 8)
+
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -11,6 +11,7 @@ class Folder:
         self.path = path.rstrip("/")
         self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_temporary = False
 
     def child(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
@@ -35,3 +36,12 @@ class Folder:
             raise FileExistsError(self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
+        self._is_temporary = True
+
+    def discard(self) -> None:
+        """Remove the folder early. Only the object that created it as temporary can do that."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.path} was not created as a temporary folder")
+        self._system.cancelDeleteOnExit(self._location)
+        self._system.delete(self._location, True)
+        self._is_temporary = False

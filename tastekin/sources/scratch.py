@@ -49,3 +49,21 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
     size of the data when it chooses a join strategy.
     """
     return write_table(frame, scratch_path(frame.sparkSession, label))
+
+
+class LoopTable:
+    """A scratch table that each pass of a loop replaces, so that finished passes take no room."""
+
+    def __init__(self, label: str):
+        self._label = label
+        self._folder: Folder | None = None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """:func:`materialize` a frame, and remove the table before it, which it may still read."""
+        folder = Folder(frame.sparkSession, scratch_path(frame.sparkSession, self._label))
+        folder.create_temporary()
+        table = write_table(frame, f"{folder.path}/rows")
+        finished, self._folder = self._folder, folder
+        if finished:
+            finished.discard()
+        return table
