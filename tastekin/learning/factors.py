@@ -59,7 +59,7 @@ class FactorModel:
 
     def recommend(self, users: DataFrame, movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
         """``user_id, rank, item_id, prediction``: each user's exact best ``n`` unrated movies."""
-        width = self.keys.agg(F.max(F.array_size("factors"))).first()[0] or 0
+        width = self.keys.agg(F.max(F.array_size("factors"))).first()[0] or 1
 
         def vectors(keys: DataFrame, side: str) -> DataFrame:
             return keys.join(self._side(side), f"{side}_id", "left").selectExpr(

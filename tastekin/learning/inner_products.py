@@ -1,8 +1,8 @@
 """Exact search for each user's movies of greatest bias plus dot product.
 
-A dot product is at most the product of the two lengths. So the movies are cut into pages, those
-with a high bias and a long vector first, and a user stops reading once no later page can beat
-their list (as in LEMP, Teflioudi et al. 2015). A task multiplies one block of users by one page.
+The movies are cut into :mod:`~tastekin.operators.cells`. Each user visits the cells that promise
+them the most, and stops once no other cell can beat their list. A task multiplies one block of a
+cell's visitors by its movies.
 """
 
 import math
@@ -10,113 +10,80 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.hashing import bucket
 from tastekin.learning.dense import as_matrix
+from tastekin.operators.cells import WIDENING, Cells
 from tastekin.operators.joins import lookup
-from tastekin.operators.partitioning import core_count, deal_tiles
-from tastekin.operators.ranking import numbered
+from tastekin.operators.partitioning import spread
 from tastekin.operators.shortlists import movies_per_user
-from tastekin.sources.scratch import materialize
-
-_USERS_PER_BLOCK = 50_000
-_USERS_PER_PRODUCT = 16
-
-# What the unread pages can offer is worked out for this many lengths of a user's vector.
-_LENGTH_STEPS = 32
-
-_SCORED = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "prediction": pa.float64()})
-_LENGTH = "sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)) AS length"
-
-
-def _best_on_page(users: pa.Table, page: pa.Table, n: int) -> pa.Table:
-    """Each user's best ``n`` unrated movies on the page, as far as they beat the user's ``bar``."""
-    if not (len(users) and len(page)):
-        return _SCORED.empty_table()
-    page = page.sort_by("slot")
-    item_vectors = np.vstack([as_matrix(page["vector"]).T, page["bias"].to_numpy()])
-    user_vectors = np.hstack([as_matrix(users["vector"]), np.ones((len(users), 1))])
-    bars, rated = users["bar"].to_numpy(), users["rated_slots"]
-    rater, rated_slot = pc.list_parent_indices(rated).to_numpy(), pc.list_flatten(rated).to_numpy()
-    slots, scores = np.zeros((len(users), n), np.int64), np.full((len(users), n), -np.inf)
-    for start in range(0, len(users), _USERS_PER_PRODUCT):
-        some = slice(start, start + _USERS_PER_PRODUCT)
-        products = user_vectors[some] @ item_vectors
-        theirs = slice(*np.searchsorted(rater, [some.start, some.stop]))
-        products[rater[theirs] - start, rated_slot[theirs]] = -np.inf
-        for place in range(n):
-            slots[some, place] = products.argmax(axis=1)
-            taken = np.arange(len(products)), slots[some, place]
-            scores[some, place], products[taken] = products[taken], -np.inf
-            if (scores[some, place] <= bars[some]).all():
-                break
-    user, place = np.nonzero(scores > bars[:, None])
-    columns = users["user_id"].take(user), page["item_id"].take(slots[user, place])
-    return pa.table([*columns, scores[user, place]], schema=_SCORED)
-
-
-def _read_pages(
-    readers: DataFrame, pages: DataFrame, span: range, rated: DataFrame, n: int
-) -> DataFrame:
-    cores = core_count(readers.sparkSession)
-    n_blocks = max(math.ceil(readers.count() / _USERS_PER_BLOCK), math.ceil(cores / len(span)))
-    pages = pages.where(F.col("page").between(span[0], span[-1]))
-    rated_slots = (
-        lookup(rated, pages.select("item_id", "page", "slot"), "item_id")
-        .groupBy("user_id", "page")
-        .agg(F.collect_set("slot").alias("rated_slots"))
-    )
-    users = (
-        readers.select("user_id", "vector", "bar", bucket("user_id", n_blocks).alias("block"))
-        .selectExpr("*", f"explode(sequence({span[0]}L, {span[-1]}L)) AS page")
-        .join(rated_slots, ["user_id", "page"], "left")
-    )
-    pages = pages.selectExpr("*", f"explode(sequence(0, {n_blocks - 1})) AS block")
-    tile = F.expr(f"int((page - {span[0]}) * {n_blocks} + block)")
-    users, pages = (
-        deal_tiles(side.withColumn("tile", tile), n_blocks * len(span)).groupBy("tile")
-        for side in (users, pages)
-    )
-    return users.cogroup(pages).applyInArrow(
-        lambda block, page: _best_on_page(block, page, n),
-        "user_id bigint, item_id bigint, prediction double",
+from tastekin.operators.strips import round_scores
+from tastekin.sources.scratch import LoopTable, materialize
+from tastekin.sources.tables import empty_table
+
+_PRODUCTS_PER_BLOCK = 2**23
+_SCORED = "user_id bigint, item_id bigint, prediction double"
+
+
+def _best_in_cell(users: pa.Table, cell: pa.Table, n: int) -> pa.Table:
+    """Each visitor's best ``n`` unrated movies of the cell, as far as they reach the ``bar``."""
+    cell = cell.sort_by("id")
+    products = as_matrix(users["vector"]) @ as_matrix(cell["vector"]).T + cell["bias"].to_numpy()
+    rated = np.searchsorted(cell["id"].to_numpy(), pc.list_flatten(users["rated"]).to_numpy())
+    products[pc.list_parent_indices(users["rated"]).to_numpy(), rated] = -np.inf
+    everyone, bars, found = np.arange(len(users)), users["bar"].to_numpy(), []
+    for _ in range(n):
+        movies = products.argmax(axis=1)
+        scores, products[everyone, movies] = round_scores(products[everyone, movies]), -np.inf
+        kept = np.flatnonzero((scores >= bars) & np.isfinite(scores))
+        columns = users["user_id"].take(kept), cell["id"].take(movies[kept]), scores[kept]
+        found.append(pa.table(columns, ["user_id", "item_id", "prediction"]))
+    return pa.concat_tables(found)
+
+
+def _visit(visits: DataFrame, cells: Cells, rated: DataFrame, n: int) -> DataFrame:
+    """Score rows ``user_id, vector, bar, cell``. A much visited cell is sent to many tasks."""
+    n_blocks = F.expr(f"int(ceil(count(*) * {cells.size / _PRODUCTS_PER_BLOCK}D)) AS n_blocks")
+    demand = visits.groupBy("cell").agg(n_blocks)
+    # There is one row per cell, and the number of cells is bounded.
+    users = visits.join(F.broadcast(demand), "cell").join(rated, ["user_id", "cell"], "left")
+    users = users.withColumn("block", bucket("user_id", F.col("n_blocks")))
+    movies = cells.members.join(F.broadcast(demand), "cell").selectExpr(
+        "id", "bias", "vector", "cell AS home", "explode(sequence(0, n_blocks - 1)) AS copy"
     )
+    together = users.groupBy("cell", "block").cogroup(movies.groupBy("home", "copy"))
+    return together.applyInArrow(lambda block, cell: _best_in_cell(block, cell, n), _SCORED)
 
 
-def _best_possible(unread: DataFrame, longest: float) -> Column:
-    """An upper bound on what any of the ``unread`` movies scores for a user of some ``length``."""
-    step = (longest or 1.0) / _LENGTH_STEPS
-    bounds = ", ".join(f"max(bias + {at * step}D * length)" for at in range(_LENGTH_STEPS + 2))
-    step_above = F.expr(f"int(length / {step}D) + 1")
-    return F.get(unread.selectExpr(f"array({bounds})").scalar(), step_above)
-
-
-def best_inner_products(
-    users: DataFrame, items: DataFrame, rated: DataFrame, n: int, page_size: int = 8192
-) -> DataFrame:
+def best_inner_products(users: DataFrame, items: DataFrame, rated: DataFrame, n: int) -> DataFrame:
     """``user_id, item_id, prediction, rank`` of each user's best ``n``, without ``rated`` pairs.
 
     ``users`` has ``user_id, vector`` and ``items`` has ``item_id, bias, vector``.
     """
-    wanted, users = movies_per_user(n), users.selectExpr("user_id", "vector", _LENGTH)
-    typical, longest = users.agg(F.avg("length"), F.max("length")).first()
-    promise = F.col("bias") + F.col("length") * typical
-    pages = numbered(items.selectExpr("*", _LENGTH), [promise.desc(), "item_id"], "position")
-    place = (f"position div {page_size} AS page", f"position % {page_size} AS slot")
-    pages = materialize(pages.selectExpr("*", *place), "pages")
-    n_pages = math.ceil(pages.count() / page_size)
-
-    span, readers = range(1), users.withColumn("bar", F.lit(-math.inf))
-    best = materialize(wanted.select(_read_pages(readers, pages, span, rated, n)), "top-lists")
-    while span := range(span.stop, min(4 * span.stop, n_pages)):
-        bars = best.where(f"rank = {n}").selectExpr("user_id", "prediction AS bar")
-        within_reach = _best_possible(pages.where(f"page >= {span[0]}"), longest)
-        readers = users.join(bars, "user_id", "left").fillna(-math.inf, ["bar"])
-        readers = materialize(readers.where(within_reach > F.col("bar")), "readers")
-        if readers.isEmpty():
-            break
-        scored = _read_pages(readers, pages, span, rated, n)
-        best = materialize(wanted.merge(best, scored), "top-lists")
-    return best
+    wanted = movies_per_user(n)
+    best = wanted.select(empty_table(users.sparkSession, _SCORED))
+    items = materialize(items.withColumnRenamed("item_id", "id"), "item-vectors")
+    if items.isEmpty():
+        return best
+    cells = Cells(items)
+    rated = lookup(rated, cells.members.selectExpr("id AS item_id", "cell"), "item_id")
+    rated = rated.groupBy("user_id", "cell").agg(F.collect_set("item_id").alias("rated"))
+    rated = materialize(rated, "rated-by-cell")
+
+    plans, lists = LoopTable("visits"), LoopTable("top-lists")
+    seekers, n_visited, limit = users, 0, 2 * WIDENING
+    while True:
+        bars = best.where(f"rank = {n}")
+        bars = bars.selectExpr("user_id", "prediction AS bar", "item_id AS last")
+        seekers = seekers.select("user_id", "vector").join(bars, "user_id", "left")
+        seekers = spread(seekers.fillna({"bar": -math.inf, "last": 0}), "user_id")
+        seekers = plans.replace(seekers.withColumn("cells", cells.promising(limit)))
+        seekers = seekers.where(f"size(cells) > {n_visited}")
+        if seekers.isEmpty():
+            return best
+        unvisited = f"explode(slice(cells, {n_visited + 1}, {limit})) AS cell"
+        scored = _visit(seekers.selectExpr("user_id", "vector", "bar", unvisited), cells, rated, n)
+        best = lists.replace(wanted.merge(best, scored))
+        n_visited, limit = limit, WIDENING * limit

@@ -6,12 +6,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastekin.functions.ratings import rounded
+from tastekin.operators.catalogue_recommendations import prolific_neighbours
 from tastekin.operators.cleaning import PAIR, rated_pairs, unrated
 from tastekin.operators.grouping import Attach, per_group
 from tastekin.operators.joins import lookup
 from tastekin.operators.neighbours import DEFAULT_K, nearest_neighbours
 from tastekin.operators.overlap import Overlap
-from tastekin.operators.shortlists import LIST_LENGTH, RankedLists, movies_per_user
+from tastekin.operators.shortlists import LIST_LENGTH, RankedLists, TopLists, movies_per_user
 from tastekin.operators.strips import Strip, best_per_group, round_scores
 from tastekin.sources.scratch import materialize
 
@@ -33,36 +35,71 @@ def _most_backed(strip: Strip, n: int) -> list[np.ndarray]:
     return [*strip.ids(best), backing[best], rank]
 
 
-def likely_next_items(
-    ratings: DataFrame, k: int = DEFAULT_K, n: int = LIST_LENGTH, min_similarity: float = 0.05
-) -> DataFrame:
-    """``user_id, rank, item_id, score`` for every user of the valid ``ratings``.
-
-    A movie's score is the summed similarity of those among the user's ``k`` nearest neighbours who
-    rated it. Below ``min_similarity``, as with an account that rated everything, shared movies say
-    nothing about habits. Lists that stay short are filled up by popularity, with scores below 0.
-    """
-    wanted = movies_per_user(n)
-    pairs = materialize(rated_pairs(ratings), "pairs")
-    users, raters = pairs.select("user_id").distinct(), pairs.groupBy("item_id").count()
-    neighbours = nearest_neighbours(_habit_vectors(pairs, raters), k)
-    similar = neighbours.where(F.col("similarity") >= min_similarity).drop("rank")
+def _best_by_tiles(neighbours: DataFrame, pairs: DataFrame, wanted: TopLists) -> DataFrame:
     # Users also follow themselves, with a weight that spoils the sums of the movies they rated.
-    follows = similar.union(users.selectExpr("user_id", "user_id", "double('NaN')"))
-    backed = Overlap(
-        materialize(follows, "follows").toDF("subject", "link", "weight"),
+    themselves = neighbours.selectExpr("user_id", "user_id AS own_id", "double('NaN')").distinct()
+    return Overlap(
+        neighbours.union(themselves).toDF("subject", "link", "weight"),
         pairs.selectExpr("item_id AS partner", "user_id AS link", "1Y AS weight"),
     ).reduce(
-        partial(_most_backed, n=n),
+        partial(_most_backed, n=wanted.n),
         "user_id bigint, item_id bigint, prediction double, rank int",
         merge=wanted.select,
     )
 
+
+def _best_backed(neighbours: DataFrame, pairs: DataFrame, wanted: TopLists) -> DataFrame:
+    """The exact top lists among the unrated movies that some neighbour rated.
+
+    The movies of a prolific neighbour are not scored for all its followers. One that no other
+    neighbour backs can reach at most the summed similarity of the user's prolific neighbours, so
+    those are read by ascending id for as long as that would be enough.
+    """
+    offered = pairs.toDF("neighbour_id", "item_id")
+    prolific = prolific_neighbours(neighbours, offered)
+    if prolific is None:
+        return materialize(_best_by_tiles(neighbours, pairs, wanted), "top-lists")
+
+    def votes_on(rows: DataFrame, voters: DataFrame) -> DataFrame:
+        asked = lookup(rated_pairs(rows), voters, "user_id")
+        return lookup(asked, offered, offered.columns, "left_semi")
+
+    def summed(votes: DataFrame) -> DataFrame:
+        backing = votes.groupBy(PAIR).agg(rounded(F.sum("similarity")).alias("prediction"))
+        return unrated(backing, pairs)
+
+    to_prolific = materialize(lookup(neighbours, prolific, "neighbour_id", "left_semi"), "follows")
+    to_others = lookup(neighbours, prolific, "neighbour_id", "left_anti")
+    votes = lookup(to_others.join(to_prolific, "user_id", "left_semi"), offered, "neighbour_id")
+    best = wanted.merge(
+        _best_by_tiles(neighbours.join(to_prolific, "user_id", "left_anti"), pairs, wanted),
+        summed(votes.unionByName(votes_on(votes, to_prolific))),
+    )
+    listed = lookup(offered, prolific, "neighbour_id", "left_semi").withColumn("level", F.lit(1.0))
+    reach = "sum(similarity) OVER (PARTITION BY user_id) AS reach"
+    return RankedLists(listed, ["neighbour_id"], wanted).read_best(
+        to_prolific.selectExpr("user_id", "neighbour_id", reach, f"{4 * wanted.n} AS stride"),
+        lambda level: rounded(level * F.col("reach")),
+        lambda read: summed(votes_on(read, neighbours)),
+        materialize(best, "top-lists"),
+    )
+
+
+def likely_next_items(ratings: DataFrame, k: int = DEFAULT_K, n: int = LIST_LENGTH) -> DataFrame:
+    """``user_id, rank, item_id, score`` for every user of the valid ``ratings``.
+
+    A movie's score is the summed similarity of those among the user's ``k`` nearest neighbours who
+    rated it. Lists that stay short are filled up by popularity, with scores below 0.
+    """
+    wanted = movies_per_user(n)
+    pairs = materialize(rated_pairs(ratings), "pairs")
+    users, raters = pairs.select("user_id").distinct(), pairs.groupBy("item_id").count()
+    neighbours = nearest_neighbours(_habit_vectors(pairs, raters), k).drop("rank")
     popular = raters.selectExpr("0 AS list", "item_id", "-1 / count AS level")
     best = RankedLists(popular, ["list"], wanted).read_best(
         users.selectExpr("user_id", "0 AS list", f"{4 * n} AS stride"),
         lambda level: level,
         lambda read: unrated(read, pairs).selectExpr(*PAIR, "level AS prediction"),
-        materialize(backed, "top-lists"),
+        _best_backed(materialize(neighbours, "neighbours"), pairs, wanted),
     )
     return best.selectExpr("user_id", "rank", "item_id", "prediction AS score")

@@ -1,19 +1,52 @@
-"""A neighbour search whose work stays linear however many movies are rated by everyone."""
+"""A neighbour search that compares fewer users than the exact one, and measures what it misses.
 
+A movie introduces its raters only to the users who feel most strongly for and against it. The best
+candidates by these products get the products that were left out added, and are ranked again. How
+many voices and candidates it takes is found on a sample of users, whose true neighbours are known.
+"""
+
+import math
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastekin.functions.hashing import uniform
 from tastekin.functions.ratings import rounded
+from tastekin.operators.census import Census
 from tastekin.operators.cleaning import PAIR
 from tastekin.operators.joins import lookup
-from tastekin.operators.neighbours import nearest_first, vector_overlap
-from tastekin.operators.ranking import top_per_group
+from tastekin.operators.neighbours import nearest_first, search, vector_overlap
+from tastekin.operators.ranking import running_totals, top_per_group
 from tastekin.operators.strips import Strip, best_per_group
 from tastekin.sources.scratch import materialize
 
+_EDGE = ["user_id", "neighbour_id"]
+
+# The recall of the sample must clear what is asked for by this many standard errors.
+_STANDARD_ERRORS = 4
+
+
+class Width(NamedTuple):
+    """How many raters on either side of a movie can be found, and how many candidates are kept."""
+
+    voices: int
+    candidates: int
+
+    def widened(self) -> "Width":
+        return Width(2 * self.voices, math.ceil(1.5 * self.candidates))
+
+
+def by_loudness(vectors: DataFrame) -> DataFrame:
+    """The non-zero entries, each with its ``place`` among those on the same side of its movie."""
+    sided = vectors.where("unit_deviation != 0")
+    sided = sided.selectExpr(*PAIR, "unit_deviation", "unit_deviation > 0 AS is_for")
+    loudest_first = [F.abs("unit_deviation").desc(), "user_id"]
+    placed = running_totals(sided, loudest_first, ["item_id", "is_for"], place=F.lit(1))
+    return materialize(placed.drop("is_for"), "entries")
+
 
 def _most_promising(strip: Strip, n: int) -> list[np.ndarray]:
     partial_sum = strip.total()
@@ -21,40 +54,63 @@ def _most_promising(strip: Strip, n: int) -> list[np.ndarray]:
     return [*strip.ids(kept), partial_sum[kept]]
 
 
-def approximate_neighbours(
-    vectors: DataFrame, k: int, voices: int = 64, candidates_per_place: int = 2
-) -> DataFrame:
-    """Most of each user's ``k`` nearest like-minded neighbours, with their exact similarity.
-
-    A movie introduces its raters only to the ``voices`` users who feel most strongly for it and
-    the ``voices`` most strongly against. The best candidates by these products get the products
-    that were left out added, and are ranked again.
-    """
-    entries = vectors.where("unit_deviation != 0").select(*PAIR, "unit_deviation")
-    loudest_first = [F.abs("unit_deviation").desc(), "user_id"]
-    sided = entries.selectExpr("*", "unit_deviation > 0 AS is_for")
-    loud = top_per_group(sided, ["item_id", "is_for"], loudest_first, voices)
-    loud = materialize(loud.select(entries.columns), "loud-entries")
-    n = candidates_per_place * k
-    candidates = vector_overlap(entries, loud).reduce(
+def _candidates(users: DataFrame, entries: DataFrame, width: Width) -> DataFrame:
+    n = width.candidates
+    return vector_overlap(users, entries.where(f"place <= {width.voices}")).reduce(
         partial(_most_promising, n=n),
         "user_id bigint, neighbour_id bigint, similarity double",
         merge=lambda rows: top_per_group(rows, ["user_id"], nearest_first(), n).drop("rank"),
     )
-    candidates = materialize(candidates, "candidates")
 
-    quiet = materialize(entries.join(loud, PAIR, "left_anti"), "quiet-entries")
+
+def sufficient_width(
+    entries: DataFrame, k: int, min_recall: float = 0.8, sample_size: int = 1000
+) -> Width:
+    """Widen the search over :func:`by_loudness` until it finds ``min_recall`` of the neighbours.
+
+    A true neighbour who becomes a candidate also stays one of the best, so only candidates need to
+    be found here. At worst the search widens until it is the exact one.
+    """
+    census = Census.of(entries)
+    rate = min(sample_size / max(census.n_users, 1), 1)
+    sample = entries.where(uniform("recall", "user_id") < rate)
+    true = materialize(search(sample, entries, k, census).where("similarity > 0"), "neighbours")
+    width = Width(2 * k + 4, 2 * k)
+    while True:
+        found = _candidates(sample, entries, width).selectExpr(*_EDGE, "true AS is_found")
+        surplus, variance = (
+            true.join(found, _EDGE, "left")
+            .groupBy("user_id")
+            .agg(F.expr(f"count(is_found) - {min_recall}D * count(*) AS surplus"))
+            .selectExpr("zeroifnull(sum(surplus))", "zeroifnull(var_samp(surplus) * count(*))")
+            .first()
+        )
+        if surplus >= _STANDARD_ERRORS * math.sqrt(variance * (1 - rate)):
+            return width
+        width = width.widened()
+
+
+def neighbours_within(entries: DataFrame, k: int, width: Width) -> DataFrame:
+    """The best ``k`` like-minded users that a search of this width finds, with exact similarity."""
+    candidates = materialize(_candidates(entries, entries, width), "candidates")
+    quiet = entries.where(f"place > {width.voices}")
     on_crowded = lookup(entries, quiet.select("item_id").distinct(), "item_id", "left_semi")
     left_out = lookup(
         lookup(on_crowded, candidates.drop("similarity"), "user_id"),
-        quiet.toDF("neighbour_id", "item_id", "quiet_weight"),
+        quiet.selectExpr("user_id AS neighbour_id", "item_id", "unit_deviation AS quiet_weight"),
         ["neighbour_id", "item_id"],
-    ).selectExpr("user_id", "neighbour_id", "unit_deviation * quiet_weight AS similarity")
+    ).selectExpr(*_EDGE, "unit_deviation * quiet_weight AS similarity")
     exact = (
         candidates.unionByName(left_out)
-        .groupBy("user_id", "neighbour_id")
+        .groupBy(_EDGE)
         .agg(rounded(F.sum("similarity")).alias("similarity"))
         .where("similarity > 0")
     )
     ranked = top_per_group(exact, ["user_id"], nearest_first(), k)
-    return ranked.select("user_id", "neighbour_id", "rank", "similarity")
+    return ranked.select(*_EDGE, "rank", "similarity")
+
+
+def approximate_neighbours(vectors: DataFrame, k: int, min_recall: float = 0.8) -> DataFrame:
+    """At least ``min_recall`` of all users' ``k`` nearest like-minded neighbours."""
+    entries = by_loudness(vectors)
+    return neighbours_within(entries, k, sufficient_width(entries, k, min_recall))

@@ -5,22 +5,18 @@ gets a place only after every stranger has one. Neighbours of similarity 0 chang
 they take their places but are not listed.
 """
 
-from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.ratings import DECIMALS, LEVEL_DECIMALS
-from tastekin.operators.grouping import find_hot_keys
-from tastekin.operators.joins import lookup
+from tastekin.operators.census import Census
+from tastekin.operators.hubs import best_past_hubs
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.ranking import top_per_group
 from tastekin.operators.similarity import cosine
-from tastekin.operators.strips import Strip, best_per_group, places, round_scores
-from tastekin.settings import HOT_KEY_ROWS
+from tastekin.operators.strips import Strip, best_per_group, places
 from tastekin.sources.scratch import materialize
 
 # The everyday neighbourhood size, and the one that suits large data sets.
@@ -29,27 +25,6 @@ LARGE_K = 200
 
 NEIGHBOURS = "user_id bigint, neighbour_id bigint, rank int, similarity double"
 
-# A blockbuster introduces its raters to 2k of its loudest on each side, and this many more.
-_SPARE_VOICES = 8
-
-Measure = Callable[[Strip], np.ndarray]
-
-
-class Population(NamedTuple):
-    """How many users there are, and the most rated movie if it is a hot key."""
-
-    n_users: int
-    blockbuster: int | None
-
-    @classmethod
-    def of(cls, vectors: DataFrame, others: DataFrame | None = None) -> "Population":
-        """Count the users who have a vector or occur in ``others``."""
-        users = vectors.select("user_id")
-        n_users = count_users(users if others is None else users.union(others.select("user_id")))
-        could_be_hot = n_users > HOT_KEY_ROWS.of(vectors.sparkSession)
-        hot_items = find_hot_keys(vectors, "item_id") if could_be_hot else []
-        return cls(n_users, hot_items[0] if hot_items else None)
-
 
 def count_users(rows: DataFrame) -> int:
     return rows.select("user_id").distinct().count()
@@ -72,24 +47,24 @@ def top_ranks(
     return kept, rank[kept]
 
 
-def _nearest(strip: Strip, k: int, n_rivals: int, measure: Measure) -> list[np.ndarray]:
-    similarity = measure(strip)
+def _nearest(strip: Strip, k: int, n_rivals: int) -> list[np.ndarray]:
+    similarity = cosine(strip)
     kept, rank = top_ranks(strip, similarity, k, n_rivals)
     return [*strip.ids(kept), rank, similarity[kept]]
 
 
-def _nearest_in_slice(strip: Strip, k: int, measure: Measure) -> list[np.ndarray]:
+def _nearest_in_slice(strip: Strip, k: int) -> list[np.ndarray]:
     """The slice's best ``k`` per user. The first of them says how many users the slice met."""
-    similarity = measure(strip)
+    similarity = cosine(strip)
     kept, place = best_per_group(strip.row, similarity, k)
     n_met = np.where(place == 1, np.bincount(strip.row)[strip.row[kept]], 0)
     return [*strip.ids(kept), similarity[kept], n_met]
 
 
-def rank_sliced(overlap: Overlap, k: int, n_rivals: int, measure: Measure = cosine) -> DataFrame:
+def rank_sliced(overlap: Overlap, k: int, n_rivals: int) -> DataFrame:
     """The part of :func:`rank_partners` for the users who meet their partners in slices."""
     finalists = overlap.reduce_sliced(
-        partial(_nearest_in_slice, k=k, measure=measure),
+        partial(_nearest_in_slice, k=k),
         "user_id bigint, neighbour_id bigint, similarity double, n_met bigint",
     )
     finalists = materialize(finalists, "finalists")
@@ -103,116 +78,48 @@ def rank_sliced(overlap: Overlap, k: int, n_rivals: int, measure: Measure = cosi
     )
 
 
-def rank_partners(overlap: Overlap, k: int, n_rivals: int, measure: Measure = cosine) -> DataFrame:
+def rank_partners(overlap: Overlap, k: int, n_rivals: int) -> DataFrame:
     """The neighbour table of an overlap of users, in which ``n_rivals`` compete for each list."""
-    nearest = partial(_nearest, k=k, n_rivals=n_rivals, measure=measure)
+    nearest = partial(_nearest, k=k, n_rivals=n_rivals)
     whole = overlap.reduce_whole(nearest, NEIGHBOURS)
     if not overlap.has_slices:
         return whole
-    return whole.unionByName(rank_sliced(overlap, k, n_rivals, measure))
-
-
-def vector_overlap(users: DataFrame, rivals: DataFrame, *per_user: str) -> Overlap:
-    """The vectors of some users against the vectors of others."""
-    entry = ("item_id AS link", "unit_deviation AS weight", *per_user)
-    return Overlap(
-        users.where("unit_deviation != 0").selectExpr("user_id AS subject", *entry),
-        rivals.where("unit_deviation != 0").selectExpr("user_id AS partner", *entry),
-        np.not_equal,
-    )
-
-
-def _cosine_with_stance(strip: Strip) -> np.ndarray:
-    """The cosine of vectors that carry one entry as ``stance`` and have NaN in its place."""
-    others = strip.total(lambda own, other: np.nan_to_num(own * other))
-    return round_scores(others + strip.of_subject("stance") * strip.of_partner("stance"))
-
-
-def _stances(vectors: DataFrame, blockbuster: int) -> DataFrame:
-    """Each decided rater's entry for the movie, with its side and its absolute ``level``."""
-    return vectors.where(f"item_id = {blockbuster} AND unit_deviation != 0").selectExpr(
-        "user_id",
-        "unit_deviation AS stance",
-        "unit_deviation > 0 AS is_for",
-        f"round(abs(unit_deviation), {LEVEL_DECIMALS}) AS level",
-    )
+    return whole.unionByName(rank_sliced(overlap, k, n_rivals))
 
 
-def _carrying_stance(vectors: DataFrame, blockbuster: int) -> DataFrame:
-    """The vectors in the form that :func:`_cosine_with_stance` takes."""
-    is_stance = f"item_id = {blockbuster} AND stance IS NOT NULL"
-    return lookup(vectors, _stances(vectors, blockbuster), "user_id", "left").selectExpr(
-        "user_id",
-        "item_id",
-        f"if({is_stance}, double('NaN'), unit_deviation) AS unit_deviation",
-        "coalesce(stance, 0) AS stance",
-    )
+def _sides(users: DataFrame, rivals: DataFrame) -> list[DataFrame]:
+    entry = ("item_id AS link", "unit_deviation AS weight")
+    return [
+        vectors.where("unit_deviation != 0").selectExpr(f"user_id AS {role}", *entry)
+        for role, vectors in (("subject", users), ("partner", rivals))
+    ]
 
 
-def _unproven(stances: DataFrame, quiet: DataFrame, last_neighbours: DataFrame) -> DataFrame:
-    """The users who lack a last neighbour, or for whom a ``quiet`` rater could displace it."""
-    # Both summaries have one row for the movie's fans and one for its critics.
-    loudest = quiet.groupBy("is_for").agg(
-        F.expr("max(level) AS top_level"), F.expr("min_by(user_id, (-level, user_id)) AS unheard")
-    )
-    frontier = (
-        quiet.join(F.broadcast(loudest), "is_for")
-        .groupBy(loudest.columns)
-        .agg(F.expr("max(if(level < top_level, level, 0)) AS next_level"))
-    )
-    here, below = (f"round(level * {name}, {DECIMALS})" for name in ("top_level", "next_level"))
-    return (
-        stances.join(F.broadcast(frontier), "is_for", "left")
-        .join(last_neighbours, "user_id", "left")
-        .where(f"""
-            similarity IS NULL OR {here} > similarity OR {below} >= similarity
-            OR ({here} = similarity AND unheard < neighbour_id)""")
-        .select("user_id")
-    )
+def vector_overlap(users: DataFrame, rivals: DataFrame) -> Overlap:
+    """The vectors of some users against the vectors of others."""
+    return Overlap(*_sides(users, rivals), np.not_equal)
 
 
-def _search_past_blockbuster(
-    users: DataFrame, rivals: DataFrame, k: int, n_rivals: int, blockbuster: int
+def search(
+    users: DataFrame, rivals: DataFrame, k: int, census: Census, n_rivals: int | None = None
 ) -> DataFrame:
-    """The exact neighbours, without comparing all raters of one hugely popular movie.
+    """The neighbours of the vectors ``users`` among the vectors ``rivals`` and any strangers.
 
-    Every user carries their *stance*, their entry for that movie, so any two who meet get their
-    exact similarity. The movie itself introduces its raters only to the loudest on either side.
-    Whoever else shares nothing but this movie with a user can at best reach the product of their
-    stances, which proves most lists complete. Users without that proof are searched in full.
+    Both are part of the ``census``, whose other users compete unless ``n_rivals`` is given. The
+    raters of hit movies are not all compared with each other, and the result is still exact.
     """
-    stances = _stances(rivals, blockbuster)
-    loud = top_per_group(stances, ["is_for"], [F.desc("level"), "user_id"], 2 * k + _SPARE_VOICES)
-    quiet = materialize(stances.join(loud, "user_id", "left_anti"), "quiet-raters")
-    unheard = quiet.selectExpr("user_id", f"bigint({blockbuster}) AS item_id")
-    heard = _carrying_stance(rivals, blockbuster).join(unheard, unheard.columns, "left_anti")
-    overlap = vector_overlap(
-        materialize(_carrying_stance(users, blockbuster), "carrying"),
-        materialize(heard, "heard"),
-        "stance",
-    )
-    found = materialize(rank_partners(overlap, k, n_rivals, _cosine_with_stance), "neighbours")
+    n_rivals = census.n_users - 1 if n_rivals is None else n_rivals
+    sides = _sides(users, rivals)
+    if not census.hits:
+        return rank_partners(Overlap(*sides, np.not_equal, census.work), k, n_rivals)
 
-    last_neighbours = found.where(f"rank = {k} AND similarity > 0")
-    unproven = _unproven(_stances(users, blockbuster), quiet, last_neighbours)
-    unproven = materialize(unproven, "unproven-users")
-    if unproven.isEmpty():
-        return found
-    in_full = vector_overlap(lookup(users, unproven, "user_id", "left_semi"), rivals)
-    proven = lookup(found, unproven, "user_id", "left_anti")
-    return proven.unionByName(rank_partners(in_full, k, n_rivals))
+    def rank(overlap: Overlap) -> DataFrame:
+        return rank_partners(overlap, k, n_rivals).toDF("subject", "partner", "rank", "similarity")
 
-
-def search(
-    users: DataFrame, rivals: DataFrame, k: int, n_rivals: int, blockbuster: int | None
-) -> DataFrame:
-    """The neighbours of the vectors ``users`` among the vectors ``rivals`` and any strangers."""
-    if blockbuster is None:
-        return rank_partners(vector_overlap(users, rivals), k, n_rivals)
-    return _search_past_blockbuster(users, rivals, k, n_rivals, blockbuster)
+    found = best_past_hubs(*sides, census.hits, rank, k)
+    return found.toDF("user_id", "neighbour_id", "rank", "similarity")
 
 
 def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
     """``user_id, neighbour_id, rank, similarity`` for every user."""
-    n_users, blockbuster = Population.of(vectors)
-    return search(vectors, vectors, k, n_users - 1, blockbuster)
+    return search(vectors, vectors, k, Census.of(vectors))

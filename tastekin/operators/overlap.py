@@ -17,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from tastekin.operators.joins import union_all
 from tastekin.operators.strips import Strip, Tile
-from tastekin.operators.tiling import cut_into_tiles
+from tastekin.operators.tiling import Workload, cut_into_tiles
+from tastekin.sources.scratch import materialize
 
 _STRIPS_PER_BATCH = 8
 
@@ -33,13 +34,18 @@ class Overlap:
     ``np.not_equal`` leaves out self-pairs and ``np.less`` gives each unordered pair once.
 
     If ``subjects`` has a column ``asked``, rows where it is true are questions: they add nothing
-    to the overlap, but let the reducer see who else has that link. Only subjects with a question
-    are then compared.
+    to the overlap, but let the reducer see who else has that link.
     """
 
-    def __init__(self, subjects: DataFrame, partners: DataFrame, pair_rule: np.ufunc | None = None):
+    def __init__(
+        self,
+        subjects: DataFrame,
+        partners: DataFrame,
+        pair_rule: np.ufunc | None = None,
+        work: Workload | None = None,
+    ):
         self._pair_rule = pair_rule
-        self._whole, *self._sliced = cut_into_tiles(subjects, partners, pair_rule is not None)
+        self._whole, *self._sliced = cut_into_tiles(subjects, partners, pair_rule is not None, work)
 
     @property
     def has_slices(self) -> bool:
@@ -59,20 +65,39 @@ class Overlap:
         partial = self.reduce_sliced(reducer, schema)
         return whole.unionByName(merge(partial) if merge else partial)
 
+    def reduce_together(self, *wanted: tuple[Reducer, str]) -> list[DataFrame]:
+        """The results of several reducers with distinct column names, from one pass."""
+
+        def stacked(strip: Strip) -> list[np.ndarray]:
+            results = [reducer(strip) for reducer, _ in wanted]
+            sizes = [len(columns[0]) for columns in results]
+            return [np.repeat(range(len(sizes)), sizes)] + [
+                np.pad(column, (sum(sizes[:at]), sum(sizes[at + 1 :])))
+                for at, columns in enumerate(results)
+                for column in columns
+            ]
+
+        schemas = [schema for _, schema in wanted]
+        table = materialize(self.reduce(stacked, ", ".join(["result int", *schemas])), "reduced")
+        return [
+            table.where(f"result = {at}").select(StructType.fromDDL(schema).names)
+            for at, schema in enumerate(schemas)
+        ]
+
     def reduce_whole(self, reducer: Reducer, schema: str) -> DataFrame:
         """Reduce only the subjects that meet all their partners in one tile."""
-        return self._run(self._whole, reducer, schema, is_slice=False)
+        return self._run(self._whole, reducer, schema)
 
     def reduce_sliced(self, reducer: Reducer, schema: str) -> DataFrame:
         """Reduce only the sliced subjects, of which there must be some."""
-        return union_all(self._run(tiles, reducer, schema, is_slice=True) for tiles in self._sliced)
+        return union_all(self._run(tiles, reducer, schema) for tiles in self._sliced)
 
-    def _run(self, tiles: DataFrame, reducer: Reducer, schema: str, is_slice: bool) -> DataFrame:
+    def _run(self, tiles: DataFrame, reducer: Reducer, schema: str) -> DataFrame:
         columns = StructType.fromDDL(schema)
         arrow_schema, pair_rule = to_arrow_schema(columns), self._pair_rule
 
         def reduce_tile(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            results = map(reducer, Tile(pa.Table.from_batches(rows), pair_rule).strips(is_slice))
+            results = map(reducer, Tile(pa.Table.from_batches(rows), pair_rule).strips())
             for some in batched(results, _STRIPS_PER_BATCH):
                 yield pa.record_batch([np.concatenate(parts) for parts in zip(*some)], arrow_schema)
 

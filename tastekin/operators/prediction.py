@@ -14,14 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.ratings import predicted_rating, rounded
+from tastekin.operators.census import Census
 from tastekin.operators.cleaning import PAIR, rated_pairs
 from tastekin.operators.deviations import vector_means
+from tastekin.operators.hubs import carries_hubs, through_hubs
 from tastekin.operators.joins import lookup
-from tastekin.operators.neighbours import nearest_first, nearest_neighbours
+from tastekin.operators.neighbours import nearest_first, nearest_neighbours, search
 from tastekin.operators.ranking import top_per_group
-from tastekin.operators.similarity import cosine, jaccard
-from tastekin.operators.strips import Answers, Strip, best_per_group
-from tastekin.operators.votes import VOTES, listed_votes, neighbour_votes, question_overlap
+from tastekin.operators.similarity import (
+    TALLIES,
+    cosine,
+    jaccard,
+    overlap_histogram,
+    tally_by_overlap,
+)
+from tastekin.operators.strips import Answers, Strip, best_per_group, round_scores
+from tastekin.operators.votes import (
+    VOTES,
+    full_overlap,
+    listed_votes,
+    neighbour_votes,
+    question_overlap,
+)
 
 MEASURES = {"cosine": cosine, "jaccard": jaccard}
 
@@ -38,7 +52,7 @@ def _stars(estimate: str = "estimate") -> Column:
 
 
 def _attach(rows: DataFrame, estimates: DataFrame, means: DataFrame) -> DataFrame:
-    estimated = lookup(rows, estimates, PAIR, "left")
+    estimated = rows.join(estimates, PAIR, "left")
     return lookup(estimated, means, "user_id", "left").fillna(0.0, ["user_mean"])
 
 
@@ -54,12 +68,16 @@ def predict_from_votes(rows: DataFrame, votes: DataFrame, means: DataFrame) -> D
 
 def predict_with_neighbours(vectors: DataFrame, rows: DataFrame, k: int) -> DataFrame:
     """Predict from the user's ``k`` nearest neighbours; ``n_support`` of them rated the movie."""
-    votes = neighbour_votes(vectors, rated_pairs(rows), k)
+    votes = neighbour_votes(vectors, rated_pairs(rows), k, census=Census.of(vectors, rows))
     return predict_from_votes(rows, votes, vector_means(vectors))
 
 
 def predict_for_each_k(
-    vectors: DataFrame, rows: DataFrame, ks: Sequence[int], sparse_rules: bool = False
+    vectors: DataFrame,
+    rows: DataFrame,
+    ks: Sequence[int],
+    sparse_rules: bool = False,
+    census: Census | None = None,
 ) -> DataFrame:
     """Predict each row once per neighbourhood size, from a single search for the largest.
 
@@ -68,8 +86,8 @@ def predict_for_each_k(
     deviation of 0 from no rating and has a row for every user: such neighbours do not vote, and
     the users of ``rows`` and the user themself compete for places with similarity 0.
     """
-    ks = sorted(set(ks))
-    votes = neighbour_votes(vectors, rated_pairs(rows), ks[-1], everyone_competes=sparse_rules)
+    ks, census = sorted(set(ks)), census or Census.of(vectors, rows)
+    votes = neighbour_votes(vectors, rated_pairs(rows), ks[-1], sparse_rules, census)
     if sparse_rules:
         votes = votes.where("deviation != 0")
     estimates = votes.groupBy(PAIR).agg(
@@ -91,27 +109,36 @@ def predict_for_each_k(
     )
 
 
+def _rater_similarity(strip: Strip, answers: Answers, measure: str) -> np.ndarray:
+    """How similar each rater of an asked movie is to the user who is asked."""
+    if not carries_hubs(strip):
+        return answers.of_pair(MEASURES[measure](strip))
+    products, n_common = through_hubs(answers)
+    if measure == "cosine":
+        return round_scores(products + answers.of_pair(strip.total()))
+    n_common = n_common + answers.of_pair(strip.n_common)
+    return n_common / (answers.of_subject("set_size") + answers.of_partner("set_size") - n_common)
+
+
 def _weighted_sums(strip: Strip, measures: Sequence[str]) -> list[np.ndarray]:
     answers = Answers(strip)
     deviation = answers.of_partner("deviation")
     columns = list(answers.asked())
     for name in measures:
-        similarity = answers.of_pair(MEASURES[name](strip))
+        similarity = _rater_similarity(strip, answers, name)
         columns += [answers.total(similarity * deviation), answers.total(np.abs(similarity))]
     return columns
 
 
-def predict_with_all_raters(vectors: DataFrame, rows: DataFrame, *measures: str) -> DataFrame:
-    """Predict from all other raters of the movie, weighted by ``cosine`` or ``jaccard``.
+def _summing(measures: Sequence[str]) -> tuple[partial, str]:
+    """The reducer that sums the weighted deviations of all raters, and its schema."""
+    sums = ", ".join(f"{name}_sum double, {name}_weight double" for name in measures)
+    return partial(_weighted_sums, measures=measures), f"user_id bigint, item_id bigint, {sums}"
 
-    Each prediction is a column named after its measure. Both are found in the same pass.
-    """
-    per_user = ["set_size"] if "jaccard" in measures else []
-    sums = question_overlap(vectors, rated_pairs(rows), *per_user).reduce(
-        partial(_weighted_sums, measures=measures),
-        "user_id bigint, item_id bigint, "
-        + ", ".join(f"{name}_sum double, {name}_weight double" for name in measures),
-    )
+
+def _from_sums(
+    vectors: DataFrame, rows: DataFrame, sums: DataFrame, measures: Sequence[str]
+) -> DataFrame:
     estimates = sums.groupBy(PAIR).agg(
         *(F.expr(f"try_divide(sum({name}_sum), sum({name}_weight)) AS {name}") for name in measures)
     )
@@ -120,9 +147,26 @@ def predict_with_all_raters(vectors: DataFrame, rows: DataFrame, *measures: str)
     )
 
 
+def predict_with_all_raters(vectors: DataFrame, rows: DataFrame, *measures: str) -> DataFrame:
+    """Predict from all other raters of the movie, weighted by ``cosine`` or ``jaccard``.
+
+    Each prediction is a column named after its measure. Both are found in the same pass.
+    """
+    per_user = ["set_size"] if "jaccard" in measures else []
+    overlap = question_overlap(vectors, rated_pairs(rows), Census.of(vectors, rows), *per_user)
+    return _from_sums(vectors, rows, overlap.reduce(*_summing(measures)), measures)
+
+
+def predictions_and_histogram(vectors: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The predictions of all raters by both measures, and the overlap histogram, from one pass."""
+    measures, overlap = tuple(MEASURES), full_overlap(vectors, rated_pairs(rows), "set_size")
+    sums, tallies = overlap.reduce_together(_summing(measures), (tally_by_overlap, TALLIES))
+    return _from_sums(vectors, rows, sums, measures), overlap_histogram(vectors, tallies)
+
+
 def _nearest_raters(strip: Strip, n: int) -> list[np.ndarray]:
     answers = Answers(strip)
-    similarity = answers.of_pair(cosine(strip))
+    similarity = _rater_similarity(strip, answers, "cosine")
     kept, rank = best_per_group(answers.question, similarity, n)
     rater, deviation = answers.of_partner("partner", kept), answers.of_partner("deviation", kept)
     return [*answers.asked(answers.question[kept]), rater, deviation, similarity[kept], rank]
@@ -130,7 +174,7 @@ def _nearest_raters(strip: Strip, n: int) -> list[np.ndarray]:
 
 def predict_with_nearest_raters(vectors: DataFrame, rows: DataFrame, n: int = 10) -> DataFrame:
     """Predict from the ``n`` most similar users among those who rated the movie."""
-    votes = question_overlap(vectors, rated_pairs(rows)).reduce(
+    votes = question_overlap(vectors, rated_pairs(rows), Census.of(vectors, rows)).reduce(
         partial(_nearest_raters, n=n),
         VOTES,
         merge=lambda finalists: top_per_group(finalists, PAIR, nearest_first(), n),
@@ -160,6 +204,13 @@ class NeighbourModel:
     def fit(cls, vectors: DataFrame, k: int) -> "NeighbourModel":
         return cls(vectors, nearest_neighbours(vectors, k), vector_means(vectors))
 
+    @classmethod
+    def fit_sparse(cls, vectors: DataFrame, asked: DataFrame, k: int) -> "NeighbourModel":
+        """A model under the sparse rules of :func:`predict_for_each_k`, for the rows ``asked``."""
+        census = Census.of(vectors, asked)
+        neighbours = search(vectors, vectors, k, census, census.n_users + census.n_unseen)
+        return cls(vectors.where("deviation != 0"), neighbours, vector_means(vectors))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """The same result as :func:`predict_with_neighbours`, by joins alone."""
         votes = listed_votes(self.neighbours, self.vectors, rated_pairs(rows))

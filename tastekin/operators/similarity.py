@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tastekin.operators.cleaning import PAIR
 from tastekin.operators.deviations import NORM
 from tastekin.operators.grouping import Attach, per_group
+from tastekin.operators.hubs import best_past_hubs, carries_hubs, find_hubs, products_and_overlap
 from tastekin.operators.joins import lookup
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.ranking import top_per_group
@@ -17,10 +18,12 @@ from tastekin.sources.scratch import materialize
 
 BYTES_PER_SIMILARITY = 8
 
+TALLIES = "n_common bigint, n_pairs bigint, n_positive bigint, n_negative bigint, strength double"
+
 
 def cosine(strip: Strip) -> np.ndarray:
     """Cosine per pair, for weights that are unit vectors."""
-    return round_scores(strip.total())
+    return round_scores(products_and_overlap(strip)[0] if carries_hubs(strip) else strip.total())
 
 
 def jaccard(strip: Strip) -> np.ndarray:
@@ -66,7 +69,8 @@ def jaccard_pairs(ratings: DataFrame) -> DataFrame:
     return overlaps.selectExpr("*", "n_common / n_union AS similarity")
 
 
-def _tally_by_overlap(strip: Strip) -> list[np.ndarray]:
+def tally_by_overlap(strip: Strip) -> list[np.ndarray]:
+    """The ``TALLIES`` of a strip's pairs."""
     similarity = cosine(strip)
     n_pairs = np.bincount(strip.n_common)
     present = np.flatnonzero(n_pairs)
@@ -74,15 +78,19 @@ def _tally_by_overlap(strip: Strip) -> list[np.ndarray]:
     return [present, n_pairs[present], *(np.bincount(strip.n_common, a)[present] for a in amounts)]
 
 
-def overlap_histogram(vectors: DataFrame) -> DataFrame:
+def overlap_histogram(vectors: DataFrame, both_ways: DataFrame | None = None) -> DataFrame:
     """Unordered user pairs by their number of common movies, with sign and strength of cosine.
 
-    Pairs that share nothing are never formed; they are what remains of all U * (U - 1) / 2.
+    Pairs that share nothing are never formed; they are what remains of all U * (U - 1) / 2. A pass
+    that has met every pair ``both_ways`` can hand in its tallies, which saves another.
     """
-    tallies = user_overlap(vectors, "unit_deviation AS weight", pair_rule=np.less).reduce(
-        _tally_by_overlap,
-        "n_common bigint, n_pairs bigint, n_positive bigint, n_negative bigint, strength double",
-    )
+    if both_ways is None:
+        overlap = user_overlap(vectors, "unit_deviation AS weight", pair_rule=np.less)
+        tallies = overlap.reduce(tally_by_overlap, TALLIES)
+    else:
+        counts = (f"sum({name}) div 2 AS {name}" for name in both_ways.columns[1:-1])
+        halves = map(F.expr, (*counts, "sum(strength) / 2 AS strength"))
+        tallies = both_ways.groupBy("n_common").agg(*halves)
     moved_from_zero = tallies.selectExpr(
         "stack(2, n_common, n_pairs, n_positive, n_negative, strength, 0L, -n_pairs, 0L, 0L, 0D)"
     )
@@ -115,13 +123,9 @@ def similarity_workload(histogram: DataFrame) -> DataFrame:
     )
 
 
-def _closest_items(strip: Strip, n: int, min_common: int, carried: list[str]) -> list[np.ndarray]:
-    dot, n_common = strip.total(), strip.n_common
-    for name in carried:
-        product = strip.of_subject(name) * strip.of_partner(name)
-        rated_both = ~np.isnan(product)
-        dot, n_common = dot + np.where(rated_both, product, 0.0), n_common + rated_both
-    similarity = round_scores(dot)
+def _closest_items(strip: Strip, n: int, min_common: int) -> list[np.ndarray]:
+    products, n_common = products_and_overlap(strip)
+    similarity = round_scores(products)
     qualifies = (similarity > 0) & (n_common >= min_common)
     best, rank = best_per_group(strip.row, similarity, n, qualifies)
     item, similar = strip.ids(best)
@@ -131,32 +135,27 @@ def _closest_items(strip: Strip, n: int, min_common: int, carried: list[str]) ->
 def most_similar_items(vectors: DataFrame, n: int = 30, min_common: int = 3) -> DataFrame:
     """Each movie's ``n`` closest by positive cosine, among those with ``min_common`` raters alike.
 
-    An account that rated most of the catalogue would link nearly all pairs of movies. But a pair
-    that qualifies has a common rater besides the ``min_common`` - 1 busiest accounts, so these
-    are not used as links. Each movie carries their weights along instead, and their products are
-    added to the pairs that others link. The result is exact.
+    An account that rated most of the catalogue would link nearly all pairs of movies, so such
+    accounts are treated as :mod:`~tastekin.operators.hubs`. So are the ``min_common`` - 1 busiest
+    in any case, as no pair can qualify through them alone. The result is exact.
     """
-    activity = vectors.groupBy("user_id").count().orderBy(F.desc("count"), "user_id")
-    busiest = [row["user_id"] for row in activity.take(min_common - 1)]
-    carried = {f"busy_{place}": user for place, user in enumerate(busiest)}
-    items = vectors.groupBy("item_id").agg(
-        F.expr(f"{NORM} AS norm"),
-        *(
-            F.max(F.when(F.col("user_id") == user, F.col("deviation"))).alias(name)
-            for name, user in carried.items()
-        ),
-    )
-    ordinary = vectors.where(~F.col("user_id").isin(busiest))
-    entries = lookup(ordinary, items.where("norm > 0"), "item_id").selectExpr(
-        "item_id AS subject",
-        "user_id AS link",
-        "deviation / norm AS weight",
-        *(f"coalesce({name} / norm, double('NaN')) AS {name}" for name in carried),
+    norms = vectors.groupBy("item_id").agg(F.expr(f"{NORM} AS norm")).where("norm > 0")
+    entries = lookup(vectors, norms, "item_id").selectExpr(
+        "item_id AS subject", "user_id AS link", "deviation / norm AS weight"
     )
     entries = materialize(entries, "item-vectors")
-    closest_first = [F.desc("similarity"), "similar_id"]
-    return Overlap(entries, entries.withColumnRenamed("subject", "partner"), np.not_equal).reduce(
-        partial(_closest_items, n=n, min_common=min_common, carried=list(carried)),
-        "item_id bigint, rank int, similar_id bigint, n_common bigint, similarity double",
-        merge=lambda rows: top_per_group(rows, ["item_id"], closest_first, n),
-    )
+    sides = entries, entries.withColumnRenamed("subject", "partner")
+
+    def rank(overlap: Overlap) -> DataFrame:
+        closest_first = [F.desc("similarity"), "partner"]
+        return overlap.reduce(
+            partial(_closest_items, n=n, min_common=min_common),
+            "subject bigint, rank int, partner bigint, n_common bigint, similarity double",
+            merge=lambda rows: top_per_group(rows, ["subject"], closest_first, n),
+        )
+
+    if busy := find_hubs(entries, "link", at_least=min_common - 1):
+        closest = best_past_hubs(*sides, busy, rank, n, min_common, floor=0.0)
+    else:
+        closest = rank(Overlap(*sides, np.not_equal))
+    return closest.withColumnsRenamed({"subject": "item_id", "partner": "similar_id"})

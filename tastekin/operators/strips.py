@@ -75,16 +75,9 @@ class Tile:
         self.left["link"] = table["link"].to_numpy()[link_of]
         self._length, self._start = lengths[link_of], (lengths.cumsum() - lengths)[link_of]
 
-    def strips(self, is_slice: bool) -> Iterator["Strip"]:
-        """Runs of subjects with about ``STRIP_PRODUCTS`` products each.
-
-        Subjects without a question are skipped, except in a slice: their questions may have gone
-        to other slices, whose partners compete with those here.
-        """
+    def strips(self) -> Iterator["Strip"]:
+        """Runs of subjects with about ``STRIP_PRODUCTS`` products each."""
         entries = stable_order(self.row)
-        if "asked" in self.left and not is_slice:
-            has_questions = np.bincount(self.row, self.left["asked"]) > 0
-            entries = entries[has_questions[self.row[entries]]]
         openings = np.flatnonzero(np.diff(self.row[entries], prepend=-1))
         work_before = (self._length[entries].cumsum() - self._length[entries])[openings]
         cuts = openings[np.flatnonzero(np.diff(work_before // STRIP_PRODUCTS, prepend=-1))]
@@ -163,9 +156,9 @@ class Answers:
     """
 
     def __init__(self, strip: Strip):
-        self._tile, self._questions = strip.tile, strip.questions
-        self.question, right = self._tile.meet(self._questions)
-        by_partner = self.question << self._tile.column_bits | self._tile.column[right]
+        self.tile, self._questions = strip.tile, strip.questions
+        self.question, right = self.tile.meet(self._questions)
+        by_partner = self.question << self.tile.column_bits | self.tile.column[right]
         self._right = right[stable_order(by_partner)]
         keys = strip.pair_keys(self._questions, self.question, self._right)
         found = np.searchsorted(strip.keys, keys)
@@ -174,11 +167,15 @@ class Answers:
     def asked(self, questions: Selection = ALL) -> tuple[np.ndarray, np.ndarray]:
         """Subject and link of some questions."""
         entries = self._questions[questions]
-        return self._tile.left["subject"][entries], self._tile.left["link"][entries]
+        return self.tile.left["subject"][entries], self.tile.left["link"][entries]
+
+    def of_subject(self, name: str) -> np.ndarray:
+        """A column of the question."""
+        return self.tile.left[name][self._questions][self.question]
 
     def of_partner(self, name: str, answers: Selection = ALL) -> np.ndarray:
         """A column of the partner's entry for the link in question."""
-        return self._tile.right[name][self._right[answers]]
+        return self.tile.right[name][self._right[answers]]
 
     def of_pair(self, values: np.ndarray) -> np.ndarray:
         """Pick from values per pair of the strip; 0 where subject and partner share no link."""

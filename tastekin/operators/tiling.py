@@ -8,12 +8,14 @@ A tile is a block of subjects and, for each link they use, that link's partners
   that everyone saw, meets its partners in several *slices*, each in a tile of its own.
 * A *crowded* link is salted into several *routes*, so that no task packs or sends out all of it.
 
-None of this is worth measuring while both sides together would fit into one tile. Subjects are
-then simply hashed into a block or two per core.
+If no link is crowded and no subject's load can exceed a tile, subjects are simply hashed into as
+many blocks as all products together need.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +32,24 @@ _PARTS_PER_TILE = 16
 # Fewer rows than this are not worth a task of their own.
 _MIN_TASK_ROWS = 8192
 
+# A link is crowded if its products exceed a tile, or either side's entries a part of one.
+_LINK_LOAD = f"greatest(1D * n_subjects * length, {_PARTS_PER_TILE} * greatest(n_subjects, length))"
+
+# The fields of a workload, as aggregates over links with ``n_subjects`` and ``length`` partners.
+WORKLOAD = ("sum(n_subjects + length)", "sum(double(n_subjects) * length)", f"max({_LINK_LOAD})")
+
+
+class Workload(NamedTuple):
+    """Upper bounds on the entries of both sides, on their products, and on the load of one link."""
+
+    n_rows: int
+    n_products: float
+    link_load: float
+
+    @classmethod
+    def of(cls, totals: Sequence) -> "Workload":
+        return cls(*(total or 0 for total in totals))
+
 
 @dataclass(frozen=True)
 class _Layer:
@@ -42,20 +62,26 @@ class _Layer:
     keys: tuple[str, ...] = ("link",)
 
 
-def cut_into_tiles(subjects: DataFrame, partners: DataFrame, same_kind: bool) -> list[DataFrame]:
+def cut_into_tiles(
+    subjects: DataFrame, partners: DataFrame, same_kind: bool, work: Workload | None = None
+) -> list[DataFrame]:
     """The tiles of the unsliced subjects, followed by one frame for each number of slices in use.
 
     A row has a ``tile``, a ``link``, and the other columns of the link's subjects and partners in
     that tile as parallel arrays, named ``left_...`` and ``right_...``. For sides of the
-    ``same_kind``, rows in which a subject would only meet itself are left out.
+    ``same_kind``, rows in which a subject would only meet itself are left out. The ``work`` is
+    measured unless the caller knows it.
     """
     spark = subjects.sparkSession
     tile_load = TILE_PRODUCTS.of(spark)
-    n_rows = subjects.select().union(partners.select()).count()
+    n_rows, n_products, link_load = work or Workload.of(
+        _link_sizes(subjects, partners).selectExpr(*WORKLOAD).first()
+    )
     n_shares = min(share_count(spark, n_rows, _part(tile_load)), n_rows // _MIN_TASK_ROWS + 1)
-    if n_rows <= tile_load:
-        hashed = subjects.withColumn("block", bucket("subject", n_shares))
-        layers = [_Layer(hashed, _sliced(partners, 1), n_shares, 1)]
+    if max(n_rows, link_load) <= tile_load:
+        n_blocks = max(n_shares, math.ceil(n_products / tile_load))
+        hashed = subjects.withColumn("block", bucket("subject", n_blocks))
+        layers = [_Layer(hashed, _sliced(partners, 1), n_blocks, 1)]
     else:
         layers = _measured_layers(materialize(subjects, "subjects"), partners, tile_load)
     return [_tiles(layer, task_count(spark, n_shares), same_kind) for layer in layers]
@@ -72,9 +98,7 @@ def _sliced(partners: DataFrame, n_slices: int) -> DataFrame:
 def _measured_layers(subjects: DataFrame, partners: DataFrame, tile_load: int) -> list[_Layer]:
     links = materialize(_link_sizes(subjects, partners), "links")
     loads = materialize(_subject_loads(subjects, links, _part(tile_load)), "loads")
-    crowded = links.where(f"""
-        greatest(n_subjects, length) > {_part(tile_load)}
-        OR double(n_subjects) * length > {tile_load}""")
+    crowded = links.where(f"{_LINK_LOAD} > {tile_load}")
     has_crowded = not crowded.isEmpty()
     in_use = loads.groupBy("n_slices").agg(F.sum("load"), F.max("anchor_length")).collect()
     sizes = {1: (0, 0)} | {n_slices: size for n_slices, *size in in_use}
@@ -99,7 +123,6 @@ def _link_sizes(subjects: DataFrame, partners: DataFrame) -> DataFrame:
 def _subject_loads(subjects: DataFrame, links: DataFrame, slice_load: int) -> DataFrame:
     """Per subject: its load, its slices (a power of 4) and its longest link, the ``anchor``."""
     exponent = f"greatest(ceil(log(4, sum(length) / {slice_load})), 0)"
-    is_wanted = "bool_or(asked)" if "asked" in subjects.columns else "true"
     return (
         lookup(subjects, links.where("length > 0"), "link")
         .groupBy("subject")
@@ -109,9 +132,7 @@ def _subject_loads(subjects: DataFrame, links: DataFrame, slice_load: int) -> Da
             F.expr("max_by(link, length) AS anchor"),
             F.expr("max_by(n_subjects, length) AS anchor_subjects"),
             F.expr("max(length) AS anchor_length"),
-            F.expr(f"{is_wanted} AS is_wanted"),
         )
-        .where("is_wanted")
     )
 
 

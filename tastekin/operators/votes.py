@@ -8,10 +8,13 @@ from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tastekin.operators.census import Census
 from tastekin.operators.cleaning import PAIR
+from tastekin.operators.hubs import carrying, hub_weights
 from tastekin.operators.joins import lookup
-from tastekin.operators.neighbours import Population, rank_sliced, search, top_ranks
+from tastekin.operators.neighbours import rank_sliced, search, top_ranks
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.similarity import cosine
 from tastekin.operators.strips import Answers, Strip
@@ -22,24 +25,60 @@ VOTES = (
     "rank int"
 )
 
+# Users without a question are taken out before a search, unless at least this share has one.
+_NEARLY_ALL = 0.8
+
 
 def opinions(vectors: DataFrame) -> DataFrame:
     """``neighbour_id, item_id, deviation``: what each user would contribute as a neighbour."""
     return vectors.selectExpr("user_id AS neighbour_id", "item_id", "deviation")
 
 
-def question_overlap(vectors: DataFrame, questions: DataFrame, *per_user: str) -> Overlap:
-    """Users against users, asking who rated the movie of each question."""
-    own = vectors.selectExpr(*PAIR, "unit_deviation", "false", *per_user)
-    asked = questions.selectExpr(*PAIR, "0D", "true", *("0" for _ in per_user))
-    raters = vectors.select(*PAIR, "unit_deviation", "deviation", *per_user)
-    return Overlap(
-        own.union(asked).toDF("subject", "link", "weight", "asked", *per_user),
-        raters.toDF("partner", "link", "weight", "deviation", *per_user),
-        np.not_equal,
+def _of_asked_users(vectors: DataFrame, questions: DataFrame, census: Census) -> DataFrame:
+    if census.n_asked >= _NEARLY_ALL * census.n_users:
+        return vectors
+    asked, n_asked = questions.select("user_id").distinct(), census.n_asked + census.n_unseen
+    return lookup(vectors, asked, "user_id", "left_semi", n_asked)
+
+
+def _sides(
+    users: DataFrame, raters: DataFrame, questions: DataFrame, per_user: tuple[str, ...]
+) -> tuple[DataFrame, DataFrame]:
+    """The entries and questions of users, and the entries of raters, with ``per_user`` columns."""
+    own = users.selectExpr(*PAIR, "unit_deviation", "false", *per_user)
+    known = (name if name in questions.columns else "0" for name in per_user)
+    subjects = own.union(questions.selectExpr(*PAIR, "0D", "true", *known))
+    partners = raters.select(*PAIR, "unit_deviation", "deviation", *per_user)
+    return (
+        subjects.toDF("subject", "link", "weight", "asked", *per_user),
+        partners.toDF("partner", "link", "weight", "deviation", *per_user),
     )
 
 
+def full_overlap(vectors: DataFrame, questions: DataFrame, *per_user: str) -> Overlap:
+    """All users against all users, who also ask who rated the movie of each question."""
+    return Overlap(*_sides(vectors, vectors, questions, per_user), np.not_equal)
+
+
+def question_overlap(
+    vectors: DataFrame, questions: DataFrame, census: Census, *per_user: str
+) -> Overlap:
+    """The asked users against the raters of the movies they are asked about.
+
+    Hit movies are carried along, so having rated one does not pair a user with all its raters.
+    """
+    if not census.hits:
+        users = _of_asked_users(vectors, questions, census)
+        return Overlap(*_sides(users, vectors, questions, per_user), np.not_equal, census.work)
+    entries = vectors.selectExpr("user_id", "item_id AS link", "unit_deviation AS weight")
+    weights = hub_weights(entries, census.hits)
+    raters = materialize(carrying(vectors, weights), "raters")
+    users = _of_asked_users(raters, questions, census).where(~F.col("item_id").isin(*census.hits))
+    questions = lookup(questions, vectors.select("user_id", *per_user).distinct(), "user_id")
+    columns = (*per_user, *weights.columns[1:])
+    return Overlap(*_sides(users, raters, carrying(questions, weights), columns), np.not_equal)
+
+
 def listed_votes(neighbours: DataFrame, vectors: DataFrame, questions: DataFrame) -> DataFrame:
     """The votes of an existing neighbour table, by asking each neighbour each question."""
     asked = lookup(questions.select(PAIR), neighbours, "user_id")
@@ -75,7 +114,11 @@ def _votes(strip: Strip, k: int, n_rivals: int) -> list[np.ndarray]:
 
 
 def neighbour_votes(
-    vectors: DataFrame, questions: DataFrame, k: int, everyone_competes: bool = False
+    vectors: DataFrame,
+    questions: DataFrame,
+    k: int,
+    everyone_competes: bool = False,
+    census: Census | None = None,
 ) -> DataFrame:
     """The votes of each asked user's ``k`` nearest neighbours.
 
@@ -83,13 +126,13 @@ def neighbour_votes(
     asked users and the user themself, with similarity 0. A user is normally ranked and answered
     in the same task, so that no neighbour table is built.
     """
-    n_users, blockbuster = Population.of(vectors, questions if everyone_competes else None)
-    n_rivals = n_users if everyone_competes else n_users - 1
-    if blockbuster is not None:
-        asked = lookup(vectors, questions.select("user_id").distinct(), "user_id", "left_semi")
-        neighbours = search(asked, vectors, k, n_rivals, blockbuster)
+    census = census or Census.of(vectors, questions)
+    n_rivals = census.n_users + (census.n_unseen if everyone_competes else -1)
+    if census.hits:
+        users = _of_asked_users(vectors, questions, census)
+        neighbours = search(users, vectors, k, census, n_rivals)
         return _votes_by_shorter_list(neighbours, vectors, questions)
-    overlap = question_overlap(vectors, questions)
+    overlap = question_overlap(vectors, questions, census)
     votes = overlap.reduce_whole(partial(_votes, k=k, n_rivals=n_rivals), VOTES)
     if not overlap.has_slices:
         return votes

@@ -6,7 +6,13 @@ import numpy as np
 import pytest
 
 from tastekin.operators import sampling, sketches
-from tastekin.operators.approximate_neighbours import approximate_neighbours
+from tastekin.operators.approximate_neighbours import (
+    Width,
+    by_loudness,
+    neighbours_within,
+    sufficient_width,
+)
+from tastekin.operators.deviations import taste_vectors
 from tastekin.operators.duplicates import near_duplicate_users
 from tastekin.plans import estimates, inputs
 from tastekin.plans.shared_sql import (
@@ -19,7 +25,7 @@ from tastekin.plans.shared_sql import (
 )
 from tests.brute_force import DenseRatings
 from tests.compare import run_sql
-from tests.folders import rows_of
+from tests.folders import ratings_frame, rows_of
 
 
 @pytest.fixture(params=["awkward_data", "medium_data"])
@@ -121,10 +127,34 @@ def test_approximate_neighbours(spark, data):
 
 
 def test_similarities_stay_exact_when_most_raters_are_left_out(spark, awkward_data):
-    found = approximate_neighbours(inputs.training_vectors(spark, awkward_data), 30, voices=2)
+    entries = by_loudness(inputs.training_vectors(spark, awkward_data))
+    found = neighbours_within(entries, 30, Width(voices=2, candidates=60))
     assert_exact_and_ranked(rows_of(found), DenseRatings.read(awkward_data))
 
 
+def test_the_search_widens_until_recall_is_met_among_popular_movies(spark):
+    chance, popularity = np.random.default_rng(1), 1 / np.arange(20, 1020)
+    tastes, traits = chance.normal(size=(6000, 4)), chance.normal(size=(1000, 4))
+    stars = np.clip(np.rint(3 + tastes @ traits.T / 2 + chance.normal(0, 0.5, (6000, 1000))), 1, 5)
+    triples = [
+        (user, item, stars[user, item])
+        for user in range(6000)
+        for item in chance.choice(1000, 30, replace=False, p=popularity / popularity.sum()).tolist()
+    ]
+    entries = by_loudness(taste_vectors(ratings_frame(spark, triples)))
+    width, dense = sufficient_width(entries, 30), DenseRatings(triples)
+    found = neighbours_within(entries, 30, width).toArrow()
+    np.fill_diagonal(dense.cosines, 0)
+    thirtieth = np.partition(dense.cosines, -30)[:, -30]
+    n_true = (found["similarity"].to_numpy() >= thirtieth[found["user_id"].to_numpy()]).sum()
+    assert n_true >= 0.8 * 30 * 6000
+
+    sides = np.stack([(dense.units > 0).sum(axis=0), (dense.units < 0).sum(axis=0)])
+    introduced = (sides.sum(axis=0) * np.minimum(sides, width.voices).sum(axis=0)).sum()
+    completed = sides.sum(axis=0)[sides.max(axis=0) > width.voices].sum() * width.candidates
+    assert introduced + completed < (sides.sum(axis=0) ** 2).sum()
+
+
 def test_near_duplicate_users(spark, data):
     dense = DenseRatings.read(data, HISTORY)
     common = dense.common_items()

@@ -4,13 +4,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tastekin.learning import inner_products
 from tastekin.learning.factors import FactorModel
 from tastekin.learning.inner_products import best_inner_products
-from tastekin.plans import models
+from tastekin.learning.next_items import likely_next_items
+from tastekin.plans import inputs, models
 from tastekin.plans.baselines_sql import BASELINE_PREDICTIONS
 from tastekin.plans.neighbourhoods_sql import NEIGHBOUR_PREDICTIONS
 from tastekin.plans.shared_sql import POOL, TEST, TRAIN
-from tastekin.settings import HOT_KEY_ROWS
+from tastekin.settings import HOT_KEY_ROWS, NEIGHBOUR_FAN_OUT
 from tastekin.stores.models import load_model
 from tests.brute_force import DenseRatings
 from tests.compare import assert_same_rows, run_sql
@@ -81,7 +83,7 @@ def test_factor_lists_cover_everyone_with_unrated_movies(spark, awkward_data):
 
 
 @pytest.mark.parametrize("n_users", [1, 150])
-def test_paged_search_finds_the_greatest_inner_products(spark, n_users):
+def test_the_search_by_cells_finds_the_greatest_inner_products(spark, n_users):
     chance = np.random.default_rng(6)
     users, items = chance.normal(size=(n_users, 3)), chance.normal(size=(90, 3))
     biases = chance.normal(size=90)
@@ -102,11 +104,52 @@ def test_paged_search_finds_the_greatest_inner_products(spark, n_users):
         ),
         frame(spark, np.argwhere(rated).tolist(), "user_id bigint, item_id bigint"),
         n=4,
-        page_size=11,
     )
     assert rows_of(best.select("user_id", "rank", "item_id")) == expected
 
 
+def test_scored_movies_per_user_grow_far_slower_than_the_catalogue(spark, monkeypatch):
+    chance, visit, scored = np.random.default_rng(7), inner_products._visit, {}
+    users = chance.normal(size=(100, 8)) / 3
+
+    def counting(visits, cells, *others):
+        scored[n_items] = scored.get(n_items, 0) + visits.join(cells.members, "cell").count()
+        return visit(visits, cells, *others)
+
+    monkeypatch.setattr(inner_products, "_visit", counting)
+    for n_items in (4000, 64_000):
+        items, biases = chance.normal(size=(n_items, 8)) / 3, chance.normal(size=n_items) / 3
+        best = best_inner_products(
+            frame(spark, enumerate(users.tolist()), "user_id bigint, vector array<double>"),
+            frame(
+                spark,
+                zip(range(n_items), biases, items.tolist()),
+                "item_id bigint, bias double, vector array<double>",
+            ),
+            frame(spark, [], "user_id bigint, item_id bigint"),
+            n=5,
+        )
+        expected = np.argsort(-(users @ items.T + biases))[:, :5].ravel().tolist()
+        assert [row[2] for row in rows_of(best.select("user_id", "rank", "item_id"))] == expected
+    assert scored[64_000] < 8 * scored[4000]
+
+
+@pytest.mark.parametrize("fan_out", [2**28, 500], ids=["scored in full", "prolific neighbours"])
+def test_next_movies_are_backed_by_all_neighbours(spark, awkward_data, configure, fan_out):
+    configure({NEIGHBOUR_FAN_OUT.key: fan_out})
+    dense = DenseRatings.read(awkward_data)
+    habits = dense.rated / np.log2(1 + dense.rated.sum(axis=0))
+    habits /= np.linalg.norm(habits, axis=1, keepdims=True)
+    dense.cosines, expected = np.round(habits @ habits.T, 9), []
+    for user, rated in zip(dense.users, dense.rated):
+        backing = sum(s * dense.rated[dense.row[other]] for other, s in dense.neighbours(user, 6))
+        scores = np.where(backing > 0, np.round(backing, 9), -1 / dense.rated.sum(axis=0))
+        best = [column for column in np.argsort(-scores, kind="stable") if not rated[column]]
+        expected += [(user, rank, dense.items[column]) for rank, column in enumerate(best[:5], 1)]
+    found = likely_next_items(inputs.training_set(spark, awkward_data), k=6)
+    assert rows_of(found.drop("score")) == expected
+
+
 @pytest.mark.parametrize("folder", ["awkward_data", "medium_data"])
 class TestOnBothFolders:
     """The form is checked on both folders, the accuracy on the one large enough to learn from."""

@@ -94,6 +94,34 @@ def test_top_rows_are_thinned_before_a_group_is_gathered(skewed, capsys, n):
     assert rows_of(top.select("rank", "item_id")) == [(r, 60_000 - 3 * r) for r in range(1, n + 1)]
 
 
+def test_few_rows_with_many_products_are_cut_into_bounded_tiles(spark, configure):
+    configure({TILE_PRODUCTS.key: 4096})
+    entries = spark.range(400).selectExpr("id AS subject", "0L AS link")
+
+    def work(strip):
+        tile = strip.tile
+        return [[strip.n_common.sum()], [len(set(tile.row)) * len(set(tile.column))]]
+
+    overlap = Overlap(entries, entries.toDF("partner", "link"))
+    products, tile_sizes = zip(*overlap.reduce(work, "a long, b long").collect())
+    assert sum(products) == 400**2 and max(tile_sizes) < 2 * 4096
+
+
+def test_any_number_of_hot_groups_is_kept_spread_out(spark, configure):
+    configure({HOT_KEY_ROWS.key: 3})
+    rows = spark.range(0, 48_000, 1, 4).selectExpr("id % 12000 AS user_id")
+    counted = per_group(rows, "user_id", lambda some, attach: attach(some, {"n": F.count("*")}))
+    placed = counted.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert (placed.n == 4).all() and len(placed.drop_duplicates()) == 48_000
+
+
+def test_running_totals_start_anew_in_each_group(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(400).selectExpr("id", "if(id < 350, null, id % 5) AS kind")
+    totals = running_totals(rows, ["id"], ["kind"], place=F.lit(1)).drop("kind")
+    assert rows_of(totals) == [(n, n + 1 if n < 350 else n // 5 - 69) for n in range(400)]
+
+
 def test_a_hot_list_is_cut_into_pages_in_order(skewed):
     pages = rows_of(id_pages(skewed, "user_id", "item_id", page_size=6000).where("user_id = 7"))
     assert [(page, len(ids)) for _, page, ids in pages] == list(enumerate([6000] * 3 + [2000]))
