@@ -3,6 +3,9 @@
 A batch is written under a hidden name and then renamed, so readers see all of it or none. Writing
 a batch number again does nothing, which makes reruns and replayed stream batches harmless. As for
 Spark's own stream checkpoints, the file system must rename atomically, and a table has one writer.
+
+A table with a ``locality``, such as the hash of a key or a day, is stored in parts by it. An update
+then reads only the parts that lie ``near`` its own rows.
 """
 
 import uuid
@@ -11,21 +14,41 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastekin.settings import TABLE_PARTS
 from tastekin.sources.filesystem import Folder
 from tastekin.sources.tables import empty_table
 
+# Of n parts, a row is in number n + its locality modulo n. So the number tells n as well.
+_PART_COUNTS = [2**exponent for exponent in range(13)]
+
+
+def by_key(column: str) -> str:
+    """The locality that keeps the rows of a key together."""
+    return f"xxhash64({column})"
+
+
+def by_day(column: str) -> str:
+    """The locality that keeps a day's rows together, and neighbouring days apart."""
+    return f"unix_date({column})"
+
 
 class AppendTable:
     """A table whose rows never change, stored as ``<path>/batch=<number>``."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        locality: str | None = None,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = f"{schema}, batch bigint"
         self._empty = empty_table(spark, self._schema)
-        self._partition_by = list(partition_by)
+        self._partition_by = [*partition_by, "part"] if locality else list(partition_by)
+        self._locality = locality
         self.columns = self._empty.columns[:-1]
 
     def batches(self) -> list[int]:
@@ -41,22 +64,45 @@ class AppendTable:
         target = self._folder.child(f"batch={batch}")
         if not target.exists():
             staged = self._folder.child(f"_staged-{uuid.uuid4().hex}")
-            rows.select(self.columns).write.parquet(staged.path, partitionBy=self._partition_by)
+            self._in_parts(rows).write.parquet(staged.path, partitionBy=self._partition_by)
             staged.rename(target)
 
     def add_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append those rows whose keys the table does not hold yet."""
-        self.write(self.next_batch(), rows.join(self.read(), list(keys), "left_anti"))
-
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows of some batches, with their number in a column ``batch``."""
+        self.write(self.next_batch(), rows.join(self.read(near=rows), list(keys), "left_anti"))
+
+    def parts_near(self, rows: DataFrame | None) -> str:
+        """The SQL condition for the parts that share a locality with some row; all without rows."""
+        if rows is None or not self._locality:
+            return "true"
+        places = rows.selectExpr(f"pmod({self._locality}, {_PART_COUNTS[-1]})")
+        touched = places.distinct().collect()
+        parts = {n_parts + place % n_parts for (place,) in touched for n_parts in _PART_COUNTS}
+        return f"part IN ({', '.join(map(str, sorted(parts)))})" if parts else "false"
+
+    def read_batches(self, batches: Sequence[int], parts: str = "true") -> DataFrame:
+        """The rows of some batches and ``parts``, with their number in a column ``batch``."""
         if not batches:
             return self._empty
-        reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
-        return reader.parquet(*(f"{self._folder.path}/batch={batch}" for batch in batches))
-
-    def read(self) -> DataFrame:
-        return self.read_batches(self.batches()).select(self.columns)
+        reader = self._spark.read.schema(f"{self._schema}, part int")
+        paths = (f"{self._folder.path}/batch={batch}" for batch in batches)
+        rows = reader.option("basePath", self._folder.path).parquet(*paths)
+        return rows.where(parts).drop("part")
+
+    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The rows up to batch ``as_of`` or of all, or just the parts ``near`` some rows."""
+        batches = [batch for batch in self.batches() if as_of is None or batch <= as_of]
+        parts = self.parts_near(near if batches else None)
+        return self.read_batches(batches, parts).select(self.columns)
+
+    def _in_parts(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(self.columns)
+        if not self._locality:
+            return rows
+        wanted = min(TABLE_PARTS.of(self._spark), _PART_COUNTS[-1])
+        n_parts = min(count for count in _PART_COUNTS if count >= wanted)
+        part = F.expr(f"int({n_parts} + pmod({self._locality}, {n_parts}))")
+        return rows.withColumn("part", part).hint("rebalance", "part")
 
 
 class KeyedTable:
@@ -73,10 +119,11 @@ class KeyedTable:
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 32,
+        locality: str | None = None,
     ):
         flagged = f"{schema}, is_deleted boolean"
-        self._changes = AppendTable(spark, f"{path}/changes", flagged)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", flagged)
+        self._changes = AppendTable(spark, f"{path}/changes", flagged, locality=locality)
+        self._snapshots = AppendTable(spark, f"{path}/snapshots", flagged, locality=locality)
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
         self.columns = self._changes.columns[:-1]
@@ -109,20 +156,22 @@ class KeyedTable:
         """The rows that one batch wrote, deletions included."""
         return self._changes.read_batches([batch]).drop("batch")
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table after batch ``as_of``, or after all batches."""
-        return self._merged(self.next_batch() if as_of is None else as_of).select(self.columns)
+    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table after batch ``as_of`` or after all, or just its parts ``near`` some rows."""
+        as_of = self.next_batch() if as_of is None else as_of
+        return self._merged(as_of, near).select(self.columns)
 
-    def _merged(self, as_of: int) -> DataFrame:
+    def _merged(self, as_of: int, near: DataFrame | None = None) -> DataFrame:
         batches = [batch for batch in self._changes.batches() if batch <= as_of]
+        parts = self._changes.parts_near(near if batches else None)
         snapshots = [batch for batch in self._snapshots.batches() if batch <= as_of]
         if snapshots:
-            rows = self._snapshots.read_batches(snapshots[-1:])
+            rows = self._snapshots.read_batches(snapshots[-1:], parts)
             later = [batch for batch in batches if batch > snapshots[-1]]
         else:
-            rows, later = self._changes.read_batches(batches[:1]), batches[1:]
+            rows, later = self._changes.read_batches(batches[:1], parts), batches[1:]
         if later:
-            changes = self._changes.read_batches(later)
+            changes = self._changes.read_batches(later, parts)
             rows = rows.join(changes, self._keys, "left_anti")
             if len(later) > 1:
                 newest = F.max_by(F.struct(*changes.columns), "batch").alias("newest")
@@ -146,8 +195,9 @@ class TotalsTable(KeyedTable):
         keys: Sequence[str],
         derived: Mapping[str, str],
         empty_when: str = "false",
+        locality: str | None = None,
     ):
-        super().__init__(spark, path, schema, keys)
+        super().__init__(spark, path, schema, keys, locality=locality)
         self._amounts = [name for name in self.columns if name not in (*keys, *derived)]
         self._derived = {**derived, "is_deleted": empty_when}
 
@@ -156,7 +206,7 @@ class TotalsTable(KeyedTable):
         rows = amounts.select(*self._keys, *self._amounts)
         sums = [F.sum(name).alias(name) for name in self._amounts]
         touched = rows.select(self._keys).distinct()
-        stored = self.read(batch - 1).join(touched, self._keys, "left_semi")
+        stored = self.read(batch - 1, near=rows).join(touched, self._keys, "left_semi")
         totals = rows.unionByName(stored.select(rows.columns)).groupBy(self._keys).agg(*sums)
         derived = {name: F.expr(expression) for name, expression in self._derived.items()}
         self.write(batch, totals.withColumns(derived))

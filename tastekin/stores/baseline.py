@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tastekin.functions.ratings import rounded
 from tastekin.operators.deviations import with_deviation
-from tastekin.sources.batches import TotalsTable
+from tastekin.sources.batches import TotalsTable, by_key
 from tastekin.stores.ratings import RatingStore, rating_differences
 
 
@@ -21,6 +21,7 @@ class BaselineStore:
             ["user_id"],
             derived={"user_mean": "try_divide(rating_sum, n_ratings)"},
             empty_when="n_ratings = 0",
+            locality=by_key("user_id"),
         )
         self.items = TotalsTable(
             spark,
@@ -29,6 +30,7 @@ class BaselineStore:
             ["item_id"],
             derived={"item_deviation": "try_divide(deviation_sum, n_ratings)"},
             empty_when="n_ratings = 0",
+            locality=by_key("item_id"),
         )
 
     def catch_up(self) -> None:
@@ -40,12 +42,13 @@ class BaselineStore:
         for batch in self._ratings.batches()[self.items.next_batch() :]:
             self.users.add(batch, rating_differences(self._ratings.changes(batch)))
             touched = self.users.changes(batch)
-            before = self.users.read(batch - 1).join(touched, "user_id", "left_semi")
+            before = self.users.read(batch - 1, touched).join(touched, "user_id", "left_semi")
             taken_out = self._deviations(batch - 1, before, sign=-1)
             self.items.add(batch, taken_out.union(self._deviations(batch, touched, sign=1)))
 
     def _deviations(self, batch: int, users: DataFrame, sign: int) -> DataFrame:
-        rated = with_deviation(self._ratings.current(batch), users.select("user_id", "user_mean"))
+        ratings = self._ratings.current(batch, near=users)
+        rated = with_deviation(ratings, users.select("user_id", "user_mean"))
         return rated.selectExpr(
             "item_id", f"{sign}L AS n_ratings", f"{sign} * deviation AS deviation_sum"
         )

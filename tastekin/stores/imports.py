@@ -1,9 +1,11 @@
 """Typed tables and quarantines for the text lines that other sites and sheet owners deliver."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastekin.sources.batches import AppendTable
+from tastekin.sources.batches import AppendTable, by_key
 
 
 class ImportedRatings:
@@ -19,6 +21,7 @@ class ImportedRatings:
             f"{line}, user_id bigint, item_id bigint, rating double, rated_at timestamp, "
             "file_role string",
             partition_by=["file_role"],
+            locality=by_key("file_id"),
         )
         self.quarantine = AppendTable(
             spark, f"{path}/quarantine", f"{line}, status string, raw_line string"
@@ -53,8 +56,9 @@ class ImportedSheets:
 
     def __init__(self, spark: SparkSession, path: str):
         line, movie = "user_id bigint, line_no bigint", "item_id bigint, title string"
-        self.ratings = AppendTable(spark, f"{path}/ratings", f"{line}, {movie}, rating double")
-        self.candidates = AppendTable(spark, f"{path}/candidates", f"{line}, {movie}")
+        by_owner = partial(AppendTable, spark, locality=by_key("user_id"))
+        self.ratings = by_owner(f"{path}/ratings", f"{line}, {movie}, rating double")
+        self.candidates = by_owner(f"{path}/candidates", f"{line}, {movie}")
         self.quarantine = AppendTable(spark, f"{path}/quarantine", f"{line}, raw_line string")
 
     def add_missing(self, parsed: DataFrame) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastekin.operators.cleaning import PAIR
 from tastekin.operators.events import winning_events
-from tastekin.sources.batches import KeyedTable, TotalsTable
+from tastekin.sources.batches import KeyedTable, TotalsTable, by_key
 from tastekin.stores.ratings import CURRENT_RATINGS, RatingStore, rating_differences
 from tastekin.streaming.job import StreamJob
 
@@ -45,6 +45,7 @@ class RunningAverages(StreamJob):
             ["side", "key_id"],
             derived={"avg_rating": "try_divide(rating_sum, n_ratings)"},
             empty_when="n_ratings = 0",
+            locality=by_key("key_id"),
         )
         self.ratings.load_history(history)
         self._follow_ratings(0)

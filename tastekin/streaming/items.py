@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tastekin.functions.periods import MICROS_PER_HOUR, utc_day
 from tastekin.operators.cleaning import PAIR, rated_pairs
 from tastekin.operators.events import counted_ratings
-from tastekin.operators.joins import lookup
 from tastekin.operators.ranking import top_per_group
-from tastekin.sources.batches import AppendTable, KeyedTable, TotalsTable
+from tastekin.sources.batches import AppendTable, KeyedTable, TotalsTable, by_day
 from tastekin.sources.tables import SCHEMAS
 from tastekin.streaming.job import StreamJob
 
@@ -28,6 +27,7 @@ class DailyItemRatings(StreamJob):
             "avg_rating double, n_late bigint",
             ["item_id", "rating_day"],
             derived={"avg_rating": "try_divide(rating_sum, n_ratings)"},
+            locality=by_day("rating_day"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -59,16 +59,23 @@ class TrendingItems(StreamJob):
         super().__init__(spark, path)
         self._days, self._n = days, n
         figures = "item_id bigint, n_raters bigint, n_ratings bigint, avg_rating double"
-        self._log = AppendTable(spark, f"{path}/log", "user_id bigint, item_id bigint, day date")
+        self._log = AppendTable(
+            spark, f"{path}/log", "user_id bigint, item_id bigint, day date", locality=by_day("day")
+        )
         self.windows = TotalsTable(
             spark,
             f"{path}/windows",
             f"last_day date, {figures}, rating_sum double",
             ["last_day", "item_id"],
             derived={"avg_rating": "rating_sum / n_ratings"},
+            locality=by_day("last_day"),
         )
         self.charts = KeyedTable(
-            spark, f"{path}/charts", f"last_day date, rank int, {figures}", ["last_day", "rank"]
+            spark,
+            f"{path}/charts",
+            f"last_day date, rank int, {figures}",
+            ["last_day", "rank"],
+            locality=by_day("last_day"),
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -76,10 +83,12 @@ class TrendingItems(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self._log.write(batch, rows)
-        self.windows.add(batch, self._additions(rows, self._log.read_batches(range(batch))))
+        reach = self._days - 1
+        in_reach = rows.selectExpr(f"explode(sequence(day - {reach}, day + {reach})) AS day")
+        self.windows.add(batch, self._additions(rows, self._log.read(batch - 1, near=in_reach)))
         changed = self.windows.changes(batch)
         holders = (
-            self.charts.read(batch - 1)
+            self.charts.read(batch - 1, near=changed)
             .join(changed.select("last_day").distinct(), "last_day", "left_semi")
             .join(changed, ["last_day", "item_id"], "left_anti")
         )
@@ -91,7 +100,7 @@ class TrendingItems(StreamJob):
         """What each user's ratings of a movie in this batch add to each window."""
         rater = [*PAIR, "last_day"]
         windows = f"explode(sequence(day, day + {self._days - 1})) AS last_day"
-        counted = lookup(earlier, rated_pairs(rows), PAIR, "left_semi")
+        counted = earlier.join(rated_pairs(rows), PAIR, "left_semi")
         counted = counted.selectExpr(*PAIR, windows, "0L AS n_raters").distinct()
         return (
             rows.selectExpr("*", windows)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tastekin.operators.partitioning import core_count
+from tastekin.settings import STATE_PARTITIONS
 from tastekin.sources.tables import empty_table
 
 # No event is ever too late to count, so there are no watermarks and state only grows. RocksDB
@@ -62,7 +62,6 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._cores = core_count(spark)
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -77,9 +76,13 @@ class StreamJob(ABC):
         """The job's answer over everything stored so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Take a batch ``every`` so often, such as ``"1 minute"``, or else stop when caught up."""
+        """Take a batch ``every`` so often, such as ``"1 minute"``, or else stop when caught up.
+
+        The first start fixes the number of state partitions for good: the session's shuffle
+        partitions if it sets them, and otherwise ``STATE_PARTITIONS``.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        state_partitions = {"spark.sql.shuffle.partitions": str(self._cores)}
+        state_partitions = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS.of(self.spark))}
         with _defaults(self.spark, STATE_SETTINGS | state_partitions):
             return (
                 self.transform(stream)
@@ -97,5 +100,5 @@ class StreamJob(ABC):
 
     def _take_batch(self, rows: DataFrame, batch: int) -> None:
         # This advances the state just once, also when the tables skip a replayed batch.
-        with computed_once(_in_session(self.spark, rows).coalesce(self._cores)) as held:
+        with computed_once(_in_session(self.spark, rows)) as held:
             self.store(held, batch)

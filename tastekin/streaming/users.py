@@ -9,12 +9,15 @@ from tastekin.operators.events import counted_ratings
 from tastekin.operators.joins import lookup
 from tastekin.operators.ranking import top_per_group
 from tastekin.operators.sheets import REQUIRED_RATINGS
-from tastekin.sources.batches import AppendTable, KeyedTable
+from tastekin.sources.batches import AppendTable, KeyedTable, by_key
 from tastekin.streaming.job import StreamJob
 
+_BY_USER = by_key("user_id")
 
-def _of_users_in(batch_rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return lookup(stored, batch_rows.select("user_id").distinct(), "user_id", "left_semi")
+
+def _of_users_in(rows: DataFrame, table: KeyedTable, as_of: int) -> DataFrame:
+    users = rows.select("user_id").distinct()
+    return lookup(table.read(as_of, near=rows), users, "user_id", "left_semi")
 
 
 class RatingSessions(StreamJob):
@@ -37,6 +40,7 @@ class RatingSessions(StreamJob):
             "user_id bigint, slot bigint, first_at timestamp, last_at timestamp, n_ratings bigint, "
             "rating_sum double, lowest double, highest double",
             ["user_id", "slot"],
+            locality=_BY_USER,
         )
         self.sittings = KeyedTable(
             spark,
@@ -44,6 +48,7 @@ class RatingSessions(StreamJob):
             "user_id bigint, started_at timestamp, ended_at timestamp, n_ratings bigint, "
             "avg_rating double, is_uniform boolean",
             ["user_id", "started_at"],
+            locality=_BY_USER,
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -62,9 +67,8 @@ class RatingSessions(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.slots.write(batch, rows)
-        slots, before = self.slots.read(batch), self.sittings.read(batch - 1)
-        now = self._joined_up(_of_users_in(rows, slots))
-        self.sittings.write_difference(batch, _of_users_in(rows, before), now)
+        now = self._joined_up(_of_users_in(rows, self.slots, batch))
+        self.sittings.write_difference(batch, _of_users_in(rows, self.sittings, batch - 1), now)
 
     def result(self) -> DataFrame:
         return self.sittings.read()
@@ -97,13 +101,14 @@ class ReadyUsers(StreamJob):
         super().__init__(spark, path)
         self._required = required
         self.known = AppendTable(
-            spark, f"{path}/known", "user_id bigint, known_items array<bigint>"
+            spark, f"{path}/known", "user_id bigint, known_items array<bigint>", locality=_BY_USER
         )
         self.gained = KeyedTable(
             spark,
             f"{path}/gained",
             "user_id bigint, item_id bigint, n_known bigint, gained_at timestamp",
             PAIR,
+            locality=_BY_USER,
         )
         self.ready = KeyedTable(
             spark,
@@ -125,13 +130,13 @@ class ReadyUsers(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         new = (
-            lookup(rows, self.known.read(), "user_id", "left")
+            lookup(rows, self.known.read(near=rows), "user_id", "left")
             .withColumn("n_known", F.expr("bigint(coalesce(array_size(known_items), 0))"))
             .where(f"n_known < {self._required}")
             .where("known_items IS NULL OR NOT array_contains(known_items, item_id)")
         )
         self.gained.write(batch, new)
-        gained = _of_users_in(self.gained.changes(batch), self.gained.read(batch))
+        gained = _of_users_in(self.gained.changes(batch), self.gained, batch)
         deciding = (
             top_per_group(gained, ["user_id"], ["gained_at"], self._required)
             .where(f"n_known + rank = {self._required}")

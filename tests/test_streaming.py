@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tastekin.plans import updates, updates_sql
+from tastekin.settings import STATE_PARTITIONS, TABLE_PARTS
 from tastekin.sources.tables import stream_table
 from tastekin.streaming.current import CurrentRatings
 from tastekin.streaming.items import DailyItemRatings
@@ -45,6 +46,41 @@ def test_resumes_after_a_crash_in_the_middle_of_a_batch(spark, tmp_path, crash_a
     assert_matches_sql(query(spark, folder, output), folder, STATEMENTS[query])
 
 
+@pytest.mark.parametrize(
+    "query", [updates.stream_trending_items, updates.stream_rating_sessions], ids=["days", "users"]
+)
+def test_a_batch_does_not_read_the_parts_that_it_does_not_touch(spark, configure, tmp_path, query):
+    configure({TABLE_PARTS.key: 64})
+    folder = write_folder(tmp_path / "data", rating_events=[event(1, "rate", 4.0, at())])
+    query(spark, folder, f"{tmp_path}/job")
+
+    # The stored files are made unreadable on purpose while the second batch runs.
+    stored = {path: path.read_bytes() for path in (tmp_path / "job").rglob("*.parquet")}
+    for path, content in stored.items():
+        path.write_bytes(bytes(len(content)))
+    configure({TABLE_PARTS.key: 4})
+    deliver(folder, "rating_events", [(2, 5, 2, "rate", 3.0, at(days=30), at(days=30))])
+    result = query(spark, folder, f"{tmp_path}/job")
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert stored
+    assert_matches_sql(result, folder, STATEMENTS[query])
+
+
+def test_state_partitions_are_a_setting_and_batches_keep_them(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": 4, STATE_PARTITIONS.key: 11})
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    seen = []
+
+    class Probe(CurrentRatings):
+        def store(self, rows, batch):
+            seen.append(rows.rdd.getNumPartitions())
+
+    folder = write_folder(tmp_path / "data", rating_events=[event(1, "rate", 4.0, at())])
+    Probe(spark, f"{tmp_path}/job").catch_up(stream_table(spark, folder, "rating_events"))
+    assert seen == [11]
+
+
 def test_a_late_rating_joins_two_sittings(spark, tmp_path):
     apart = [event(1, "rate", 4.0, at()), event(2, "rate", 4.0, at(minutes=60))]
     folder, output = write_folder(tmp_path / "data", rating_events=apart), f"{tmp_path}/job"
