@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastekin.jobs import imports, maintenance, recommendations, reports
+from tastekin.jobs import exports, imports, maintenance, recommendations, reports, training
 from tastekin.plans import (
     baselines,
     describe,
@@ -19,7 +19,7 @@ from tastekin.plans import (
     updates,
 )
 from tastekin.session import build_session
-from tastekin.sources.inputs import Input, InputError, Source
+from tastekin.sources.inputs import FORMATS, Input, InputError, Source
 from tastekin.sources.scratch import write_table
 
 JOBS = (
@@ -33,11 +33,17 @@ JOBS = (
     reports.evaluate_delivery,
     recommendations.recommend_by_baseline,
     recommendations.recommend_by_neighbours,
+    recommendations.tune_and_recommend,
+    recommendations.recommend_from_uploads,
+    training.train_neighbours,
+    training.score_lines,
+    exports.split_and_export,
     imports.import_rating_files,
     imports.import_sheets,
     maintenance.merge_events,
     maintenance.refresh_baseline,
     maintenance.refresh_neighbours,
+    maintenance.refresh_weekly,
 )
 
 QUERY_MODULES = (
@@ -59,22 +65,33 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _unescaped(text: str) -> str:
+    return text.replace("\\t", "\t")
+
+
 # The option for each parameter that a job can have.
 OPTIONS = {
     "ratings": {"help": "ratings, as Parquet or delimited text"},
     "train": {"help": "training ratings, as Parquet or delimited text"},
     "test": {"help": "test ratings, as Parquet or delimited text"},
-    "sheets": {"help": "personal sheets as Parquet, or one sheet as comma-separated text"},
+    "sheets": {"help": "personal sheets as Parquet, or as one comma-separated file each"},
+    "uploads": {"help": "sheet lines as Parquet, or sheets as one comma-separated file each"},
     "files": {"help": "Parquet table that announces the rating files"},
     "lines": {"help": "Parquet table of delivered text lines"},
     "events": {"help": "Parquet table of rating changes"},
     "output": {"help": "folder of the stored tables"},
+    "model": {"help": "folder of the stored model"},
+    "prices": {"help": "CSV price list: machine,ram_gb,cpus,price,cost_per_day"},
+    "delimiter": {"type": _unescaped, "help": "between written fields; by default a tab"},
     "report": {"help": "new folder for the JSON report"},
     "k": {"type": _positive, "help": "neighbourhood size"},
     "ks": {"type": _positive, "nargs": "+", "help": "neighbourhood sizes"},
     "n": {"type": _positive, "help": "movies per list"},
-    "owner": {"type": int, "help": "user id of a text sheet's owner; by default a new user"},
+    "owner": {"type": int, "help": "user id of the first text sheet's owner; by default new"},
     "damped": {"action": "store_true", "help": "distrust movies with few ratings"},
+    "slope": {"type": float, "help": "how fast trust grows with a movie's ratings"},
+    "midpoint": {"type": int, "help": "number of ratings at which a movie is half trusted"},
+    "strict": {"action": "store_true", "help": "stop at any bad line"},
 }
 
 
@@ -109,8 +126,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
         )
     for name in _sources(job):
         command.add_argument(f"--{name}-rows", type=int, help=f"stop unless {name} has so many")
+        command.add_argument(f"--{name}-format", choices=FORMATS, help="by default as files end")
     if _sources(job):
         command.add_argument("--separator", default="\t", help="between fields; by default a tab")
+        command.add_argument("--quarantine", help="new folder for bad lines, instead of stopping")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -137,8 +156,13 @@ def build_parser() -> argparse.ArgumentParser:
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     given = {name: value for name, value in vars(options).items() if name in OPTIONS}
     for name in _sources(options.function):
-        separator = options.separator.replace("\\t", "\t")
-        given[name] = Input(given[name], separator, getattr(options, f"{name}_rows"))
+        given[name] = Input(
+            given[name],
+            _unescaped(options.separator),
+            getattr(options, f"{name}_rows"),
+            getattr(options, f"{name}_format"),
+            options.quarantine and f"{options.quarantine}/{name}",
+        )
     return options.function(spark, **given)
 
 

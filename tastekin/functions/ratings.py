@@ -5,6 +5,8 @@ of the way from that mean to the top or the bottom of the scale. Every predictor
 deviation and turns it back into stars.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,13 @@ LEVEL_DECIMALS = 14
 SUMMATION_NOISE = 1e-12
 
 
+class Damping(NamedTuple):
+    """The settings of :func:`damping`."""
+
+    slope: float = DAMPING_SLOPE
+    midpoint: int = DAMPING_MIDPOINT
+
+
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 

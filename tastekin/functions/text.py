@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 # Padding that may surround a field: the space and all control characters before it.
 PADDING = r"[\x00-\x20]*+"
 
-# Formats of an id (18 digits always fit a bigint), of a rating, and of the year ending a title.
+# Formats of a delivered id (18 digits always fit a bigint), of any integer, of a rating, and of
+# the year ending a title.
 WHOLE_NUMBER = rf"\A{PADDING}[0-9]{{1,18}}{PADDING}\z"
+SIGNED_NUMBER = rf"\A{PADDING}-?[0-9]++{PADDING}\z"
 DECIMAL_NUMBER = rf"\A{PADDING}[0-9]++(\.[0-9]++)?{PADDING}\z"
 TITLE_YEAR = r"\(([0-9]{4})\) *\z"
 
@@ -36,6 +38,11 @@ def whole_number(field: Column) -> Column:
     return F.when(field.rlike(WHOLE_NUMBER), field.try_cast("bigint"))
 
 
+def signed_number(field: Column) -> Column:
+    """Like :func:`whole_number`, but for any value of a bigint."""
+    return F.when(field.rlike(SIGNED_NUMBER), field.try_cast("bigint"))
+
+
 def decimal_number(field: Column) -> Column:
     """The value of a padded field such as ``4`` or ``3.50``; null for anything else."""
     return F.when(field.rlike(DECIMAL_NUMBER), field.try_cast("double"))

@@ -1,6 +1,7 @@
 """Jobs that turn delivered text lines into typed tables. Running one again adds no row twice."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastekin.operators.audits import parse_delivered_lines
 from tastekin.operators.cleaning import PAIR
@@ -10,11 +11,38 @@ from tastekin.sources.tables import read_as
 from tastekin.stores.imports import ImportedRatings, ImportedSheets
 
 
-def parse_delivery(spark: SparkSession, files: str, lines: str) -> DataFrame:
-    """Parse each distinct line of the table at ``lines`` as the table at ``files`` announces."""
-    distinct = read_as(spark, lines, "rating_lines").distinct()
-    parsed = parse_delivered_lines(distinct, read_as(spark, files, "rating_files"))
-    return materialize(parsed, "parsed-lines")
+def _once(parsed: DataFrame, is_bad: str) -> DataFrame:
+    """Each parsed line once. Only bad lines keep their text, so no other text is shuffled."""
+    lines = parsed.withColumn("raw_line", F.expr(f"if({is_bad}, raw_line, null)"))
+    return materialize(lines.distinct(), "parsed-lines")
+
+
+def parse_delivery(
+    spark: SparkSession, files: str, lines: str, role: str | None = None
+) -> DataFrame:
+    """Parse each distinct line of the table at ``lines`` as the table at ``files`` announces.
+
+    With a ``role``, only the lines of such files are parsed.
+    """
+    tables = read_as(spark, lines, "rating_lines"), read_as(spark, files, "rating_files")
+    parsed = parse_delivered_lines(*tables)
+    return _once(parsed.where(F.col("file_role") == role) if role else parsed, "status != 'ok'")
+
+
+def parse_uploads(lines: DataFrame) -> DataFrame:
+    """Parse each distinct line of uploaded sheets."""
+    return _once(parse_sheet_lines(lines), "status = 'rejected'")
+
+
+def with_role(parsed: DataFrame, role: str) -> DataFrame:
+    """The good lines of a delivery's ``train`` or ``test`` files."""
+    return parsed.where((F.col("status") == "ok") & (F.col("file_role") == role))
+
+
+def set_bad_lines_aside(parsed: DataFrame, output: str) -> None:
+    """Add a delivery's bad lines to the quarantine under ``output``."""
+    quarantine = ImportedRatings(parsed.sparkSession, output).quarantine
+    quarantine.add_missing(parsed.where("status != 'ok'"), ImportedRatings.KEYS)
 
 
 def import_rating_files(spark: SparkSession, files: str, lines: str, output: str) -> DataFrame:
@@ -26,7 +54,6 @@ def import_rating_files(spark: SparkSession, files: str, lines: str, output: str
 
 def import_sheets(spark: SparkSession, lines: str, output: str) -> DataFrame:
     """Store sheet lines as personal ratings, candidates or rejects, and return every verdict."""
-    distinct = read_as(spark, lines, "sheet_lines").distinct()
-    parsed = materialize(parse_sheet_lines(distinct), "parsed-lines")
+    parsed = parse_uploads(read_as(spark, lines, "sheet_lines"))
     ImportedSheets(spark, output).add_missing(parsed)
     return parsed.select("user_id", "line_no", "status", "item_id", "title", "rating")

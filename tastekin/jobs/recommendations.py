@@ -1,29 +1,45 @@
 """Jobs that recommend movies to the owners of personal sheets and write the lists as JSON.
 
-``sheets`` is a Parquet table of many sheets, or the comma-separated file of one. A file's
-``owner`` is by default a new user, whose id follows the largest one in the ratings.
+``sheets`` is a Parquet table of many sheets, or comma-separated files of one sheet each. The files'
+owners are numbered in the order of their paths from ``owner``, which by default follows the largest
+id in the ratings.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tastekin.functions.ratings import Damping
+from tastekin.jobs.imports import parse_delivery, parse_uploads, set_bad_lines_aside
+from tastekin.operators.baseline_evaluation import MIDPOINTS, SLOPES, damping_errors
+from tastekin.operators.cleaning import valid_ratings
 from tastekin.operators.sheet_recommendations import (
     SHEET_NEIGHBOURHOODS,
     baseline_lists,
     neighbour_lists,
+    upload_answers,
+    upload_counts,
 )
 from tastekin.operators.shortlists import LIST_LENGTH
-from tastekin.sources.inputs import Source, read_ratings, read_sheets
-from tastekin.sources.reports import write_report
+from tastekin.sources.inputs import InputError, Source, read_ratings, read_sheet_lines, read_sheets
+from tastekin.sources.reports import write_report, write_summary
+from tastekin.stores.imports import ImportedSheets
+
+
+def _first_owner(history: DataFrame, owner: int | None) -> Column | int:
+    return history.selectExpr("coalesce(max(user_id), 0) + 1").scalar() if owner is None else owner
 
 
 def _inputs(
     spark: SparkSession, ratings: Source, sheets: Source, owner: int | None
 ) -> tuple[DataFrame, DataFrame]:
     history = read_ratings(spark, ratings)
-    new_user = history.selectExpr("coalesce(max(user_id), 0) + 1").scalar()
-    return history, read_sheets(spark, sheets, new_user if owner is None else owner)
+    return history, read_sheets(spark, sheets, _first_owner(history, owner))
+
+
+def _damping(**options: float | None) -> Damping:
+    return Damping(**{name: value for name, value in options.items() if value is not None})
 
 
 def recommend_by_baseline(
@@ -34,9 +50,86 @@ def recommend_by_baseline(
     owner: int | None = None,
     n: int = LIST_LENGTH,
     damped: bool = False,
+    slope: float | None = None,
+    midpoint: int | None = None,
 ) -> DataFrame:
-    """Recommend by the deviation baseline, optionally damped for movies with few ratings."""
-    return write_report(baseline_lists(*_inputs(spark, ratings, sheets, owner), n, damped), report)
+    """Recommend by the deviation baseline, optionally damped for movies with few ratings.
+
+    Giving the damping's ``slope`` or ``midpoint`` turns it on.
+    """
+    is_damped = damped or (slope, midpoint) != (None, None)
+    damping = _damping(slope=slope, midpoint=midpoint) if is_damped else None
+    return write_report(baseline_lists(*_inputs(spark, ratings, sheets, owner), n, damping), report)
+
+
+def tune_and_recommend(
+    spark: SparkSession,
+    train: Source,
+    test: Source,
+    ratings: Source,
+    sheets: Source,
+    report: str,
+    owner: int | None = None,
+    n: int = LIST_LENGTH,
+    slope: float | None = None,
+    midpoint: int | None = None,
+) -> DataFrame:
+    """Choose the popularity damping on held-out ratings, and recommend with it.
+
+    ``report`` gets each setting's error, with the choice marked, under ``damping`` and the
+    recommendations under ``lists``. A given ``slope`` or ``midpoint`` is taken instead of searched
+    for. Without anything to test on, the default damping is used.
+    """
+    slopes = SLOPES if slope is None else [float(slope)]
+    midpoints = MIDPOINTS if midpoint is None else [midpoint]
+    split = (valid_ratings(read_ratings(spark, source)) for source in (train, test))
+    trials = write_summary(damping_errors(*split, slopes, midpoints), f"{report}/damping")
+    slope, midpoint, error, _ = trials.where("is_best").first() or (slope, midpoint, None, False)
+    damping = _damping(slope=slope, midpoint=midpoint)
+    lists = baseline_lists(*_inputs(spark, ratings, sheets, owner), n, damping).withColumns(
+        {
+            "slope": F.lit(damping.slope).cast("double"),
+            "midpoint": F.lit(damping.midpoint),
+            "tuning_mae": F.lit(error).cast("double"),
+        }
+    )
+    return write_report(lists, f"{report}/lists")
+
+
+def recommend_from_uploads(
+    spark: SparkSession,
+    files: str,
+    lines: str,
+    uploads: Source,
+    report: str,
+    owner: int | None = None,
+    n: int = LIST_LENGTH,
+    strict: bool = False,
+) -> DataFrame:
+    """Answer everyone who uploaded a sheet from delivered rating files: a list, or why not.
+
+    ``uploads`` is a Parquet table of sheet lines, or a folder of sheets. Under ``report``, both
+    ``ratings`` and ``sheets`` get a ``quarantine`` of bad lines and ``line_counts``, and then the
+    ``answers`` are written. If ``strict``, any bad line stops the job before that.
+    """
+    delivered = parse_delivery(spark, files, lines)
+    ratings = delivered.where("status = 'ok'")
+    sheets = parse_uploads(read_sheet_lines(spark, uploads, _first_owner(ratings, owner)))
+    rejected = sheets.where("status = 'rejected'")
+    set_bad_lines_aside(delivered, f"{report}/ratings")
+    ImportedSheets(spark, f"{report}/sheets").quarantine.add_missing(rejected, ImportedSheets.KEYS)
+    per_file = delivered.groupBy("file_id").agg(
+        F.expr("count_if(status = 'ok') AS n_accepted"),
+        F.expr("count_if(status != 'ok') AS n_rejected"),
+    )
+    per_file = write_report(per_file, f"{report}/ratings/line_counts")
+    per_sheet = write_report(upload_counts(sheets), f"{report}/sheets/line_counts")
+    n_bad = per_file.agg(F.sum("n_rejected")).first()[0] or 0
+    if strict and (n_bad or not rejected.isEmpty()):
+        raise InputError(f"{n_bad} rating lines and {rejected.count()} sheet lines are bad")
+    answers = upload_answers(ratings, sheets, per_sheet, n)
+    answers = answers.selectExpr("*", f"{n_bad}L AS n_bad_rating_lines")
+    return write_report(answers, f"{report}/answers")
 
 
 def recommend_by_neighbours(

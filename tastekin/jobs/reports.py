@@ -8,9 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastekin.jobs.imports import parse_delivery
+from tastekin.concurrency import together
+from tastekin.jobs.imports import parse_delivery, set_bad_lines_aside, with_role
 from tastekin.operators.baseline_evaluation import simple_predictor_errors
-from tastekin.operators.capacity import NEIGHBOURHOOD_SIZES, hosting_costs, memory_per_user
+from tastekin.operators.capacity import (
+    MACHINES,
+    NEIGHBOURHOOD_SIZES,
+    Machine,
+    hosting_costs,
+    memory_per_user,
+)
+from tastekin.operators.census import Census
 from tastekin.operators.cleaning import valid_ratings
 from tastekin.operators.deviations import taste_vectors
 from tastekin.operators.neighbour_evaluation import (
@@ -20,7 +28,7 @@ from tastekin.operators.neighbour_evaluation import (
 )
 from tastekin.operators.neighbours import LARGE_K
 from tastekin.operators.statistics import mean_spread
-from tastekin.sources.inputs import Source, read_ratings
+from tastekin.sources.inputs import InputError, Source, read_ratings
 from tastekin.sources.reports import write_summary
 from tastekin.stores.imports import ImportedRatings
 
@@ -41,11 +49,28 @@ def report_capacity(
     return write_summary(memory_per_user(_valid(spark, ratings), ks), report)
 
 
+def _price_list(spark: SparkSession, path: str) -> list[Machine]:
+    schema = "machine string, ram_gb double, cpus double, price double, cost_per_day double"
+    table = spark.read.csv(path, schema, header=True, enforceSchema=False, mode="FAILFAST")
+    offers = table.collect()
+    if not offers or any(None in row or min(row.ram_gb, row.cpus) <= 0 for row in offers):
+        raise InputError(f"{path} must list machines with memory, processors and both costs")
+    return [Machine(*offer) for offer in offers]
+
+
 def report_hosting_costs(
-    spark: SparkSession, ratings: Source, report: str, ks: Sequence[int] = NEIGHBOURHOOD_SIZES
+    spark: SparkSession,
+    ratings: Source,
+    report: str,
+    ks: Sequence[int] = NEIGHBOURHOOD_SIZES,
+    prices: str | None = None,
 ) -> DataFrame:
-    """Report how many machines of each kind hold the model, and when buying beats renting."""
-    return write_summary(hosting_costs(_valid(spark, ratings), ks), report)
+    """Report how many machines of each kind hold the model, and when buying beats renting.
+
+    ``prices`` is a CSV file with the header ``machine,ram_gb,cpus,price,cost_per_day``.
+    """
+    machines = _price_list(spark, prices) if prices else MACHINES
+    return write_summary(hosting_costs(_valid(spark, ratings), ks, machines=machines), report)
 
 
 def evaluate_baselines(spark: SparkSession, train: Source, test: Source, report: str) -> DataFrame:
@@ -93,16 +118,18 @@ def evaluate_delivery(
     user and movie, the line delivered last counts.
     """
     parsed = parse_delivery(spark, files, lines)
-    ImportedRatings(spark, output).quarantine.add_missing(
-        parsed.where("status != 'ok'"), ImportedRatings.KEYS
+    test = with_role(parsed, "test")
+    vectors, _ = together(
+        spark,
+        lambda: taste_vectors(with_role(parsed, "train"), recency=ImportedRatings.KEYS),
+        lambda: set_bad_lines_aside(parsed, output),
     )
-    train, test = (parsed.where(f"status = 'ok' AND file_role = '{r}'") for r in ("train", "test"))
-    vectors = taste_vectors(train, recency=ImportedRatings.KEYS)
-    result = errors_by_k(vectors, test, [k], sparse_rules=True).select(
+    census = Census.of(vectors, test)
+    result = errors_by_k(vectors, test, [k], sparse_rules=True, census=census).select(
         "k",
         vectors.agg(F.count("*")).scalar().alias("n_train"),
         "n_test",
-        train.union(test).agg(F.count_distinct("user_id")).scalar().alias("n_users"),
+        F.expr(f"{census.n_users + census.n_unseen}L AS n_users"),
         "mae",
     )
     return write_summary(result, report)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.ratings import damping, deviation, predicted_rating, rounded
+from tastekin.functions.ratings import Damping, damping, deviation, predicted_rating, rounded
 from tastekin.operators.deviations import user_means, with_deviation
 from tastekin.operators.joins import lookup
 
@@ -48,9 +48,9 @@ class BaselineModel:
         with_user = lookup(pairs, self.users, "user_id", "left")
         return lookup(with_user, self.items, "item_id", "left").fillna(UNSEEN)
 
-    def predict(self, pairs: DataFrame, damped: bool = False) -> DataFrame:
+    def predict(self, pairs: DataFrame, damped: Damping | None = None) -> DataFrame:
         """Add the features and a ``prediction``, ``damped`` for movies with few ratings."""
-        trust = damping("item_count") if damped else None
+        trust = damping("item_count", *damped) if damped else None
         prediction = predicted_rating("item_deviation", trust=trust)
         return self.features(pairs).withColumn("prediction", rounded(prediction))
 

@@ -5,14 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastekin.functions.ratings import rounded
+from tastekin.functions.ratings import Damping, rounded
 from tastekin.operators.baseline import BaselineModel
 from tastekin.operators.cleaning import PAIR, valid_ratings
 from tastekin.operators.deviations import taste_vectors, vector_means
 from tastekin.operators.joins import lookup, union_all, with_every_label
 from tastekin.operators.prediction import predict_for_each_k, predict_from_votes
 from tastekin.operators.ranking import top_per_group
-from tastekin.operators.sheets import SHEETS_FIRST, pooled_ratings, sheet_candidates
+from tastekin.operators.sheets import (
+    REQUIRED_RATINGS,
+    SHEETS_FIRST,
+    pooled_ratings,
+    sheet_candidates,
+)
 from tastekin.operators.shortlists import LIST_COLUMNS, LIST_LENGTH, movies_per_user
 from tastekin.operators.votes import neighbour_votes
 from tastekin.sources.scratch import materialize
@@ -26,7 +31,7 @@ def _pooled_vectors(ratings: DataFrame, sheets: DataFrame) -> DataFrame:
 
 
 def baseline_lists(
-    ratings: DataFrame, sheets: DataFrame, n: int = LIST_LENGTH, damped: bool = False
+    ratings: DataFrame, sheets: DataFrame, n: int = LIST_LENGTH, damped: Damping | None = None
 ) -> DataFrame:
     """Each owner's best ``n`` by the baseline, ``damped`` to favour movies with many ratings."""
     model = BaselineModel.fit(pooled_ratings(ratings, sheets))
@@ -34,6 +39,38 @@ def baseline_lists(
     return movies_per_user(n).select(scored).select(*LIST_COLUMNS)
 
 
+def upload_counts(lines: DataFrame) -> DataFrame:
+    """Per uploader of parsed sheet lines: accepted and rejected lines, and rated movies."""
+    return lines.groupBy("user_id", "file").agg(
+        F.expr("count_if(status != 'rejected') AS n_accepted"),
+        F.expr("count_if(status = 'rejected') AS n_rejected"),
+        F.expr("count(DISTINCT if(status = 'rated', item_id, null)) AS n_rated"),
+    )
+
+
+def upload_answers(ratings: DataFrame, lines: DataFrame, counts: DataFrame, n: int) -> DataFrame:
+    """Each uploader's best ``n`` by the baseline, or a row of rank 0 with the reason for none.
+
+    ``counts`` are the :func:`upload_counts` of ``lines``. Sheets with too few ratings are left out
+    of the model as well.
+    """
+    ready = counts.where(f"n_rated >= {REQUIRED_RATINGS}").select("user_id")
+    sheets = lookup(lines.where("status != 'rejected'"), ready, "user_id", "left_semi")
+    outcome = f"""
+        CASE WHEN n_accepted = 0 THEN 'unreadable'
+             WHEN n_rated < {REQUIRED_RATINGS} THEN 'too_few'
+             WHEN item_id IS NULL THEN 'no_candidates'
+             ELSE 'served' END"""
+    return counts.join(baseline_lists(ratings, sheets, n), "user_id", "left").selectExpr(
+        "user_id",
+        "coalesce(rank, 0) AS rank",
+        f"{outcome} AS outcome",
+        *LIST_COLUMNS[2:],
+        "n_rated",
+        "n_rejected",
+    )
+
+
 def neighbour_lists(
     ratings: DataFrame,
     sheets: DataFrame,
@@ -72,7 +109,7 @@ def recommender_comparison(ratings: DataFrame, sheets: DataFrame) -> DataFrame:
         entries.selectExpr(f"{method} AS method", *PAIR, "prediction")
         for method, entries in (
             ("'baseline'", baseline_lists(ratings, sheets)),
-            ("'popularity'", baseline_lists(ratings, sheets, damped=True)),
+            ("'popularity'", baseline_lists(ratings, sheets, damped=Damping())),
             ("concat('knn_', k)", neighbour_lists(ratings, sheets)),
         )
     )

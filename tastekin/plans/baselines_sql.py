@@ -11,7 +11,7 @@ from tastekin.plans.shared_sql import (
 )
 
 _FEATURES = baseline_features(TRAIN, TEST)
-_FOLD = "((user_id::HUGEINT + item_id) % 5 + 5) % 5"
+FOLD = "((user_id::HUGEINT + item_id) % 5 + 5) % 5"
 
 
 def _method_errors(train: str, test: str) -> str:
@@ -35,8 +35,8 @@ SIMPLE_PREDICTOR_ERRORS = _method_errors(TRAIN, TEST)
 CROSS_VALIDATED_ERRORS = " UNION ALL ".join(
     f"SELECT {fold} AS fold, * FROM ("
     + _method_errors(
-        f"(SELECT * FROM {HISTORY} WHERE {_FOLD} <> {fold})",
-        f"(SELECT * FROM {HISTORY} WHERE {_FOLD} = {fold})",
+        f"(SELECT * FROM {HISTORY} WHERE {FOLD} <> {fold})",
+        f"(SELECT * FROM {HISTORY} WHERE {FOLD} = {fold})",
     )
     + ")"
     for fold in range(5)

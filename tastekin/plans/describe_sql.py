@@ -34,9 +34,10 @@ HOSTING_COSTS = f"""
     SELECT k, machine, coalesce(n_users * bytes_per_user * 2 / 1e9, 0) AS needed_gb,
            ceil(needed_gb / ram_gb)::BIGINT AS n_machines, n_machines * price::DOUBLE AS purchase,
            n_machines * per_day::DOUBLE AS machines_per_day,
-           n_machines * (0.012 * ram_gb + 0.088 * cpus)::DOUBLE AS container_per_day,
-           CASE WHEN container_per_day > machines_per_day
-                THEN ceil(purchase / (container_per_day - machines_per_day))::BIGINT
+           least(n_machines * (0.012 * ram_gb + 0.088 * cpus)::DOUBLE,
+                 20.40 * ceil(n_machines * greatest(ram_gb / 1536, cpus / 28))) AS rent_per_day,
+           CASE WHEN purchase > 0 AND rent_per_day > machines_per_day
+                THEN ceil(purchase / (rent_per_day - machines_per_day))::BIGINT
            END AS payback_days
     FROM (SELECT *,
                  unnest(['rented_server', 'bought_server', 'idle_board', 'busy_board']) AS machine,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastekin.jobs.exports import split_and_export
 from tastekin.jobs.imports import import_rating_files, import_sheets
 from tastekin.operators import audits
 from tastekin.operators.sheets import sheet_verdicts
@@ -22,6 +23,13 @@ def ingest_personal_sheets(
     return import_sheets(spark, table_path(data_dir, "sheet_lines"), destination(spark, output))
 
 
+def split_and_export_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the history as training and test files, holding out each user's ten latest ratings."""
+    return split_and_export(spark, table_path(data_dir, "ratings"), destination(spark, output))
+
+
 def audit_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each rating file arrived with as many lines as its sender announced."""
     return audits.file_verdicts(*tables(spark, data_dir, "rating_lines", "rating_files"))

@@ -1,6 +1,6 @@
 """The results of :mod:`tastekin.plans.ingest`, stated in DuckDB SQL."""
 
-from tastekin.plans.shared_sql import ON_SCALE, TEST, TRAIN, VALID
+from tastekin.plans.shared_sql import HISTORY, ON_SCALE, TEST, TRAIN, VALID, latest
 
 _ID = "'[0-9]{1,18}'"
 _NUMBER = r"'[0-9]+(\.[0-9]+)?'"
@@ -113,3 +113,10 @@ SPLIT_AUDIT = f"""
            count(DISTINCT item_id) AS n_items, avg(rating) AS avg_rating
     FROM unnest(['leaked', 'cold_both', 'cold_user', 'cold_item', 'warm']) AS situations(situation)
     LEFT JOIN placed USING (situation) GROUP BY situation"""
+
+LATEST_HELD_OUT = f"""
+    SELECT user_id, item_id, rating, floor(epoch(rated_at))::BIGINT AS rated_seconds,
+           if(count(*) OVER (PARTITION BY user_id) >= 20
+              AND row_number() OVER (PARTITION BY user_id ORDER BY rated_at DESC, item_id) <= 10,
+              'test', 'train') AS file_role
+    FROM {latest(HISTORY)}"""

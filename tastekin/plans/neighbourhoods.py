@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tastekin.jobs import reports
+from tastekin.jobs import reports, training
 from tastekin.operators import neighbour_evaluation as evaluation
 from tastekin.operators import prediction, similarity
 from tastekin.operators.neighbours import DEFAULT_K, LARGE_K, nearest_neighbours
 from tastekin.plans.inputs import (
     destination,
+    history,
     paths,
     split,
     test_set,
@@ -106,6 +107,20 @@ def knn_from_files_job(spark: SparkSession, data_dir: str, output: str | None =
     return reports.evaluate_delivery(spark, *delivery, output, f"{output}/report")
 
 
+def knn_train_and_score_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store the 200-neighbour model of the delivered files, then predict each test line from it."""
+    delivery, output = paths(data_dir, "rating_files", "rating_lines"), destination(spark, output)
+    training.train_neighbours(spark, *delivery, f"{output}/model")
+    return training.score_lines(spark, *delivery, f"{output}/model", f"{output}/predictions")
+
+
+def cross_validate_knn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of nine neighbourhood sizes on five folds of the history, with the best marked."""
+    return evaluation.cross_validated_sizes(history(spark, data_dir))
+
+
 def knn_coverage_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per neighbourhood size, how many predictions have a neighbour behind them at all."""
     return evaluation.coverage_by_k(*_vectors_and_test(spark, data_dir))

@@ -1,9 +1,10 @@
 """The results of :mod:`tastekin.plans.neighbourhoods`, stated in DuckDB SQL."""
 
-from tastekin.plans.baselines_sql import BASELINE_PREDICTIONS
+from tastekin.plans.baselines_sql import BASELINE_PREDICTIONS, CROSS_VALIDATED_ERRORS, FOLD
 from tastekin.plans.ingest_sql import PARSED_RATING_LINES
 from tastekin.plans.shared_sql import (
     ALL_KS,
+    HISTORY,
     PREDICTION,
     TEST,
     TRAIN,
@@ -157,14 +158,44 @@ NEIGHBOURHOOD_REPORT = f"""
 
 SPARSE_NEIGHBOURHOOD_ERRORS = _sparse_errors(latest(TRAIN), TEST, [100, 200])
 
-DELIVERY_ERROR = f"""
-    WITH accepted AS (SELECT * FROM ({PARSED_RATING_LINES}) WHERE status = 'ok'),
+_DELIVERED_SETS = f"""
+    accepted AS (SELECT * FROM ({PARSED_RATING_LINES}) WHERE status = 'ok'),
     train AS {latest("(FROM accepted WHERE file_role = 'train')", "file_id DESC, line_no DESC")},
-    test AS (SELECT user_id, item_id, rating FROM accepted WHERE file_role = 'test')
+    test AS (SELECT * EXCLUDE (file_role, status) FROM accepted WHERE file_role = 'test')"""
+
+SCORED_TEST_LINES = f"""
+    WITH {_DELIVERED_SETS}, {neighbour_model("train", n_rivals=_everyone("train", "test"))},
+    nonzero AS (SELECT * FROM deviations WHERE d <> 0)
+    SELECT file_id, line_no, user_id, item_id, rating, n_support, prediction
+    FROM (WITH deviations AS (FROM nonzero) FROM {neighbour_predictions("test", [200])})"""
+
+DELIVERY_ERROR = f"""
+    WITH {_DELIVERED_SETS}
     SELECT k, (SELECT count(*) FROM train) AS n_train, n_test,
            ({_everyone("train", "test")}) AS n_users, mae
     FROM ({_sparse_errors("train", "test", [200])})"""
 
+_FOLD_ERRORS = " UNION ALL ".join(
+    f"""(
+    WITH {neighbour_model(latest(f"(FROM {HISTORY} WHERE {FOLD} <> {fold})"))}
+    SELECT {fold} AS fold, k, count(rating) AS n_test, {_MAE} AS mae
+    FROM unnest({ALL_KS}) AS sizes(k)
+    LEFT JOIN {neighbour_predictions(f"(FROM {HISTORY} WHERE {FOLD} = {fold})", ALL_KS)} USING (k)
+    GROUP BY k)"""
+    for fold in range(5)
+)
+
+CROSS_VALIDATED_SIZES = f"""
+    WITH errors AS (
+        SELECT *, round(avg(mae) OVER (PARTITION BY k), 9) AS cv_mae, (
+            SELECT round(avg(mae), 9) FROM ({CROSS_VALIDATED_ERRORS}) WHERE method = 'baseline'
+        ) AS baseline_cv_mae
+        FROM ({_FOLD_ERRORS}))
+    SELECT *,
+        k IN (SELECT k FROM errors WHERE cv_mae IS NOT NULL ORDER BY cv_mae, k LIMIT 1) AS is_best,
+        k IN (SELECT k FROM errors WHERE cv_mae < baseline_cv_mae ORDER BY k LIMIT 1) AS is_lowest
+    FROM errors"""
+
 COVERAGE_BY_K = f"""
     WITH {_NEIGHBOUR_MODEL}
     SELECT k, count(rating) AS n_test, count(*) FILTER (n_support > 0) AS n_covered,

@@ -1,5 +1,8 @@
 """The results of :mod:`tastekin.plans.recommend`, stated in DuckDB SQL."""
 
+from tastekin.plans.baselines_sql import DAMPING_ERRORS
+from tastekin.plans.ingest_sql import PARSED_RATING_LINES, PARSED_SHEET_LINES
+from tastekin.plans.neighbourhoods_sql import ITEM_BASED_PREDICTIONS
 from tastekin.plans.shared_sql import (
     DAMPING,
     HISTORY,
@@ -14,6 +17,7 @@ from tastekin.plans.shared_sql import (
     neighbour_predictions,
     top,
 )
+from tastekin.plans.updates_sql import CURRENT_RATINGS
 
 _LIST = "user_id, rank, item_id, title, prediction"
 _SHEET_MODEL = neighbour_model(LATEST_POOL, has_taste="abs(total) >= 1e-6")
@@ -50,6 +54,32 @@ SHEET_POPULARITY_LISTS = f"""
     SELECT {_LIST}
     FROM {_baseline_lists(POOL, _SHEET_CANDIDATES, f"round(m + {STEP} * {DAMPING}, 9)")}"""
 
+_TUNED = f"round(m + {STEP} / (1 + exp(-slope * (n - midpoint))), 9)"
+
+TUNED_SHEET_LISTS = f"""
+    WITH choice AS (
+        SELECT coalesce(max(slope), 0.023) AS slope, coalesce(max(midpoint), 300) AS midpoint,
+               max(mae) AS tuning_mae
+        FROM ({DAMPING_ERRORS}) WHERE is_best)
+    SELECT {_LIST}, slope, midpoint, tuning_mae
+    FROM {_baseline_lists(POOL, f"(FROM {_SHEET_CANDIDATES}, choice)", _TUNED)}"""
+
+UPLOAD_ANSWERS = f"""
+    WITH delivered AS ({PARSED_RATING_LINES}), uploaded AS ({PARSED_SHEET_LINES}),
+    uploaders AS (
+        SELECT user_id, count(*) AS n_lines, count(*) FILTER (status = 'rejected') AS n_rejected,
+               count(DISTINCT item_id) FILTER (status = 'rated') AS n_rated
+        FROM uploaded GROUP BY user_id),
+    ratings AS (SELECT *, NULL AS rated_at FROM delivered WHERE status = 'ok'),
+    personal_sheets AS (
+        FROM uploaded JOIN uploaders USING (user_id) WHERE status <> 'rejected' AND n_rated >= 20)
+    SELECT user_id, coalesce(rank, 0) AS rank,
+           CASE WHEN n_rejected = n_lines THEN 'unreadable' WHEN n_rated < 20 THEN 'too_few'
+                WHEN item_id IS NULL THEN 'no_candidates' ELSE 'served' END AS outcome,
+           item_id, title, prediction, n_rated, n_rejected,
+           (SELECT count(*) FROM delivered WHERE status <> 'ok') AS n_bad_rating_lines
+    FROM uploaders LEFT JOIN ({SHEET_BASELINE_LISTS}) USING (user_id)"""
+
 SHEET_NEIGHBOUR_LISTS = f"""
     WITH {_SHEET_MODEL}
     SELECT k, {_LIST}
@@ -92,6 +122,27 @@ CATALOGUE_BASELINE_LISTS = f"""
 CATALOGUE_NEIGHBOUR_LISTS = f"""
     SELECT {_LIST} FROM {top(_ALL_PREDICTED, 5)} JOIN movies USING (item_id)"""
 
+CATALOGUE_ITEM_BASED_LISTS = f"""
+    WITH train_ratings AS (FROM ratings),
+    test_ratings AS (SELECT *, 3::DOUBLE AS rating FROM {_ALL_CANDIDATES})
+    SELECT user_id, rank, item_id, title, n_support, prediction
+    FROM {top(f"({ITEM_BASED_PREDICTIONS})", 5)} JOIN movies USING (item_id)"""
+
+LIST_UPTAKE = f"""
+    WITH lists AS (
+        SELECT 'baseline' AS method, {_LIST} FROM ({CATALOGUE_BASELINE_LISTS})
+        UNION ALL SELECT 'knn', {_LIST} FROM ({CATALOGUE_NEIGHBOUR_LISTS})
+        UNION ALL SELECT 'item_based', {_LIST} FROM ({CATALOGUE_ITEM_BASED_LISTS})),
+    verdicts AS ({CURRENT_RATINGS})
+    SELECT *, n_liked / nullif(n_findable, 0) AS recall FROM (
+        SELECT method, count(item_id) AS n_recommended, count(rating) AS n_rated,
+               count(*) FILTER (rating >= 4) AS n_liked, avg(abs(rating - prediction)) AS mae,
+               (SELECT count(*) FROM verdicts JOIN {_ALL_CANDIDATES} USING (user_id, item_id)
+                WHERE rating >= 4) AS n_findable
+        FROM unnest(['baseline', 'knn', 'item_based']) AS methods(method)
+        LEFT JOIN (FROM lists LEFT JOIN verdicts USING (user_id, item_id)) USING (method)
+        GROUP BY method)"""
+
 ITEM_AUDIENCES = f"""
     WITH supported AS (SELECT * FROM {_ALL_PREDICTED} WHERE n_support > 0)
     SELECT item_id, rank, user_id, n_support, prediction

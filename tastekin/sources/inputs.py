@@ -1,13 +1,25 @@
-"""Job inputs: Parquet tables or delimited text files, with an optional check of their size."""
+"""Job inputs: Parquet tables or delimited text files, with an optional check of their size.
 
+No line of text is lost in silence. One that cannot be read stops the job, unless the input names a
+quarantine folder to set such lines aside in. Only blank lines are skipped.
+"""
+
+import warnings
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastekin.functions.text import is_blank, signed_number
+from tastekin.operators.ranking import numbered
 from tastekin.sources.lines import parse_rating_lines, parse_sheet_lines
+from tastekin.sources.reports import write_report
 from tastekin.sources.scratch import materialize
-from tastekin.sources.tables import SCHEMAS
+from tastekin.sources.tables import read_as
+
+FORMATS = ("parquet", "text")
+
+_FILE = "_metadata.file_path AS file"
 
 
 class InputError(ValueError):
@@ -18,62 +30,100 @@ class InputError(ValueError):
 class Input:
     """A file, folder or pattern to read.
 
-    A path that ends in ``.parquet`` is read as Parquet and any other as text. ``separator``
-    divides the fields of a rating file. A job stops if ``expected_rows`` is given and not met.
+    ``format`` is ``parquet`` or ``text``. Without it, a path is Parquet if it or its files end in
+    ``.parquet``. ``separator`` divides the fields of a rating file. A job stops if
+    ``expected_rows`` is given and not met. ``quarantine`` is a new folder for bad lines.
     """
 
     path: str
     separator: str = "\t"
     expected_rows: int | None = None
+    format: str | None = None
+    quarantine: str | None = None
 
     def __post_init__(self):
         if not self.separator:
             raise ValueError("the field separator must not be empty")
+        if self.format not in (None, *FORMATS):
+            raise ValueError(f"the format must be one of {FORMATS}")
 
     @classmethod
     def of(cls, source: "Input | str") -> "Input":
         return source if isinstance(source, cls) else cls(source)
 
-    @property
-    def is_parquet(self) -> bool:
-        return self.path.rstrip("/").endswith(".parquet")
+    def is_parquet(self, spark: SparkSession) -> bool:
+        if self.format or self.path.rstrip("/").endswith(".parquet"):
+            return self.format != "text"
+        file = spark.read.format("binaryFile").load(self.path).select("path").first()
+        return file is not None and file.path.endswith(".parquet")
 
-    def load(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Rows of ``schema`` from Parquet, or one ``raw_line`` per line of text."""
-        if self.is_parquet:
-            rows = spark.read.schema(schema).parquet(self.path)
-        else:
-            rows = spark.read.text(self.path).toDF("raw_line")
+    def counted(self, rows: DataFrame) -> DataFrame:
+        """The rows, once it is certain that they are as many as expected."""
         if self.expected_rows is not None and (found := rows.count()) != self.expected_rows:
             raise InputError(f"{self.path} has {found} rows, expected {self.expected_rows}")
         return rows
 
+    def accepted(self, parsed: DataFrame, is_good: Column, content: str) -> DataFrame:
+        """The good ones of lines with ``file, raw_line, status``, parsed once for all passes."""
+        bad_text = F.when(~is_good, F.col("raw_line"))
+        lines = parsed.where(~is_blank(F.col("raw_line"))).withColumn("raw_line", bad_text)
+        lines = materialize(lines, "parsed-lines")
+        n_lines, n_bad = lines.agg(F.count("*"), F.count("raw_line")).first()
+        if n_bad:
+            bad = lines.where("raw_line IS NOT NULL").select("file", "status", "raw_line")
+            file, status, text = bad.first()
+            found = f"{n_bad} of {n_lines} lines are bad, like {text[:80]!r} in {file} ({status})"
+            if n_bad == n_lines:
+                raise InputError(f"{self.path} has no {content}: {found}")
+            if not self.quarantine:
+                raise InputError(f"{found}; name a quarantine folder to go on without them")
+            write_report(bad, self.quarantine)
+            warnings.warn(f"{found}; they were set aside in {self.quarantine}", stacklevel=3)
+        return lines.where("raw_line IS NULL")
+
 
 Source = Input | str
 
 
 def read_ratings(spark: SparkSession, source: Source) -> DataFrame:
-    """Read ``user_id, item_id, rating, rated_at``. A malformed line gives a row of nulls.
+    """Read ``user_id, item_id, rating, rated_at``."""
+    source = Input.of(source)
+    if source.is_parquet(spark):
+        return source.counted(read_as(spark, source.path, "ratings"))
+    lines = spark.read.text(source.path).selectExpr(_FILE, "value AS raw_line")
+    lines = source.counted(lines).withColumn("field_sep", F.lit(source.separator))
+    parsed, content = parse_rating_lines(lines, signed_number), "ratings separated by {!r}"
+    good = source.accepted(parsed, F.expr("status = 'ok'"), content.format(source.separator))
+    return good.select("user_id", "item_id", "rating", "rated_at")
+
 
-    Text is parsed once, since jobs pass over their ratings several times. If every line is
-    malformed, as with a wrong separator, it is refused.
+def _lines_of_sheets(spark: SparkSession, source: Input, first_owner: Column | int) -> DataFrame:
+    files = spark.read.text(source.path, wholetext=True)
+    files = numbered(files.selectExpr(_FILE, "value"), ["file"], "place")
+    lines = F.split(F.regexp_replace("value", r"\A\ufeff|(\r\n?|\n)\z", ""), r"\r\n?|\n")
+    owner = (F.col("place") + first_owner).alias("user_id")
+    owned = files.select("file", owner, F.posexplode(lines).alias("at", "raw_line"))
+    return source.counted(owned.selectExpr("user_id", "at + 1L AS line_no", "raw_line", "file"))
+
+
+def read_sheet_lines(spark: SparkSession, source: Source, first_owner: Column | int) -> DataFrame:
+    """Read ``user_id, line_no, raw_line, file`` from a Parquet table of lines, or from sheets.
+
+    Each text file is a sheet of its own. Their owners are numbered from ``first_owner``, in the
+    order of the files' paths. For a Parquet table, ``file`` is null.
     """
     source = Input.of(source)
-    rows = source.load(spark, SCHEMAS["ratings"])
-    if source.is_parquet:
-        return rows
-    parsed = parse_rating_lines(rows.withColumn("field_sep", F.lit(source.separator)))
-    ratings = materialize(parsed.select("user_id", "item_id", "rating", "rated_at"), "ratings")
-    if ratings.where("rating IS NOT NULL").isEmpty() and not ratings.isEmpty():
-        raise InputError(f"{source.path} has no ratings separated by {source.separator!r}")
-    return ratings
+    if source.is_parquet(spark):
+        lines = source.counted(read_as(spark, source.path, "sheet_lines"))
+        return lines.selectExpr("*", "string(null) AS file")
+    return _lines_of_sheets(spark, source, first_owner)
 
 
-def read_sheets(spark: SparkSession, source: Source, owner: Column | int) -> DataFrame:
-    """Read ``user_id, item_id, title, rating``. A text file is the one sheet of ``owner``."""
+def read_sheets(spark: SparkSession, source: Source, first_owner: Column | int) -> DataFrame:
+    """Read ``user_id, item_id, title, rating``, with owners as in :func:`read_sheet_lines`."""
     source = Input.of(source)
-    rows = source.load(spark, SCHEMAS["personal_sheets"])
-    if source.is_parquet:
-        return rows
-    user_id = F.lit(owner).cast("bigint").alias("user_id")
-    return parse_sheet_lines(rows).select(user_id, "item_id", "title", "rating")
+    if source.is_parquet(spark):
+        return source.counted(read_as(spark, source.path, "personal_sheets"))
+    parsed = parse_sheet_lines(_lines_of_sheets(spark, source, first_owner))
+    good = source.accepted(parsed, F.expr("status != 'rejected'"), "comma-separated sheet")
+    return good.select("user_id", "item_id", "title", "rating")

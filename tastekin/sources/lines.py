@@ -1,6 +1,8 @@
 """Typed rows from the text lines of rating files and personal sheets."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.functions.ratings import on_scale
@@ -17,16 +19,19 @@ from tastekin.functions.text import (
 # A sheet line: item, title and an optional rating.
 SHEET_LINE = rf"\A({CSV_FIELD}),({CSV_FIELD})(?:,({CSV_FIELD}))?\z"
 
-# Unix time of the last second of the year 9999.
+# Unix times of the first second of the year 1 and of the last second of the year 9999.
+FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
 
-def parse_rating_lines(lines: DataFrame) -> DataFrame:
+def parse_rating_lines(
+    lines: DataFrame, integer: Callable[[Column], Column] = whole_number
+) -> DataFrame:
     """Split each ``raw_line`` at its ``field_sep`` into user, movie, rating and Unix seconds.
 
     Adds ``status``, which is ``ok`` or the first thing wrong with the line, and ``user_id``,
     ``item_id``, ``rating`` and ``rated_at``, which are null unless the line is ``ok``. The time
-    is optional and never makes a line fail.
+    is optional and never makes a line fail. ``integer`` reads the ids and the time.
     """
     fields = F.col("fields")
     user, item, rating, seconds = (F.get(fields, place) for place in range(4))
@@ -40,11 +45,11 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     values = {
-        "user_id": whole_number(user),
-        "item_id": whole_number(item),
+        "user_id": integer(user),
+        "item_id": integer(item),
         "rating": decimal_number(rating),
         "rated_at": F.timestamp_seconds(
-            F.when(whole_number(seconds) <= LAST_SECOND, whole_number(seconds))
+            F.when(integer(seconds).between(FIRST_SECOND, LAST_SECOND), integer(seconds))
         ),
     }
     return (

@@ -4,9 +4,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from tastekin.sources.inputs import Input, InputError, read_ratings
+from tastekin.sources.filesystem import Folder
+from tastekin.sources.inputs import Input, InputError, read_ratings, read_sheets
 from tastekin.sources.lines import parse_rating_lines, parse_sheet_lines
-from tastekin.sources.scratch import materialize, shared_folder
+from tastekin.sources.scratch import LoopTable, materialize, shared_folder
+from tastekin.sources.tables import SCHEMAS
 from tests.folders import frame, rows_of
 
 NOTHING = (None, None, None)
@@ -53,19 +55,53 @@ def test_sheet_lines(spark):
 
 def test_a_text_file_keeps_its_times_and_is_counted_by_lines(spark, tmp_path):
     path = tmp_path / "ratings.dat"
-    path.write_text("1::2::3::86400\r\nbroken\r\n4::5::1\r\n")
+    path.write_text("1::2::3::86400\r\n \r\n4::5::1\r\n")
     ratings = read_ratings(spark, Input(str(path), "::", expected_rows=3))
-    assert rows_of(ratings.selectExpr("user_id", "unix_seconds(rated_at)")) == [
-        (None, None),
-        (1, 86400),
-        (4, None),
-    ]
+    times = ratings.selectExpr("user_id", "unix_seconds(rated_at)")
+    assert rows_of(times) == [(1, 86400), (4, None)]
     with pytest.raises(InputError, match="has 3 rows, expected 2"):
         read_ratings(spark, Input(str(path), "::", expected_rows=2))
     with pytest.raises(InputError, match="no ratings separated by ';'"):
         read_ratings(spark, Input(str(path), ";"))
 
 
+def test_bad_lines_stop_a_job_or_are_counted_and_set_aside(spark, tmp_path):
+    path, quarantine = tmp_path / "ratings.tsv", f"{tmp_path}/bad"
+    path.write_text("1\t2\t3\n" + "1::2::3\n" * 99)
+    with pytest.raises(InputError, match="99 of 100 lines are bad"):
+        read_ratings(spark, Input(str(path), expected_rows=100))
+    with pytest.warns(UserWarning, match="99 of 100 lines are bad"):
+        assert read_ratings(spark, Input(str(path), quarantine=quarantine)).count() == 1
+    set_aside = spark.read.json(quarantine).select("status", "raw_line")
+    assert rows_of(set_aside) == [("short", "1::2::3")] * 99
+
+
+def test_a_parquet_folder_of_any_name_is_never_taken_for_an_empty_sheet(spark, tmp_path):
+    rows, path = [(5, 1, "One", 4.0)], f"{tmp_path}/sheets"
+    frame(spark, rows, SCHEMAS["personal_sheets"]).write.parquet(path)
+    assert rows_of(read_sheets(spark, path, 0)) == rows
+    assert rows_of(read_sheets(spark, Input(path, format="parquet"), 0)) == rows
+    with pytest.raises(InputError, match="no comma-separated sheet"):
+        read_sheets(spark, Input(path, format="text"), 0)
+
+
+def test_each_sheet_of_a_folder_has_its_own_owner(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\ufeff1,One,5\r\n\r\n2,Two,\r\n")
+    (tmp_path / "b.csv").write_text("1,One,")
+    sheets = read_sheets(spark, Input(str(tmp_path), expected_rows=4), 10)
+    assert rows_of(sheets) == [(10, 1, "One", 5.0), (10, 2, "Two", None), (11, 1, "One", None)]
+
+
+def test_a_loop_keeps_only_the_table_of_its_last_pass(spark, tmp_path):
+    table = LoopTable("numbers")
+    first = table.replace(spark.range(3))
+    second = table.replace(first.selectExpr("id + 1 AS id"))
+    assert rows_of(second) == [(1,), (2,), (3,)]
+    assert not any(Folder(spark, path).exists() for path in first.inputFiles())
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).discard()
+
+
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(5), "numbers").inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in path for path in files)
