@@ -244,7 +244,8 @@ def benchmark_overlap(
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     sized = documents.select(identity(), F.regexp_count(text_column(), F.lit(_WORD)).alias("size"))
-    return sized.join(_merged_spans(occurrences).join(items, "document"), "document", "left").select(
+    hits = _merged_spans(occurrences).join(items, "document")
+    return sized.join(hits, "document", "left").select(
         F.col("document.id").alias("doc_id"),
         F.col("size").cast("bigint").alias("n_words"),
         F.zeroifnull("n_hit").alias("n_hit"),

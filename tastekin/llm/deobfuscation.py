@@ -79,18 +79,18 @@ def fit_characters(documents: DataFrame, max_grams: int = 300_000) -> dict[str,
     return dict(zip(top["gram"].to_pylist(), top["times"].to_pylist()))
 
 
-def _readings(sign: str, times: int) -> list[tuple[str, float]]:
+def readings(sign: str, times: int) -> list[tuple[str, float]]:
     """What a character, written so many times in a row, may mean, and at what cost."""
     extra = 0 if times == 1 else _DOUBLED if times == 2 else _STRETCHED
     if _LETTER.match(sign):
         return [(sign * times, 0), (sign, extra)] + [(sign * 2, _STRETCHED)] * (times > 2)
     if sign.isnumeric():
-        readings = [(sign * times, 0), ("", _IGNORED_DIGIT)]
+        options = [(sign * times, 0), ("", _IGNORED_DIGIT)]
     else:
-        readings = [(" ", 0), ("", _IGNORED_BLANK if sign == " " else _IGNORED_SIGN)]
+        options = [(" ", 0), ("", _IGNORED_BLANK if sign == " " else _IGNORED_SIGN)]
     for letter in LEETSPEAK.get(sign, ""):
-        readings += [(letter, _LEET + extra)] + [(letter * 2, 2 * _LEET)] * (times > 1)
-    return readings
+        options += [(letter, _LEET + extra)] + [(letter * 2, 2 * _LEET)] * (times > 1)
+    return options
 
 
 class Decoder:
@@ -121,7 +121,7 @@ class Decoder:
         history = history / 2 if gram[:-1] == " " else history
         return (self._counts.get(gram, 0) + _SMOOTHING * shorter) / (history + _SMOOTHING)
 
-    def _read(self, history: str, reading: str) -> tuple[str, float]:
+    def read(self, history: str, reading: str) -> tuple[str, float]:
         """The history after a reading, and what the language model charges for it."""
         total = 0.0
         for character in reading:
@@ -134,17 +134,17 @@ class Decoder:
         return history, total
 
     def _decode(self, token: str) -> str:
-        # For each history, the cheapest path that ends in it: its cost and its readings, last first.
+        # For each history, the cheapest path that ends in it: its cost and readings, last first.
         paths = {" ": (0.0, ())}
         lattice = (
-            [(run[1], 0)] if run[1] else _readings(run[3], len(run[0]))
+            [(run[1], 0)] if run[1] else readings(run[3], len(run[0]))
             for run in _RUN.finditer(token)
         )
-        for readings in (*lattice, [(" ", 0)]):
+        for options in (*lattice, [(" ", 0)]):
             longer, limit = {}, min(cost for cost, _ in paths.values()) + _BEAM
             for history, (so_far, trail) in paths.items():
-                for reading, liberty in readings if so_far <= limit else ():
-                    after, cost = self._read(history, reading)
+                for reading, liberty in options if so_far <= limit else ():
+                    after, cost = self.read(history, reading)
                     cost += so_far + liberty
                     if after not in longer or cost < longer[after][0]:
                         longer[after] = cost, (reading, trail)

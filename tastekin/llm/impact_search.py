@@ -31,7 +31,7 @@ _LONG = np.iinfo(np.int64)
 
 
 def quantised(vector: Column, scale: int = 1024) -> Column:
-    """Each component x as floor(scale * x). Null if the vector or a component is null or not finite."""
+    """Each component x as floor(scale * x). Null unless all of them are finite numbers."""
     vector = vector.cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
     return F.when(is_finite, F.transform(vector, lambda x: F.floor(x * scale)))
@@ -79,12 +79,16 @@ class ImpactIndex:
                 possible = sums + rise.sum() + rounding >= assured
         return np.flatnonzero(possible), read[done]
 
-    def search(self, query: np.ndarray, k: int, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query: np.ndarray, k: int, allowed: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The best k of the ``allowed`` rows, ties to the earlier row, and their exact scores."""
-        rows, _ = self.possible_members(query, k, allowed)
         if np.abs(query.astype(float)).sum() * self._largest < _LONG.max / 2:
+            rows, _ = self.possible_members(query, k, allowed)
             scores = self._vectors[rows] @ query
         else:
+            # Scores beyond a bigint tie at its limit, so no bound can rule a row out.
+            rows = np.flatnonzero(allowed)
             scores = self._vectors[rows].astype(object) @ query.astype(object)
             scores = np.clip(scores, _LONG.min, _LONG.max).astype(np.int64)
         best = np.argsort(~scores, kind="stable")[:k]
@@ -148,6 +152,7 @@ def top_inner_products(
 
     indexed = tiles(vectors, bucket("id", n_blocks), every(n_batches))
     asked = tiles(queries, every(n_blocks), bucket("id", n_batches))
-    found = indexed.cogroup(asked).applyInArrow(search, "query_id bigint, vec_id bigint, score bigint")
+    schema = "query_id bigint, vec_id bigint, score bigint"
+    found = indexed.cogroup(asked).applyInArrow(search, schema)
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")

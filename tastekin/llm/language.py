@@ -70,7 +70,7 @@ def fit_languages(
     counts = materialize(counts, "language-features")
 
     sizes = words.groupBy("group").agg(F.sum("times").alias("size")).collect()
-    languages = [row["group"] for row in sorted(sizes, key=lambda row: (-row["size"], row["group"]))]
+    languages = [name for name, _ in sorted(sizes, key=lambda row: (-row["size"], row["group"]))]
     language = F.array_position(F.lit(languages).cast("array<string>"), F.col("group")) - 1
     gain = F.log(F.col("frequency") / (min_frequency * _UNSEEN_SHARE))
     evidence = F.struct(language.cast("int").alias("language"), gain.cast("float").alias("gain"))
@@ -108,7 +108,8 @@ def _word_scores(words: pa.Array, tables: dict[int, tuple], n_languages: int) ->
         n_found = np.bincount(word_of, minlength=len(words))
         word_of, entries = word_of[owners(found.value_lengths().to_numpy())], found.flatten()
         gains = (entries.field("gain").to_numpy() / n_found[word_of]).astype(np.float32)
-        np.add.at(scores.ravel(), word_of * n_languages + entries.field("language").to_numpy(), gains)
+        cells = word_of * n_languages + entries.field("language").to_numpy()
+        np.add.at(scores.ravel(), cells, gains)
         pending = pending[n_found[pending] == 0]
     return scores
 
@@ -145,7 +146,9 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return unpacked(identified, "lang_pred", "score")
 
 
-def in_known_language(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def in_known_language(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, with all their columns, whose language is identified with over ``min_score``."""
     identified = identify_languages(documents.select("text", F.struct("*").alias("kept")), model)
     return identified.where(F.col("score") > min_score).select("kept.*")

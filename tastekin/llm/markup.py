@@ -135,7 +135,8 @@ class Page(HTMLParser):
     def _child(self, tag: str, attributes: dict) -> _Element:
         parent, role = self._open[-1], attributes.get("role")
         is_article = tag in ("article", "main") or role in ("article", "main")
-        words = _name_words(attributes) if attributes and tag not in ("html", "body", "main") else ()
+        is_named = attributes and tag not in ("html", "body", "main")
+        words = _name_words(attributes) if is_named else ()
         around = tag in _AROUND_ELEMENTS or role in _AROUND_ROLES
         around = around or not _AROUND_WORDS.isdisjoint(words)
         style = (attributes.get("style") or "").replace(" ", "").lower()
@@ -170,5 +171,6 @@ class Page(HTMLParser):
     def _add_subtree(self, content: xxh64, element: _Element, first_block: int) -> None:
         """Record a finished subtree, and make its hash part of that of its parent."""
         digest, blocks = content.digest(), range(first_block, len(self.blocks))
-        self.subtrees.append(Subtree(int.from_bytes(digest, signed=True), element.in_article, blocks))
+        number = int.from_bytes(digest, signed=True)
+        self.subtrees.append(Subtree(number, element.in_article, blocks))
         self._open[-1].content.update(digest)

@@ -37,7 +37,7 @@ def cycled_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the sources by code point, null last, take the weights in turn."""
     sources = documents.select(F.col("source").cast("string")).distinct()
     sources = numbered(sources, [F.asc_nulls_last("source")], "place")
-    weight = F.get(F.lit([float(each) for each in cycle]), (F.col("place") % len(cycle)).cast("int"))
+    weight = F.get(F.lit(list(map(float, cycle))), (F.col("place") % len(cycle)).cast("int"))
     return sources.select("source", weight.alias("weight"))
 
 

@@ -87,8 +87,8 @@ def near_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE) -> Dat
 
 def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """``document, fingerprint, label`` for each row; linked documents have the same label."""
-    prints = documents.select(identity(), simhash(text_column(), shingle_words).alias("fingerprint"))
-    prints = materialize(prints, "fingerprints")
+    fingerprint = simhash(text_column(), shingle_words).alias("fingerprint")
+    prints = materialize(documents.select(identity(), fingerprint), "fingerprints")
     labels = connected_components(near_links(prints, max_distance)).toDF("fingerprint", "label")
     labelled = lookup(prints, labels, "fingerprint", "left")
     return materialize(labelled.withColumn("label", F.coalesce("label", "fingerprint")), "groups")
@@ -112,7 +112,7 @@ def near_duplicate_groups(
 def without_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row of each group of near duplicates: that of smallest id, null last, with all columns."""
+    """Of each group of near duplicates, the one whole row of smallest id, null last."""
     first = F.expr("min_by(document, struct(document.id IS NULL, document)) AS document")
     keepers = _grouped(documents, shingle_words, max_distance).groupBy("label").agg(first)
     # Repeats of a row are cut to one in each task, before the shuffle that the join reuses.

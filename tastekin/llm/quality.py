@@ -50,9 +50,10 @@ FEATURES = (
 _COMMON_WORDS = 200
 _PUNCTUATION = ".,;:?'\"()-"
 _SIGNS = "".join(sorted(set(string.punctuation) - set(_PUNCTUATION)))
-_CHARACTER_CLASSES = [each.encode() for each in (string.ascii_uppercase, string.digits, _SIGNS, "\n")]
+_CHARACTER_CLASSES = tuple(map(str.encode, (string.ascii_uppercase, string.digits, _SIGNS, "\n")))
 _LEAST_SPREAD = 0.02
 _WEIGHT_DECAY = 1e-3
+_CONFIDENCE_WIDTH = 3
 
 
 @dataclass(frozen=True)
@@ -123,24 +124,33 @@ def _departures(features: np.ndarray, centre: np.ndarray, spread: np.ndarray) ->
     return np.column_stack([np.ones(len(features)), beyond])
 
 
+def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
+    """The weights of a logistic regression of being in the one set rather than the other."""
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        too_high = sigmoid(unlabelled @ weights) @ unlabelled / max(len(unlabelled), 1)
+        too_low = sigmoid(-positive @ weights) @ positive / max(len(positive), 1)
+        return too_high - too_low + weights / np.sqrt(len(positive) + 1)
+
+    return minimise(gradient, np.zeros(positive.shape[1]))
+
+
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """The share of positives among the unlabelled rows.
 
-    A classifier learns to tell the two sets apart. Above a high enough score there are only
-    positives, so the share of unlabelled rows there, over that of the positive ones, is the prior.
-    The threshold is the one with the lowest upper confidence bound for this ratio.
+    Each half of the rows is scored by a classifier that learned from the other half to tell the
+    sets apart. Above a high enough score there are only positives, so the share of unlabelled rows
+    there, over that of the positive ones, is the prior. The threshold is the one with the lowest
+    upper confidence bound for this ratio.
     """
-
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        too_high = sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
-        too_low = sigmoid(-positive @ weights) @ positive / len(positive)
-        return too_high - too_low + weights / np.sqrt(len(positive))
-
-    weights = minimise(gradient, np.zeros(positive.shape[1]))
-    thresholds, others = np.sort(positive @ weights), np.sort(unlabelled @ weights)
+    halves = [_tell_apart(positive[half::2], unlabelled[half::2]) for half in (0, 1)]
+    thresholds, others = (
+        np.sort(np.append(rows[1::2] @ halves[0], rows[::2] @ halves[1]))
+        for rows in (positive, unlabelled)
+    )
     positive_above = 1 - np.searchsorted(thresholds, thresholds) / len(thresholds)
     unlabelled_above = 1 - np.searchsorted(others, thresholds) / len(others)
-    doubt = 1 / np.sqrt(len(positive)) + 1 / np.sqrt(len(unlabelled))
+    doubt = _CONFIDENCE_WIDTH * (1 / np.sqrt(len(positive)) + 1 / np.sqrt(len(unlabelled)))
     best = np.argmin((unlabelled_above + doubt) / positive_above)
     return float(np.clip(unlabelled_above[best] / positive_above[best], 0.01, 0.99))
 
@@ -176,7 +186,9 @@ def _sample_features(sample: DataFrame, common_words: tuple[str, ...], limit: in
     return features[np.lexsort(features.T)]
 
 
-def fit_quality(documents: DataFrame, trusted: DataFrame, max_examples: int = 20_000) -> QualityModel:
+def fit_quality(
+    documents: DataFrame, trusted: DataFrame, max_examples: int = 20_000
+) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, against all as unlabelled.
 
     At most ``max_examples`` of either kind are used. Without any trusted text that has words, the
@@ -186,7 +198,8 @@ def fit_quality(documents: DataFrame, trusted: DataFrame, max_examples: int = 20
     counts = word_counts(positives, split_words).orderBy(F.desc("times"), "word")
     common_words = tuple(row["word"] for row in counts.take(_COMMON_WORDS))
     positive = _sample_features(positives, common_words, max_examples)
-    unlabelled = _sample_features(bounded_sample(documents, max_examples), common_words, max_examples)
+    others = bounded_sample(documents, max_examples)
+    unlabelled = _sample_features(others, common_words, max_examples)
     if not len(positive) or not len(unlabelled):
         flat = np.ones(len(FEATURES))
         return QualityModel((), flat, flat, np.zeros(2 * len(FEATURES) + 1), 0.5)

@@ -115,7 +115,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     grown = assign_shards(records, regular_tree(N_SHARDS + 1))
     placed = assign_shards(grown.withColumnRenamed("shard", "grown_shard"), regular_tree(N_SHARDS))
     return assign_slots(materialize(placed, "placed")).selectExpr(
-        "doc_id", "size", "text_crc32", "'key' AS law", "shard", "slot", "grown_shard", "region", "rack"
+        *records.columns, "'key' AS law", "shard", "slot", "grown_shard", "region", "rack"
     )
 
 

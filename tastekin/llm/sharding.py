@@ -127,7 +127,7 @@ def assign_shards(rows: DataFrame, tree: Tree, key: str = "doc_id") -> DataFrame
 
 
 def assign_slots(rows: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Add each row's ``slot`` in its ``shard``: from 0, without gaps, shuffled by a hash of ``key``.
+    """Add each row's ``slot`` in its ``shard``: from 0, without gaps, by a hash of its ``key``.
 
     Rows with the same key get neighbouring slots. The rows are sorted in ranges, so no shard has
     to fit one task, and only the first position of each shard is broadcast.

@@ -24,7 +24,7 @@ _MAX_LINK_SHARE = 0.6
 
 _SUBTREE = pa.struct({"subtree": pa.int64(), "in_article": pa.bool_()})
 _OUTLINE = pa.struct({"story": pa.binary(), "subtrees": pa.list_(_SUBTREE)})
-_OUTLINE_TYPE = "struct<story: binary, subtrees: array<struct<subtree: bigint, in_article: boolean>>>"
+_OUTLINE_TYPE = "story binary, subtrees array<struct<subtree: bigint, in_article: boolean>>"
 
 
 def _host() -> Column:
