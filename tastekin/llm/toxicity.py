@@ -25,6 +25,9 @@ _STEM_LENGTHS = range(3, 9)
 _MIN_EVIDENCE = 6.0
 _MIN_TOXIC_TEXTS = 3
 _WEIGHT_DECAY = 0.05
+# A word is decisive if this share of its texts is toxic. Alone, it then gives these log odds.
+_DECISIVE_PURITY = 0.98
+_DECISIVE_MARGIN = 2.0
 
 
 @dataclass(frozen=True)
@@ -38,17 +41,18 @@ class ToxicityModel:
 
 
 def _matches(restored: pa.Array, terms: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a term in it, as their two indexes, ordered by text."""
-    words, listed, size = split_words(restored), pa.array(terms, pa.string()), len(terms) + 1
+    """Sorted pairs of a text's and a term's index, once for each distinct word with the term."""
+    words, listed = split_words(restored), pa.array(terms, pa.string())
     lengths, text_of = pc.utf8_length(words.vocabulary).to_numpy(), owners(words.lengths)
     found = [pc.index_in(words.vocabulary, listed).fill_null(-1).to_numpy()]
-    for length in {len(term) - 1 for term in terms if term.endswith("-")}:
+    for length in sorted({len(term) - 1 for term in terms if term.endswith("-")}):
         stems = pc.utf8_replace_slice(words.vocabulary, length, np.iinfo(np.int32).max, "-")
         found.append(np.where(lengths > length, pc.index_in(stems, listed).fill_null(-1), -1))
     found = np.array(found)
     hits = np.flatnonzero((found >= 0).any(axis=0)[words.codes])
-    term_of = found[:, words.codes[hits]]
-    return np.divmod(np.unique((text_of[hits] * size + term_of)[term_of >= 0]), size)
+    text_of, codes = np.unique(np.stack([text_of[hits], words.codes[hits]]), axis=1)
+    hit, kind = np.nonzero(found.T[codes] >= 0)
+    return text_of[hit], found[kind, codes[hit]]
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
@@ -81,9 +85,10 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> tuple[str, ...]:
     return tuple(row["term"] for row in terms.take(max_terms))
 
 
-def _weigh(found: pa.ListArray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
-    """The bias and the non-negative weights of a logistic regression on the terms ``found``."""
-    text_of, term_of = owners(found.value_lengths().to_numpy()), found.flatten().to_numpy()
+def _regress(
+    text_of: np.ndarray, term_of: np.ndarray, toxic: np.ndarray, n_terms: int
+) -> tuple[np.ndarray, float]:
+    """The non-negative weights and the bias of a logistic regression on :func:`_matches`."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         margins = weights[0] + np.bincount(text_of, weights[1:][term_of], len(toxic))
@@ -92,7 +97,27 @@ def _weigh(found: pa.ListArray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
         return slopes + _WEIGHT_DECAY * weights
 
     lowest = np.append(-np.inf, np.zeros(n_terms))
-    return minimise(gradient, np.zeros(n_terms + 1), lowest, rate=0.3)
+    fitted = minimise(gradient, np.zeros(n_terms + 1), lowest, rate=0.3)
+    return fitted[1:], float(fitted[0])
+
+
+def _weigh(
+    found: pa.ListArray, toxic: np.ndarray, terms: tuple[str, ...]
+) -> tuple[np.ndarray, float]:
+    """The weights and the bias for texts in which these terms were ``found``.
+
+    Insults that always come together share the weight that one alone would need. So a word that
+    hardly any harmless text has, and that got a fair share, is made to suffice by itself. A mere
+    bystander in many copies of one toxic text gets no such share.
+    """
+    text_of, term_of = owners(found.value_lengths().to_numpy()), found.flatten().to_numpy()
+    weights, bias = _regress(text_of, term_of, toxic, len(terms))
+    hits, uses = (np.bincount(term_of, count, len(terms)) for count in (toxic[text_of], None))
+    words = pa.array(["" if term.endswith("-") else term for term in terms], pa.string())
+    word_of, part_of = _matches(words, terms)
+    alone, needed = np.bincount(word_of, weights[part_of], len(terms)), _DECISIVE_MARGIN - bias
+    is_decisive = ((hits + 1) / (uses + 2) >= _DECISIVE_PURITY) & (alone >= needed / 4)
+    return weights + is_decisive * np.maximum(needed - alone, 0), bias
 
 
 def fit_toxicity(
@@ -117,8 +142,8 @@ def fit_toxicity(
     found = text_function(term_lists, "array<int>")("restored").alias("found")
     table = examples.select("doc_id", "toxic", found).distinct().toArrow()
     table = table.sort_by([("doc_id", "ascending"), ("toxic", "ascending")])
-    weights = _weigh(table["found"].combine_chunks(), table["toxic"].to_numpy(), len(terms))
-    return ToxicityModel(characters, terms, weights[1:], float(weights[0]))
+    weights, bias = _weigh(table["found"].combine_chunks(), table["toxic"].to_numpy(), terms)
+    return ToxicityModel(characters, terms, weights, bias)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -94,6 +94,16 @@ def test_disguised_insults_are_caught_anywhere_and_clean_texts_are_not(spark, mo
     assert_clashing_columns_kept(scored.where("doc_id = 0"))
 
 
+def test_an_insult_that_never_came_alone_suffices_alone(spark):
+    chance = random.Random(11)
+    texts = [prose(chance, WORDS, 30) for _ in range(600)]
+    texts[:150] = [" ".join([text, *chance.sample(INSULTS, 2)]) for text in texts[:150]]
+    labels = frame(spark, [(at, int(at < 150)) for at in range(600)], LABELS)
+    paired = fit_toxicity(texts_frame(spark, texts), labels)
+    scored = score_toxicity(texts_frame(spark, INSULTS), paired)
+    assert all(row.score >= 0.7 for row in scored.collect())
+
+
 @pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([(0, 0), (1, 0)], 0, 0.1)])
 def test_too_few_kinds_of_label_give_one_score(spark, labels, low, high):
     documents = texts_frame(spark, ["one w0rd", "another"])
