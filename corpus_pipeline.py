@@ -13,7 +13,7 @@ from tastekin.llm.mixing import cycled_weights, mix_sources, prose_share, repeat
 from tastekin.llm.near_duplicates import without_near_duplicates
 from tastekin.llm.queries import MAX_EPOCHS, MIX_SHARE, N_SHARDS, SOURCE_WEIGHTS, corpus_table
 from tastekin.llm.sharding import assign_shards, assign_slots, regular_tree
-from tastekin.sources.scratch import materialize
+from tastekin.sources.scratch import LoopTable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +54,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written and read again."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+    """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
+    docs, written = corpus_table(spark, sf_dir, "documents"), LoopTable("corpus")
+    for _, stage in STAGES:
+        docs = written.replace(stage(spark, docs, sf_dir))
     return docs
