@@ -28,10 +28,13 @@ _SAME_WITHIN = 1e-12
 
 
 def _coordinates(ids: pa.Array, biases: pa.Array, vectors: pa.Array) -> np.ndarray:
-    """What cells are cut by, each scaled by its effect on a score, and the id for equal vectors."""
+    """What cells are cut by. The id comes last, and only serves to cut equal vectors.
+
+    A cut by length or bias tightens a bound by itself, one by a component only with all the others.
+    """
     matrix = as_matrix(vectors)
     lengths = np.linalg.norm(matrix, axis=1)
-    return np.column_stack([matrix / math.sqrt(matrix.shape[1]), lengths, biases, ids])
+    return np.column_stack([matrix / matrix.shape[1], lengths, biases, ids])
 
 
 def _grow(points: np.ndarray, leaf_size: float) -> np.ndarray:
