@@ -1,11 +1,12 @@
 """One HTML page as blocks of text, and the hashed element subtrees that hold them."""
 
 import re
-from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from collections import defaultdict
+from dataclasses import dataclass
+from html import unescape
+from typing import NamedTuple
 
-from xxhash import xxh64
+from xxhash import xxh64, xxh64_intdigest
 
 # Element names by what the HTML standard says of them.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -14,9 +15,9 @@ _INLINE = set(
     "samp small span strike strong sub sup time tt u var wbr".split()
 )
 _NOT_SHOWN = set(
-    "audio button canvas datalist iframe input noscript object script select style svg template "
-    "textarea title video".split()
+    "audio button canvas datalist iframe input noscript object select svg template video".split()
 )
+_WITHIN_BLOCK = _INLINE | _NOT_SHOWN
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # The elements that a start tag ends if they were left open.
 _ENDS = {
@@ -39,13 +40,24 @@ _AROUND_WORDS = set(
     "cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup "
     "promo related replies share sidebar social sponsor sponsored subscribe widget".split()
 )
-# A class that starts like this describes a layout or a topic, not the element that bears it.
+# A class with such a word describes a layout or a topic, not the element that bears it.
 _QUALIFIERS = set("category has no tag with without".split())
+
+# A comment, an element whose content is not markup, a tag, or a declaration. Each may be cut off.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style|textarea|title)(?=[\s/>]).*?(?:</\1[^>]*+>?|\Z)
+           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?
+           | [!?/][^>]*+>? )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_TELLING_ATTRIBUTE = re.compile("class|id|role|style|hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 
 
-@dataclass(frozen=True)
-class Block:
+class Block(NamedTuple):
     """A run of text between two block boundaries."""
 
     text: str
@@ -54,8 +66,7 @@ class Block:
     link_share: float
 
 
-@dataclass(frozen=True)
-class Subtree:
+class Subtree(NamedTuple):
     """An element with text. Equal digests mean equal tags and texts under equal ancestor tags."""
 
     digest: int
@@ -66,92 +77,93 @@ class Subtree:
 @dataclass
 class _Element:
     tag: str
-    path: int = 0
-    first_block: int = 0
+    path: int
+    first_block: int
+    content: xxh64
     hidden: bool = False
     in_article: bool = False
     in_header: bool = False
     around: bool = False
-    content: xxh64 = field(default_factory=xxh64)
-
 
-def _name_words(attributes: dict) -> set[str]:
-    names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split()
-    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)
-    return {word for words in split if _QUALIFIERS.isdisjoint(words) for word in words}
-
-
-class Page(HTMLParser):
+    def heed(self, written: str) -> None:
+        """Take in what the element's attributes say about it."""
+        given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+        role, words = given.get("role"), set()
+        if self.tag not in ("html", "body", "main"):
+            for name in f"{given.get('class', '')} {given.get('id', '')}".split():
+                parts = {word.lower() for word in _NAME_WORD.findall(name)}
+                words |= parts if _QUALIFIERS.isdisjoint(parts) else set()
+        around = role in _AROUND_ROLES or not _AROUND_WORDS.isdisjoint(words)
+        style = given.get("style", "").replace(" ", "").lower()
+        self.hidden |= "hidden" in given or "display:none" in style
+        self.hidden |= around and self.tag in _INLINE
+        self.in_article |= role in ("article", "main")
+        self.in_header |= "header" in words
+        self.around = role != "main" and (self.around or around)
+
+
+class Page:
     """The ``blocks`` and ``subtrees`` of a page. Broken markup is read as far as it makes sense."""
 
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "textarea", "title")
-
     def __init__(self, html: str):
-        super().__init__()
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
-        self._open, self._n_open = [_Element("")], Counter()
+        self._open, self._n_open = [_Element("", 0, 0, xxh64())], defaultdict(int)
         self._pieces: list[str] = []
         self._linked = 0
-        self.feed(html)
-        if not re.match("<[A-Za-z/!]", self.rawdata):
-            self.close()
+        parts = _MARKUP.split(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html))
+        self._text(parts[0])
+        for is_end, tag, attributes, text in zip(*(parts[at::5] for at in range(2, 6))):
+            if tag and not is_end:
+                self._start(tag.lower(), attributes)
+            if tag and (is_end or attributes.endswith("/")):
+                self._end(tag.lower())
+            if text:
+                self._text(text)
         self._end_block()
         while len(self._open) > 1:
             self._pop()
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers take ``<![...>`` for a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(i, report)
-
-    def handle_starttag(self, tag: str, attrs: list) -> None:
-        if self._is_boundary(tag):
+    def _start(self, tag: str, attributes: str) -> None:
+        if tag not in _WITHIN_BLOCK and not self._open[-1].hidden:
             self._end_block()
-            while tag not in _VOID and self._ends_before(tag):
+            ended = _ENDS.get(tag, ())
+            while tag not in _VOID and (self._n_open["p"] or self._open[-1].tag in ended):
                 self._pop()
-        if tag not in _VOID:
-            self._open.append(self._child(tag, dict(attrs)))
-            self._n_open[tag] += 1
+        if tag in _VOID:
+            return
+        parent = self._open[-1]
+        element = _Element(
+            tag,
+            xxh64_intdigest(tag.encode(), parent.path),
+            len(self.blocks),
+            xxh64(),
+            parent.hidden or tag in _NOT_SHOWN,
+            parent.in_article or tag in ("article", "main"),
+            parent.in_header or tag == "header",
+            tag in _AROUND_ELEMENTS or (parent.around and tag != "main"),
+        )
+        if attributes and _TELLING_ATTRIBUTE.search(attributes):
+            element.heed(attributes)
+        self._open.append(element)
+        self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
-        if self._is_boundary(tag):
+    def _end(self, tag: str) -> None:
+        if tag not in _WITHIN_BLOCK and not self._open[-1].hidden:
             self._end_block()
         if self._n_open[tag]:
             while self._pop() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, text: str) -> None:
         if not self._open[-1].hidden:
-            self._pieces.append(data)
-            self._linked += len(data.strip()) if self._n_open["a"] else 0
-
-    def _is_boundary(self, tag: str) -> bool:
-        return tag not in _INLINE and tag not in _NOT_SHOWN and not self._open[-1].hidden
-
-    def _ends_before(self, tag: str) -> bool:
-        """Whether the innermost element was left open and cannot hold this block element."""
-        return self._n_open["p"] > 0 or self._open[-1].tag in _ENDS.get(tag, ())
-
-    def _child(self, tag: str, attributes: dict) -> _Element:
-        parent, role = self._open[-1], attributes.get("role")
-        is_article = tag in ("article", "main") or role in ("article", "main")
-        is_named = attributes and tag not in ("html", "body", "main")
-        words = _name_words(attributes) if is_named else ()
-        around = tag in _AROUND_ELEMENTS or role in _AROUND_ROLES
-        around = around or not _AROUND_WORDS.isdisjoint(words)
-        style = (attributes.get("style") or "").replace(" ", "").lower()
-        hidden = tag in _NOT_SHOWN or "hidden" in attributes or "display:none" in style
-        return _Element(
-            tag,
-            path=xxh64(tag.encode(), parent.path).intdigest(),
-            first_block=len(self.blocks),
-            hidden=parent.hidden or hidden or (around and tag in _INLINE),
-            in_article=parent.in_article or is_article,
-            in_header=parent.in_header or tag == "header" or "header" in words,
-            around=around or (parent.around and tag != "main" and role != "main"),
-        )
+            self._pieces.append(unescape(text))
+            if self._n_open["a"]:
+                self._linked += len(self._pieces[-1].strip())
 
     def _end_block(self) -> None:
+        if not self._pieces:
+            return
         text, element = " ".join("".join(self._pieces).split()), self._open[-1]
         if text:
             is_title = element.in_header and element.in_article
@@ -164,8 +176,12 @@ class Page(HTMLParser):
     def _pop(self) -> str:
         element = self._open.pop()
         self._n_open[element.tag] -= 1
-        if element.first_block < len(self.blocks):
+        n_blocks = len(self.blocks) - element.first_block
+        if n_blocks > 1:
             self._add_subtree(element.content, element, element.first_block)
+        elif n_blocks:
+            # An element around a single block recurs just when that block does.
+            self._open[-1].content.update(element.content.digest())
         return element.tag
 
     def _add_subtree(self, content: xxh64, element: _Element, first_block: int) -> None:
