@@ -5,8 +5,8 @@ passage that holds t of a window's n shingles must hold one of any n - t + 1 of
 many take part in the join: those that are rarest in the corpus. A match must then leave room for
 the window in the document, and is verified word by word. Hashes only ever propose candidates.
 
-The corpus is read twice and never shuffled. A Bloom filter of bounded size keeps nearly all of its
-shingles inside their task; a benchmark too large for it only lets more of them through.
+The search reads the corpus twice and never shuffles it. A Bloom filter of bounded size keeps nearly
+all shingles inside their task; a benchmark too large for it only lets more of them through.
 """
 
 import string
@@ -27,6 +27,7 @@ from tastekin.llm.words import (
     owners,
     places,
     split_words,
+    text_function,
 )
 from tastekin.sources.scratch import materialize
 
@@ -243,11 +244,12 @@ def benchmark_overlap(
         .groupBy("document")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
-    sized = documents.select(identity(), F.regexp_count(text_column(), F.lit(_WORD)).alias("size"))
+    size = text_function(lambda texts: pa.array(split_words(texts, _SEPARATORS).lengths), "bigint")
+    sized = documents.select(identity(), size(text_column()).alias("n_words"))
     hits = _merged_spans(occurrences).join(items, "document")
     return sized.join(hits, "document", "left").select(
         F.col("document.id").alias("doc_id"),
-        F.col("size").cast("bigint").alias("n_words"),
+        "n_words",
         F.zeroifnull("n_hit").alias("n_hit"),
         F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
