@@ -171,6 +171,7 @@ def backoff_scores(
     unseen, it is ``backoff`` times the score with one word less of history. ``log_score`` sums the
     decimal logarithms. Words end at ASCII characters other than letters and digits, and A to Z are
     lower-cased. A null text or one without words has ``log_score`` 0 and a null ``perplexity``.
+    Long texts are scored whole, other columns are ignored, and no rows give no rows.
     """
     blocks = _blocks(documents, corpus is None, True, block_bytes)
     if corpus is not None:

@@ -233,7 +233,9 @@ def benchmark_overlap(
 
     ``spans`` are the covered words as ``start, end`` from 0, end excluded, and ``n_hit`` is their
     number. ``item_ids`` are distinct and sorted as strings. Null and blank texts have no words,
-    on either side. An item with a null id hits words but is not listed.
+    on either side. An item with a null id hits words but is not listed. Long texts are searched
+    whole, repeated items count once, repeated documents are each reported, and other columns are
+    ignored. No documents give no rows, and no items no hits.
     """
     windows = materialize(_windows(benchmark, window_words), "windows")
     occurrences = _occurrences(documents, windows, shingle_words, min_containment)

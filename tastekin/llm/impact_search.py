@@ -124,7 +124,8 @@ def top_inner_products(
     Vectors are arrays of integers, and the score is their exact inner product, held at the limits
     of a bigint. Ties go to the smaller id, and a query with fewer than k candidates gets all. Rows
     with a null id, vector or component take no part, repeated rows count once, and short vectors
-    are filled with zeros. A block has about ``block_components`` numbers on either side.
+    are filled with zeros. Other columns are ignored, and an empty side gives no rows. A block has
+    about ``block_components`` numbers on either side, so longer vectors make smaller blocks.
     """
     spark = vectors.sparkSession
     vectors, n_vectors, vector_width = _usable(vectors, "vec_id")

@@ -119,7 +119,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. Ties, as for a script never seen, go to the language with the most text,
-    and their score is one over the number of languages that tie.
+    and their score is one over the number of languages that tie. Repeated rows get the same
+    verdict. Other columns are kept unless named like a result, and no rows give no rows.
     """
     tables = {}
     orders = pc.unique(model.features["order"]).to_pylist()

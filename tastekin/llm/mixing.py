@@ -106,7 +106,8 @@ def mix_sources(
 
     A null source is a source of its own. A null size is 0, and a source of size 0 gets no copies.
     Documents whose quality is null, NaN or not positive are chosen last. Rows that repeat an id
-    with the same quality are taken or left together, like one document.
+    with the same quality are taken or left together, like one document. A long document is taken
+    whole or not at all. Other columns are kept unless named like a result; no rows give no rows.
     """
     quality = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
     keyed = packed(

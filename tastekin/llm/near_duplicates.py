@@ -101,7 +101,8 @@ def near_duplicate_groups(
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits, and a group
     is named by the smallest id that its links reach. Null and blank texts have fingerprint 0 and
-    are linked like any other. A null id is reported, but never names a group.
+    are linked like any other. A null id is reported, but never names a group. Long texts are hashed
+    whole, repeated rows are each reported, other columns are ignored, and no rows give no rows.
     """
     grouped = _grouped(documents, shingle_words, max_distance)
     names = grouped.groupBy("label").agg(F.min("document.id").alias("component_id"))

@@ -212,7 +212,11 @@ def fit_quality(
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Add a ``score`` from 0 to 1 that depends on the whole text alone. Without words it is 0."""
+    """Add a ``score`` from 0 to 1 that depends on the whole text alone.
+
+    A null text or one without words scores 0, and equal texts score the same. Other columns are
+    kept, except an earlier ``score``, and no rows give no rows.
+    """
 
     def score(texts: pa.Array) -> pa.Array:
         features = text_features(texts, model.common_words)

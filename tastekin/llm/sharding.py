@@ -114,7 +114,9 @@ def _check(tree: Tree) -> None:
 def assign_shards(rows: DataFrame, tree: Tree, key: str = "doc_id") -> DataFrame:
     """Add ``region, rack, shard``, which depend only on the row's ``key`` and the tree.
 
-    Nothing is shuffled. Rows with the same key, null included, share a shard.
+    Nothing is shuffled. Rows with the same key, null included, share a shard, and a tie in a race
+    goes to the earlier child. Other columns are kept unless named like a result, whatever they
+    hold, and no rows give no rows.
     """
     _check(tree)
     placed = packed(rows, F.xxhash64(F.col(key).cast("string")).alias("key"))

@@ -96,7 +96,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     Character references are decoded, white space within a block becomes one blank, and blocks are
     joined by line feeds. A null or empty page gives an empty text. A page whose address is null or
-    has no host, or whose host has too few pages, is judged by its markup alone.
+    has no host, or whose host has too few pages, is judged by its markup alone. Long pages are read
+    whole, and repeated rows each get their text. Other columns are kept, except an earlier
+    ``text``, and no rows give no rows.
 
     Templates are broadcast if they prove small. Otherwise Spark splits the join of a large host.
     """

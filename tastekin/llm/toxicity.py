@@ -147,9 +147,11 @@ def fit_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add the ``restored`` text and its ``score`` from 0 to 1, which depend on the text alone.
+    """Add the ``restored`` text and its ``score`` from 0 to 1, both from the whole text alone.
 
     A text without any learned term, such as a null or empty one, gets the lowest score there is.
+    Equal texts score the same. Other columns are kept unless named like a result, and no rows give
+    no rows.
     """
     terms, weights, bias = model.terms, model.weights, model.bias
 

@@ -136,10 +136,11 @@ def word_counts(
 
 def character_gram_counts(words: DataFrame, longest: int) -> DataFrame:
     """``group, gram, times``: runs of characters in counted words, with a blank at either end."""
+    # A substring is sought from the start of its word, which a very long word cannot afford.
     return (
-        words.selectExpr("group", "times", "concat(' ', word, ' ') AS padded")
-        .selectExpr("*", f"explode(sequence(1, least(length(padded), {longest}))) AS n")
-        .selectExpr("*", "explode(sequence(1, length(padded) - n + 1)) AS start")
-        .groupBy("group", F.expr("substring(padded, start, n) AS gram"))
+        words.selectExpr("group", "times", "split(concat(' ', word, ' '), '') AS characters")
+        .selectExpr("*", f"explode(sequence(1, least(size(characters), {longest}))) AS n")
+        .selectExpr("*", "explode(sequence(1, size(characters) - n + 1)) AS start")
+        .groupBy("group", F.expr("concat_ws('', slice(characters, start, n)) AS gram"))
         .agg(F.sum("times").alias("times"))
     )

@@ -85,6 +85,35 @@ def test_every_odd_row_gets_a_whole_result(spark, odd_corpus, query):
     assert not result.isna().any().any() and not result.isin(["mine"]).any().any()
 
 
+@pytest.fixture(scope="module")
+def unruly_corpus(small_data, tmp_path_factory):
+    """Repeated rows, rows without an id, rows of nulls, and one endless word to learn from."""
+
+    def spoil(name, table):
+        rows, key = table.to_pylist(), table.column_names[0]
+        if name in ("documents", "labels"):
+            rows = [row for row in rows if row[key] != 1]
+            rows.append({key: 1, "text": "ébo" * 150_000, "lang": "fr", "quality": 1, "toxic": 0})
+        nameless = [{**row, key: None} for row in rows[:2]]
+        return pa.Table.from_pylist([*rows, *rows[:3], *nameless, {}], table.schema)
+
+    return rewritten(small_data, tmp_path_factory.mktemp("unruly"), spoil)
+
+
+@each([*OTHERS, queries.contamination, queries.document_perplexity])
+def test_repeated_and_nameless_rows_each_get_one_result(spark, unruly_corpus, query):
+    table = stored(unruly_corpus, "pages" if query is queries.page_texts else "documents")
+    found = local(query(spark, unruly_corpus))
+    assert sorted(found.iloc[:, 0].fillna(-1)) == sorted(table.iloc[:, 0].fillna(-1))
+
+
+def test_each_stage_takes_unruly_rows_by_itself(spark, unruly_corpus):
+    docs = queries.corpus_table(spark, unruly_corpus, "documents")
+    for _, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, unruly_corpus).select(docs.columns)
+        assert set() < set(rows_of(kept)) <= set(rows_of(docs))
+
+
 @each([*STATEMENTS, *OTHERS, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
