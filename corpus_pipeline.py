@@ -1,7 +1,8 @@
 """From raw documents to sharded training data, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` is the data folder. All but the last return the columns that they were given.
+``sf_dir`` is the data folder. All but the last return the columns that they were given, extra
+ones included. Every stage reads texts whole, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +18,36 @@ from tastekin.sources.scratch import LoopTable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are marked with, and drop texts in none of them."""
+    """Learn the languages that the documents are marked with, and drop texts in none of them.
+
+    Null texts, texts without letters and texts for which languages tie all go. A document with a
+    null ``lang`` is judged like any other, but if all have one, none is recognised.
+    """
     return in_known_language(docs, fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document of smallest id from each group of linked SimHash fingerprints."""
+    """Keep the document of smallest id from each group of linked SimHash fingerprints.
+
+    Null and blank texts form one group, a null id comes last, and a repeated row stays once.
+    """
     return without_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark.
+
+    Null and blank texts stay. Repeated rows stay or go together.
+    """
     return without_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents so that each source has its share of the words."""
+    """Leave out or repeat documents so that each source has its share of the words.
+
+    A null source is a source of its own, and a null text has no words. Repeated rows are taken
+    equally often.
+    """
     rows = docs.select("doc_id", "source", "text", F.struct("*").alias("kept"))
     weights = cycled_weights(docs, SOURCE_WEIGHTS)
     mixed = mix_sources(rows, weights, word_count(), prose_share(), MIX_SHARE, MAX_EPOCHS)
@@ -40,7 +55,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def place_on_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row of the mix its region, rack, shard and slot."""
+    """Give every row of the mix its region, rack, shard and slot.
+
+    These replace columns of the same names. Rows with the same id, null included, share a shard
+    and get a slot each.
+    """
     return assign_slots(assign_shards(docs, regular_tree(N_SHARDS)))
 
 
