@@ -18,9 +18,8 @@ from tastekin.operators.capacity import (
     hosting_costs,
     memory_per_user,
 )
-from tastekin.operators.census import Census
+from tastekin.operators.census import vectors_and_census
 from tastekin.operators.cleaning import valid_ratings
-from tastekin.operators.deviations import taste_vectors
 from tastekin.operators.neighbour_evaluation import (
     errors_by_k,
     neighbourhood_report,
@@ -105,8 +104,9 @@ def evaluate_sparse_neighbourhoods(
     ks: Sequence[int] = (100, LARGE_K),
 ) -> DataFrame:
     """Report the test error when neighbours who rated a movie at their own mean have no vote."""
-    vectors = taste_vectors(_valid(spark, train))
-    return write_summary(errors_by_k(vectors, _valid(spark, test), ks, sparse_rules=True), report)
+    asked = _valid(spark, test)
+    vectors, census = vectors_and_census(_valid(spark, train), asked)
+    return write_summary(errors_by_k(vectors, asked, ks, sparse_rules=True, census=census), report)
 
 
 def evaluate_delivery(
@@ -119,12 +119,11 @@ def evaluate_delivery(
     """
     parsed = parse_delivery(spark, files, lines)
     test = with_role(parsed, "test")
-    vectors, _ = together(
+    (vectors, census), _ = together(
         spark,
-        lambda: taste_vectors(with_role(parsed, "train"), recency=ImportedRatings.KEYS),
+        lambda: vectors_and_census(with_role(parsed, "train"), test, recency=ImportedRatings.KEYS),
         lambda: set_bad_lines_aside(parsed, output),
     )
-    census = Census.of(vectors, test)
     result = errors_by_k(vectors, test, [k], sparse_rules=True, census=census).select(
         "k",
         vectors.agg(F.count("*")).scalar().alias("n_train"),

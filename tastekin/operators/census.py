@@ -5,7 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastekin.concurrency import together
 from tastekin.operators.cleaning import PAIR
+from tastekin.operators.deviations import taste_vectors
 from tastekin.operators.hubs import find_hubs
 from tastekin.operators.tiling import WORKLOAD, Workload
 from tastekin.settings import HOT_KEY_ROWS
@@ -43,3 +45,14 @@ class Census(NamedTuple):
         )
         has_hits = most_raters > HOT_KEY_ROWS.of(vectors.sparkSession)
         return cls(*users, find_hubs(vectors, "item_id") if has_hits else (), Workload.of(work))
+
+
+def vectors_and_census(
+    ratings: DataFrame, questions: DataFrame | None = None, **options
+) -> tuple[DataFrame, Census]:
+    """The :func:`taste_vectors` of valid ratings, and a census that is taken meanwhile.
+
+    It counts a repeated rating each time, which only overstates the work.
+    """
+    steps = lambda: taste_vectors(ratings, **options), lambda: Census.of(ratings, questions)
+    return tuple(together(ratings.sparkSession, *steps))

@@ -120,6 +120,6 @@ def search(
     return found.toDF("user_id", "neighbour_id", "rank", "similarity")
 
 
-def nearest_neighbours(vectors: DataFrame, k: int) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, k: int, census: Census | None = None) -> DataFrame:
     """``user_id, neighbour_id, rank, similarity`` for every user."""
-    return search(vectors, vectors, k, Census.of(vectors))
+    return search(vectors, vectors, k, census or Census.of(vectors))

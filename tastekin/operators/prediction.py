@@ -66,9 +66,12 @@ def predict_from_votes(rows: DataFrame, votes: DataFrame, means: DataFrame) -> D
     )
 
 
-def predict_with_neighbours(vectors: DataFrame, rows: DataFrame, k: int) -> DataFrame:
+def predict_with_neighbours(
+    vectors: DataFrame, rows: DataFrame, k: int, census: Census | None = None
+) -> DataFrame:
     """Predict from the user's ``k`` nearest neighbours; ``n_support`` of them rated the movie."""
-    votes = neighbour_votes(vectors, rated_pairs(rows), k, census=Census.of(vectors, rows))
+    census = census or Census.of(vectors, rows)
+    votes = neighbour_votes(vectors, rated_pairs(rows), k, census=census)
     return predict_from_votes(rows, votes, vector_means(vectors))
 
 

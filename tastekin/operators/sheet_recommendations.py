@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastekin.concurrency import together
 from tastekin.functions.ratings import Damping, rounded
 from tastekin.operators.baseline import BaselineModel
+from tastekin.operators.census import Census
 from tastekin.operators.cleaning import PAIR, valid_ratings
 from tastekin.operators.deviations import taste_vectors, vector_means
 from tastekin.operators.joins import lookup, union_all, with_every_label
@@ -78,7 +80,13 @@ def neighbour_lists(
     n: int = LIST_LENGTH,
 ) -> DataFrame:
     """Each owner's best ``n`` per neighbourhood size. Only the owners' neighbours are searched."""
-    scored = predict_for_each_k(_pooled_vectors(ratings, sheets), sheet_candidates(sheets), ks)
+    vectors, candidates, census = together(
+        ratings.sparkSession,
+        lambda: _pooled_vectors(ratings, sheets),
+        lambda: materialize(sheet_candidates(sheets), "candidates"),
+        lambda: Census.of(pooled_ratings(ratings, sheets), sheets),
+    )
+    scored = predict_for_each_k(vectors, candidates, ks, census=census)
     return movies_per_user(n).select(scored, "k").select("k", *LIST_COLUMNS)
 
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastekin.concurrency import together
 from tastekin.operators.cleaning import PAIR
 from tastekin.operators.deviations import NORM
 from tastekin.operators.grouping import Attach, per_group
@@ -14,6 +15,7 @@ from tastekin.operators.joins import lookup
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.ranking import top_per_group
 from tastekin.operators.strips import Strip, best_per_group, round_scores
+from tastekin.operators.tiling import WORKLOAD, Workload
 from tastekin.sources.scratch import materialize
 
 BYTES_PER_SIMILARITY = 8
@@ -45,16 +47,25 @@ def rated_sets(ratings: DataFrame) -> DataFrame:
 
 
 def user_overlap(
-    entries: DataFrame, *columns: str, pair_rule: np.ufunc = np.not_equal
+    entries: DataFrame,
+    *columns: str,
+    pair_rule: np.ufunc = np.not_equal,
+    work: Workload | None = None,
 ) -> Overlap:
     """Users against users through the movies they share, carrying some SQL ``columns``."""
     subjects = entries.selectExpr("user_id AS subject", "item_id AS link", *columns)
-    return Overlap(subjects, subjects.withColumnRenamed("subject", "partner"), pair_rule)
+    return Overlap(subjects, subjects.withColumnRenamed("subject", "partner"), pair_rule, work)
 
 
-def cosine_pairs(vectors: DataFrame) -> DataFrame:
+def pairing_work(ratings: DataFrame) -> Workload:
+    """The work of pairing all raters of each movie. Repeated ratings only overstate it."""
+    sizes = ratings.groupBy("item_id").agg(F.count("*").alias("length"))
+    return Workload.of(sizes.selectExpr("*", "length AS n_subjects").selectExpr(*WORKLOAD).first())
+
+
+def cosine_pairs(vectors: DataFrame, work: Workload | None = None) -> DataFrame:
     """Adjusted cosine of all users ``user_a < user_b`` who rated a common movie."""
-    return user_overlap(vectors, "unit_deviation AS weight", pair_rule=np.less).reduce(
+    return user_overlap(vectors, "unit_deviation AS weight", pair_rule=np.less, work=work).reduce(
         lambda strip: [*strip.ids(), strip.n_common, cosine(strip)],
         "user_a bigint, user_b bigint, n_common bigint, similarity double",
     )
@@ -62,7 +73,9 @@ def cosine_pairs(vectors: DataFrame) -> DataFrame:
 
 def jaccard_pairs(ratings: DataFrame) -> DataFrame:
     """Jaccard similarity of all users ``user_a < user_b`` whose sets of movies overlap."""
-    overlaps = user_overlap(rated_sets(ratings), "set_size", pair_rule=np.less).reduce(
+    steps = partial(rated_sets, ratings), partial(pairing_work, ratings)
+    sets, work = together(ratings.sparkSession, *steps)
+    overlaps = user_overlap(sets, "set_size", pair_rule=np.less, work=work).reduce(
         lambda strip: [*strip.ids(), strip.n_common, _n_union(strip)],
         "user_a bigint, user_b bigint, n_common bigint, n_union bigint",
     )

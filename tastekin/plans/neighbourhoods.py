@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastekin.concurrency import together
 from tastekin.jobs import reports, training
 from tastekin.operators import neighbour_evaluation as evaluation
 from tastekin.operators import prediction, similarity
+from tastekin.operators.census import vectors_and_census
 from tastekin.operators.neighbours import DEFAULT_K, LARGE_K, nearest_neighbours
 from tastekin.plans.inputs import (
     destination,
@@ -24,7 +26,12 @@ def _vectors_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def cosine_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adjusted cosine of every two users who share a training movie."""
-    return similarity.cosine_pairs(training_vectors(spark, data_dir))
+    vectors, work = together(
+        spark,
+        lambda: training_vectors(spark, data_dir),
+        lambda: similarity.pairing_work(training_set(spark, data_dir)),
+    )
+    return similarity.cosine_pairs(vectors, work)
 
 
 def jaccard_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +51,8 @@ def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_neighbours(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each user's 200 nearest neighbours, and return the stored table."""
-    neighbours = nearest_neighbours(training_vectors(spark, data_dir), LARGE_K)
-    return write_table(neighbours, destination(spark, output))
+    vectors, census = vectors_and_census(training_set(spark, data_dir))
+    return write_table(nearest_neighbours(vectors, LARGE_K, census), destination(spark, output))
 
 
 def predict_cosine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +69,10 @@ def predict_jaccard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each test rating as predicted by the user's 30 nearest neighbours."""
-    predicted = prediction.predict_with_neighbours(*_vectors_and_test(spark, data_dir), DEFAULT_K)
-    return predicted.drop("n_support")
+    train, test = split(spark, data_dir)
+    vectors, census = vectors_and_census(train, test)
+    predicted = prediction.predict_with_neighbours(vectors, test, DEFAULT_K, census)
+    return predicted.drop("rated_at", "n_support")
 
 
 def predict_nearest_raters(spark: SparkSession, data_dir: str) -> DataFrame:
