@@ -125,12 +125,13 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` marks ``toxic`` or not.
 
-    Null labels are ignored. With labels of one kind only, every text gets the same score, near
-    that label; without any it gets 0.5.
+    The character model needs no labels and is counted over all documents. Null labels are ignored.
+    With labels of one kind only, every text gets the same score, near that label; without any it
+    gets 0.5.
     """
     marked = labels.selectExpr("doc_id", "cast(toxic AS boolean)").dropna().distinct()
-    sample = materialize(sampled_texts(documents, marked, max_examples), "labelled-texts")
-    characters = fit_characters(sample)
+    sample = sampled_texts(documents, marked, max_examples)
+    characters = fit_characters(documents)
     restored = restored_text(documents.sparkSession, text_column(), characters).alias("restored")
     examples = materialize(sample.select("doc_id", "toxic", restored), "restored-texts")
     terms = _telling_terms(examples, max_terms)

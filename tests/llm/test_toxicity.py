@@ -94,6 +94,13 @@ def test_disguised_insults_are_caught_anywhere_and_clean_texts_are_not(spark, mo
     assert_clashing_columns_kept(scored.where("doc_id = 0"))
 
 
+def test_words_that_only_unlabelled_texts_have_are_restored(spark):
+    documents = texts_frame(spark, ["good letter", "you slob", *["quixotic jellyfish"] * 20])
+    fitted = fit_toxicity(documents, frame(spark, [(0, 0), (1, 1)], LABELS))
+    scored = score_toxicity(texts_frame(spark, ["qu1x0t1c j3llyf1shhh"]), fitted)
+    assert scored.first().restored == "quixotic jellyfish"
+
+
 def test_an_insult_that_never_came_alone_suffices_alone(spark):
     chance = random.Random(11)
     texts = [prose(chance, WORDS, 30) for _ in range(600)]
