@@ -3,6 +3,9 @@
 A word that some language knows is scored by its log frequency in each language. Any other word is
 scored by the mean over its longest runs of characters that some language knows (Jauhiainen et al.
 2016). The frequencies are counted in Spark, and documents are scored where they lie.
+
+Some language always scores best, even for a text in none of them. Such a text gives itself away by
+having far fewer of that language's words than its own texts have.
 """
 
 from dataclasses import dataclass
@@ -10,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastekin.llm.documents import bounded_sample, packed, text_column, unpacked
@@ -31,6 +34,8 @@ _WHOLE_WORD = 0
 _NOT_LETTERS = bytes(byte for byte in range(128) if not chr(byte).isalpha())
 # What a language lacks counts as this share of the least frequency that is kept.
 _UNSEEN_SHARE = 0.2
+# Every text is credited with this many familiar words, so that a few rare ones prove nothing.
+_CREDITED_WORDS = 10
 
 
 @dataclass(frozen=True)
@@ -39,10 +44,12 @@ class LanguageModel:
 
     ``order`` is the length of a run of characters, or 0 for a word. ``evidence`` lists ``language,
     gain`` for the languages that know the feature: its log frequency over that of the unseen.
+    ``coverage`` is the share of a new text's words that its language can be expected to know.
     """
 
     languages: tuple[str, ...]
     features: pa.Table
+    coverage: tuple[float, ...]
 
 
 def _letter_words(texts: pa.Array) -> Words:
@@ -77,12 +84,14 @@ def fit_languages(
     totals = counts.groupBy("group", "order").agg(F.sum("times").alias("total"))
     entries = counts.join(F.broadcast(totals), ["group", "order"])
     entries = entries.withColumn("frequency", F.col("times") / F.col("total"))
-    features = (
-        entries.where(F.col("frequency") >= _frequency_floor(entries, min_frequency, max_entries))
-        .groupBy("order", "feature")
-        .agg(F.collect_list(evidence).alias("evidence"))
-    )
-    return LanguageModel(tuple(languages), features.toArrow())
+    floor = _frequency_floor(entries, min_frequency, max_entries)
+    kept = entries.where(F.col("frequency") >= floor)
+    features = kept.groupBy("order", "feature").agg(F.collect_list(evidence).alias("evidence"))
+    # Words seen once stand for those never seen (Good 1953).
+    recurring = kept.where(f"order = {_WHOLE_WORD} AND times > 1").groupBy("group")
+    shares = dict(recurring.agg(F.expr("sum(times) / max(total)")).collect())
+    coverage = tuple(shares.get(name, 0.0) for name in languages)
+    return LanguageModel(tuple(languages), features.toArrow(), coverage)
 
 
 def _frequency_floor(entries: DataFrame, floor: float, max_entries: int) -> float:
@@ -92,10 +101,12 @@ def _frequency_floor(entries: DataFrame, floor: float, max_entries: int) -> floa
     return floor
 
 
-def _word_scores(words: pa.Array, tables: dict[int, tuple], n_languages: int) -> np.ndarray:
-    """Each word's gain in each language, from the first of the tables that knows part of it."""
+def _word_scores(
+    words: pa.Array, tables: dict[int, tuple], n_languages: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's gains from the first table that knows part of it, and whether that is all."""
     scores = np.zeros((len(words), n_languages), np.float32)
-    pending = np.arange(len(words))
+    pending, is_whole = np.arange(len(words)), np.zeros(len(words), bool)
     for order, (features, evidence) in tables.items():
         asked, word_of = words.take(pending), pending
         if order != _WHOLE_WORD:
@@ -111,45 +122,69 @@ def _word_scores(words: pa.Array, tables: dict[int, tuple], n_languages: int) ->
         cells = word_of * n_languages + entries.field("language").to_numpy()
         np.add.at(scores.ravel(), cells, gains)
         pending = pending[n_found[pending] == 0]
-    return scores
+        is_whole[word_of] = order == _WHOLE_WORD
+    return scores, is_whole
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its ``score`` from 0 to 1, both from the whole text and nothing else.
+def _familiarity(words: Words, is_familiar: np.ndarray, coverage: np.ndarray) -> np.ndarray:
+    """Per text, its share of familiar words over the share expected; near 1 if few words differ."""
+    text_of, n_texts = owners(words.lengths), len(words.lengths)
+    share = np.bincount(text_of, is_familiar, n_texts) / np.maximum(words.lengths, 1)
+    uses = np.sort(text_of * len(words.vocabulary) + words.codes)
+    variety = np.bincount(text_of, np.diff(uses, prepend=-1) != 0, n_texts)
+    return (share * variety + _CREDITED_WORDS) / (coverage * variety + _CREDITED_WORDS)
 
-    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
-    knows no language. Ties, as for a script never seen, go to the language with the most text,
-    and their score is one over the number of languages that tie. Repeated rows get the same
-    verdict. Other columns are kept unless named like a result, and no rows give no rows.
-    """
+
+def _verdict(spark: SparkSession, model: LanguageModel) -> Column:
+    """``verdict``: the ``lang_pred, score, familiarity`` of the column ``text``."""
     tables = {}
     orders = pc.unique(model.features["order"]).to_pylist()
     for order in sorted(orders, key=lambda order: (order != _WHOLE_WORD, -order)):
         table = model.features.filter(pc.field("order") == order)
         tables[order] = (table["feature"].combine_chunks(), table["evidence"].combine_chunks())
-    shared = documents.sparkSession.sparkContext.broadcast(tables)
-    languages = model.languages
+    shared = spark.sparkContext.broadcast(tables)
+    languages, coverage = model.languages, np.array([*model.coverage, 0])
 
     def identify(texts: pa.Array) -> pa.Array:
         words = _letter_words(texts)
-        scores = _word_scores(words.vocabulary, shared.value, max(len(languages), 1))
+        scores, is_whole = _word_scores(words.vocabulary, shared.value, max(len(languages), 1))
         totals = np.column_stack([words.sums(language) for language in scores.T])
         # The words of a text are far from independent, so evidence grows with their root.
         totals = totals / np.sqrt(np.maximum(words.lengths, 1))[:, None]
         certainty = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
         known = np.array(pc.match_substring_regex(texts, r"\pL")) & bool(languages)
-        best = np.where(known, totals.argmax(axis=1), len(languages))
-        verdict = [pa.array([*languages, UNDETERMINED]).take(best), pa.array(certainty * known)]
-        return pa.StructArray.from_arrays(verdict, ["lang_pred", "score"])
+        best = totals.argmax(axis=1)
+        names = pa.array([*languages, UNDETERMINED]).take(np.where(known, best, len(languages)))
+        gains = scores[words.codes, np.repeat(best, words.lengths)]
+        familiarity = _familiarity(words, is_whole[words.codes] & (gains > 0), coverage[best])
+        verdict = [names, pa.array(certainty * known), pa.array(familiarity)]
+        return pa.StructArray.from_arrays(verdict, ["lang_pred", "score", "familiarity"])
 
-    verdict = text_function(identify, "struct<lang_pred: string, score: double>")(text_column())
-    identified = packed(documents, verdict.alias("verdict")).select("row", "verdict.*")
-    return unpacked(identified, "lang_pred", "score")
+    kind = "struct<lang_pred: string, score: double, familiarity: double>"
+    return text_function(identify, kind)(text_column()).alias("verdict")
+
+
+def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``lang_pred`` and its ``score`` from 0 to 1, both from the whole text and nothing else.
+
+    A text that is null or has no letter is ``und`` with score 0, as is every text if the model
+    knows no language. Ties, as for a script never seen, go to the language with the most text,
+    and their score is one over the number of languages that tie. Repeated rows get the same
+    verdict. Other columns are kept unless named like a result, and no rows give no rows.
+    """
+    identified = packed(documents, _verdict(documents.sparkSession, model))
+    return unpacked(identified.select("row", "verdict.*"), "lang_pred", "score")
 
 
 def in_known_language(
-    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, min_familiarity: float = 0.3
 ) -> DataFrame:
-    """The rows, with all their columns, whose language is identified with over ``min_score``."""
-    identified = identify_languages(documents.select("text", F.struct("*").alias("kept")), model)
-    return identified.where(F.col("score") > min_score).select("kept.*")
+    """The rows, with all their columns, whose language is identified with over ``min_score``.
+
+    A text also goes if that language knows less than ``min_familiarity`` times the share of its
+    words that it usually does: it is gibberish, or in a language that was never learned. Texts of
+    few different words get the benefit of the doubt, and null texts and those without letters go.
+    """
+    identified = packed(documents, _verdict(documents.sparkSession, model))
+    is_known = f"verdict.score > {min_score} AND verdict.familiarity >= {min_familiarity}"
+    return unpacked(identified.where(is_known))

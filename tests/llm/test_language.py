@@ -84,6 +84,17 @@ def test_the_whole_text_decides_and_rejected_rows_go(spark, model):
     assert_clashing_columns_kept(identified)
 
 
+def test_an_unknown_language_in_known_letters_is_rejected(spark, model):
+    chance, unknown = random.Random(14), vocabulary(300, 3, "abdeiklnßöz")
+    foreign = [prose(chance, unknown, 400) for _ in range(5)]
+    too_few_to_tell = [prose(chance, unknown, 5), f"{unknown[0]}ßö " * 400]
+    native = [prose(chance, words, n) for words in WORDS.values() for n in (3, 40, 4000)]
+    documents = texts_frame(spark, foreign + too_few_to_tell + native)
+    assert in_known_language(documents, model, min_familiarity=0).count() == documents.count()
+    kept = rows_of(in_known_language(documents, model))
+    assert [text for _, text in kept] == too_few_to_tell + native
+
+
 def test_a_model_without_examples_knows_nothing(spark):
     model = fit_languages(frame(spark, [(1, "text", None)], LABELLED))
     assert rows_of(identify_languages(texts_frame(spark, ["a"]), model)) == [(0, "a", "und", 0.0)]
