@@ -20,8 +20,9 @@ from tastekin.sources.scratch import LoopTable
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are marked with, and drop texts in none of them.
 
-    Null texts, texts without letters and texts for which languages tie all go. A document with a
-    null ``lang`` is judged like any other, but if all have one, none is recognised.
+    Null texts, texts without letters, texts for which languages tie and texts of mostly unknown
+    words all go. A document with a null ``lang`` is judged like any other, but if all have one,
+    none is recognised.
     """
     return in_known_language(docs, fit_languages(docs))
 
