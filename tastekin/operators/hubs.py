@@ -7,7 +7,7 @@ vectors, and the best of those are found through :mod:`~tastekin.operators.cells
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -45,6 +45,11 @@ def hub_weights(entries: DataFrame, hubs: Sequence[int]) -> DataFrame:
     return materialize(pivoted, "hub-weights")
 
 
+def hit_weights(vectors: DataFrame, hits: Sequence[int], name: str = "unit_deviation") -> DataFrame:
+    """:func:`hub_weights` of the users who rated a hit movie, from a column of their vectors."""
+    return hub_weights(vectors.selectExpr("user_id", "item_id AS link", f"{name} AS weight"), hits)
+
+
 def carrying(entries: DataFrame, weights: DataFrame) -> DataFrame:
     """Give every entry the hub columns of its key."""
     key, *columns = weights.columns
@@ -55,13 +60,20 @@ def carries_hubs(strip: Strip) -> bool:
     return f"{_PREFIX}0" in strip.tile.left
 
 
+def hub_names(columns: Iterable[str]) -> list[str]:
+    return [name for name in columns if name.startswith(_PREFIX)]
+
+
+def hub_products(pairs: Strip | Answers) -> Iterator[np.ndarray]:
+    """For each hub, the product of every pair's weights; NaN unless both have one."""
+    return (pairs.of_subject(name) * pairs.of_partner(name) for name in hub_names(pairs.tile.left))
+
+
 def through_hubs(pairs: Strip | Answers) -> tuple[np.ndarray, np.ndarray]:
     """Per pair, the sum of the products of their hub weights, and how many hubs they share."""
     total, n_shared = 0.0, 0
-    for name in pairs.tile.left:
-        if name.startswith(_PREFIX):
-            product = pairs.of_subject(name) * pairs.of_partner(name)
-            total, n_shared = total + np.nan_to_num(product), n_shared + ~np.isnan(product)
+    for product in hub_products(pairs):
+        total, n_shared = total + np.nan_to_num(product), n_shared + ~np.isnan(product)
     return total, n_shared
 
 
@@ -82,7 +94,7 @@ def _hub_vectors(weights: DataFrame, min_common: int) -> DataFrame:
     )
 
 
-def _in_cells(entries: DataFrame, places: DataFrame, weights: DataFrame) -> DataFrame:
+def meeting_in_cells(entries: DataFrame, places: DataFrame, weights: DataFrame) -> DataFrame:
     """Add a link for each row of a key and a cell. Its weight is NaN, so it only introduces."""
     key = weights.columns[0]
     links = places.toDF(key, "cell").selectExpr(key, "xxhash64(cell)", "double('NaN')")
@@ -114,7 +126,7 @@ def best_past_hubs(
         return rank(Overlap(carrying(subjects, own), carrying(partners, theirs), np.not_equal))
 
     cells = Cells(sought, _FINENESS)
-    partners = _in_cells(partners, cells.members.select("id", "cell"), theirs)
+    partners = meeting_in_cells(partners, cells.members.select("id", "cell"), theirs)
     partners = materialize(partners, "partners")
     plans, entries, lists = LoopTable("visits"), LoopTable("subjects"), LoopTable("top-lists")
 
@@ -124,7 +136,7 @@ def best_past_hubs(
         return plans.replace(planned.select("subject", "vector", "cells"))
 
     def search(asked: DataFrame, seekers: DataFrame) -> DataFrame:
-        linked = _in_cells(asked, seekers.select("subject", F.explode("cells")), own)
+        linked = meeting_in_cells(asked, seekers.select("subject", F.explode("cells")), own)
         return rank(Overlap(entries.replace(linked), partners, np.not_equal))
 
     limit = WIDENING * math.ceil(n / cells.size)

@@ -5,7 +5,7 @@ included, with a ``prediction``. The estimated deviation is a similarity-weighte
 ones. Without any it is 0, so the prediction is the user's mean, or 0 for an unseen user.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,17 +17,13 @@ from tastekin.functions.ratings import predicted_rating, rounded
 from tastekin.operators.census import Census
 from tastekin.operators.cleaning import PAIR, rated_pairs
 from tastekin.operators.deviations import vector_means
+from tastekin.operators.histogram import TALLIES, histogram_of, overlap_histogram, tally_by_overlap
+from tastekin.operators.hit_questions import HitAnswers, HitQuestions
 from tastekin.operators.hubs import carries_hubs, through_hubs
-from tastekin.operators.joins import lookup
+from tastekin.operators.joins import lookup, union_all
 from tastekin.operators.neighbours import nearest_first, nearest_neighbours, search
 from tastekin.operators.ranking import top_per_group
-from tastekin.operators.similarity import (
-    TALLIES,
-    cosine,
-    jaccard,
-    overlap_histogram,
-    tally_by_overlap,
-)
+from tastekin.operators.similarity import cosine, jaccard
 from tastekin.operators.strips import Answers, Strip, best_per_group, round_scores
 from tastekin.operators.votes import (
     VOTES,
@@ -39,6 +35,8 @@ from tastekin.operators.votes import (
 
 MEASURES = {"cosine": cosine, "jaccard": jaccard}
 
+Answering = Callable[[Strip], Answers | HitAnswers]
+
 
 def _estimate(counts: str = "true") -> str:
     """SQL aggregate: the weighted mean deviation of the votes for which ``counts`` holds."""
@@ -123,8 +121,8 @@ def _rater_similarity(strip: Strip, answers: Answers, measure: str) -> np.ndarra
     return n_common / (answers.of_subject("set_size") + answers.of_partner("set_size") - n_common)
 
 
-def _weighted_sums(strip: Strip, measures: Sequence[str]) -> list[np.ndarray]:
-    answers = Answers(strip)
+def _weighted_sums(strip: Strip, measures: Sequence[str], answering: Answering) -> list[np.ndarray]:
+    answers = answering(strip)
     deviation = answers.of_partner("deviation")
     columns = list(answers.asked())
     for name in measures:
@@ -133,10 +131,11 @@ def _weighted_sums(strip: Strip, measures: Sequence[str]) -> list[np.ndarray]:
     return columns
 
 
-def _summing(measures: Sequence[str]) -> tuple[partial, str]:
+def _summing(measures: Sequence[str], answering: Answering = Answers) -> tuple[partial, str]:
     """The reducer that sums the weighted deviations of all raters, and its schema."""
     sums = ", ".join(f"{name}_sum double, {name}_weight double" for name in measures)
-    return partial(_weighted_sums, measures=measures), f"user_id bigint, item_id bigint, {sums}"
+    reducer = partial(_weighted_sums, measures=measures, answering=answering)
+    return reducer, f"user_id bigint, item_id bigint, {sums}"
 
 
 def _from_sums(
@@ -150,39 +149,87 @@ def _from_sums(
     )
 
 
-def predict_with_all_raters(vectors: DataFrame, rows: DataFrame, *measures: str) -> DataFrame:
+def predict_with_all_raters(
+    vectors: DataFrame, rows: DataFrame, *measures: str, census: Census | None = None
+) -> DataFrame:
     """Predict from all other raters of the movie, weighted by ``cosine`` or ``jaccard``.
 
     Each prediction is a column named after its measure. Both are found in the same pass.
     """
     per_user = ["set_size"] if "jaccard" in measures else []
-    overlap = question_overlap(vectors, rated_pairs(rows), Census.of(vectors, rows), *per_user)
-    return _from_sums(vectors, rows, overlap.reduce(*_summing(measures)), measures)
+    census, questions, sums = census or Census.of(vectors, rows), rated_pairs(rows), []
+    if census.hits:
+        about_hits = HitQuestions(vectors, questions, census.hits, *per_user)
+        questions, answering = about_hits.others, partial(HitAnswers, hits=census.hits)
+        sums.append(about_hits.overlap.reduce(*_summing(measures, answering)))
+    sums.append(question_overlap(vectors, questions, census, *per_user).reduce(*_summing(measures)))
+    return _from_sums(vectors, rows, union_all(sums), measures)
+
 
+def predictions_and_histogram(
+    vectors: DataFrame, rows: DataFrame, census: Census
+) -> tuple[DataFrame, DataFrame]:
+    """The predictions of all raters by both measures, and the overlap histogram.
 
-def predictions_and_histogram(vectors: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The predictions of all raters by both measures, and the overlap histogram, from one pass."""
-    measures, overlap = tuple(MEASURES), full_overlap(vectors, rated_pairs(rows), "set_size")
+    They come from one pass, unless there are hit movies, which each gets past in its own way.
+    """
+    measures = tuple(MEASURES)
+    if census.hits:
+        predictions = predict_with_all_raters(vectors, rows, *measures, census=census)
+        return predictions, overlap_histogram(vectors, census)
+    overlap = full_overlap(vectors, rated_pairs(rows), census, "set_size")
     sums, tallies = overlap.reduce_together(_summing(measures), (tally_by_overlap, TALLIES))
-    return _from_sums(vectors, rows, sums, measures), overlap_histogram(vectors, tallies)
+    histogram = histogram_of(tallies, census.n_users, times_met=2)
+    return _from_sums(vectors, rows, sums, measures), histogram
 
 
-def _nearest_raters(strip: Strip, n: int) -> list[np.ndarray]:
-    answers = Answers(strip)
+def _nearest_raters(strip: Strip, n: int, answering: Answering = Answers) -> list[np.ndarray]:
+    answers = answering(strip)
     similarity = _rater_similarity(strip, answers, "cosine")
     kept, rank = best_per_group(answers.question, similarity, n)
     rater, deviation = answers.of_partner("partner", kept), answers.of_partner("deviation", kept)
     return [*answers.asked(answers.question[kept]), rater, deviation, similarity[kept], rank]
 
 
+def _raters_met(strip: Strip, answering: Answering) -> list[np.ndarray]:
+    answers = answering(strip)
+    return [*answers.asked(), np.bincount(answers.question)]
+
+
+def _finalists_for_hits(
+    vectors: DataFrame, about_hits: HitQuestions, hits: Sequence[int], n: int
+) -> DataFrame:
+    """Votes of the nearest raters met, and up to ``n`` empty ones that stand for all the others."""
+    answering = partial(HitAnswers, hits=hits)
+    votes, met = about_hits.overlap.reduce_together(
+        (partial(_nearest_raters, n=n, answering=answering), VOTES),
+        (partial(_raters_met, answering=answering), "asker bigint, hit bigint, n_met bigint"),
+    )
+    n_met = met.groupBy("asker", "hit").sum("n_met").toDF(*PAIR, "n_met")
+    sizes = vectors.where(F.col("item_id").isin(*hits)).groupBy("item_id").count()
+    strangers = (
+        about_hits.answered.join(F.broadcast(sizes), "item_id")
+        .join(n_met, PAIR, "left")
+        .selectExpr(*PAIR, f"int(least(count - zeroifnull(n_met), {n})) AS n_strangers")
+        .selectExpr(*PAIR, "0D AS deviation", "explode(array_repeat(0D, n_strangers)) similarity")
+    )
+    return votes.unionByName(strangers, allowMissingColumns=True)
+
+
 def predict_with_nearest_raters(vectors: DataFrame, rows: DataFrame, n: int = 10) -> DataFrame:
     """Predict from the ``n`` most similar users among those who rated the movie."""
-    votes = question_overlap(vectors, rated_pairs(rows), Census.of(vectors, rows)).reduce(
-        partial(_nearest_raters, n=n),
-        VOTES,
-        merge=lambda finalists: top_per_group(finalists, PAIR, nearest_first(), n),
-    )
-    return predict_from_votes(rows, votes, vector_means(vectors))
+
+    def nearest(finalists: DataFrame) -> DataFrame:
+        return top_per_group(finalists, PAIR, nearest_first(), n)
+
+    census, questions, votes = Census.of(vectors, rows), rated_pairs(rows), []
+    if census.hits:
+        about_hits = HitQuestions(vectors, questions, census.hits)
+        questions = about_hits.others
+        votes.append(nearest(_finalists_for_hits(vectors, about_hits, census.hits, n)))
+    overlap = question_overlap(vectors, questions, census)
+    votes.append(overlap.reduce(partial(_nearest_raters, n=n), VOTES, merge=nearest))
+    return predict_from_votes(rows, union_all(votes), vector_means(vectors))
 
 
 def predict_with_similar_items(

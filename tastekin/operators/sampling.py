@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tastekin.functions.hashing import uniform
 from tastekin.functions.ratings import absolute_error
 from tastekin.operators.deviations import vector_means
+from tastekin.operators.histogram import BYTES_PER_SIMILARITY
 from tastekin.operators.joins import lookup
 from tastekin.operators.overlap import Overlap
 from tastekin.operators.prediction import predict_with_neighbours
-from tastekin.operators.similarity import BYTES_PER_SIMILARITY
 from tastekin.operators.strips import Strip
 from tastekin.sources.scratch import materialize
 

@@ -18,10 +18,6 @@ from tastekin.operators.strips import Strip, best_per_group, round_scores
 from tastekin.operators.tiling import WORKLOAD, Workload
 from tastekin.sources.scratch import materialize
 
-BYTES_PER_SIMILARITY = 8
-
-TALLIES = "n_common bigint, n_pairs bigint, n_positive bigint, n_negative bigint, strength double"
-
 
 def cosine(strip: Strip) -> np.ndarray:
     """Cosine per pair, for weights that are unit vectors."""
@@ -82,60 +78,6 @@ def jaccard_pairs(ratings: DataFrame) -> DataFrame:
     return overlaps.selectExpr("*", "n_common / n_union AS similarity")
 
 
-def tally_by_overlap(strip: Strip) -> list[np.ndarray]:
-    """The ``TALLIES`` of a strip's pairs."""
-    similarity = cosine(strip)
-    n_pairs = np.bincount(strip.n_common)
-    present = np.flatnonzero(n_pairs)
-    amounts = (similarity > 0, similarity < 0, np.abs(similarity))
-    return [present, n_pairs[present], *(np.bincount(strip.n_common, a)[present] for a in amounts)]
-
-
-def overlap_histogram(vectors: DataFrame, both_ways: DataFrame | None = None) -> DataFrame:
-    """Unordered user pairs by their number of common movies, with sign and strength of cosine.
-
-    Pairs that share nothing are never formed; they are what remains of all U * (U - 1) / 2. A pass
-    that has met every pair ``both_ways`` can hand in its tallies, which saves another.
-    """
-    if both_ways is None:
-        overlap = user_overlap(vectors, "unit_deviation AS weight", pair_rule=np.less)
-        tallies = overlap.reduce(tally_by_overlap, TALLIES)
-    else:
-        counts = (f"sum({name}) div 2 AS {name}" for name in both_ways.columns[1:-1])
-        halves = map(F.expr, (*counts, "sum(strength) / 2 AS strength"))
-        tallies = both_ways.groupBy("n_common").agg(*halves)
-    moved_from_zero = tallies.selectExpr(
-        "stack(2, n_common, n_pairs, n_positive, n_negative, strength, 0L, -n_pairs, 0L, 0L, 0D)"
-    )
-    all_at_zero = vectors.selectExpr("count(DISTINCT user_id) AS n").selectExpr(
-        "0L", "n * (n - 1) div 2", "0L", "0L", "0D"
-    )
-    return (
-        moved_from_zero.union(all_at_zero)
-        .toDF(*tallies.columns)
-        .groupBy("n_common")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("n_pairs", "n_positive", "n_negative")),
-            F.expr("try_divide(sum(strength), sum(n_pairs)) AS mean_abs_similarity"),
-        )
-        .where("n_pairs > 0")
-    )
-
-
-def similarity_workload(histogram: DataFrame) -> DataFrame:
-    """One row from :func:`overlap_histogram`: products per ordered pair, and bytes to store."""
-    mean = "sum(double(n_pairs) * n_common) / sum(n_pairs)"
-    mean_square = "sum(double(n_pairs) * n_common * n_common) / sum(n_pairs)"
-    return histogram.selectExpr(
-        "2 * coalesce(sum(n_pairs), 0) AS n_pairs",
-        "min(n_common) AS min_common",
-        "max(n_common) AS max_common",
-        f"{mean} AS mean_common",
-        f"sqrt(abs({mean_square} - pow({mean}, 2))) AS std_common",
-        f"2 * {BYTES_PER_SIMILARITY} * coalesce(sum(n_positive + n_negative), 0) AS nonzero_bytes",
-    )
-
-
 def _closest_items(strip: Strip, n: int, min_common: int) -> list[np.ndarray]:
     products, n_common = products_and_overlap(strip)
     similarity = round_scores(products)

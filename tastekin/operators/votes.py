@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tastekin.operators.census import Census
 from tastekin.operators.cleaning import PAIR
-from tastekin.operators.hubs import carrying, hub_weights
+from tastekin.operators.hubs import carrying, hit_weights
 from tastekin.operators.joins import lookup
 from tastekin.operators.neighbours import rank_sliced, search, top_ranks
 from tastekin.operators.overlap import Overlap
@@ -55,9 +55,11 @@ def _sides(
     )
 
 
-def full_overlap(vectors: DataFrame, questions: DataFrame, *per_user: str) -> Overlap:
+def full_overlap(
+    vectors: DataFrame, questions: DataFrame, census: Census, *per_user: str
+) -> Overlap:
     """All users against all users, who also ask who rated the movie of each question."""
-    return Overlap(*_sides(vectors, vectors, questions, per_user), np.not_equal)
+    return Overlap(*_sides(vectors, vectors, questions, per_user), np.not_equal, census.work)
 
 
 def question_overlap(
@@ -70,8 +72,7 @@ def question_overlap(
     if not census.hits:
         users = _of_asked_users(vectors, questions, census)
         return Overlap(*_sides(users, vectors, questions, per_user), np.not_equal, census.work)
-    entries = vectors.selectExpr("user_id", "item_id AS link", "unit_deviation AS weight")
-    weights = hub_weights(entries, census.hits)
+    weights = hit_weights(vectors, census.hits)
     raters = materialize(carrying(vectors, weights), "raters")
     users = _of_asked_users(raters, questions, census).where(~F.col("item_id").isin(*census.hits))
     questions = lookup(questions, vectors.select("user_id", *per_user).distinct(), "user_id")

@@ -7,6 +7,7 @@ from tastekin.jobs import reports, training
 from tastekin.operators import neighbour_evaluation as evaluation
 from tastekin.operators import prediction, similarity
 from tastekin.operators.census import vectors_and_census
+from tastekin.operators.histogram import overlap_histogram
 from tastekin.operators.neighbours import DEFAULT_K, LARGE_K, nearest_neighbours
 from tastekin.plans.inputs import (
     destination,
@@ -41,7 +42,7 @@ def jaccard_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def common_item_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs of users share how many movies, and how similar such pairs are."""
-    return similarity.overlap_histogram(training_vectors(spark, data_dir))
+    return overlap_histogram(training_vectors(spark, data_dir))
 
 
 def similar_items(spark: SparkSession, data_dir: str) -> DataFrame:

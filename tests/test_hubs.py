@@ -5,11 +5,15 @@ import random
 import numpy as np
 import pytest
 
-from tastekin.operators import hubs, votes
+from tastekin.operators import histogram, hit_questions, hubs, votes
 from tastekin.operators.deviations import taste_vectors
 from tastekin.operators.neighbours import nearest_neighbours
 from tastekin.operators.overlap import Overlap
-from tastekin.operators.prediction import predict_with_all_raters, predict_with_neighbours
+from tastekin.operators.prediction import (
+    predict_with_all_raters,
+    predict_with_nearest_raters,
+    predict_with_neighbours,
+)
 from tastekin.operators.similarity import most_similar_items
 from tastekin.settings import HOT_KEY_ROWS, MAX_HUBS
 from tests.brute_force import DenseRatings
@@ -49,10 +53,10 @@ def products(monkeypatch):
     def counting(subjects, partners, *options):
         own, other = (side.groupBy("link").count() for side in (subjects, partners))
         joined = own.join(other.toDF("link", "length"), "link")
-        counts.append(joined.selectExpr("sum(count * length)").first()[0])
+        counts.append(joined.selectExpr("zeroifnull(sum(count * length))").first()[0])
         return Overlap(subjects, partners, *options)
 
-    for module in (hubs, votes):
+    for module in (histogram, hit_questions, hubs, votes):
         monkeypatch.setattr(module, "Overlap", counting)
     return counts
 
@@ -88,23 +92,98 @@ def test_similar_movies_are_exact(vectors, dense, min_common):
     assert_rows(most_similar_items(vectors, 4, min_common), expected)
 
 
-def test_predictions_are_exact_and_meet_only_the_raters_asked_for(spark, vectors, dense, products):
-    asked = [(user, dense.items[user % 200]) for user in dense.users]
+def weighted_prediction(dense, user, item, similarities):
+    weights = similarities * dense.rated[:, dense.column[item]]
+    weights[user] = 0
+    estimate = weights @ dense.deviations[:, dense.column[item]] / (abs(weights).sum() or 1)
+    mean = dense.means[user, 0]
+    return mean + estimate * (5 - mean if estimate > 0 else mean - 1)
+
+
+def by_all_raters(dense, asked):
     common = dense.common_items()
-    jaccards = common / (np.add.outer(common.diagonal(), common.diagonal()) - common)
+    measures = dense.cosines, common / (np.add.outer(common.diagonal(), common.diagonal()) - common)
+    return [
+        (user, item, *(weighted_prediction(dense, user, item, each[user]) for each in measures))
+        for user, item in asked
+    ]
 
-    def predict(user, item, similarities):
-        weights = similarities[user] * dense.rated[:, dense.column[item]]
-        weights[user] = 0
-        estimate = weights @ dense.deviations[:, dense.column[item]] / (abs(weights).sum() or 1)
-        mean = dense.means[user, 0]
-        return mean + estimate * (5 - mean if estimate > 0 else mean - 1)
 
-    rows = frame(spark, [*asked, (-1, 0)], PAIRS)
-    expected = [(*pair, predict(*pair, dense.cosines), predict(*pair, jaccards)) for pair in asked]
+def test_predictions_are_exact_and_meet_only_the_raters_asked_for(spark, vectors, dense, products):
+    asked = [(user, dense.items[user % 200]) for user in dense.users]
+    rows, expected = frame(spark, [*asked, (-1, 0)], PAIRS), by_all_raters(dense, asked)
     found = predict_with_all_raters(vectors, rows, "cosine", "jaccard")
     assert_rows(found, [*expected, (-1, 0, 0, 0)])
     assert sum(products) < 0.05 * (dense.rated.sum(axis=0) ** 2).sum()
 
     by_neighbours = [(*pair, *dense.predict(*pair, k=20)[::-1]) for pair in asked]
     assert_rows(predict_with_neighbours(vectors, rows, 20), [*by_neighbours, (-1, 0, 0, 0)])
+
+
+def with_hits(n_users, shares):
+    """Each hit is rated by its share of the users, who all rated a few ordinary movies."""
+    chance, others = random.Random(n_users), range(len(shares), n_users // 2)
+    return [
+        (user, item, chance.randint(1, 5))
+        for user in range(n_users)
+        for item in [
+            *(hit for hit, share in enumerate(shares) if chance.random() < share),
+            *chance.sample(others, chance.choice([1, 2, 5])),
+        ]
+    ]
+
+
+def dense_histogram(common, cosines):
+    common, cosines = (matrix[np.triu_indices(len(matrix), 1)] for matrix in (common, cosines))
+    groups = {int(n): cosines[common == n] for n in np.unique(common)}
+    return [(n, len(s), (s > 0).sum(), (s < 0).sum(), abs(s).mean()) for n, s in groups.items()]
+
+
+@pytest.mark.parametrize("max_hubs", [1, 32])
+def test_the_overlap_histogram_is_exact(vectors, dense, configure, max_hubs):
+    configure({MAX_HUBS.key: max_hubs})
+    expected = dense_histogram(dense.common_items(), dense.cosines)
+    assert_rows(histogram.overlap_histogram(vectors), expected)
+
+
+def test_a_cosine_through_a_hit_that_rounds_to_zero_has_no_sign(spark, configure):
+    configure({HOT_KEY_ROWS.key: 5})
+    weights = [0.5, 1e-5, -0.3, 0.0, -2e-5, 4e-5, 1e-16, -3e-9, 0.01]
+    entries = [(user, 0, weight) for user, weight in enumerate(weights)]
+    vectors = frame(spark, entries, f"{PAIRS}, unit_deviation double")
+    expected = dense_histogram(np.ones((9, 9)), np.outer(weights, weights).round(9))
+    assert_rows(histogram.overlap_histogram(vectors), expected)
+
+
+def test_questions_about_hits_are_answered_exactly(spark, configure):
+    configure({HOT_KEY_ROWS.key: 25})
+    triples, n = with_hits(200, [0.4, 0.2]), 30
+    triples += [(200, item, 1 + item % 5) for item in range(2, 100)]
+    dense, vectors = DenseRatings(triples), taste_vectors(ratings_frame(spark, triples))
+    asked = [(user, item) for user in dense.users for item in range(3)]
+    rows = frame(spark, [*asked, (-1, 0)], PAIRS)
+    found = predict_with_all_raters(vectors, rows, "cosine", "jaccard")
+    assert_rows(found, [*by_all_raters(dense, asked), (-1, 0, 0, 0)])
+
+    def by_nearest(user, item):
+        ranked = np.argsort(-dense.cosines[user], kind="stable")
+        raters = [other for other in ranked if other != user and dense.rated[other, item]][:n]
+        similarities = dense.cosines[user] * np.isin(dense.users, raters)
+        return user, item, len(raters), weighted_prediction(dense, user, item, similarities)
+
+    expected = [by_nearest(*pair) for pair in asked]
+    assert_rows(predict_with_nearest_raters(vectors, rows, n), [*expected, (-1, 0, n, 0)])
+
+
+def test_work_grows_only_as_the_raters_of_a_hit_do(spark, configure, products):
+    configure({HOT_KEY_ROWS.key: 500})
+    totals = []
+    for n_users in (2000, 4000):
+        triples = with_hits(n_users, [0.7])
+        unrated = set(range(n_users)) - {user for user, item, _ in triples if item == 0}
+        vectors = taste_vectors(ratings_frame(spark, triples))
+        histogram.overlap_histogram(vectors)
+        rows = frame(spark, [(user, 0) for user in unrated], PAIRS)
+        predict_with_all_raters(vectors, rows, "cosine")
+        totals.append(sum(products) - sum(totals))
+    assert totals[1] < 2.2 * totals[0] and totals[1] < 0.02 * (0.7 * 4000) ** 2
