@@ -5,11 +5,15 @@ trusted texts, estimates the loss on bad text. That estimate is kept from going
 where a model would start to learn the sample by heart (Kiryo et al. 2017). The good share is itself
 estimated from the two sets (Garg et al. 2021).
 
-Features are computed in Spark from whole texts. They describe form, not language or topic.
+Features are computed in Spark from whole texts. They describe form, not language or topic. The
+prior and the risk are measured on every unlabelled text. A bounded pilot sample only guides the
+steps between those passes, so that a few of them suffice (Jordan et al. 2019).
 """
 
 import string
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastekin.llm.descent import minimise, sigmoid
-from tastekin.llm.documents import bounded_sample, sampled_texts, text_column
+from tastekin.llm.documents import bounded_sample, text_column
 from tastekin.llm.words import (
     Words,
     as_bytes,
@@ -29,6 +33,7 @@ from tastekin.llm.words import (
     text_function,
     word_counts,
 )
+from tastekin.sources.scratch import materialize
 
 FEATURES = (
     "log_words",
@@ -54,6 +59,10 @@ _CHARACTER_CLASSES = tuple(map(str.encode, (string.ascii_uppercase, string.digit
 _LEAST_SPREAD = 0.02
 _WEIGHT_DECAY = 1e-3
 _CONFIDENCE_WIDTH = 3
+_PASSES = 6
+
+# Given a function that sums some figures over a block of rows, their means over the whole corpus.
+type CorpusMean = Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -135,79 +144,147 @@ def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
     return minimise(gradient, np.zeros(positive.shape[1]))
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among the unlabelled rows.
+def _in_second_half(rows: np.ndarray) -> np.ndarray:
+    """A coin toss that the row's values decide, so that copies fall on the same side."""
+    return np.rint(rows.sum(axis=1) * 1e6) % 2 == 1
+
+
+def estimate_prior(
+    positive: np.ndarray, pilot: np.ndarray, corpus_mean: CorpusMean | None = None
+) -> float:
+    """The share of positives in the unlabelled corpus, which by default is just the ``pilot``.
 
     Each half of the rows is scored by a classifier that learned from the other half to tell the
     sets apart. Above a high enough score there are only positives, so the share of unlabelled rows
     there, over that of the positive ones, is the prior. The threshold is the one with the lowest
     upper confidence bound for this ratio.
     """
-    halves = [_tell_apart(positive[half::2], unlabelled[half::2]) for half in (0, 1)]
-    thresholds, others = (
-        np.sort(np.append(rows[1::2] @ halves[0], rows[::2] @ halves[1]))
-        for rows in (positive, unlabelled)
+    first, second = (
+        _tell_apart(*(rows[_in_second_half(rows) == half] for rows in (positive, pilot)))
+        for half in (False, True)
     )
-    positive_above = 1 - np.searchsorted(thresholds, thresholds) / len(thresholds)
-    unlabelled_above = 1 - np.searchsorted(others, thresholds) / len(others)
-    doubt = _CONFIDENCE_WIDTH * (1 / np.sqrt(len(positive)) + 1 / np.sqrt(len(unlabelled)))
+
+    def sorted_scores(rows: np.ndarray) -> np.ndarray:
+        return np.sort(np.where(_in_second_half(rows), rows @ first, rows @ second).round(9))
+
+    thresholds = sorted_scores(positive)
+
+    def n_above(rows: np.ndarray) -> np.ndarray:
+        return len(rows) - np.searchsorted(sorted_scores(rows), thresholds)
+
+    positive_above = n_above(positive) / len(positive)
+    unlabelled_above = corpus_mean(n_above) if corpus_mean else n_above(pilot) / len(pilot)
+    doubt = _CONFIDENCE_WIDTH * (1 / np.sqrt(len(positive)) + 1 / np.sqrt(len(pilot)))
     best = np.argmin((unlabelled_above + doubt) / positive_above)
     return float(np.clip(unlabelled_above[best] / positive_above[best], 0.01, 0.99))
 
 
-def minimise_risk(positive: np.ndarray, unlabelled: np.ndarray, prior: float) -> np.ndarray:
-    """Linear weights of least non-negative risk under the sigmoid loss."""
+def _acceptance(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The sum of the rows' scores, followed by its slope along each weight."""
+    scores = sigmoid(rows @ weights)
+    return np.append(scores.sum(), (scores * (1 - scores)) @ rows)
 
-    def accepted(rows: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = sigmoid(rows @ weights)
-        return scores.mean(), (scores * (1 - scores)) @ rows / len(rows)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        of_positive, positive_slope = accepted(positive, weights)
-        of_unlabelled, unlabelled_slope = accepted(unlabelled, weights)
-        slope = -prior * positive_slope + _WEIGHT_DECAY * np.append(0, weights[1:])
-        if of_unlabelled > prior * of_positive:
-            slope += unlabelled_slope - prior * positive_slope
-        return slope
+def minimise_risk(
+    positive: np.ndarray, pilot: np.ndarray, prior: float, corpus_mean: CorpusMean | None = None
+) -> np.ndarray:
+    """Linear weights of least non-negative risk under the sigmoid loss.
 
-    return minimise(gradient, np.zeros(positive.shape[1]))
+    They are first fitted to the ``pilot``. Each pass over the corpus then measures by how much the
+    pilot misjudges the risk and its slope, and a short descent follows with that gap made up. If
+    the next pass finds the risk no lower, the descent is taken back and made shorter.
+    """
+
+    def risk_and_slope(weights: np.ndarray, of_unlabelled: np.ndarray) -> np.ndarray:
+        of_good = prior * _acceptance(positive, weights) / len(positive)
+        of_bad, decay = of_unlabelled - of_good, _WEIGHT_DECAY * np.append(0, weights[1:])
+        return np.append(prior + decay @ weights / 2, decay) - of_good + of_bad * (of_bad[0] > 0)
+
+    def descend(start: np.ndarray, gap: np.ndarray, **pace) -> np.ndarray:
+        def gradient(weights: np.ndarray) -> np.ndarray:
+            of_unlabelled = _acceptance(pilot, weights) / len(pilot) + gap
+            of_unlabelled[0] += gap[1:] @ (weights - start)
+            return risk_and_slope(weights, of_unlabelled)[1:]
 
+        return minimise(gradient, start, **pace)
 
-def _sample_features(sample: DataFrame, common_words: tuple[str, ...], limit: int) -> np.ndarray:
-    """The features of the sample's texts that have words, in an order fixed by their values."""
+    best = trial = descend(np.zeros(pilot.shape[1]), np.zeros(pilot.shape[1] + 1))
+    least, rate = np.inf, 0.02
+    for _ in range(_PASSES if corpus_mean else 0):
+        of_corpus = corpus_mean(partial(_acceptance, weights=trial))
+        if (risk := risk_and_slope(trial, of_corpus)[0]) < least:
+            best, least, gap = trial, risk, of_corpus - _acceptance(pilot, trial) / len(pilot)
+        else:
+            rate /= 4
+        trial = descend(best, gap, steps=50, rate=rate)
+    return best
+
+
+def _feature_table(documents: DataFrame, common_words: tuple[str, ...]) -> DataFrame:
+    """``doc_id, features`` of all texts that have words."""
 
     def compute(texts: pa.Array) -> pa.Array:
         features = text_features(texts, common_words)
         return as_lists(features.ravel(), np.full(len(texts), len(FEATURES)))
 
-    rows = sample.select(text_function(compute, "array<double>")(text_column())).limit(limit)
-    features = pc.list_flatten(rows.toArrow()[0]).to_numpy().reshape(-1, len(FEATURES))
-    features = features[features[:, 0] > 0]
+    features = text_function(compute, "array<double>")(text_column()).alias("features")
+    return materialize(documents.select("doc_id", features), "features").where("features[0] > 0")
+
+
+def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(features).to_numpy().reshape(-1, len(FEATURES))
+
+
+def _gathered(sample: DataFrame, limit: int) -> np.ndarray:
+    """The ``features`` of a sample, in an order fixed by their values."""
+    features = _matrix(sample.select("features").limit(limit).toArrow()[0])
     return features[np.lexsort(features.T)]
 
 
+def _mean_over(corpus: DataFrame, centre: np.ndarray, spread: np.ndarray) -> CorpusMean:
+    """Means over the departures of all ``features``. Only one list of sums leaves each task."""
+
+    def mean(sums: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals = np.zeros(1)
+            for batch in batches:
+                rows = _departures(_matrix(batch["features"]), centre, spread)
+                totals = totals + np.append(len(rows), sums(rows))
+            yield pa.record_batch({"at": np.arange(len(totals)), "total": totals})
+
+        parts = corpus.select("features").mapInArrow(add_up, "at bigint, total double")
+        # Decimals add up to the same in whatever order the tasks finish.
+        exact_sum = F.expr("double(sum(cast(total AS decimal(28, 9))))")
+        n_rows, *totals = parts.groupBy("at").agg(exact_sum).toArrow().sort_by("at")[1].to_numpy()
+        return np.array(totals) / n_rows
+
+    return mean
+
+
 def fit_quality(
     documents: DataFrame, trusted: DataFrame, max_examples: int = 20_000
 ) -> QualityModel:
     """Learn from the documents whose ``doc_id`` is in ``trusted``, against all as unlabelled.
 
-    At most ``max_examples`` of either kind are used. Without any trusted text that has words, the
-    model scores every text 0.5.
+    At most ``max_examples`` trusted texts are used, and the pilot has at most as many. Without any
+    trusted text that has words, the model scores every text 0.5.
     """
-    positives = sampled_texts(documents, trusted.select("doc_id").distinct(), max_examples)
-    counts = word_counts(positives, split_words).orderBy(F.desc("times"), "word")
-    common_words = tuple(row["word"] for row in counts.take(_COMMON_WORDS))
-    positive = _sample_features(positives, common_words, max_examples)
-    others = bounded_sample(documents, max_examples)
-    unlabelled = _sample_features(others, common_words, max_examples)
-    if not len(positive) or not len(unlabelled):
+    chosen = F.broadcast(bounded_sample(trusted.select("doc_id").distinct(), max_examples))
+    counts = word_counts(documents.join(chosen, "doc_id", "left_semi"), split_words)
+    commonest = counts.orderBy(F.desc("times"), "word").take(_COMMON_WORDS)
+    common_words = tuple(row["word"] for row in commonest)
+    corpus = _feature_table(documents, common_words)
+    positive = _gathered(corpus.join(chosen, "doc_id", "left_semi"), max_examples)
+    pilot = _gathered(bounded_sample(corpus, max_examples), max_examples)
+    if not len(positive) or not len(pilot):
         flat = np.ones(len(FEATURES))
         return QualityModel((), flat, flat, np.zeros(2 * len(FEATURES) + 1), 0.5)
     low, centre, high = np.quantile(positive, [0.16, 0.5, 0.84], axis=0)
     spread = np.maximum((high - low) / 2, _LEAST_SPREAD)
-    positive, unlabelled = (_departures(rows, centre, spread) for rows in (positive, unlabelled))
-    prior = estimate_prior(positive, unlabelled)
-    weights = minimise_risk(positive, unlabelled, prior)
+    positive, pilot = (_departures(rows, centre, spread) for rows in (positive, pilot))
+    corpus_mean = _mean_over(corpus, centre, spread)
+    prior = estimate_prior(positive, pilot, corpus_mean)
+    weights = minimise_risk(positive, pilot, prior, corpus_mean)
     return QualityModel(common_words, centre, spread, weights, prior)
 
 

@@ -2,11 +2,14 @@
 
 import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pytest
 
 from tastekin.llm import queries
+from tastekin.llm.descent import sigmoid
+from tastekin.llm.documents import bounded_sample
 from tastekin.llm.quality import (
     FEATURES,
     estimate_prior,
@@ -66,6 +69,41 @@ def test_the_prior_and_the_boundary_are_found_without_negatives(prior):
     assert (accepted == is_good).mean() > 0.97
 
 
+def test_the_whole_corpus_overrules_a_misleading_pilot():
+    chance = np.random.default_rng(12)
+
+    def draw(n_good, n_bad):
+        features = chance.normal(np.repeat([0, 3], [n_good, n_bad]))
+        return np.column_stack([np.ones(len(features)), features])
+
+    positive, pilot, corpus = draw(3000, 0), draw(700, 300), draw(10_000, 10_000)
+
+    def corpus_mean(sums):
+        return sum(map(sums, np.array_split(corpus, 7))) / len(corpus)
+
+    assert estimate_prior(positive, pilot) > 0.65
+    assert estimate_prior(positive, pilot, corpus_mean) == pytest.approx(0.5, abs=0.03)
+
+    def risk(weights):
+        of_good, of_all = 0.5 * sigmoid(positive @ weights).mean(), sigmoid(corpus @ weights).mean()
+        return 0.5 - of_good + max(of_all - of_good, 0) + 1e-3 * weights[1] ** 2 / 2
+
+    grid = product(np.arange(1.3, 1.8, 0.01), np.arange(3, 7, 0.1))
+    least = min(risk(np.array([boundary * slope, -slope])) for boundary, slope in grid)
+    excess = risk(minimise_risk(positive, pilot, 0.5, corpus_mean)) - least
+    assert excess < 1e-4 < risk(minimise_risk(positive, pilot, 0.5)) - least
+
+
+def test_texts_outside_the_pilot_count_for_the_prior(spark):
+    chance, words = random.Random(13), vocabulary(500)
+    ids = spark.range(1000).toDF("doc_id")
+    in_pilot = {doc_id for (doc_id,) in bounded_sample(ids, 300).collect()}
+    is_junk = [at % 10 < (2 if at in in_pilot else 7) for at in range(1000)]
+    texts = ["BUY NOW!! " * 30 if junk else prose(chance, words, 80) for junk in is_junk]
+    model = fit_quality(texts_frame(spark, texts), ids.where("doc_id % 10 >= 7"), max_examples=300)
+    assert model.prior == pytest.approx(1 - np.mean(is_junk), abs=0.05)
+
+
 def test_junk_is_told_from_prose_wherever_it_stands(spark):
     chance, words = random.Random(7), vocabulary(500)
     good = [prose(chance, words, chance.randint(30, 200)) + "." for _ in range(330)]
