@@ -26,6 +26,7 @@ from tastekin.llm.words import (
     text_function,
     word_counts,
 )
+from tastekin.sources.scratch import materialize
 
 # The letters that a sign may stand for.
 LEETSPEAK = {
@@ -59,6 +60,7 @@ _SMOOTHING = 5
 _UNSEEN_CHARACTER = 1e-3
 _MIN_SPACED_LETTERS = 3
 _MAX_REMEMBERED = 300_000
+_LEVELS_PER_DOUBLING = 16
 
 _EDGE_SIGNS = ".,;:?\"')[]{}<>#%&=/\\^_`~-"
 _NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -69,13 +71,22 @@ _NUMBER = regex.compile(r"\pN+")
 
 
 def fit_characters(documents: DataFrame, max_grams: int = 300_000) -> dict[str, int]:
-    """How often the ``max_grams`` commonest runs of characters occur in the words of the texts."""
+    """How often the commonest runs of characters, at most ``max_grams``, occur in the texts' words.
+
+    The least count that is kept is read from a short histogram, so no task has to sort all runs.
+    """
 
     def split(texts: pa.Array) -> Words:
         return split_words(pc.utf8_lower(texts), _NOT_ALPHANUMERIC)
 
-    grams = character_gram_counts(word_counts(documents, split), ORDER)
-    top = grams.orderBy(F.desc("times"), F.length("gram"), "gram").limit(max_grams).toArrow()
+    grams = materialize(character_gram_counts(word_counts(documents, split), ORDER), "runs")
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("times"))
+    lowest, n_kept = 0, 0
+    for each, n_grams in sorted(grams.groupBy(level).count().collect(), reverse=True):
+        if (n_kept := n_kept + n_grams) > max_grams:
+            lowest = each + 1
+            break
+    top = grams.where(level >= lowest).select("gram", "times").toArrow()
     return dict(zip(top["gram"].to_pylist(), top["times"].to_pylist()))
 
 

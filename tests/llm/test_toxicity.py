@@ -94,6 +94,11 @@ def test_disguised_insults_are_caught_anywhere_and_clean_texts_are_not(spark, mo
     assert_clashing_columns_kept(scored.where("doc_id = 0"))
 
 
+def test_the_character_model_keeps_the_commonest_runs_that_fit(spark):
+    kept = deobfuscation.fit_characters(texts_frame(spark, ["a a a b", None]), max_grams=6)
+    assert kept == {" ": 8, "a": 3, " a": 3, "a ": 3, " a ": 3}
+
+
 def test_words_that_only_unlabelled_texts_have_are_restored(spark):
     documents = texts_frame(spark, ["good letter", "you slob", *["quixotic jellyfish"] * 20])
     fitted = fit_toxicity(documents, frame(spark, [(0, 0), (1, 1)], LABELS))
