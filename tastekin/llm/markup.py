@@ -67,11 +67,17 @@ class Block(NamedTuple):
 
 
 class Subtree(NamedTuple):
-    """An element with text. Equal digests mean equal tags and texts under equal ancestor tags."""
+    """An element with text. Equal digests mean equal tags and texts under equal ancestor tags.
+
+    ``path`` is the hash of those tags. A single block has the ``tag`` of the outermost element that
+    holds nothing else, or none.
+    """
 
     digest: int
     in_article: bool
     blocks: range
+    path: int
+    tag: str
 
 
 @dataclass
@@ -182,11 +188,13 @@ class Page:
         elif n_blocks:
             # An element around a single block recurs just when that block does.
             self._open[-1].content.update(element.content.digest())
+            self.subtrees[-1] = Subtree(*self.subtrees[-1][:-1], element.tag)
         return element.tag
 
     def _add_subtree(self, content: xxh64, element: _Element, first_block: int) -> None:
         """Record a finished subtree, and make its hash part of that of its parent."""
         digest, blocks = content.digest(), range(first_block, len(self.blocks))
         number = int.from_bytes(digest, signed=True)
-        self.subtrees.append(Subtree(number, element.in_article, blocks))
+        tag = element.tag if len(blocks) > 1 else ""
+        self.subtrees.append(Subtree(number, element.in_article, blocks, element.path, tag))
         self._open[-1].content.update(digest)

@@ -1,18 +1,21 @@
 """The main text of web pages, by removing what recurs across the pages of a host.
 
-Every element subtree is hashed, the hashes are counted per host, and subtrees that many pages of a
-host share are deleted from all of them. What changes from page to page, as adverts and comments do,
-cannot be found that way; it goes if the markup says what it is, or if it is mostly links.
+Every element subtree is hashed and the hashes are counted per host. Recurrence is judged within a
+slot, such as the first or last child of an element: where recurring subtrees together fill most of
+a slot, all of them are deleted. So the menus of many sections go, and so do rotating adverts. What
+is new on every page, as comments are, goes if the markup says what it is, or if it is mostly links.
 
 Pages are parsed twice rather than stored in parsed form, so only hashes are shuffled for the count.
 """
 
+from collections import Counter, defaultdict
 from collections.abc import Collection
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh64_digest
+from xxhash import xxh64_digest, xxh64_intdigest
 
 from tastekin.llm.documents import packed, text_column, unpacked
 from tastekin.llm.markup import Page
@@ -21,10 +24,35 @@ from tastekin.sources.scratch import materialize
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
 _MAX_LINK_SHARE = 0.6
+_MIN_PAGES, _MIN_SHARE = 3, 0.5
+_MIN_PAGES_IN_ARTICLE, _MIN_SHARE_IN_ARTICLE = 5, 0.9
+# What comes with this share of the uses of a menu or footer belongs to the same layout.
+_MIN_COMPANION_SHARE = 0.9
+# A page's rarest variants are its article if less than this share of the text is left without them.
+_MIN_OWN_SHARE = 0.2
+# Running text brings these elements along, so unlike other boxes they are no sign of a layout.
+_PROSE = {"", *"blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre table ul".split()}
 
-_SUBTREE = pa.struct({"subtree": pa.int64(), "in_article": pa.bool_()})
+_KEY = ["host", "subtree", "in_article"]
+_SLOT = pa.struct({"frame": pa.int64(), "place": pa.int32()})
+_SUBTREE = pa.struct(
+    {
+        "subtree": pa.int64(),
+        "in_article": pa.bool_(),
+        "unmarked": pa.bool_(),
+        "parent": pa.int64(),
+        "ends": pa.list_(pa.int64()),
+        "slots": pa.list_(_SLOT),
+    }
+)
 _OUTLINE = pa.struct({"story": pa.binary(), "subtrees": pa.list_(_SUBTREE)})
-_OUTLINE_TYPE = "story binary, subtrees array<struct<subtree: bigint, in_article: boolean>>"
+_OUTLINE_TYPE = """
+    story binary,
+    subtrees array<struct<
+        subtree: bigint, in_article: boolean, unmarked: boolean, parent: bigint,
+        ends: array<bigint>, slots: array<struct<frame: bigint, place: int>>
+    >>
+"""
 
 
 def _host() -> Column:
@@ -32,6 +60,24 @@ def _host() -> Column:
     return F.nullif(host, F.lit("")).alias("host")
 
 
+def _page() -> Column:
+    return F.xxhash64(text_column("html")).alias("page")
+
+
+def _hash(*parts: int | str) -> int:
+    return xxh64_intdigest(repr(parts).encode()) - 2**63
+
+
+def _unmarked(page: Page) -> list[bool]:
+    """For each block, whether the markup lets it pass for main text."""
+    has_article = any(block.in_article and not block.surrounds_article for block in page.blocks)
+    return [
+        not block.surrounds_article
+        and (block.in_article if has_article else block.link_share <= _MAX_LINK_SHARE)
+        for block in page.blocks
+    ]
+
+
 def _main_text(page: Page, template: Collection[int] = ()) -> str:
     """What is left of a page without the template's subtrees and the article's surroundings."""
     deleted, reached = set(), len(page.blocks)
@@ -39,56 +85,185 @@ def _main_text(page: Page, template: Collection[int] = ()) -> str:
         if subtree.digest in template and subtree.blocks.start < reached:
             deleted.update(subtree.blocks)
             reached = subtree.blocks.start
-    has_article = any(block.in_article and not block.surrounds_article for block in page.blocks)
-    return "\n".join(
-        block.text
-        for at, block in enumerate(page.blocks)
-        if at not in deleted
-        and not block.surrounds_article
-        and (block.in_article if has_article else block.link_share <= _MAX_LINK_SHARE)
-    )
+    kept = (at for at, unmarked in enumerate(_unmarked(page)) if unmarked and at not in deleted)
+    return "\n".join(page.blocks[at].text for at in kept)
 
 
-def _outlines(htmls: pa.Array) -> pa.Array:
+def _cleaned_text(page: Page, hits: list[dict]) -> str:
+    """The main text. Articles that are all reprinted fill a slot too, but leave little behind."""
+    template = {hit["subtree"] for hit in hits}
+    text = _main_text(page, template)
+    rare = {hit["subtree"]: hit["n_pages"] for hit in hits if hit["rare"]}
+    if not rare:
+        return text
+    fewest = min(rare.values())
+    fuller = _main_text(page, {each for each in template if rare.get(each) != fewest})
+    return text if len(text) >= _MIN_OWN_SHARE * len(fuller) else fuller
+
+
+def _placed_subtrees(page: Page) -> list[tuple]:
+    """Each distinct subtree with its parent, the parent's first and last child, and its slots.
+
+    A slot is a place in a frame, counted from the start or from the end. The frame is the parent,
+    known by its own place and ancestor tags. Outside an article, the boxes of one tag within a
+    parent are a frame as well, which only the pages with such boxes have.
+    """
+    subtrees, children, roots = page.subtrees, [], []
+    for at, subtree in enumerate(subtrees):
+        inner = []
+        while roots and subtrees[roots[-1]].blocks.start >= subtree.blocks.start:
+            inner.append(roots.pop())
+        children.append(inner[::-1])
+        roots.append(at)
+    n_unmarked, unmarked = [0, *accumulate(_unmarked(page))], defaultdict(bool)
+    for each in subtrees:
+        unmarked[each.digest] |= n_unmarked[each.blocks.stop] > n_unmarked[each.blocks.start]
+
+    placed = {}
+    pending = [(roots, _hash(*(subtrees[at].digest for at in roots)), 0, 1)] if roots else []
+    while pending:
+        siblings, parent, forward, backward = pending.pop()
+        ends = sorted({subtrees[siblings[0]].digest, subtrees[siblings[-1]].digest})
+        n_boxes, seen = Counter(subtrees[at].tag for at in siblings), defaultdict(int)
+        for place, at in enumerate(siblings):
+            digest, in_article, _, path, tag = subtrees[at]
+            slots = [(forward, place), (backward, len(siblings) - 1 - place)]
+            if children[at]:
+                pending.append((children[at], digest, *(_hash(*slot, path) for slot in slots)))
+            if not in_article and tag not in _PROSE:
+                slots.append((_hash(forward, tag), seen[tag]))
+                seen[tag] += 1
+                slots.append((_hash(backward, tag), n_boxes[tag] - seen[tag]))
+            placed.setdefault((digest, in_article), (unmarked[digest], parent, ends, []))
+            placed[digest, in_article][-1].extend(slots)
+    return [(*key, *rest) for key, rest in placed.items()]
+
+
+def _outlines(pages: DataFrame) -> DataFrame:
+    """``host, page, story, subtrees`` of the pages that have a host."""
+
     def outline(page: Page) -> tuple:
-        subtrees = sorted({(subtree.digest, subtree.in_article) for subtree in page.subtrees})
-        return xxh64_digest(_main_text(page).encode()), subtrees
+        return xxh64_digest(_main_text(page).encode()), _placed_subtrees(page)
+
+    def outlines(htmls: pa.Array) -> pa.Array:
+        return pa.array([outline(Page(html.as_py())) for html in htmls], _OUTLINE)
 
-    return pa.array([outline(Page(html.as_py())) for html in htmls], _OUTLINE)
+    outlined = text_function(outlines, _OUTLINE_TYPE)(text_column("html")).alias("outline")
+    hosted = pages.select(_host(), _page(), outlined).where("host IS NOT NULL")
+    return materialize(hosted.select("host", "page", "outline.*"), "outlines")
+
+
+def _slot_fillers(stories: DataFrame, uses: DataFrame) -> DataFrame:
+    """The recurring subtrees that mostly stand in slots which such subtrees fill."""
+    frames = "array_distinct(flatten(transform(subtrees, each -> each.slots.frame)))"
+    sizes = (
+        stories.selectExpr("host", f"explode({frames}) AS frame")
+        .groupBy("host", "frame")
+        .agg(F.count("*").alias("n_framed"))
+    )
+    # A footer is always last but only by chance third, so each use counts where it is steadiest.
+    steady = (
+        uses.groupBy(*_KEY, "n_pages", "share", "slots")
+        .agg(F.sum("times").alias("times"))
+        .selectExpr("*", "xxhash64(slots) AS use", "inline(slots)")
+        .withColumn("here", F.sum("times").over(Window.partitionBy(*_KEY, "frame", "place")))
+        .withColumn("most", F.max("here").over(Window.partitionBy(*_KEY, "use")))
+        .where("here = most")
+        .select(*_KEY, "n_pages", "share", "use", "times", "frame", "place")
+    )
+    steady, slot = materialize(steady, "slots"), ["host", "in_article", "frame", "place"]
+    filled = (
+        steady.groupBy(*slot, "share")
+        .agg(F.sum("times").alias("n_filled"), F.count_distinct("subtree").alias("n_variants"))
+        .join(sizes, ["host", "frame"])
+        .where("n_filled >= share * n_framed")
+        .select(*slot, "n_variants", "n_framed")
+    )
+    return (
+        steady.join(filled.where("n_framed > 1"), slot)
+        .groupBy(*_KEY, "n_pages", "use", "times")
+        .agg(F.min("n_variants").alias("n_variants"))
+        .groupBy(*_KEY, "n_pages")
+        .agg(F.sum("times").alias("times"), F.max("n_variants").alias("n_variants"))
+        .where("2 * times > n_pages")
+        .selectExpr("host", "subtree", "n_pages", "n_pages <= n_variants AS rare")
+    )
+
+
+def _companions(uses: DataFrame, templates: DataFrame) -> DataFrame:
+    """The recurring subtrees that come with a template at the start or end of their parent."""
+    anchors = templates.where("NOT rare").selectExpr(
+        "host", "subtree AS anchor", "n_pages AS n_anchored"
+    )
+    return (
+        uses.withColumn("anchor", F.explode("ends"))
+        .groupBy(*_KEY, "n_pages", "anchor")
+        .agg(F.sum("times").alias("times"))
+        .join(anchors.distinct(), ["host", "anchor"])
+        .where(f"times >= {_MIN_COMPANION_SHARE} * n_anchored")
+        .groupBy(*_KEY, "n_pages")
+        .agg(F.sum("times").alias("times"))
+        .where("2 * times > n_pages")
+        .selectExpr("host", "subtree", "n_pages", "false AS rare")
+    )
+
+
+def _templates(
+    outlines: DataFrame,
+    min_pages: int = _MIN_PAGES,
+    min_share: float = _MIN_SHARE,
+    min_pages_in_article: int = _MIN_PAGES_IN_ARTICLE,
+    min_share_in_article: float = _MIN_SHARE_IN_ARTICLE,
+) -> DataFrame:
+    least = f"if(in_article, {min_pages_in_article}, {min_pages})"
+    stories = outlines.groupBy("host", "story").agg(F.min_by("subtrees", "page").alias("subtrees"))
+    stories = materialize(stories.drop("story"), "stories")
+    subtrees = stories.selectExpr("host", "inline(subtrees)")
+    recurring = (
+        subtrees.groupBy(*_KEY)
+        .agg(F.count("*").alias("n_pages"), F.count_distinct("parent").alias("n_parents"))
+        .where(f"n_pages >= {least}")
+        .withColumn("share", F.expr(f"if(in_article, {min_share_in_article}, {min_share})"))
+    )
+    recurring = materialize(recurring, "recurring")
+    everywhere = (
+        recurring.join(stories.groupBy("host").count(), "host")
+        .where("n_pages >= share * count")
+        .selectExpr("host", "subtree", "n_pages", "false AS rare")
+    )
+    # What recurs only as part of its parent, like a line of a quotation, goes or stays with it.
+    uses = (
+        subtrees.join(recurring.where(f"n_parents >= {least}"), _KEY)
+        .groupBy(*_KEY, "n_pages", "share", "ends", "slots")
+        .agg(F.count("*").alias("times"))
+    )
+    uses = materialize(uses, "uses")
+    found = materialize(everywhere.union(_slot_fillers(stories, uses)), "fillers")
+    return (
+        found.union(_companions(uses, found))
+        .groupBy("host", "subtree")
+        .agg(F.max("n_pages").alias("n_pages"), F.min("rare").alias("rare"))
+    )
 
 
 def site_templates(
     pages: DataFrame,
-    min_pages: int = 3,
-    min_share: float = 0.5,
-    min_pages_in_article: int = 5,
-    min_share_in_article: float = 0.9,
+    min_pages: int = _MIN_PAGES,
+    min_share: float = _MIN_SHARE,
+    min_pages_in_article: int = _MIN_PAGES_IN_ARTICLE,
+    min_share_in_article: float = _MIN_SHARE_IN_ARTICLE,
 ) -> DataFrame:
-    """``host, template``: the hashes of the subtrees that recur on a host's pages ``url, html``.
+    """``host, subtree, n_pages, rare``: a row for each template subtree of the pages ``url, html``.
 
-    A subtree recurs if it is on ``min_pages`` pages and on ``min_share`` of all. Inside an element
-    marked as the article, the stricter limits hold, so that a much-quoted paragraph stays. Pages
-    with the same main text count as one, so that copies do not turn an article into a template.
-    A template has at most as many entries as the host's average page, divided by ``min_share``.
+    A subtree recurs if it is on ``min_pages`` pages of a host. It is template if it is on
+    ``min_share`` of them all, if recurring subtrees together fill ``min_share`` of its slot, or if
+    it nearly always comes with a menu or footer. Inside an element marked as the article, the
+    stricter limits hold, so that a much-quoted paragraph stays. Pages with the same main text count
+    as one, so that copies do not turn an article into a template. A subtree is ``rare`` if it has
+    no more pages than its slot has variants, and then stays on a page that has little other text.
     """
-    outline = text_function(_outlines, _OUTLINE_TYPE)(text_column("html"))
-    stories = (
-        pages.select(_host(), outline.alias("outline"))
-        .where("host IS NOT NULL")
-        .groupBy("host", "outline.story")
-        .agg(F.min("outline.subtrees").alias("subtrees"))
-    )
-    stories = materialize(stories.drop("story"), "outlines")
-    return (
-        stories.selectExpr("host", "inline(subtrees)")
-        .groupBy("host", "subtree", "in_article")
-        .count()
-        .where(f"count >= if(in_article, {min_pages_in_article}, {min_pages})")
-        .join(stories.groupBy("host").agg(F.count("*").alias("n_pages")), "host")
-        .where(f"count >= n_pages * if(in_article, {min_share_in_article}, {min_share})")
-        .groupBy("host")
-        .agg(F.collect_set("subtree").alias("template"))
-    )
+    limits = min_pages, min_share, min_pages_in_article, min_share_in_article
+    return _templates(_outlines(pages), *limits)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -100,18 +275,27 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     whole, and repeated rows each get their text. Other columns are kept, except an earlier
     ``text``, and no rows give no rows.
 
-    Templates are broadcast if they prove small. Otherwise Spark splits the join of a large host.
+    Templates are joined by host and subtree, so each page meets only those that it holds.
     """
 
-    def extract(htmls: pa.Array, template: pa.Array) -> pa.Array:
+    def extract(htmls: pa.Array, hits: pa.Array) -> pa.Array:
         texts = [
-            _main_text(Page(html.as_py()), set(subtrees.as_py() or ()))
-            for html, subtrees in zip(htmls, template)
+            _cleaned_text(Page(html.as_py()), found.as_py() or [])
+            for html, found in zip(htmls, hits)
         ]
         return pa.array(texts, pa.string())
 
+    outlines = _outlines(pages)
     if templates is None:
-        templates = materialize(site_templates(pages), "templates")
-    hosted = packed(pages, _host()).join(templates, "host", "left")
-    text = F.arrow_udf(extract, "string")(text_column("row.html"), "template")
+        templates = materialize(_templates(outlines), "templates")
+    hits = (
+        outlines.selectExpr("host", "page", "inline(subtrees)")
+        .where("unmarked")
+        .join(templates, ["host", "subtree"])
+        .groupBy("host", "page")
+        .agg(F.collect_set(F.struct("subtree", "n_pages", "rare")).alias("hits"))
+    )
+    hits = materialize(hits, "hits")
+    hosted = packed(pages, _host(), _page()).join(hits, ["host", "page"], "left")
+    text = F.arrow_udf(extract, "string")(text_column("row.html"), "hits")
     return unpacked(hosted.withColumn("text", text), "text")

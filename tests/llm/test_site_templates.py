@@ -69,6 +69,35 @@ def test_copies_and_common_paragraphs_of_an_article_are_no_template(spark):
     assert texts_of(spark, pages) == ["\n".join(story) for story in stories]
 
 
+def test_a_large_host_loses_three_unmarked_layouts_and_their_rotating_adverts(spark):
+    layouts = [
+        "<div>News menu</div><div>{story}</div><div>{advert}</div><div>News desk</div>",
+        "<div>Sport menu</div><div>Scores may lag</div><div>{story}</div><div>{advert}</div><p>Bye",
+        "<ul><li>Start<li>Shop</ul><section>{story}<div>{advert}</div></section><center>Imprint",
+    ]
+    pages, expected = [], []
+    for n in range(900):
+        story = [f"Part {part} of story {n}" for part in range(2 + n % 5)]
+        story[1:1] = ["A much quoted line"] * (n % 4 == 0)
+        parts = {"story": f"<p>{'<p>'.join(story)}</p>", "advert": f"Buy gadget {n % 41}"}
+        pages.append((f"//big.example/{n}", layouts[n % 3].format(**parts)))
+        expected.append("\n".join(story))
+    assert texts_of(spark, pages) == expected
+
+
+def test_quotations_and_reprints_stay_where_the_lines_of_each_section_go(spark):
+    pages, expected = [], []
+    for n in range(90):
+        quoted = ["To be", "Or not"] * (n < 10)
+        story = f"<p>Story {n}</p><blockquote><p>{'<p>'.join(quoted)}</blockquote><p>End {n}</p>"
+        pages.append(("//marked.example", f"<article>{story}<p>Follow desk {n % 3}</article>"))
+        pages.append(("//plain.example", f"<div>Menu {n % 3}</div><div>{story}</div>"))
+        expected += ["\n".join([f"Story {n}", *quoted, f"End {n}"])] * 2
+        pages.append(("//reprints.example", f"<div>Menu {n % 3}</div><p>Of {n // 3}<p>To {n // 3}"))
+        expected.append(f"Of {n // 3}\nTo {n // 3}")
+    assert texts_of(spark, pages) == expected
+
+
 def test_stored_templates_clean_new_pages_and_keep_their_columns(spark):
     pages = [(n, "http://a.example", unmarked_page("a", f"<p>Story {n}</p>")) for n in range(4)]
     new = with_clashing_columns(frame(spark, pages[3:] * 2, PAGES)).selectExpr("*", "1 AS text")
