@@ -70,24 +70,26 @@ _LETTER = regex.compile(r"[\pL\pM]")
 _NUMBER = regex.compile(r"\pN+")
 
 
-def fit_characters(documents: DataFrame, max_grams: int = 300_000) -> dict[str, int]:
-    """How often the commonest runs of characters, at most ``max_grams``, occur in the texts' words.
+def fit_characters(documents: DataFrame, max_grams: int | None = None) -> dict[str, int]:
+    """How often each run of characters occurs in the texts' words, however rare it is.
 
-    The least count that is kept is read from a short histogram, so no task has to sort all runs.
+    Every worker holds the result. A caller who can do without rare words may ask for the commonest
+    runs only, at most ``max_grams``. The least count that is then kept is read from a short
+    histogram, so no task has to sort all runs.
     """
 
     def split(texts: pa.Array) -> Words:
         return split_words(pc.utf8_lower(texts), _NOT_ALPHANUMERIC)
 
     grams = materialize(character_gram_counts(word_counts(documents, split), ORDER), "runs")
-    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("times"))
-    lowest, n_kept = 0, 0
-    for each, n_grams in sorted(grams.groupBy(level).count().collect(), reverse=True):
-        if (n_kept := n_kept + n_grams) > max_grams:
-            lowest = each + 1
-            break
-    top = grams.where(level >= lowest).select("gram", "times").toArrow()
-    return dict(zip(top["gram"].to_pylist(), top["times"].to_pylist()))
+    if max_grams is not None:
+        level, n_kept = F.floor(_LEVELS_PER_DOUBLING * F.log2("times")), 0
+        for each, n_grams in sorted(grams.groupBy(level).count().collect(), reverse=True):
+            if (n_kept := n_kept + n_grams) > max_grams:
+                grams = grams.where(level > each)
+                break
+    counts = grams.select("gram", "times").toArrow()
+    return dict(zip(counts["gram"].to_pylist(), counts["times"].to_pylist()))
 
 
 def readings(sign: str, times: int) -> list[tuple[str, float]]:

@@ -99,6 +99,14 @@ def test_the_character_model_keeps_the_commonest_runs_that_fit(spark):
     assert kept == {" ": 8, "a": 3, " a": 3, "a ": 3, " a ": 3}
 
 
+def test_a_rare_insult_is_restored_among_very_many_commoner_runs(spark):
+    script = "".join(map(chr, range(0x4E00, 0x5E00)))
+    texts = [" ".join(vocabulary(25_000, 3, script))] * 2 + ["sip silo " * 2, "slob"]
+    characters = deobfuscation.fit_characters(texts_frame(spark, texts))
+    assert Decoder(characters).restore("s1ob") == "slob"
+    assert len(characters) > 300_000 and characters[" slob"] == 1
+
+
 def test_words_that_only_unlabelled_texts_have_are_restored(spark):
     documents = texts_frame(spark, ["good letter", "you slob", *["quixotic jellyfish"] * 20])
     fitted = fit_toxicity(documents, frame(spark, [(0, 0), (1, 1)], LABELS))
