@@ -3,12 +3,17 @@
 What was written is cut into runs, and each run has a few readings at a cost: ``1`` may be ``i`` or
 ``l``, a dot may end a word or mean nothing, ``ooo`` may be ``o``. The Viterbi algorithm finds the
 path through that lattice which is cheapest together with its cost under a character language model.
+
+Numbers and blanks are mostly meant as written. They are only read otherwise if that gives a known
+word, which is one whose every run of characters has been counted.
 """
 
 import math
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -55,10 +60,16 @@ ORDER = 5
 
 # What each liberty costs, as a negative log probability.
 _LEET, _IGNORED_SIGN, _IGNORED_DIGIT, _IGNORED_BLANK, _DOUBLED, _STRETCHED = 2, 3, 8, 0.5, 4, 1
+# A word wholly in leetspeak is one liberty, and a sign that no number explains speaks for it.
+_WHOLLY_LEET, _STRAY_SIGN = 4, 7
 _BEAM = 15
+# Pieces that cost this much more than a word seen only once are several words.
+_RARE_WORD_MARGIN = 10
 _SMOOTHING = 5
 _UNSEEN_CHARACTER = 1e-3
 _MIN_SPACED_LETTERS = 3
+# Repeats like "ha ha ha" spell known runs without end, but no word is longer than this.
+_MIN_WORD_LETTERS, _MAX_WORD_LETTERS = 3, 100
 _MAX_REMEMBERED = 300_000
 _LEVELS_PER_DOUBLING = 16
 
@@ -68,6 +79,8 @@ _RUN = regex.compile(r"(?s)((?:([\pL\pM])(?!\2))+)|(.)\3*")
 _IN_DOUBT = regex.compile(r"(.)\1|[^\pL\pM]")
 _LETTER = regex.compile(r"[\pL\pM]")
 _NUMBER = regex.compile(r"\pN+")
+_AMOUNT = regex.compile(r"[$€(+]*\pN+[$€+]?(?![$@])|!+$")
+_ONE_CHARACTER = regex.compile(r"(?s)(.)\1*")
 
 
 def fit_characters(documents: DataFrame, max_grams: int | None = None) -> dict[str, int]:
@@ -92,6 +105,7 @@ def fit_characters(documents: DataFrame, max_grams: int | None = None) -> dict[s
     return dict(zip(counts["gram"].to_pylist(), counts["times"].to_pylist()))
 
 
+@lru_cache(maxsize=4096)
 def readings(sign: str, times: int) -> list[tuple[str, float]]:
     """What a character, written so many times in a row, may mean, and at what cost."""
     extra = 0 if times == 1 else _DOUBLED if times == 2 else _STRETCHED
@@ -106,6 +120,47 @@ def readings(sign: str, times: int) -> list[tuple[str, float]]:
     return options
 
 
+class _KnownRuns:
+    """The counted runs as an automaton. A state is a history, or -1 after an unknown run."""
+
+    def __init__(self, counts: dict[str, int], n_characters: int):
+        grams, times = pa.array(list(counts), pa.string()), np.fromiter(counts.values(), float)
+        history, shorter, self._after = (
+            pc.index_in(pc.utf8_slice_codeunits(grams, *part), grams).fill_null(-1).to_numpy()
+            for part in ((0, -1), (1, ORDER), (1 - ORDER, ORDER))
+        )
+        self.dearest = math.log1p(n_characters) + _RARE_WORD_MARGIN
+        self.start = pc.index(grams, " ").as_py()
+        seen = np.append(times, n_characters)[history] / np.where(history == self.start, 2, 1)
+        chances = np.zeros(len(times))
+        for _ in range(ORDER):
+            chances = np.append(chances, _UNSEEN_CHARACTER)[shorter]
+            chances = (times + _SMOOTHING * chances) / (seen + _SMOOTHING)
+        self._costs = np.append(-np.log(chances), np.inf)
+        self._after = np.append(self._after, -1)
+        last = np.fromiter((ord(gram[-1]) for gram in counts), np.int64)
+        self._steps = pd.Index(history.astype(np.int64) << 21 | last)
+
+    def step(self, states: np.ndarray, characters: np.ndarray | int) -> tuple[np.ndarray, ...]:
+        """The states after one more character each, and what it costs."""
+        grams = np.where(states < 0, -1, self._steps.get_indexer(states << 21 | characters))
+        return self._after[grams], self._costs[grams]
+
+    def read(self, states: np.ndarray, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The states after one more token each, and what it costs."""
+        lengths = pc.utf8_length(tokens).to_numpy()
+        whole = pc.binary_join(as_lists(tokens, np.array([len(tokens)])), "")[0].as_py()
+        characters = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
+        states, costs, starts = states.copy(), np.zeros(len(states)), np.cumsum(lengths) - lengths
+        states[lengths > _MAX_WORD_LETTERS] = -1
+        at, place = np.arange(len(states)), 0
+        while len(at := at[(lengths[at] > place) & (states[at] >= 0)]):
+            states[at], cost = self.step(states[at], characters[starts[at] + place])
+            costs[at] += cost
+            place += 1
+        return states, costs
+
+
 class Decoder:
     """Finds the likeliest words behind a lower-case token, given counts of character runs."""
 
@@ -114,18 +169,63 @@ class Decoder:
         self._n_characters = sum(times for gram, times in counts.items() if len(gram) == 1)
         self._costs: dict[str, float] = {}
         self._restored: dict[str, str] = {}
+        self._rejoined: dict[tuple[str, ...], str | None] = {}
 
     def restore(self, token: str) -> str:
-        """The words, joined by blanks. Of a token without letters only the numbers are kept."""
+        """The words, joined by blanks. A token that spells no word keeps only its numbers."""
         if not _IN_DOUBT.search(token):
             return token
         if token not in self._restored:
-            if max(len(self._restored), len(self._costs)) > _MAX_REMEMBERED:
-                self._restored, self._costs = {}, {}
-            words = self._decode(token).split() if _LETTER.search(token) else _NUMBER.findall(token)
+            self._make_room()
+            if _LETTER.search(token):
+                words = self._finish(self._paths(token))[0]
+            else:
+                words = self._without_letters(token)
             self._restored[token] = " ".join(words)
         return self._restored[token]
 
+    def rejoin(self, pieces: tuple[str, ...]) -> str | None:
+        """The known word that these tokens spell together, if it is likelier than one of them.
+
+        Otherwise it is empty, or None if no further piece could complete a word.
+        """
+        if pieces not in self._rejoined:
+            self._make_room()
+            word, paths = None, self._paths("".join(pieces), known=True)
+            is_possible = any(cost < self.known_runs.dearest + _BEAM for cost, _ in paths.values())
+            if is_possible and sum(map(len, pieces)) <= _MAX_WORD_LETTERS:
+                words, cost = self._finish(paths, known=True)
+                apart = (self._cost(self.restore(each)) for each in pieces if _LETTER.search(each))
+                is_word = len(words) == 1 and len(words[0]) >= _MIN_WORD_LETTERS
+                is_likelier = is_word and cost + _IGNORED_BLANK < max(apart, default=0)
+                word = words[0] if is_likelier else ""
+            self._rejoined[pieces] = word
+        return self._rejoined[pieces]
+
+    @cached_property
+    def known_runs(self) -> _KnownRuns:
+        """The same model, for reading many tokens at once."""
+        return _KnownRuns(self._counts, self._n_characters)
+
+    def _make_room(self) -> None:
+        for remembered in (self._costs, self._restored, self._rejoined):
+            if len(remembered) > _MAX_REMEMBERED:
+                remembered.clear()
+
+    def _without_letters(self, token: str) -> list[str]:
+        """The known words that the signs spell, unless the numbers among them are likelier."""
+        numbers = _NUMBER.findall(token)
+        signs = token[1:] if token[0] == "(" and token[1:].isnumeric() else token.rstrip("!")
+        words, cost = self._finish(self._paths(signs, known=True, all_leet=True), known=True)
+        if min(map(len, words), default=0) < _MIN_WORD_LETTERS:
+            return numbers
+        literal = min(self._cost(between.join(numbers)) for between in (" ", ""))
+        literal += _STRAY_SIGN * sum(sign in LEETSPEAK for sign in _AMOUNT.sub("", token))
+        return words if cost - _LEET * sum(map(len, words)) + _WHOLLY_LEET < literal else numbers
+
+    def _cost(self, words: str) -> float:
+        return self.read(" ", words + " ")[1]
+
     def _probability(self, gram: str) -> float:
         """Of the last character after the others, smoothed towards ever shorter histories."""
         shorter = self._probability(gram[1:]) if gram[1:] else _UNSEEN_CHARACTER
@@ -134,44 +234,67 @@ class Decoder:
         history = history / 2 if gram[:-1] == " " else history
         return (self._counts.get(gram, 0) + _SMOOTHING * shorter) / (history + _SMOOTHING)
 
-    def read(self, history: str, reading: str) -> tuple[str, float]:
-        """The history after a reading, and what the language model charges for it."""
+    def read(self, history: str, reading: str, known: bool = False) -> tuple[str, float]:
+        """The history after a reading, and what the language model charges for it.
+
+        If the reading must be ``known``, a run that was never counted costs infinitely much.
+        """
         total = 0.0
         for character in reading:
             gram = history + character
             if gram != "  ":
+                if known and gram not in self._counts:
+                    return history, math.inf
                 if gram not in self._costs:
                     self._costs[gram] = -math.log(self._probability(gram))
                 total += self._costs[gram]
             history = " " if character == " " else gram[1 - ORDER :]
         return history, total
 
-    def _decode(self, token: str) -> str:
-        # For each history, the cheapest path that ends in it: its cost and readings, last first.
+    def _paths(self, token: str, known: bool = False, all_leet: bool = False) -> dict:
+        """For each history, the cheapest path ending in it: its cost and readings, last first."""
         paths = {" ": (0.0, ())}
-        lattice = (
-            [(run[1], 0)] if run[1] else readings(run[3], len(run[0]))
-            for run in _RUN.finditer(token)
-        )
-        for options in (*lattice, [(" ", 0)]):
-            longer, limit = {}, min(cost for cost, _ in paths.values()) + _BEAM
-            for history, (so_far, trail) in paths.items():
-                for reading, liberty in options if so_far <= limit else ():
-                    after, cost = self.read(history, reading)
-                    cost += so_far + liberty
-                    if after not in longer or cost < longer[after][0]:
-                        longer[after] = cost, (reading, trail)
-            paths = longer
-        pieces, trail = [], paths[" "][1]
+        if not _IN_DOUBT.search(token):
+            return self._advance(paths, [(token, 0)], known)
+        for run in _RUN.finditer(token):
+            options = [(run[1], 0)] if run[1] else readings(run[3], len(run[0]))
+            if known and (run[0].isnumeric() or (all_leet and run[3] in LEETSPEAK)):
+                options = [option for option in options if option[0].isalpha()]
+            if all_leet and run[0].isnumeric() and " " not in token:
+                # Numbers repeat digits all the time, so that is no sign of a stretched letter.
+                options = [option for option in options if len(option[0]) == len(run[0])]
+            if not (paths := self._advance(paths, options, known)):
+                break
+        return paths
+
+    def _advance(self, paths: dict, options: list[tuple[str, float]], known: bool) -> dict:
+        longer, limit = {}, min([cost for cost, _ in paths.values()], default=0) + _BEAM
+        for history, (so_far, trail) in paths.items():
+            for reading, liberty in options if so_far <= limit else ():
+                after, cost = self.read(history, reading, known)
+                cost += so_far + liberty
+                if cost < (longer[after][0] if after in longer else math.inf):
+                    longer[after] = cost, (reading, trail)
+        return longer
+
+    def _finish(self, paths: dict, known: bool = False) -> tuple[list[str], float]:
+        """The words and the cost of the cheapest path, once its last word is ended."""
+        cost, trail = self._advance(paths, [(" ", 0)], known).get(" ", (math.inf, ()))
+        pieces = []
         while trail:
             reading, trail = trail
             pieces.append(reading)
-        return "".join(reversed(pieces))
+        return "".join(reversed(pieces)).split(), cost
 
 
 def _spaced_out(words: Words) -> Iterator[tuple[int, int]]:
-    """The stretches of tokens, within one text, that are a single character each."""
-    is_single = np.array(pc.match_substring_regex(words.vocabulary, r"^\pP*.\pP*$"))[words.codes]
+    """The stretches of tokens, within one text, that are one character each, perhaps repeated."""
+    is_single = np.array(pc.match_substring_regex(words.vocabulary, r"^\pP*.\pP*$"))
+    bare = pc.ascii_trim(words.vocabulary, _EDGE_SIGNS + "!(")
+    doubled = np.flatnonzero(pc.equal(*(pc.utf8_slice_codeunits(bare, n, n + 1) for n in (0, 1))))
+    for code, token in zip(doubled, as_strings(bare.take(doubled))):
+        is_single[code] |= bool(_ONE_CHARACTER.fullmatch(token))
+    is_single = is_single[words.codes]
     goes_on = is_single & np.roll(is_single, 1) & (places(words.lengths) > 0)
     starts = np.flatnonzero(is_single & ~goes_on)
     ends = np.flatnonzero(is_single & ~np.roll(goes_on, -1)) + 1
@@ -179,14 +302,95 @@ def _spaced_out(words: Words) -> Iterator[tuple[int, int]]:
     return zip(starts[long_enough], ends[long_enough])
 
 
+def _doubted_starts(
+    spellings: list[pa.Array], codes: np.ndarray, linked: np.ndarray, runs: _KnownRuns
+) -> np.ndarray:
+    """Where a word in pieces may start, so that only these places need decoding one by one.
+
+    From each token, the ``linked`` ones after it are read for as long as they may be one word. The
+    start is doubted if that word is likelier than one of them. The later ``spellings`` of the
+    tokens are only read where they differ from the first.
+    """
+    differs = np.any([np.array(pc.not_equal(each, spellings[0])) for each in spellings[1:]], axis=0)
+    doubted, again = np.zeros(len(codes), bool), differs[codes]
+    starts = np.flatnonzero(linked[1:])
+    blank = np.full(len(differs), runs.start)
+    states, costs = runs.read(blank, spellings[0])
+    alone = costs + runs.step(states, ord(" "))[1]
+    for tokens in spellings:
+        states[differs], costs[differs] = runs.read(blank[differs], tokens.filter(differs))
+        lengths = pc.utf8_length(tokens).to_numpy()
+        state, cost, apart, size = (each[codes[starts]] for each in (states, costs, alone, lengths))
+        at, n_pieces = starts, 1
+        while len(at):
+            piece = codes[at + n_pieces]
+            state, more = runs.read(state, tokens.take(piece))
+            cost, apart, size = cost + more, np.maximum(apart, alone[piece]), size + lengths[piece]
+            doubted[at] = cost + runs.step(state, ord(" "))[1] < np.minimum(apart, runs.dearest)
+            again[at] |= differs[piece]
+            n_pieces += 1
+            goes_on = linked[at + n_pieces] & ~doubted[at] & (cost < runs.dearest)
+            goes_on &= size < _MAX_WORD_LETTERS
+            at, state, cost, apart, size = (x[goes_on] for x in (at, state, cost, apart, size))
+        starts = starts[again[starts] & ~doubted[starts]]
+    return np.flatnonzero(doubted)
+
+
+def _spellings(tokens: pa.Array, restored: list[str]) -> list[pa.Array]:
+    """The tokens as restored alone, as written, and with each sign as its first or last letter."""
+    bare, alone = pc.ascii_trim(tokens, "!("), pa.array(restored, pa.string())
+    is_word = pc.match_substring_regex(alone, "^[^ ]+$")
+    spellings = [pc.if_else(is_word, alone, bare), bare]
+    ended = pc.ascii_rtrim(tokens, "!")
+    has_sign = pc.match_substring_regex(ended, f"[{''.join(LEETSPEAK)}]")
+    for choice in (0, -1):
+        letters = str.maketrans({sign: meant[choice] for sign, meant in LEETSPEAK.items()})
+        read = [token.translate(letters) for token in as_strings(ended.filter(has_sign))]
+        spellings.append(pc.replace_with_mask(bare, has_sign, pa.array(read, pa.string())))
+    return spellings
+
+
+def _cut_words(
+    starts: np.ndarray, pieces: np.ndarray, linked: np.ndarray, decoder: Decoder
+) -> Iterator[tuple[int, int, str]]:
+    """From these starts, the longest stretches of linked pieces that are a word, and the word."""
+    done = 0
+    for start in starts.tolist():
+        end, word, found = start + 1, "", None
+        while start >= done and linked[end] and word is not None:
+            end += 1
+            if word := decoder.rejoin(tuple(pieces[start:end])):
+                found = start, end, word
+        if found:
+            yield found
+            done = found[1]
+
+
+def _linked(words: Words, is_free: np.ndarray) -> np.ndarray:
+    """For each token and the end, whether only white space parts it and a free token before it."""
+    opens, closes = (
+        np.array(pc.equal(trim(words.vocabulary, _EDGE_SIGNS), words.vocabulary))[words.codes]
+        for trim in (pc.ascii_ltrim, pc.ascii_rtrim)
+    )
+    linked = opens & is_free & np.roll(closes & is_free, 1) & (places(words.lengths) > 0)
+    return np.append(linked, False)
+
+
 def restore_texts(texts: pa.Array, decoder: Decoder) -> pa.Array:
     """Each text as its restored lower-case words. Each distinct token is decoded once."""
     words = split_words(pc.utf8_lower(texts))
     trimmed = pc.ascii_trim(words.vocabulary, _EDGE_SIGNS).dictionary_encode()
     tokens, codes = as_strings(trimmed.dictionary), trimmed.indices.to_numpy()[words.codes]
     restored = [*map(decoder.restore, tokens), ""]
+    joined, is_free = [], np.ones(len(codes), bool)
     for start, end in _spaced_out(words):
-        restored.append(decoder.restore(" ".join(tokens[codes[start:end]])))
+        joined.append((start, end, decoder.restore(" ".join(tokens[codes[start:end]]))))
+        is_free[start:end] = False
+    spellings, linked = _spellings(trimmed.dictionary, restored[:-1]), _linked(words, is_free)
+    starts = _doubted_starts(spellings, codes, linked, decoder.known_runs)
+    joined += _cut_words(starts, tokens[codes], linked, decoder)
+    for start, end, word in joined:
+        restored.append(word)
         codes[start], codes[start + 1 : end] = len(restored) - 1, len(tokens)
     restored = pa.array(restored, pa.string())
     kept = pc.binary_length(restored).to_numpy()[codes] > 0
@@ -197,7 +401,8 @@ def restore_texts(texts: pa.Array, decoder: Decoder) -> pa.Array:
 def restored_text(spark: SparkSession, text: Column, characters: dict[str, int]) -> Column:
     """A non-null text as its likeliest lower-case words, joined by blanks, without punctuation.
 
-    White space is only doubted between three or more single characters in a row.
+    White space is doubted between three or more single or repeated characters in a row. Longer
+    pieces are joined if they make a known word that is likelier than the least likely of them.
     """
     shared, decoders = spark.sparkContext.broadcast(characters), []
 

@@ -41,11 +41,19 @@ DISGUISES = {
     "n*tw*t": "nitwit",
     "niiiiitwitt": "nitwit",
     "buffffooooon": "buffoon",
+    "5108": "slob",
+    "you 5 1 0 8!": "you slob",
+    "$|*8": "slob",
+    "nn ii tt ww ii tt": "nitwit",
+    "you nit wit.": "you nitwit",
+    "a buf fo on was": "a buffoon was",
+    "u$e l3ss": "useless",
 }
 HARMLESS = {
     "A good letter, you... was $100!": "a good letter you was 100",
     "(good) letter/you": "good letter you",
     "?!": "",
+    "was 2024, 3.14 or 555-0199 *** 1 2 3": "was 2024 3 14 or 555 0199 1 2 3",
     "": "",
 }
 
@@ -67,6 +75,22 @@ def test_disguises_are_undone_and_plain_words_left_alone(model):
     assert dict(zip(cases, restored.to_pylist())) == cases
 
 
+def test_signs_spell_words_but_usual_numbers_and_neighbours_stay(spark):
+    texts = ["ass useless idiot " * 20 + "use less room 455 " * 40, "@$$ idi ot"]
+    decoder = Decoder(deobfuscation.fit_characters(texts_frame(spark, texts)))
+    cases = {
+        "@$$": "ass",
+        "idi ot": "idiot",
+        "ii dd ii oo tt": "idiot",
+        "room 455": "room 455",
+        "use less": "use less",
+        "idi. ot": "idi ot",
+        "idi": "idi",
+        "ot": "ot",
+    }
+    assert dict(zip(cases, restore_texts(strings(list(cases)), decoder).to_pylist())) == cases
+
+
 def test_letters_of_different_texts_are_not_joined(model):
     texts = ["s l", "o b", "n", "i", "t"]
     assert restore_texts(strings(texts), Decoder(model.characters)).to_pylist() == texts
