@@ -1,12 +1,18 @@
 """The leading singular values of the users-by-items matrix of unit deviations."""
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.learning.dense import gram, times
+from tastekin.learning.dense import as_matrix, gram, times
 from tastekin.operators.joins import lookup
-from tastekin.sources.scratch import LoopTable
+from tastekin.operators.locality import communities, lined_up
+from tastekin.operators.partitioning import share_count
+from tastekin.settings import HOT_KEY_ROWS
+from tastekin.sources.scratch import LoopTable, freeing_shuffles, materialize
 
 # Singular values below this are not reported.
 SMALLEST_VALUE = 0.001
@@ -15,32 +21,78 @@ SMALLEST_VALUE = 0.001
 _NOISE = 1e-14
 _EXTRA_DIRECTIONS = 6
 _MIN_STEPS, _MAX_STEPS = 3, 40
+_ENTRIES_PER_BAND = 2**19
+
+
+def _through_band(columns: pa.Table, block: pa.Table) -> pa.Table:
+    """BᵀB times the ``block``, for the band B of A whose non-empty ``columns`` are given."""
+    columns, block = columns.sort_by("item_id").combine_chunks(), block.sort_by("item_id")
+    item = pc.list_parent_indices(columns["users"]).to_numpy()
+    user, _ = pd.factorize(pc.list_flatten(columns["users"]).to_numpy())
+    weight = pc.list_flatten(columns["weights"]).to_numpy()
+    image = {
+        f"x{j}": np.bincount(item, weight * np.bincount(user, weight * column[item])[user])
+        for j, column in enumerate(as_matrix(block["vector"]).T)
+    }
+    return pa.table({"item_id": block["item_id"], **image})
 
 
 class _ItemCovariance:
-    """Multiplies a block of item vectors by AᵀA, as two joins with aggregation."""
+    """Multiplies a block of item vectors by AᵀA.
+
+    A is cut once into bands of users who rate the same movies. A band gets and returns one vector
+    per movie, not one per rating. Hot users are in no band, and go through joins with aggregation.
+    """
 
     def __init__(self, vectors: DataFrame, width: int):
-        self._entries = vectors.where("unit_deviation != 0")
-        self._width = width
-        counts = [F.count_distinct(key).alias(key) for key in ("user_id", "item_id")]
-        self.sizes = self._entries.agg(*counts).first()
+        spark, entries = vectors.sparkSession, vectors.where("unit_deviation != 0")
+        self._names = [f"x{j}" for j in range(width)]
+        links = entries.selectExpr("user_id AS subject", "item_id AS link")
+        self._items = materialize(links.groupBy("link").count().toDF("link", "length"), "items")
+        self.n_items, n_entries = self._items.agg(F.count("*"), F.sum("length")).first()
+        if not self.n_items:
+            return
+        sizes = materialize(links.groupBy("subject").count().toDF("subject", "load"), "users")
+        is_hot = F.col("load") > HOT_KEY_ROWS.of(spark)
+        users = communities(links, self._items).select("subject", "community")
+        per_band = n_entries // share_count(spark, n_entries, _ENTRIES_PER_BAND) + 1
+        bands = lined_up(users.join(sizes.where(~is_hot), "subject")).selectExpr(
+            "subject AS user_id", f"load_before div {per_band} AS band"
+        )
+        columns = (
+            lookup(entries, bands, "user_id")
+            .repartition("band", "item_id")
+            .groupBy("band", "item_id")
+            .agg(F.collect_list("user_id"), F.collect_list("unit_deviation"))
+        )
+        self._columns = materialize(columns.toDF("band", "item_id", "users", "weights"), "bands")
+        hot = sizes.where(is_hot).selectExpr("subject AS user_id")
+        self._n_hot = hot.count()
+        if self._n_hot:
+            of_hot = lookup(entries, hot, "user_id", "left_semi", self._n_hot)
+            self._of_hot = materialize(of_hot.select("user_id", "item_id", "unit_deviation"), "hot")
 
     def random_block(self) -> DataFrame:
         """Columns of hashed numbers, scaled to a length of about 1."""
-        scale = (3 / self.sizes.item_id) ** 0.5 / 2**63
-        draws = ", ".join(f"xxhash64(item_id, {j}) * {scale}D" for j in range(self._width))
-        items = self._entries.select("item_id").distinct()
-        return items.selectExpr("item_id", f"array({draws}) AS vector")
+        scale = (3 / self.n_items) ** 0.5 / 2**63
+        draws = ", ".join(f"xxhash64(link, {j}) * {scale}D" for j in range(len(self._names)))
+        return self._items.selectExpr("link AS item_id", f"array({draws}) AS vector")
 
     def apply(self, block: DataFrame) -> DataFrame:
-        return self._carry(self._carry(block, "item_id", "user_id"), "user_id", "item_id")
-
-    def _carry(self, block: DataFrame, source: str, target: str) -> DataFrame:
-        sums = ", ".join(f"sum(unit_deviation * x{j})" for j in range(self._width))
-        columns = block.selectExpr(source, *(f"vector[{j}] AS x{j}" for j in range(self._width)))
-        joined = lookup(self._entries, columns, source, table_rows=self.sizes[source])
-        return joined.groupBy(target).agg(F.expr(f"array({sums}) AS vector"))
+        needed = lookup(self._columns.selectExpr("band AS wanted_by", "item_id"), block, "item_id")
+        schema = ", ".join(["item_id bigint", *(f"{name} double" for name in self._names)])
+        bands = self._columns.toDF(*self._columns.columns).groupBy("band")
+        parts = bands.cogroup(needed.groupBy("wanted_by")).applyInArrow(_through_band, schema)
+        if self._n_hot:
+            parts = parts.union(self._through_hot_users(block))
+        sums = F.array(*map(F.sum, self._names))
+        return parts.groupBy("item_id").agg(sums.alias("vector"))
+
+    def _through_hot_users(self, block: DataFrame) -> DataFrame:
+        sums = (f"sum(unit_deviation * vector[{j}]) AS {x}" for j, x in enumerate(self._names))
+        users = lookup(self._of_hot, block, "item_id").groupBy("user_id").agg(*map(F.expr, sums))
+        back = lookup(self._of_hot, users, "user_id", table_rows=self._n_hot)
+        return back.selectExpr("item_id", *(f"unit_deviation * {name}" for name in self._names))
 
 
 class _Projection:
@@ -91,16 +143,19 @@ def leading_singular_values(
     """
     width = n + _EXTRA_DIRECTIONS
     covariance, projection = _ItemCovariance(vectors, width), _Projection(width)
-    if not covariance.sizes.item_id:
+    if not covariance.n_items:
         return []
-    basis, written = covariance.random_block(), LoopTable("basis")
+    basis, written, blocks = covariance.random_block(), LoopTable("basis"), LoopTable("block")
+    newest = basis
     for step in range(1, _MAX_STEPS + 1):
-        image = covariance.apply(basis.withColumn("vector", F.slice("vector", -width, width)))
-        both = basis.join(image.toDF("item_id", "image"), "item_id")
-        both = written.replace(both.selectExpr("item_id", "concat(vector, image) AS vector"))
+        with freeing_shuffles(vectors.sparkSession):
+            image = covariance.apply(blocks.replace(newest))
+            both = basis.join(image.toDF("item_id", "image"), "item_id")
+            both = written.replace(both.selectExpr("item_id", "concat(vector, image) AS vector"))
         projection.take_in(gram(both, (step + 1) * width))
         if step >= _MIN_STEPS and projection.is_within(2 * tolerance, n):
             squares = projection.values[:n]
             return np.sqrt(squares[squares >= SMALLEST_VALUE**2]).tolist()
-        basis = times(both, projection.extension())
+        extension = projection.extension()
+        basis, newest = times(both, extension), times(both, extension[:, -width:])
     raise RuntimeError(f"the singular values did not settle within {_MAX_STEPS} steps")
