@@ -6,10 +6,11 @@ A tile is a block of subjects and, for each link they use, that link's partners
   are cut along communities (:mod:`~tastekin.operators.locality`), so arrays travel to few tiles.
 * A subject with a great load, such as an account that rated everything or any rater of a movie
   that everyone saw, meets its partners in several *slices*, each in a tile of its own.
+* Subjects that share few links get smaller blocks, so that a tile's arrays fit in a task's memory.
 * A *crowded* link is salted into several *routes*, so that no task packs or sends out all of it.
 
-If no link is crowded, no subject's load can exceed a tile and one tile per core holds all products,
-subjects are simply hashed into blocks.
+If no link is crowded, one tile has room for all entries and one per core for all products, subjects
+are simply hashed into blocks.
 """
 
 import math
@@ -20,11 +21,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.functions.hashing import bucket
-from tastekin.operators.joins import lookup
+from tastekin.functions.hashing import bucket, uniform
+from tastekin.operators.joins import lookup, narrowed
 from tastekin.operators.locality import communities, lined_up
 from tastekin.operators.partitioning import core_count, deal_tiles, share_count, task_count
-from tastekin.settings import TILE_PRODUCTS
+from tastekin.settings import TILE_ENTRIES, TILE_PRODUCTS
 from tastekin.sources.scratch import materialize
 
 # A tile has room for this many parts. No subject's slice is larger than one part.
@@ -33,6 +34,9 @@ _PARTS_PER_TILE = 16
 # Fewer rows than this are not worth a task of their own.
 _MIN_TASK_ROWS = 8192
 
+# The entries of a tile are estimated from about this many of its links when it is full.
+_SAMPLED_LINKS = 256
+
 # A link is crowded if its products exceed a tile, or either side's entries a part of one.
 _LINK_LOAD = f"greatest(1D * n_subjects * length, {_PARTS_PER_TILE} * greatest(n_subjects, length))"
 
@@ -79,7 +83,8 @@ def cut_into_tiles(
         _link_sizes(subjects, partners).selectExpr(*WORKLOAD).first()
     )
     n_shares = min(share_count(spark, n_rows, _part(tile_load)), n_rows // _MIN_TASK_ROWS + 1)
-    if max(n_rows, link_load, n_products / core_count(spark)) <= tile_load:
+    is_light = max(n_rows, link_load, n_products / core_count(spark)) <= tile_load
+    if is_light and n_rows <= 2 * TILE_ENTRIES.of(spark):
         n_blocks = max(n_shares, math.ceil(n_products / tile_load))
         hashed = subjects.withColumn("block", bucket("subject", n_blocks))
         layers = [_Layer(hashed, _sliced(partners, 1), n_blocks, 1)]
@@ -107,10 +112,14 @@ def _measured_layers(subjects: DataFrame, partners: DataFrame, tile_load: int) -
     layers = []
     for n_slices, (n_subjects, load, longest_link) in sizes.items():
         n_blocks = math.ceil(share_count(subjects.sparkSession, load, tile_load) / n_slices)
-        blocks = loads.where(f"n_slices = {n_slices}").selectExpr(
-            "subject", f"int(load_before div {load // n_blocks + 1}) AS block"
-        )
-        blocked = lookup(subjects, blocks, "subject", table_rows=n_subjects)
+        line = loads.where(f"n_slices = {n_slices}")
+        room = TILE_ENTRIES.of(subjects.sparkSession) * n_slices
+        while n_blocks < min(load / room, n_subjects):
+            most = _most_entries(subjects, links, _blocks(line, load, n_blocks), room)
+            if most <= room:
+                break
+            n_blocks = min(n_blocks * math.ceil(most / room), math.ceil(load / room))
+        blocked = lookup(subjects, _blocks(line, load, n_blocks), "subject", table_rows=n_subjects)
         layer = _Layer(blocked, _sliced(partners, n_slices), n_blocks, n_slices)
         if n_crowded:
             layer = _routed(layer, crowded, n_crowded, longest_link, tile_load)
@@ -118,6 +127,23 @@ def _measured_layers(subjects: DataFrame, partners: DataFrame, tile_load: int) -
     return layers
 
 
+def _blocks(line: DataFrame, load: int, n_blocks: int) -> DataFrame:
+    """``subject, block``: a line of subjects, cut into stretches of about equal load."""
+    per_block = max(-(-load // n_blocks), 1)
+    return line.selectExpr("subject", f"int(load_before div {per_block}) AS block")
+
+
+def _most_entries(subjects: DataFrame, links: DataFrame, blocks: DataFrame, room: int) -> float:
+    """About how many partner entries the fullest block needs, from links sampled by length."""
+    step = room / _SAMPLED_LINKS
+    sample = links.where(uniform("entries", "link") * step < F.col("length"))
+    used = narrowed(subjects.select("subject", "link"), sample.select("link"))
+    used = lookup(used, sample, "link")
+    sent = lookup(used, blocks, "subject").select("block", "link", "length").distinct()
+    sizes = sent.groupBy("block").agg(F.expr(f"sum(greatest(length, {step}D)) AS n_entries"))
+    return sizes.agg(F.max("n_entries")).first()[0] or 0
+
+
 def _link_sizes(subjects: DataFrame, partners: DataFrame) -> DataFrame:
     """Per link: how many subjects and how many partners (``length``) it has."""
     entries = subjects.selectExpr("link", "1 AS n_subjects", "0 AS length")

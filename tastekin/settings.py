@@ -22,9 +22,12 @@ HOT_KEY_ROWS = Setting("spark.tastekin.hotKeyRows", 50_000)
 # At most this many hit movies, or busy accounts, are carried past a similarity search.
 MAX_HUBS = Setting("spark.tastekin.maxHubs", 32)
 
-# Products in one tile of a similarity search. A task needs at most about 60 bytes for each.
+# Products in one tile of a similarity search.
 TILE_PRODUCTS = Setting("spark.tastekin.tileProducts", 2**24)
 
+# Entries of partners in one such tile. A task needs about 80 bytes for each.
+TILE_ENTRIES = Setting("spark.tastekin.tileEntries", 2**21)
+
 # Pairs of a follower and a movie up to which one neighbour's support is scored in full.
 NEIGHBOUR_FAN_OUT = Setting("spark.tastekin.neighbourFanOut", 2**28)
 
