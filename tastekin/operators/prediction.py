@@ -45,8 +45,8 @@ def _stars(estimate: str = "estimate") -> Column:
 
 
 def _attach(rows: DataFrame, estimates: DataFrame, means: DataFrame) -> DataFrame:
-    estimated = rows.join(estimates, PAIR, "left")
-    return lookup(estimated, means, "user_id", "left").fillna(0.0, ["user_mean"])
+    with_means = lookup(rows, means, "user_id", "left").fillna(0.0, ["user_mean"])
+    return with_means.join(estimates, PAIR, "left")
 
 
 def predict_from_votes(rows: DataFrame, votes: DataFrame, means: DataFrame) -> DataFrame:
