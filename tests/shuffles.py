@@ -1,21 +1,18 @@
-"""Counting the rows that an action shuffles."""
+"""Counting the rows that a query shuffles."""
 
-import uuid
+import io
+import re
+from contextlib import redirect_stdout
 
 from tastekin.settings import overridden
 
 
-def rows_shuffled(spark, action) -> int:
-    """The rows that ``action`` writes to shuffles when no table is small enough to broadcast."""
-    context, group = spark.sparkContext, uuid.uuid4().hex
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-            action()
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    engine, tracker = context._jsc.sc(), context.statusTracker()
-    engine.listenerBus().waitUntilEmpty()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(engine.statusStore().lastStageAttempt(at).shuffleWriteRecords() for at in stages)
+def rows_shuffled(result) -> float:
+    """The rows that the final plan shuffles when no table is small enough to broadcast."""
+    with overridden(result.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan.getvalue())
+    assert counts
+    return sum(map(float, counts))
