@@ -120,6 +120,22 @@ def readings(sign: str, times: int) -> list[tuple[str, float]]:
     return options
 
 
+class _Characters:
+    """The code points of some tokens, laid end to end."""
+
+    def __init__(self, tokens: pa.Array):
+        whole = pc.binary_join(as_lists(tokens, np.array([len(tokens)])), "")[0].as_py()
+        self.points = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
+        self.lengths = pc.utf8_length(tokens).to_numpy()
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def in_doubt(self) -> np.ndarray:
+        """The tokens with a repeated character or one that is no letter."""
+        signs = [point for point in pd.unique(self.points) if not _LETTER.match(chr(point))]
+        repeated = (self.points == np.roll(self.points, 1)) & (places(self.lengths) > 0)
+        return pd.unique(owners(self.lengths)[repeated | np.isin(self.points, signs)])
+
+
 class _KnownRuns:
     """The counted runs as an automaton. A state is a history, or -1 after an unknown run."""
 
@@ -146,12 +162,12 @@ class _KnownRuns:
         grams = np.where(states < 0, -1, self._steps.get_indexer(states << 21 | characters))
         return self._after[grams], self._costs[grams]
 
-    def read(self, states: np.ndarray, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The states after one more token each, and what it costs."""
-        lengths = pc.utf8_length(tokens).to_numpy()
-        whole = pc.binary_join(as_lists(tokens, np.array([len(tokens)])), "")[0].as_py()
-        characters = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
-        states, costs, starts = states.copy(), np.zeros(len(states)), np.cumsum(lengths) - lengths
+    def read(
+        self, states: np.ndarray, tokens: _Characters, which: np.ndarray | slice = slice(None)
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The states after one more of the tokens each, and what it costs."""
+        characters, starts, lengths = tokens.points, tokens.starts[which], tokens.lengths[which]
+        states, costs = states.copy(), np.zeros(len(states))
         states[lengths > _MAX_WORD_LETTERS] = -1
         at, place = np.arange(len(states)), 0
         while len(at := at[(lengths[at] > place) & (states[at] >= 0)]):
@@ -315,16 +331,17 @@ def _doubted_starts(
     doubted, again = np.zeros(len(codes), bool), differs[codes]
     starts = np.flatnonzero(linked[1:])
     blank = np.full(len(differs), runs.start)
-    states, costs = runs.read(blank, spellings[0])
+    spelled = [*map(_Characters, spellings)]
+    states, costs = runs.read(blank, spelled[0])
     alone = costs + runs.step(states, ord(" "))[1]
-    for tokens in spellings:
-        states[differs], costs[differs] = runs.read(blank[differs], tokens.filter(differs))
-        lengths = pc.utf8_length(tokens).to_numpy()
+    for tokens in spelled:
+        states[differs], costs[differs] = runs.read(blank[differs], tokens, differs)
+        lengths = tokens.lengths
         state, cost, apart, size = (each[codes[starts]] for each in (states, costs, alone, lengths))
         at, n_pieces = starts, 1
         while len(at):
             piece = codes[at + n_pieces]
-            state, more = runs.read(state, tokens.take(piece))
+            state, more = runs.read(state, tokens, piece)
             cost, apart, size = cost + more, np.maximum(apart, alone[piece]), size + lengths[piece]
             doubted[at] = cost + runs.step(state, ord(" "))[1] < np.minimum(apart, runs.dearest)
             again[at] |= differs[piece]
@@ -351,7 +368,7 @@ def _spellings(tokens: pa.Array, restored: list[str]) -> list[pa.Array]:
 
 
 def _cut_words(
-    starts: np.ndarray, pieces: np.ndarray, linked: np.ndarray, decoder: Decoder
+    starts: np.ndarray, tokens: np.ndarray, codes: np.ndarray, linked: np.ndarray, decoder: Decoder
 ) -> Iterator[tuple[int, int, str]]:
     """From these starts, the longest stretches of linked pieces that are a word, and the word."""
     done = 0
@@ -359,7 +376,7 @@ def _cut_words(
         end, word, found = start + 1, "", None
         while start >= done and linked[end] and word is not None:
             end += 1
-            if word := decoder.rejoin(tuple(pieces[start:end])):
+            if word := decoder.rejoin(tuple(tokens[codes[start:end]])):
                 found = start, end, word
         if found:
             yield found
@@ -381,14 +398,16 @@ def restore_texts(texts: pa.Array, decoder: Decoder) -> pa.Array:
     words = split_words(pc.utf8_lower(texts))
     trimmed = pc.ascii_trim(words.vocabulary, _EDGE_SIGNS).dictionary_encode()
     tokens, codes = as_strings(trimmed.dictionary), trimmed.indices.to_numpy()[words.codes]
-    restored = [*map(decoder.restore, tokens), ""]
+    restored = [*tokens, ""]
+    for code in _Characters(trimmed.dictionary).in_doubt().tolist():
+        restored[code] = decoder.restore(restored[code])
     joined, is_free = [], np.ones(len(codes), bool)
     for start, end in _spaced_out(words):
         joined.append((start, end, decoder.restore(" ".join(tokens[codes[start:end]]))))
         is_free[start:end] = False
     spellings, linked = _spellings(trimmed.dictionary, restored[:-1]), _linked(words, is_free)
     starts = _doubted_starts(spellings, codes, linked, decoder.known_runs)
-    joined += _cut_words(starts, tokens[codes], linked, decoder)
+    joined += _cut_words(starts, tokens, codes, linked, decoder)
     for start, end, word in joined:
         restored.append(word)
         codes[start], codes[start + 1 : end] = len(restored) - 1, len(tokens)
@@ -404,11 +423,10 @@ def restored_text(spark: SparkSession, text: Column, characters: dict[str, int])
     White space is doubted between three or more single or repeated characters in a row. Longer
     pieces are joined if they make a known word that is likelier than the least likely of them.
     """
-    shared, decoders = spark.sparkContext.broadcast(characters), []
+    # A worker keeps a broadcast value from task to task, and with it what the decoder remembers.
+    decoder = spark.sparkContext.broadcast(Decoder(characters))
 
     def restore(texts: pa.Array) -> pa.Array:
-        if not decoders:
-            decoders.append(Decoder(shared.value))
-        return restore_texts(texts, decoders[0])
+        return restore_texts(texts, decoder.value)
 
     return text_function(restore, "string")(text)
