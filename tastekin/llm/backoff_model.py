@@ -139,8 +139,11 @@ def _counts_elsewhere(block: dict, runs: pa.Table, n: int) -> np.ndarray:
     """For each word of a block, how often other documents have the n-gram that ends with it."""
     words, lengths = _decode(block)
     starts, grams = gram_hashes(words, lengths, n)
-    _, slots, totals = np.unique(grams, return_inverse=True, return_counts=True)
-    totals *= block["counted"]
+    order = _by_hash(grams)
+    starts, grams = starts[order], grams[order]
+    opens_slot = np.append(True, grams[1:] != grams[:-1])[: len(grams)]
+    in_block = np.diff(np.flatnonzero(opens_slot), append=len(grams))
+    totals = in_block * block["counted"]
 
     runs = runs.filter(pc.field("n") == n)
     sizes = pc.list_value_length(runs["steps"]).to_numpy()
@@ -148,13 +151,20 @@ def _counts_elsewhere(block: dict, runs: pa.Table, n: int) -> np.ndarray:
     shared = walked[1:] - np.repeat(walked[np.cumsum(sizes) - sizes], sizes)
     totals[shared] += pc.list_flatten(runs["counts"]).to_numpy()
 
-    uses = owners(lengths)[starts] * len(totals) + slots
-    _, use_of, own = np.unique(uses, return_inverse=True, return_counts=True)
+    opens_use = opens_slot | (np.diff(owners(lengths)[starts], prepend=-1) != 0)
+    own = np.diff(np.flatnonzero(opens_use), append=len(grams))
     counts = np.zeros(len(words))
-    counts[starts + n - 1] = totals[slots] - own[use_of] * block["counted"]
+    counts[starts + n - 1] = np.repeat(totals, in_block) - np.repeat(own * block["counted"], own)
     return counts
 
 
+def _by_hash(grams: np.ndarray) -> np.ndarray:
+    """The stable ``argsort`` of hashes. A plain sort of their high bits does nearly all of it."""
+    low = 2 ** len(grams).bit_length() - 1
+    order = np.sort(grams & ~low | np.arange(len(grams))) & low
+    return order[np.argsort(grams[order], kind="stable")]
+
+
 def backoff_scores(
     documents: DataFrame,
     corpus: DataFrame | None = None,
