@@ -79,9 +79,8 @@ def cut_into_tiles(
     """
     spark = subjects.sparkSession
     tile_load = TILE_PRODUCTS.of(spark)
-    n_rows, n_products, link_load = work or Workload.of(
-        _link_sizes(subjects, partners).selectExpr(*WORKLOAD).first()
-    )
+    links = None if work else _link_sizes(subjects, partners)
+    n_rows, n_products, link_load = work or Workload.of(links.selectExpr(*WORKLOAD).first())
     n_shares = min(share_count(spark, n_rows, _part(tile_load)), n_rows // _MIN_TASK_ROWS + 1)
     is_light = max(n_rows, link_load, n_products / core_count(spark)) <= tile_load
     if is_light and n_rows <= 2 * TILE_ENTRIES.of(spark):
@@ -89,7 +88,9 @@ def cut_into_tiles(
         hashed = subjects.withColumn("block", bucket("subject", n_blocks))
         layers = [_Layer(hashed, _sliced(partners, 1), n_blocks, 1)]
     else:
-        layers = _measured_layers(materialize(subjects, "subjects"), partners, tile_load)
+        subjects = materialize(subjects, "subjects")
+        links = _link_sizes(subjects, partners) if links is None else links
+        layers = _measured_layers(subjects, partners, links, tile_load)
     return [_tiles(layer, task_count(spark, n_shares), same_kind) for layer in layers]
 
 
@@ -101,8 +102,9 @@ def _sliced(partners: DataFrame, n_slices: int) -> DataFrame:
     return partners.withColumn("slice", bucket("partner", n_slices))
 
 
-def _measured_layers(subjects: DataFrame, partners: DataFrame, tile_load: int) -> list[_Layer]:
-    links = materialize(_link_sizes(subjects, partners), "links")
+def _measured_layers(
+    subjects: DataFrame, partners: DataFrame, links: DataFrame, tile_load: int
+) -> list[_Layer]:
     loads = _subject_loads(subjects, links, _part(tile_load))
     crowded = links.where(f"{_LINK_LOAD} > {tile_load}")
     n_crowded = crowded.count()
@@ -120,7 +122,9 @@ def _measured_layers(subjects: DataFrame, partners: DataFrame, tile_load: int) -
                 break
             n_blocks = min(n_blocks * math.ceil(most / room), math.ceil(load / room))
         blocked = lookup(subjects, _blocks(line, load, n_blocks), "subject", table_rows=n_subjects)
-        layer = _Layer(blocked, _sliced(partners, n_slices), n_blocks, n_slices)
+        # Sliced subjects are few, so the links that none of them uses are not packed again.
+        met = partners if n_slices == 1 else narrowed(partners, blocked.select("link"))
+        layer = _Layer(blocked, _sliced(met, n_slices), n_blocks, n_slices)
         if n_crowded:
             layer = _routed(layer, crowded, n_crowded, longest_link, tile_load)
         layers.append(layer)
@@ -148,7 +152,8 @@ def _link_sizes(subjects: DataFrame, partners: DataFrame) -> DataFrame:
     """Per link: how many subjects and how many partners (``length``) it has."""
     entries = subjects.selectExpr("link", "1 AS n_subjects", "0 AS length")
     entries = entries.union(partners.selectExpr("link", "0", "1"))
-    return entries.groupBy("link").sum("n_subjects", "length").toDF(*entries.columns)
+    sizes = entries.groupBy("link").sum("n_subjects", "length").toDF(*entries.columns)
+    return materialize(sizes, "links")
 
 
 def _subject_loads(subjects: DataFrame, links: DataFrame, slice_load: int) -> DataFrame:
