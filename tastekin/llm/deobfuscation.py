@@ -11,6 +11,7 @@ word, which is one whose every run of characters has been counted.
 import math
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -72,6 +73,10 @@ _MIN_SPACED_LETTERS = 3
 _MIN_WORD_LETTERS, _MAX_WORD_LETTERS = 3, 100
 _MAX_REMEMBERED = 300_000
 _LEVELS_PER_DOUBLING = 16
+# So many tokens are decoded together. Fewer are faster one by one, and more only take memory.
+_MIN_BATCH, _MAX_BATCH = 128, 2**14
+# The commonest histories and characters are looked up in a table, so many tokens at a time.
+_TABLE_ROWS, _TABLE_COLUMNS, _READ_AT_ONCE = 2**15, 64, 2**15
 
 _EDGE_SIGNS = ".,;:?\"')[]{}<>#%&=/\\^_`~-"
 _NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -82,6 +87,9 @@ _NUMBER = regex.compile(r"\pN+")
 _AMOUNT = regex.compile(r"[$€(+]*\pN+[$€+]?(?![$@])|!+$")
 _ONE_CHARACTER = regex.compile(r"(?s)(.)\1*")
 
+# The words and the cost of a token's cheapest path, and the lowest cost before its last word ends.
+_Decoded = tuple[str, float, float]
+
 
 def fit_characters(documents: DataFrame, max_grams: int | None = None) -> dict[str, int]:
     """How often each run of characters occurs in the texts' words, however rare it is.
@@ -124,16 +132,39 @@ class _Characters:
     """The code points of some tokens, laid end to end."""
 
     def __init__(self, tokens: pa.Array):
-        whole = pc.binary_join(as_lists(tokens, np.array([len(tokens)])), "")[0].as_py()
-        self.points = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
+        self._whole = pc.binary_join(as_lists(tokens, np.array([len(tokens)])), "")[0].as_py()
+        self.points = np.frombuffer(self._whole.encode("utf-32-le"), np.uint32)
         self.lengths = pc.utf8_length(tokens).to_numpy()
         self.starts = np.cumsum(self.lengths) - self.lengths
+        self.has_next = np.ones(len(self.points), bool)
+        self.has_next[(self.starts + self.lengths - 1)[self.lengths > 0]] = False
+
+    def stop_after(self, n: int, which: np.ndarray) -> None:
+        """Let only the first ``n`` characters of some longer tokens be read."""
+        self.has_next[self.starts[which] + n - 1] = False
+
+    def cut_at(self, opens: np.ndarray) -> pa.Array:
+        """The text from each of these places up to the next."""
+        data = np.frombuffer(self._whole.encode(), np.uint8)
+        offsets = np.append(np.flatnonzero(data >> 6 != 2)[opens], len(data)).astype(np.int32)
+        return pa.StringArray.from_buffers(len(opens), pa.py_buffer(offsets), pa.py_buffer(data))
+
+    def repeated(self) -> np.ndarray:
+        """Whether each character is the same as the one before it in its token."""
+        return (self.points == np.roll(self.points, 1)) & (places(self.lengths) > 0)
 
     def in_doubt(self) -> np.ndarray:
         """The tokens with a repeated character or one that is no letter."""
         signs = [point for point in pd.unique(self.points) if not _LETTER.match(chr(point))]
-        repeated = (self.points == np.roll(self.points, 1)) & (places(self.lengths) > 0)
-        return pd.unique(owners(self.lengths)[repeated | np.isin(self.points, signs)])
+        return pd.unique(owners(self.lengths)[self.repeated() | np.isin(self.points, signs)])
+
+
+def _commonest(keys: np.ndarray, times: np.ndarray, n_keys: int, limit: int) -> np.ndarray:
+    """For every possible key, a number from 1 to below ``limit`` if it is common, and else 0."""
+    common = np.argsort(-np.bincount(keys, times))[: limit - 1]
+    numbers = np.zeros(n_keys, np.int32)
+    numbers[common] = np.arange(len(common)) + 1
+    return numbers
 
 
 class _KnownRuns:
@@ -154,29 +185,142 @@ class _KnownRuns:
             chances = (times + _SMOOTHING * chances) / (seen + _SMOOTHING)
         self._costs = np.append(-np.log(chances), np.inf)
         self._after = np.append(self._after, -1)
-        last = np.fromiter((ord(gram[-1]) for gram in counts), np.int64)
-        self._steps = pd.Index(history.astype(np.int64) << 21 | last)
+        self._shorter = np.append(shorter, -1)
+        uses = np.append(times / np.where(np.arange(len(times)) == self.start, 2, 1), n_characters)
+        self._backoffs = np.log1p(uses / _SMOOTHING)
+        self._backoffs[-1] -= math.log(_UNSEEN_CHARACTER)
 
-    def step(self, states: np.ndarray, characters: np.ndarray | int) -> tuple[np.ndarray, ...]:
-        """The states after one more character each, and what it costs."""
-        grams = np.where(states < 0, -1, self._steps.get_indexer(states << 21 | characters))
-        return self._after[grams], self._costs[grams]
+        last = np.fromiter((ord(gram[-1]) for gram in counts), np.int64)
+        steps = np.append(history.astype(np.int64) << 21 | last, 2**62)
+        self._grams, self._steps = np.argsort(steps), np.sort(steps)
+        self._rows = _TABLE_COLUMNS * _commonest(history % len(uses), times, len(uses), _TABLE_ROWS)
+        self._columns = _commonest(last, times, 2**21, _TABLE_COLUMNS)
+        self._table = np.full(_TABLE_ROWS * _TABLE_COLUMNS, -1, np.int32)
+        self._table[self._rows[history] + self._columns[last]] = np.arange(len(times))
+        self._table[:_TABLE_COLUMNS] = self._table[::_TABLE_COLUMNS] = -2
+        ends = self._find(np.arange(len(times)), np.full(len(times), ord(" ")))
+        self.end_costs = np.append(self._costs[ends], np.inf)
+
+    def _find(self, states: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """The run that each state makes with one more character, or -1 if it was never counted."""
+        grams = self._table.take(self._rows.take(states) + self._columns.take(characters))
+        if len(rare := np.flatnonzero(grams == -2)):
+            steps = states[rare].astype(np.int64) << 21 | characters[rare]
+            at = self._steps.searchsorted(steps)
+            grams[rare] = np.where(self._steps[at] == steps, self._grams[at], -1)
+        return grams.astype(np.int64)
+
+    def _step(
+        self, states: np.ndarray, characters: np.ndarray, known: bool
+    ) -> tuple[np.ndarray, np.ndarray]:
+        grams = self._find(states, characters)
+        after, costs = self._after.take(grams), self._costs.take(grams)
+        if not known and len(at := np.flatnonzero(grams < 0)):
+            costs[at] = self._backoffs[states[at]]
+            at = at[states[at] >= 0]
+            after[at], more = self._step(self._shorter[states[at]], characters[at], known)
+            costs[at] += more
+        return after, costs
 
     def read(
-        self, states: np.ndarray, tokens: _Characters, which: np.ndarray | slice = slice(None)
+        self,
+        states: np.ndarray,
+        tokens: _Characters,
+        which: np.ndarray | slice = slice(None),
+        known: bool = True,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The states after one more of the tokens each, and what it costs."""
-        characters, starts, lengths = tokens.points, tokens.starts[which], tokens.lengths[which]
-        states, costs = states.copy(), np.zeros(len(states))
-        states[lengths > _MAX_WORD_LETTERS] = -1
-        at, place = np.arange(len(states)), 0
-        while len(at := at[(lengths[at] > place) & (states[at] >= 0)]):
-            states[at], cost = self.step(states[at], characters[starts[at] + place])
-            costs[at] += cost
-            place += 1
+        """The states after one more of the tokens each, and what it costs.
+
+        Unless every run must be ``known``, a state is the longest counted end of its history.
+        """
+        starts, lengths = tokens.starts[which], tokens.lengths[which]
+        states, costs = np.where(lengths > _MAX_WORD_LETTERS, -1, states), np.zeros(len(states))
+        lowest = 0 if known else -1
+        unread = np.flatnonzero((lengths > 0) & (states >= lowest))
+        for at in np.array_split(unread, len(unread) // _READ_AT_ONCE + 1):
+            state, cost, place = states[at], costs[at], starts[at]
+            while len(at):
+                state, more = self._step(state, tokens.points.take(place), known)
+                cost += more
+                states[at], costs[at] = state, cost
+                goes_on = np.flatnonzero((state >= lowest) & tokens.has_next.take(place))
+                at, state, cost, place = (x.take(goes_on) for x in (at, state, cost, place + 1))
         return states, costs
 
 
+def _first_cheapest(keys: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """For each key with a finite cost, where it first has its lowest."""
+    at = np.flatnonzero(costs < np.inf)
+    groups, distinct = pd.factorize(keys[at])
+    if len(distinct) == len(at):
+        return at
+    lowest, first = np.full(len(distinct), np.inf), np.full(len(distinct), len(keys))
+    np.minimum.at(lowest, groups, costs[at])
+    np.minimum.at(first, groups, np.where(costs[at] == lowest[groups], at, len(keys)))
+    return first
+
+
+class _Lattices:
+    """The runs of many tokens and their readings, for one Viterbi pass over all of them."""
+
+    def __init__(self, tokens: list[str], known: bool):
+        written = _Characters(pa.array(tokens, pa.string()))
+        opens = np.flatnonzero(~written.repeated())
+        repeats = np.diff(opens, append=len(written.points))
+        kind, kinds = pd.factorize(repeats << 21 | written.points[opens])
+        choices, is_plain = [[(" ", 0)]], []
+        for times, point in (divmod(each, 2**21) for each in kinds.tolist()):
+            options = readings(chr(point), times)
+            if known and chr(point).isnumeric():
+                options = [option for option in options if option[0].isalpha()]
+            choices.append(options)
+            is_plain.append(times == 1 and bool(_LETTER.match(chr(point))))
+        # Single letters in a row are one run, which is only read as written.
+        token, is_plain = owners(written.lengths)[opens], np.array(is_plain, bool)[kind]
+        kept = ~(is_plain & np.roll(is_plain, 1) & (opens > written.starts[token]))
+        opens, kind, is_plain = opens[kept], kind[kept] + 1, is_plain[kept]
+        texts, liberties = zip(*(option for options in choices for option in options))
+        self._texts = pa.concat_arrays([pa.array(texts, pa.string()), written.cut_at(opens)])
+        self._known, self._liberties = known, np.append(liberties, np.zeros(len(opens)))
+        sizes, as_written = np.array([*map(len, choices)]), len(texts) + np.arange(len(opens))
+        first_option = np.where(is_plain, as_written, (sizes.cumsum() - sizes)[kind])
+        # Each token ends in one more run, which is read as a blank.
+        n_runs = np.bincount(token[kept], minlength=len(tokens))
+        self._n_options = np.insert(np.where(is_plain, 1, sizes[kind]), n_runs.cumsum(), 1)
+        self._first_option = np.insert(first_option, n_runs.cumsum(), 0)
+        self._n_runs, self._is_end = n_runs + 1, self._first_option == 0
+
+    def decode(self, runs: _KnownRuns) -> Iterator[_Decoded]:
+        """What :meth:`Decoder._decode` gives for each token."""
+        ends, texts = np.flatnonzero(self._is_end), _Characters(self._texts)
+        is_blank = np.array(pc.equal(self._texts, " "))
+        lowest, totals = np.full((2, len(self._is_end)), np.inf)
+        run, node, steps = ends + 1 - self._n_runs, np.arange(len(ends)), []
+        state, cost = np.full(len(ends), runs.start), np.zeros(len(ends))
+        while len(run):
+            np.minimum.at(lowest, run, cost)
+            n_options = self._n_options[run] * (cost <= lowest[run] + _BEAM)
+            path = owners(n_options)
+            run, option = run[path], self._first_option[run][path] + places(n_options)
+            after, more = runs.read(state[path], texts, option, self._known)
+            more[is_blank[option] & (state[path] == runs.start)] = 0
+            state = np.where(is_blank[option], runs.start, after)
+            cost = more + (cost[path] + self._liberties[option])
+            kept = _first_cheapest((run << 32) + state, cost)
+            run, state, cost = run[kept], state[kept], cost[kept]
+            steps.append((run, option[kept], node[path[kept]]))
+            totals[run], node = cost, np.flatnonzero(~self._is_end[run])
+            run, state, cost = run[node] + 1, state[node], cost[node]
+        chosen = np.zeros(len(self._is_end), np.int64)
+        for run, option, before in reversed(steps):
+            node = np.append(node, np.flatnonzero(self._is_end[run]))
+            chosen[run[node]] = option[node]
+            node = before[node]
+        read = as_strings(pc.binary_join(as_lists(self._texts.take(chosen), self._n_runs), ""))
+        words = map(" ".join, map(str.split, read))
+        return zip(words, totals[ends].tolist(), lowest[ends].tolist())
+
+
 class Decoder:
     """Finds the likeliest words behind a lower-case token, given counts of character runs."""
 
@@ -184,14 +328,14 @@ class Decoder:
         self._counts = counts
         self._n_characters = sum(times for gram, times in counts.items() if len(gram) == 1)
         self._costs: dict[str, float] = {}
+        self._word_costs: dict[str, float] = {}
         self._restored: dict[str, str] = {}
-        self._rejoined: dict[tuple[str, ...], str | None] = {}
 
     def restore(self, token: str) -> str:
         """The words, joined by blanks. A token that spells no word keeps only its numbers."""
-        if not _IN_DOUBT.search(token):
-            return token
         if token not in self._restored:
+            if not _IN_DOUBT.search(token):
+                return token
             self._make_room()
             if _LETTER.search(token):
                 words = self._finish(self._paths(token))[0]
@@ -200,23 +344,50 @@ class Decoder:
             self._restored[token] = " ".join(words)
         return self._restored[token]
 
-    def rejoin(self, pieces: tuple[str, ...]) -> str | None:
-        """The known word that these tokens spell together, if it is likelier than one of them.
+    def restore_all(self, tokens: list[str]) -> list[str]:
+        """:meth:`restore` for many tokens, of which the new ones are decoded together."""
+        self._make_room()
+        new = [each for each in tokens if each not in self._restored and _LETTER.search(each)]
+        if len(new) < _MIN_BATCH:
+            return [*map(self.restore, tokens)]
+        decoded = self._decode_all(new, known=False)
+        found = {token: words for token, (words, _, _) in zip(new, decoded)}
+        restored = [found.get(token) or self.restore(token) for token in tokens]
+        self._restored |= found
+        return restored
+
+    def rejoin_all(self, stretches: list[tuple[str, ...]]) -> list[str | None]:
+        """The known word that each stretch of tokens spells, if it is likelier than one of them.
 
         Otherwise it is empty, or None if no further piece could complete a word.
         """
-        if pieces not in self._rejoined:
-            self._make_room()
-            word, paths = None, self._paths("".join(pieces), known=True)
-            is_possible = any(cost < self.known_runs.dearest + _BEAM for cost, _ in paths.values())
-            if is_possible and sum(map(len, pieces)) <= _MAX_WORD_LETTERS:
-                words, cost = self._finish(paths, known=True)
+        whole, found = [*map("".join, stretches)], []
+        short = [text for text in dict.fromkeys(whole) if len(text) <= _MAX_WORD_LETTERS]
+        decoded = dict(zip(short, self._decode_all(short, known=True)))
+        dearest, too_long = self.known_runs.dearest + _BEAM, ("", math.inf, math.inf)
+        for pieces, text in zip(stretches, whole):
+            word, cost, lowest = decoded.get(text, too_long)
+            if lowest >= dearest:
+                found.append(None)
+            elif " " in word or len(word) < _MIN_WORD_LETTERS:
+                found.append("")
+            else:
                 apart = (self._cost(self.restore(each)) for each in pieces if _LETTER.search(each))
-                is_word = len(words) == 1 and len(words[0]) >= _MIN_WORD_LETTERS
-                is_likelier = is_word and cost + _IGNORED_BLANK < max(apart, default=0)
-                word = words[0] if is_likelier else ""
-            self._rejoined[pieces] = word
-        return self._rejoined[pieces]
+                found.append(word if cost + _IGNORED_BLANK < max(apart, default=0) else "")
+        return found
+
+    def _decode(self, token: str, known: bool) -> _Decoded:
+        paths = self._paths(token, known)
+        words, total = self._finish(paths, known)
+        return " ".join(words), total, min((cost for cost, _ in paths.values()), default=math.inf)
+
+    def _decode_all(self, tokens: list[str], known: bool) -> Iterator[_Decoded]:
+        """Arrays take a step per run of the longest token, so very long ones are decoded alone."""
+        for batch in batched(tokens, _MAX_BATCH):
+            short, found = [token for token in batch if len(token) <= _MAX_WORD_LETTERS], {}
+            if len(short) >= _MIN_BATCH and self.known_runs.start >= 0:
+                found = dict(zip(short, _Lattices(short, known).decode(self.known_runs)))
+            yield from (found.get(token) or self._decode(token, known) for token in batch)
 
     @cached_property
     def known_runs(self) -> _KnownRuns:
@@ -224,7 +395,7 @@ class Decoder:
         return _KnownRuns(self._counts, self._n_characters)
 
     def _make_room(self) -> None:
-        for remembered in (self._costs, self._restored, self._rejoined):
+        for remembered in (self._costs, self._word_costs, self._restored):
             if len(remembered) > _MAX_REMEMBERED:
                 remembered.clear()
 
@@ -240,7 +411,9 @@ class Decoder:
         return words if cost - _LEET * sum(map(len, words)) + _WHOLLY_LEET < literal else numbers
 
     def _cost(self, words: str) -> float:
-        return self.read(" ", words + " ")[1]
+        if words not in self._word_costs:
+            self._word_costs[words] = self.read(" ", words + " ")[1]
+        return self._word_costs[words]
 
     def _probability(self, gram: str) -> float:
         """Of the last character after the others, smoothed towards ever shorter histories."""
@@ -318,10 +491,20 @@ def _spaced_out(words: Words) -> Iterator[tuple[int, int]]:
     return zip(starts[long_enough], ends[long_enough])
 
 
+def _allowances(bars: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Before each token and the end, the most a word may have cost to stay under a later bar.
+
+    Every token up to the one with that bar adds at ``least`` so much.
+    """
+    spent = np.cumsum(least)
+    best_ahead = np.maximum.accumulate((bars - spent)[::-1])[::-1]
+    return np.append(best_ahead + spent - least, 0)
+
+
 def _doubted_starts(
     spellings: list[pa.Array], codes: np.ndarray, linked: np.ndarray, runs: _KnownRuns
 ) -> np.ndarray:
-    """Where a word in pieces may start, so that only these places need decoding one by one.
+    """Where a word in pieces may start, so that only these places need decoding.
 
     From each token, the ``linked`` ones after it are read for as long as they may be one word. The
     start is doubted if that word is likelier than one of them. The later ``spellings`` of the
@@ -329,11 +512,20 @@ def _doubted_starts(
     """
     differs = np.any([np.array(pc.not_equal(each, spellings[0])) for each in spellings[1:]], axis=0)
     doubted, again = np.zeros(len(codes), bool), differs[codes]
-    starts = np.flatnonzero(linked[1:])
     blank = np.full(len(differs), runs.start)
     spelled = [*map(_Characters, spellings)]
     states, costs = runs.read(blank, spelled[0])
-    alone = costs + runs.step(states, ord(" "))[1]
+    alone = costs + runs.end_costs[states]
+    # Past its first characters, a token costs the same whatever stands before it.
+    has_tail = ~differs & (states >= 0) & (spelled[0].lengths >= ORDER)
+    for tokens in spelled:
+        tokens.stop_after(ORDER - 1, has_tail)
+    tails = np.zeros(len(costs))
+    tails[has_tail] = costs[has_tail] - runs.read(blank[has_tail], spelled[0], has_tail)[1]
+    bars = np.where(differs, runs.dearest, np.minimum(alone, runs.dearest))
+    allowed = _allowances(bars[codes], tails[codes])
+    limit = np.maximum(allowed[1:-1], alone[codes[:-1]] - tails[codes[1:]])
+    starts = np.flatnonzero(linked[1:-1] & (again[:-1] | again[1:] | (costs[codes[:-1]] < limit)))
     for tokens in spelled:
         states[differs], costs[differs] = runs.read(blank[differs], tokens, differs)
         lengths = tokens.lengths
@@ -342,21 +534,25 @@ def _doubted_starts(
         while len(at):
             piece = codes[at + n_pieces]
             state, more = runs.read(state, tokens, piece)
-            cost, apart, size = cost + more, np.maximum(apart, alone[piece]), size + lengths[piece]
-            doubted[at] = cost + runs.step(state, ord(" "))[1] < np.minimum(apart, runs.dearest)
-            again[at] |= differs[piece]
+            again[at[differs[piece]]] = True
+            state = np.where(has_tail[piece] & (state >= 0), states[piece], state)
+            cost += more + tails[piece]
+            live = np.flatnonzero(cost < runs.dearest)
+            at, state, cost, piece = (x.take(live) for x in (at, state, cost, piece))
+            apart, size = np.maximum(apart[live], alone[piece]), size[live] + lengths[piece]
+            is_word = cost + runs.end_costs[state] < np.minimum(apart, runs.dearest)
+            doubted[at[is_word]] = True
             n_pieces += 1
-            goes_on = linked[at + n_pieces] & ~doubted[at] & (cost < runs.dearest)
-            goes_on &= size < _MAX_WORD_LETTERS
-            at, state, cost, apart, size = (x[goes_on] for x in (at, state, cost, apart, size))
+            has_room = (cost < np.maximum(apart, allowed[at + n_pieces])) & ~is_word
+            goes_on = np.flatnonzero(linked[at + n_pieces] & has_room & (size < _MAX_WORD_LETTERS))
+            at, state, cost, apart, size = (x.take(goes_on) for x in (at, state, cost, apart, size))
         starts = starts[again[starts] & ~doubted[starts]]
     return np.flatnonzero(doubted)
 
 
-def _spellings(tokens: pa.Array, restored: list[str]) -> list[pa.Array]:
+def _spellings(tokens: pa.Array, alone: pa.Array) -> list[pa.Array]:
     """The tokens as restored alone, as written, and with each sign as its first or last letter."""
-    bare, alone = pc.ascii_trim(tokens, "!("), pa.array(restored, pa.string())
-    is_word = pc.match_substring_regex(alone, "^[^ ]+$")
+    bare, is_word = pc.ascii_trim(tokens, "!("), pc.match_substring_regex(alone, "^[^ ]+$")
     spellings = [pc.if_else(is_word, alone, bare), bare]
     ended = pc.ascii_rtrim(tokens, "!")
     has_sign = pc.match_substring_regex(ended, f"[{''.join(LEETSPEAK)}]")
@@ -371,16 +567,19 @@ def _cut_words(
     starts: np.ndarray, tokens: np.ndarray, codes: np.ndarray, linked: np.ndarray, decoder: Decoder
 ) -> Iterator[tuple[int, int, str]]:
     """From these starts, the longest stretches of linked pieces that are a word, and the word."""
+    longest, n_pieces = {}, 1
+    while len(starts := starts[linked[starts + n_pieces]]):
+        n_pieces, words = n_pieces + 1, []
+        for some in np.array_split(starts, len(starts) // _MAX_BATCH + 1):
+            pieces = (tokens[codes[some + later]] for later in range(n_pieces))
+            words += decoder.rejoin_all([*zip(*pieces)])
+        longest |= {at: (at + n_pieces, word) for at, word in zip(starts.tolist(), words) if word}
+        starts = starts[[word is not None for word in words]]
     done = 0
-    for start in starts.tolist():
-        end, word, found = start + 1, "", None
-        while start >= done and linked[end] and word is not None:
-            end += 1
-            if word := decoder.rejoin(tuple(tokens[codes[start:end]])):
-                found = start, end, word
-        if found:
-            yield found
-            done = found[1]
+    for start, (end, word) in sorted(longest.items()):
+        if start >= done:
+            yield start, end, word
+            done = end
 
 
 def _linked(words: Words, is_free: np.ndarray) -> np.ndarray:
@@ -398,20 +597,20 @@ def restore_texts(texts: pa.Array, decoder: Decoder) -> pa.Array:
     words = split_words(pc.utf8_lower(texts))
     trimmed = pc.ascii_trim(words.vocabulary, _EDGE_SIGNS).dictionary_encode()
     tokens, codes = as_strings(trimmed.dictionary), trimmed.indices.to_numpy()[words.codes]
-    restored = [*tokens, ""]
-    for code in _Characters(trimmed.dictionary).in_doubt().tolist():
-        restored[code] = decoder.restore(restored[code])
+    doubtful = np.zeros(len(tokens), bool)
+    doubtful[_Characters(trimmed.dictionary).in_doubt()] = True
+    decoded = pa.array(decoder.restore_all(tokens[doubtful].tolist()), pa.string())
+    alone = pc.replace_with_mask(trimmed.dictionary, doubtful, decoded)
     joined, is_free = [], np.ones(len(codes), bool)
     for start, end in _spaced_out(words):
         joined.append((start, end, decoder.restore(" ".join(tokens[codes[start:end]]))))
         is_free[start:end] = False
-    spellings, linked = _spellings(trimmed.dictionary, restored[:-1]), _linked(words, is_free)
+    spellings, linked = _spellings(trimmed.dictionary, alone), _linked(words, is_free)
     starts = _doubted_starts(spellings, codes, linked, decoder.known_runs)
     joined += _cut_words(starts, tokens, codes, linked, decoder)
-    for start, end, word in joined:
-        restored.append(word)
-        codes[start], codes[start + 1 : end] = len(restored) - 1, len(tokens)
-    restored = pa.array(restored, pa.string())
+    for code, (start, end, _) in enumerate(joined, len(tokens) + 1):
+        codes[start], codes[start + 1 : end] = code, len(tokens)
+    restored = pa.concat_arrays([alone, pa.array(["", *(word for _, _, word in joined)])])
     kept = pc.binary_length(restored).to_numpy()[codes] > 0
     lengths = np.bincount(owners(words.lengths)[kept], minlength=len(texts))
     return pc.binary_join(as_lists(restored.take(codes[kept]), lengths), " ")

@@ -17,7 +17,7 @@ from tastekin.functions.hashing import uniform
 from tastekin.functions.ratings import rounded
 from tastekin.operators.census import Census
 from tastekin.operators.cleaning import PAIR
-from tastekin.operators.joins import lookup
+from tastekin.operators.joins import lookup, narrowed
 from tastekin.operators.neighbours import nearest_first, search, vector_overlap
 from tastekin.operators.ranking import running_totals, top_per_group
 from tastekin.operators.strips import Strip, best_per_group
@@ -28,6 +28,9 @@ _EDGE = ["user_id", "neighbour_id"]
 # The recall of the sample must clear what is asked for by this many standard errors.
 _STANDARD_ERRORS = 4
 
+# A user's entries on crowded movies travel in one row, unless there are more than this.
+_MAX_PACKED = 256
+
 
 class Width(NamedTuple):
     """How many raters on either side of a movie can be found, and how many candidates are kept."""
@@ -90,22 +93,54 @@ def sufficient_width(
         width = width.widened()
 
 
+def _completed_in_arrays(pairs: DataFrame, own: DataFrame, quiet: DataFrame) -> DataFrame:
+    """Add the products of a user's ``own`` and a neighbour's ``quiet`` entries, pair by pair."""
+    items, weights = F.collect_list("item_id"), F.collect_list("unit_deviation")
+    theirs = quiet.groupBy("neighbour_id").agg(items.alias("items"), weights.alias("weights"))
+    mine = own.groupBy("user_id").agg(F.map_from_arrays(items, weights).alias("own"))
+    products = "zip_with(items, weights, (item, weight) -> weight * zeroifnull(own[item]))"
+    left_out = f"zeroifnull(aggregate({products}, 0D, (total, term) -> total + term))"
+    both = lookup(lookup(pairs, theirs, "neighbour_id", "left"), mine, "user_id", "left")
+    return both.selectExpr(*_EDGE, f"similarity + {left_out} AS similarity")
+
+
+def _completed_in_rows(pairs: DataFrame, own: DataFrame, quiet: DataFrame) -> DataFrame:
+    """The same for any number of entries, at the price of a row for each of a pair's own."""
+    quiet = quiet.withColumnRenamed("unit_deviation", "quiet_weight")
+    asked = lookup(own, pairs.select(_EDGE), "user_id")
+    left_out = lookup(asked, quiet, ["neighbour_id", "item_id"])
+    left_out = left_out.selectExpr(*_EDGE, "unit_deviation * quiet_weight AS similarity")
+    return pairs.unionByName(left_out).groupBy(_EDGE).agg(F.sum("similarity").alias("similarity"))
+
+
+def completed(candidates: DataFrame, entries: DataFrame, voices: int) -> DataFrame:
+    """Add to each candidate's ``similarity`` the products that a search of ``voices`` left out."""
+    crowded = entries.where(f"place > {voices}").select("item_id").distinct()
+    on_crowded = lookup(narrowed(entries, crowded), crowded, "item_id", "left_semi")
+    on_crowded = on_crowded.selectExpr(*PAIR, "unit_deviation", f"place > {voices} AS is_quiet")
+    on_crowded = materialize(on_crowded, "entries")
+    busy = on_crowded.groupBy("user_id").count().where(f"count > {_MAX_PACKED}")
+    busy = materialize(busy.selectExpr("user_id", "true AS is_busy"), "busy-users")
+    n_busy = busy.count()
+
+    def sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        quiet = rows.where("is_quiet").withColumnRenamed("user_id", "neighbour_id")
+        return rows.drop("is_quiet"), quiet.drop("is_quiet")
+
+    for end in _EDGE:
+        candidates = lookup(candidates, busy.toDF(end, f"busy_{end}"), end, "left", n_busy)
+    has_busy = F.expr("coalesce(busy_user_id, busy_neighbour_id, false)")
+    long, short = (candidates.where(x).select(*_EDGE, "similarity") for x in (has_busy, ~has_busy))
+    packable = lookup(on_crowded, busy.select("user_id"), "user_id", "left_anti", n_busy)
+    in_arrays = _completed_in_arrays(short, *sides(packable))
+    return in_arrays.union(_completed_in_rows(long, *sides(on_crowded))) if n_busy else in_arrays
+
+
 def neighbours_within(entries: DataFrame, k: int, width: Width) -> DataFrame:
     """The best ``k`` like-minded users that a search of this width finds, with exact similarity."""
     candidates = materialize(_candidates(entries, entries, width), "candidates")
-    quiet = entries.where(f"place > {width.voices}")
-    on_crowded = lookup(entries, quiet.select("item_id").distinct(), "item_id", "left_semi")
-    left_out = lookup(
-        lookup(on_crowded, candidates.drop("similarity"), "user_id"),
-        quiet.selectExpr("user_id AS neighbour_id", "item_id", "unit_deviation AS quiet_weight"),
-        ["neighbour_id", "item_id"],
-    ).selectExpr(*_EDGE, "unit_deviation * quiet_weight AS similarity")
-    exact = (
-        candidates.unionByName(left_out)
-        .groupBy(_EDGE)
-        .agg(rounded(F.sum("similarity")).alias("similarity"))
-        .where("similarity > 0")
-    )
+    exact = completed(candidates, entries, width.voices)
+    exact = exact.withColumn("similarity", rounded(F.col("similarity"))).where("similarity > 0")
     ranked = top_per_group(exact, ["user_id"], nearest_first(), k)
     return ranked.select(*_EDGE, "rank", "similarity")
 

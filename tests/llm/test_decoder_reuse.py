@@ -1,7 +1,12 @@
 """Only tokens that may be disguised are decoded one by one."""
 
+import random
+from collections import Counter
+from itertools import batched
+
 import pyarrow as pa
 
+from tastekin.llm import deobfuscation
 from tastekin.llm.deobfuscation import Decoder, restore_texts
 
 
@@ -11,3 +16,30 @@ def test_plain_tokens_never_reach_the_decoder(monkeypatch):
     # The disguised words are made up for this test.
     restore_texts(pa.array(["plain night très sl0b", "", "moon 日本語 x!y"]), decoder)
     assert asked == ["sl0b", "moon", "x!y"]
+
+
+def test_many_tokens_are_decoded_together_with_the_same_result(monkeypatch):
+    # The words and their disguises are made up for this test.
+    chance, syllables = random.Random(5), ["slo", "bet", "tal", "li", "né", "os", "sa", "ig"]
+    words = ["".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(6000)]
+    padded = [f" {word} " for word in words]
+    counts = Counter(
+        word[at : at + n] for word in padded for n in range(1, 6) for at in range(len(word) - n + 1)
+    )
+
+    def disguised(word):
+        at, sign = chance.randrange(len(word)), chance.choice([*"10@$|.*7日", " ", " ", " | ", "ll"])
+        return word[:at] + sign + word[at + chance.randrange(2) :]
+
+    texts = pa.array([" ".join(map(disguised, some)) for some in batched(words, 20)])
+
+    def restored(min_batch):
+        decoder, alone = Decoder(dict(counts)), []
+        paths = decoder._paths
+        monkeypatch.setattr(decoder, "_paths", lambda *a, **k: alone.append(a) or paths(*a, **k))
+        monkeypatch.setattr(deobfuscation, "_MIN_BATCH", min_batch, raising=False)
+        return restore_texts(texts, decoder).to_pylist(), len(alone)
+
+    (together, few), (one_by_one, many) = restored(128), restored(10**9)
+    assert together == one_by_one
+    assert few < many / 5

@@ -11,3 +11,24 @@ def test_subjects_who_share_nothing_get_small_blocks(spark, configure):
     sizes = tiles.selectExpr("tile", "size(right_partner) AS n").groupBy("tile").sum("n").collect()
     assert sum(size for _, size in sizes) == 40_000
     assert max(size for _, size in sizes) <= 2000
+
+
+def test_many_subjects_with_few_partners_get_small_blocks(spark, configure):
+    configure({"spark.tastekin.tileEntries": 2000})
+    subjects = spark.range(40_000).selectExpr("id div 20 AS subject", "id % 100 AS link")
+    partners = spark.range(100).selectExpr("id AS partner", "id AS link")
+    (tiles,) = cut_into_tiles(subjects, partners, same_kind=False)
+    sizes = tiles.selectExpr("tile", "size(left_subject) AS n").groupBy("tile").sum("n").collect()
+    assert sum(size for _, size in sizes) == 40_000
+    assert max(size for _, size in sizes) <= 2000
+
+
+def test_entries_that_carry_many_columns_get_smaller_blocks(spark, configure):
+    configure({"spark.tastekin.tileEntries": 8000})
+    carried = [f"0D AS hub_{place}" for place in range(18)]
+    subjects = spark.range(800).selectExpr("id AS subject", "id AS link", *carried)
+    partners = spark.range(40_000).selectExpr("id AS partner", "id % 800 AS link", *carried)
+    (tiles,) = cut_into_tiles(subjects, partners, same_kind=False)
+    sizes = tiles.selectExpr("tile", "size(right_partner) AS n").groupBy("tile").sum("n").collect()
+    assert sum(size for _, size in sizes) == 40_000
+    assert max(size for _, size in sizes) <= 2000
