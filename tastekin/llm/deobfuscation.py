@@ -10,6 +10,7 @@ word, which is one whose every run of characters has been counted.
 
 import math
 from collections.abc import Iterator
+from copy import copy
 from functools import cached_property, lru_cache
 from itertools import batched
 
@@ -21,16 +22,16 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastekin.llm.documents import text_column
 from tastekin.llm.words import (
     Words,
     as_lists,
     as_strings,
-    character_gram_counts,
+    map_blocks,
     owners,
     places,
     split_words,
     text_function,
-    word_counts,
 )
 from tastekin.sources.scratch import materialize
 
@@ -87,10 +88,29 @@ _NUMBER = regex.compile(r"\pN+")
 _AMOUNT = regex.compile(r"[$€(+]*\pN+[$€+]?(?![$@])|!+$")
 _ONE_CHARACTER = regex.compile(r"(?s)(.)\1*")
 
-# The words and the cost of a token's cheapest path, and the lowest cost before its last word ends.
+# The words and the cost of a token's cheapest path, and the least that one word which starts with
+# the token can cost as the cheapest path.
 _Decoded = tuple[str, float, float]
 
 
+def _longest_runs(block: pa.RecordBatch) -> Iterator[dict]:
+    """Counts of the longest run from each place in the words, which have a blank at either end."""
+    words = split_words(pc.utf8_lower(block["text"]), _NOT_ALPHANUMERIC)
+    if not len(words.codes):
+        return
+    padded = _Characters(pc.binary_join_element_wise(" ", words.vocabulary, " ", ""))
+    columns, keys = [padded.points], padded.points.astype(np.int64)
+    for _ in range(1, ORDER):
+        columns.append(np.roll(columns[-1], -1) * padded.has_next)
+        keys = (keys if keys.max() < 2**42 else pd.factorize(keys)[0]) << 21 | columns[-1]
+    kinds, distinct = pd.factorize(keys)
+    at = np.empty(len(distinct), np.int64)
+    at[kinds] = np.arange(len(kinds))
+    runs = np.stack([column[at] for column in columns], axis=1).view(f"U{ORDER}").ravel()
+    times = np.bincount(kinds, np.repeat(np.bincount(words.codes), padded.lengths))
+    yield {"run": pa.array(runs, pa.string()), "times": times.astype(np.int64)}
+
+
 def fit_characters(documents: DataFrame, max_grams: int | None = None) -> dict[str, int]:
     """How often each run of characters occurs in the texts' words, however rare it is.
 
@@ -98,11 +118,10 @@ def fit_characters(documents: DataFrame, max_grams: int | None = None) -> dict[s
     runs only, at most ``max_grams``. The least count that is then kept is read from a short
     histogram, so no task has to sort all runs.
     """
-
-    def split(texts: pa.Array) -> Words:
-        return split_words(pc.utf8_lower(texts), _NOT_ALPHANUMERIC)
-
-    grams = materialize(character_gram_counts(word_counts(documents, split), ORDER), "runs")
+    texts, total = documents.select(text_column().alias("text")), F.sum("times").alias("times")
+    longest = map_blocks(texts, _longest_runs, "run string, times bigint").groupBy("run").agg(total)
+    starts = longest.selectExpr("*", "explode(sequence(1, length(run))) AS n")
+    grams = materialize(starts.groupBy(F.expr("left(run, n) AS gram")).agg(total), "runs")
     if max_grams is not None:
         level, n_kept = F.floor(_LEVELS_PER_DOUBLING * F.log2("times")), 0
         for each, n_grams in sorted(grams.groupBy(level).count().collect(), reverse=True):
@@ -138,10 +157,18 @@ class _Characters:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.has_next = np.ones(len(self.points), bool)
         self.has_next[(self.starts + self.lengths - 1)[self.lengths > 0]] = False
+        self.is_too_long = self.lengths > _MAX_WORD_LETTERS
+        self.n_read = np.minimum(self.lengths, _MAX_WORD_LETTERS).astype(np.int8)
 
     def stop_after(self, n: int, which: np.ndarray) -> None:
         """Let only the first ``n`` characters of some longer tokens be read."""
-        self.has_next[self.starts[which] + n - 1] = False
+        self.n_read[which] = n
+
+    def part(self, start: int, stop: int = _MAX_WORD_LETTERS) -> "_Characters":
+        """The same tokens, of which only these places are read."""
+        part = copy(self)
+        part.starts, part.n_read = self.starts + start, self.n_read.clip(start, stop) - start
+        return part
 
     def cut_at(self, opens: np.ndarray) -> pa.Array:
         """The text from each of these places up to the next."""
@@ -151,12 +178,14 @@ class _Characters:
 
     def repeated(self) -> np.ndarray:
         """Whether each character is the same as the one before it in its token."""
-        return (self.points == np.roll(self.points, 1)) & (places(self.lengths) > 0)
+        return (self.points == np.roll(self.points, 1)) & np.roll(self.has_next, 1)
 
     def in_doubt(self) -> np.ndarray:
         """The tokens with a repeated character or one that is no letter."""
-        signs = [point for point in pd.unique(self.points) if not _LETTER.match(chr(point))]
-        return pd.unique(owners(self.lengths)[self.repeated() | np.isin(self.points, signs)])
+        is_sign = np.bincount(self.points) > 0
+        is_sign[[point for point in np.flatnonzero(is_sign) if _LETTER.match(chr(point))]] = False
+        doubted = np.flatnonzero(self.repeated() | is_sign[self.points])
+        return pd.unique(self.starts.searchsorted(doubted, side="right") - 1)
 
 
 def _commonest(keys: np.ndarray, times: np.ndarray, n_keys: int, limit: int) -> np.ndarray:
@@ -172,6 +201,9 @@ class _KnownRuns:
 
     def __init__(self, counts: dict[str, int], n_characters: int):
         grams, times = pa.array(list(counts), pa.string()), np.fromiter(counts.values(), float)
+        # Common runs lie side by side, so that looking them up stays within the processor's cache.
+        order = np.argsort(-times)
+        grams, times = grams.take(order), times[order]
         history, shorter, self._after = (
             pc.index_in(pc.utf8_slice_codeunits(grams, *part), grams).fill_null(-1).to_numpy()
             for part in ((0, -1), (1, ORDER), (1 - ORDER, ORDER))
@@ -190,7 +222,7 @@ class _KnownRuns:
         self._backoffs = np.log1p(uses / _SMOOTHING)
         self._backoffs[-1] -= math.log(_UNSEEN_CHARACTER)
 
-        last = np.fromiter((ord(gram[-1]) for gram in counts), np.int64)
+        last = np.fromiter((ord(gram[-1]) for gram in counts), np.int64)[order]
         steps = np.append(history.astype(np.int64) << 21 | last, 2**62)
         self._grams, self._steps = np.argsort(steps), np.sort(steps)
         self._rows = _TABLE_COLUMNS * _commonest(history % len(uses), times, len(uses), _TABLE_ROWS)
@@ -233,18 +265,18 @@ class _KnownRuns:
 
         Unless every run must be ``known``, a state is the longest counted end of its history.
         """
-        starts, lengths = tokens.starts[which], tokens.lengths[which]
-        states, costs = np.where(lengths > _MAX_WORD_LETTERS, -1, states), np.zeros(len(states))
-        lowest = 0 if known else -1
-        unread = np.flatnonzero((lengths > 0) & (states >= lowest))
+        starts, lengths = tokens.starts[which], tokens.n_read[which]
+        states, costs = np.where(tokens.is_too_long[which], -1, states), np.zeros(len(states))
+        unread = np.flatnonzero((lengths > 0) & (states >= (0 if known else -1)))
+        # With the longest tokens first, those that are still being read are always the first ones.
+        unread = unread.take(np.argsort(-lengths.take(unread), kind="stable"))
         for at in np.array_split(unread, len(unread) // _READ_AT_ONCE + 1):
-            state, cost, place = states[at], costs[at], starts[at]
-            while len(at):
-                state, more = self._step(state, tokens.points.take(place), known)
-                cost += more
-                states[at], costs[at] = state, cost
-                goes_on = np.flatnonzero((state >= lowest) & tokens.has_next.take(place))
-                at, state, cost, place = (x.take(goes_on) for x in (at, state, cost, place + 1))
+            state, cost, first = states.take(at), np.zeros(len(at)), starts.take(at)
+            for place, n in enumerate(len(at) - np.bincount(lengths.take(at)).cumsum()[:-1]):
+                characters = tokens.points[place:].take(first[:n])
+                state[:n], more = self._step(state[:n], characters, known)
+                cost[:n] += more
+            states[at], costs[at] = np.where(cost < np.inf, state, -1), cost
         return states, costs
 
 
@@ -289,28 +321,38 @@ class _Lattices:
         self._n_options = np.insert(np.where(is_plain, 1, sizes[kind]), n_runs.cumsum(), 1)
         self._first_option = np.insert(first_option, n_runs.cumsum(), 0)
         self._n_runs, self._is_end = n_runs + 1, self._first_option == 0
+        self._is_plain = np.insert(is_plain, n_runs.cumsum(), True)
 
     def decode(self, runs: _KnownRuns) -> Iterator[_Decoded]:
-        """What :meth:`Decoder._decode` gives for each token."""
+        """The cheapest path of each token, as :meth:`Decoder._decode` finds it.
+
+        Once all paths left have begun a second word, nothing that follows can make them one.
+        """
         ends, texts = np.flatnonzero(self._is_end), _Characters(self._texts)
         is_blank = np.array(pc.equal(self._texts, " "))
         lowest, totals = np.full((2, len(self._is_end)), np.inf)
         run, node, steps = ends + 1 - self._n_runs, np.arange(len(ends)), []
         state, cost = np.full(len(ends), runs.start), np.zeros(len(ends))
+        n_words, may_be_one = np.zeros(len(ends), np.int64), np.zeros(len(self._is_end), bool)
         while len(run):
             np.minimum.at(lowest, run, cost)
+            may_be_one[run[n_words <= 1]] = True
             n_options = self._n_options[run] * (cost <= lowest[run] + _BEAM)
             path = owners(n_options)
             run, option = run[path], self._first_option[run][path] + places(n_options)
             after, more = runs.read(state[path], texts, option, self._known)
-            more[is_blank[option] & (state[path] == runs.start)] = 0
+            between_words = state[path] == runs.start
+            more[is_blank[option] & between_words] = 0
             state = np.where(is_blank[option], runs.start, after)
+            n_words = n_words[path] + (between_words & (state != runs.start))
             cost = more + (cost[path] + self._liberties[option])
             kept = _first_cheapest((run << 32) + state, cost)
             run, state, cost = run[kept], state[kept], cost[kept]
             steps.append((run, option[kept], node[path[kept]]))
             totals[run], node = cost, np.flatnonzero(~self._is_end[run])
-            run, state, cost = run[node] + 1, state[node], cost[node]
+            run, state, cost, n_words = run[node] + 1, state[node], cost[node], n_words[kept[node]]
+        # What follows may lengthen a last run that is in doubt, and so change its readings.
+        lowest[ends[~may_be_one[np.where(self._is_plain[ends - 1], ends, ends - 1)]]] = np.inf
         chosen = np.zeros(len(self._is_end), np.int64)
         for run, option, before in reversed(steps):
             node = np.append(node, np.flatnonzero(self._is_end[run]))
@@ -347,12 +389,15 @@ class Decoder:
     def restore_all(self, tokens: list[str]) -> list[str]:
         """:meth:`restore` for many tokens, of which the new ones are decoded together."""
         self._make_room()
-        new = [each for each in tokens if each not in self._restored and _LETTER.search(each)]
-        if len(new) < _MIN_BATCH:
-            return [*map(self.restore, tokens)]
-        decoded = self._decode_all(new, known=False)
-        found = {token: words for token, (words, _, _) in zip(new, decoded)}
-        restored = [found.get(token) or self.restore(token) for token in tokens]
+        restored = [*map(self._restored.get, tokens)]
+        unseen = [(at, tokens[at]) for at, words in enumerate(restored) if words is None]
+        new = [token for _, token in unseen if token.isalpha() or _LETTER.search(token)]
+        found = {}
+        if len(new) >= _MIN_BATCH:
+            decoded = self._decode_all(new, known=False)
+            found = {token: words for token, (words, _, _) in zip(new, decoded)}
+        for at, token in unseen:
+            restored[at] = found.get(token) or self.restore(token)
         self._restored |= found
         return restored
 
@@ -372,7 +417,8 @@ class Decoder:
             elif " " in word or len(word) < _MIN_WORD_LETTERS:
                 found.append("")
             else:
-                apart = (self._cost(self.restore(each)) for each in pieces if _LETTER.search(each))
+                alone = (self.restore(each) for each in pieces if _LETTER.search(each))
+                apart = (self._cost(each) for each in alone if each != word)
                 found.append(word if cost + _IGNORED_BLANK < max(apart, default=0) else "")
         return found
 
@@ -478,7 +524,9 @@ class Decoder:
 
 def _spaced_out(words: Words) -> Iterator[tuple[int, int]]:
     """The stretches of tokens, within one text, that are one character each, perhaps repeated."""
-    is_single = np.array(pc.match_substring_regex(words.vocabulary, r"^\pP*.\pP*$"))
+    is_single = pc.utf8_length(words.vocabulary).to_numpy() == 1
+    signed = np.flatnonzero(pc.invert(pc.ascii_is_alnum(words.vocabulary)))
+    is_single[signed] = pc.match_substring_regex(words.vocabulary.take(signed), r"^\pP*.\pP*$")
     bare = pc.ascii_trim(words.vocabulary, _EDGE_SIGNS + "!(")
     doubled = np.flatnonzero(pc.equal(*(pc.utf8_slice_codeunits(bare, n, n + 1) for n in (0, 1))))
     for code, token in zip(doubled, as_strings(bare.take(doubled))):
@@ -513,27 +561,30 @@ def _doubted_starts(
     differs = np.any([np.array(pc.not_equal(each, spellings[0])) for each in spellings[1:]], axis=0)
     doubted, again = np.zeros(len(codes), bool), differs[codes]
     blank = np.full(len(differs), runs.start)
-    spelled = [*map(_Characters, spellings)]
-    states, costs = runs.read(blank, spelled[0])
+    others = [each.filter(differs) for each in spellings[1:]]
+    tokens, entries = _Characters(pa.concat_arrays([spellings[0], *others])), np.arange(len(blank))
+    states, heads = runs.read(blank, tokens.part(0, ORDER - 1), entries)
+    states, tails = runs.read(states, tokens.part(ORDER - 1), entries)
+    costs = heads + tails
     alone = costs + runs.end_costs[states]
     # Past its first characters, a token costs the same whatever stands before it.
-    has_tail = ~differs & (states >= 0) & (spelled[0].lengths >= ORDER)
-    for tokens in spelled:
-        tokens.stop_after(ORDER - 1, has_tail)
-    tails = np.zeros(len(costs))
-    tails[has_tail] = costs[has_tail] - runs.read(blank[has_tail], spelled[0], has_tail)[1]
+    has_tail = ~differs & (states >= 0) & (tokens.lengths[entries] >= ORDER)
+    tokens.stop_after(ORDER - 1, entries[has_tail])
+    tails[~has_tail] = 0
     bars = np.where(differs, runs.dearest, np.minimum(alone, runs.dearest))
     allowed = _allowances(bars[codes], tails[codes])
     limit = np.maximum(allowed[1:-1], alone[codes[:-1]] - tails[codes[1:]])
     starts = np.flatnonzero(linked[1:-1] & (again[:-1] | again[1:] | (costs[codes[:-1]] < limit)))
-    for tokens in spelled:
-        states[differs], costs[differs] = runs.read(blank[differs], tokens, differs)
-        lengths = tokens.lengths
+    for nth in range(len(spellings)):
+        if nth:
+            entries[differs] = len(blank) + (nth - 1) * differs.sum() + np.arange(differs.sum())
+            states[differs], costs[differs] = runs.read(blank[differs], tokens, entries[differs])
+        lengths = tokens.lengths[entries]
         state, cost, apart, size = (each[codes[starts]] for each in (states, costs, alone, lengths))
         at, n_pieces = starts, 1
         while len(at):
             piece = codes[at + n_pieces]
-            state, more = runs.read(state, tokens, piece)
+            state, more = runs.read(state, tokens, entries[piece])
             again[at[differs[piece]]] = True
             state = np.where(has_tail[piece] & (state >= 0), states[piece], state)
             cost += more + tails[piece]
@@ -552,10 +603,12 @@ def _doubted_starts(
 
 def _spellings(tokens: pa.Array, alone: pa.Array) -> list[pa.Array]:
     """The tokens as restored alone, as written, and with each sign as its first or last letter."""
-    bare, is_word = pc.ascii_trim(tokens, "!("), pc.match_substring_regex(alone, "^[^ ]+$")
+    bare, ended = pc.ascii_trim(tokens, "!("), pc.ascii_rtrim(tokens, "!")
+    mixed = ~np.array(pc.and_(pc.ascii_is_alpha(tokens), pc.ascii_is_alpha(alone)))
+    is_word, has_sign = np.ones(len(tokens), bool), np.zeros(len(tokens), bool)
+    is_word[mixed] = pc.match_substring_regex(alone.filter(mixed), "^[^ ]+$")
+    has_sign[mixed] = pc.match_substring_regex(ended.filter(mixed), f"[{''.join(LEETSPEAK)}]")
     spellings = [pc.if_else(is_word, alone, bare), bare]
-    ended = pc.ascii_rtrim(tokens, "!")
-    has_sign = pc.match_substring_regex(ended, f"[{''.join(LEETSPEAK)}]")
     for choice in (0, -1):
         letters = str.maketrans({sign: meant[choice] for sign, meant in LEETSPEAK.items()})
         read = [token.translate(letters) for token in as_strings(ended.filter(has_sign))]

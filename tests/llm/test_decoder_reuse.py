@@ -7,7 +7,7 @@ from itertools import batched
 import pyarrow as pa
 
 from tastekin.llm import deobfuscation
-from tastekin.llm.deobfuscation import Decoder, restore_texts
+from tastekin.llm.deobfuscation import Decoder, fit_characters, restore_texts
 
 
 def test_plain_tokens_never_reach_the_decoder(monkeypatch):
@@ -43,3 +43,26 @@ def test_many_tokens_are_decoded_together_with_the_same_result(monkeypatch):
     (together, few), (one_by_one, many) = restored(128), restored(10**9)
     assert together == one_by_one
     assert few < many / 5
+
+
+def test_pieces_that_are_clearly_two_words_are_not_extended():
+    # The words are made up for this test.
+    words = [f"{first}{last}" for first in ("slob", "tald", "nerk") for last in "aeiou"]
+    decoder = Decoder(dict(_runs_of(words * 50)))
+    cells = [(left, "|", right) for left in words for right in words]
+    found = decoder.rejoin_all([*cells, ("sl", "|", "ob"), ("sl", "oba")])
+    assert found == [None] * len(cells) + ["", "sloba"]
+
+
+def test_runs_are_counted_exactly_in_any_script(spark):
+    texts = ["a Bb,a", "", None, "?!", "Très 日本語 x😀y𝒳z9", "a\0b " + "long" * 60]
+    words = ["a", "bb", "a", "très", "日本語", "x😀y𝒳z9", "a", "b", "long" * 60]
+    documents = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert fit_characters(documents) == _runs_of(words)
+
+
+def _runs_of(words):
+    padded = [f" {word} " for word in words]
+    return Counter(
+        word[at : at + n] for word in padded for n in range(1, 6) for at in range(len(word) - n + 1)
+    )
