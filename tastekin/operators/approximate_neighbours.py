@@ -77,10 +77,11 @@ def sufficient_width(
     census = Census.of(entries)
     rate = min(sample_size / max(census.n_users, 1), 1)
     sample = entries.where(uniform("recall", "user_id") < rate)
-    true = materialize(search(sample, entries, k, census).where("similarity > 0"), "neighbours")
+    rivals = narrowed(entries, sample.select("item_id"))
+    true = materialize(search(sample, rivals, k, census).where("similarity > 0"), "neighbours")
     width = Width(2 * k + 4, 2 * k)
     while True:
-        found = _candidates(sample, entries, width).selectExpr(*_EDGE, "true AS is_found")
+        found = _candidates(sample, rivals, width).selectExpr(*_EDGE, "true AS is_found")
         surplus, variance = (
             true.join(found, _EDGE, "left")
             .groupBy("user_id")

@@ -2,7 +2,9 @@
 
 import pytest
 
-from tastekin.operators.approximate_neighbours import completed
+from tastekin.operators import neighbours
+from tastekin.operators.approximate_neighbours import Width, completed, sufficient_width
+from tastekin.operators.overlap import Overlap
 from tests.shuffles import rows_shuffled
 
 
@@ -24,3 +26,18 @@ def test_left_out_products_are_added_for_ordinary_and_busy_users(spark):
         common = ((known[user, item], known[neighbour, item]) for item in range(50))
         left_out = sum(own[2] * other[2] for own, other in common if other[3] > 1)
         assert similarity == pytest.approx(1 + left_out, abs=1e-9)
+
+
+def test_trial_searches_only_take_the_raters_of_the_sampled_users_movies(spark, monkeypatch):
+    n_partners = []
+
+    def watching(subjects, partners, *options):
+        n_partners.append(partners.count())
+        return Overlap(subjects, partners, *options)
+
+    monkeypatch.setattr(neighbours, "Overlap", watching)
+    entries = spark.range(10_000).selectExpr(
+        "id AS user_id", "id div 5 AS item_id", "1D AS unit_deviation", "1 + id % 5 AS place"
+    )
+    assert sufficient_width(entries, 3, sample_size=50) == Width(10, 6)
+    assert len(n_partners) == 2 and 0 < min(n_partners) <= max(n_partners) < 1000
