@@ -82,7 +82,8 @@ def cut_into_tiles(
     """
     spark = subjects.sparkSession
     tile_load = TILE_PRODUCTS.of(spark)
-    links = None if work else _link_sizes(subjects, partners)
+    is_mirrored = subjects.select("link").sameSemantics(partners.select("link"))
+    links = None if work else _link_sizes(subjects, partners, is_mirrored)
     n_rows, n_products, link_load = work or Workload.of(links.selectExpr(*WORKLOAD).first())
     n_shares = min(share_count(spark, n_rows, _part(tile_load)), n_rows // _MIN_TASK_ROWS + 1)
     is_light = max(n_rows, link_load, n_products / core_count(spark)) <= tile_load
@@ -92,7 +93,7 @@ def cut_into_tiles(
         layers = [_Layer(hashed, _sliced(partners, 1), n_blocks, 1)]
     else:
         subjects = materialize(subjects, "subjects")
-        links = _link_sizes(subjects, partners) if links is None else links
+        links = _link_sizes(subjects, partners, is_mirrored) if links is None else links
         layers = _measured_layers(subjects, partners, links, tile_load)
     return [_tiles(layer, task_count(spark, n_shares), same_kind) for layer in layers]
 
@@ -166,8 +167,11 @@ def _most_entries(
     return sizes.agg(F.max("n_entries")).first()[0] or 0
 
 
-def _link_sizes(subjects: DataFrame, partners: DataFrame) -> DataFrame:
-    """Per link: how many subjects and how many partners (``length``) it has."""
+def _link_sizes(subjects: DataFrame, partners: DataFrame, is_mirrored: bool) -> DataFrame:
+    """Per link: how many subjects and partners (``length``) it has. Equal sides are read once."""
+    if is_mirrored:
+        sizes = subjects.groupBy("link").agg(F.count("*").alias("n_subjects"))
+        return materialize(sizes.withColumn("length", F.col("n_subjects")), "links")
     entries = subjects.selectExpr("link", "1 AS n_subjects", "0 AS length")
     entries = entries.union(partners.selectExpr("link", "0", "1"))
     sizes = entries.groupBy("link").sum("n_subjects", "length").toDF(*entries.columns)

@@ -1,7 +1,9 @@
 """Cutting work into tiles moves only the entries that a tile needs."""
 
+from tastekin.operators import tiling
 from tastekin.operators.tiling import cut_into_tiles
 from tastekin.settings import TILE_PRODUCTS
+from tastekin.sources.scratch import materialize
 from tests.shuffles import rows_shuffled
 
 
@@ -13,3 +15,18 @@ def test_one_sliced_subject_does_not_shuffle_all_partners_again(spark, configure
     _, sliced = cut_into_tiles(subjects, partners, same_kind=False)
     assert rows_shuffled(sliced) < 10_000
     assert sum(len(row.right_partner) for row in sliced.collect()) == 20 * 50
+
+
+def test_a_table_that_meets_itself_is_counted_once(spark, monkeypatch):
+    counted = []
+
+    def watching(sizes, label):
+        counted.append((rows_shuffled(sizes), {tuple(row)[1:] for row in sizes.collect()}))
+        return materialize(sizes, label)
+
+    monkeypatch.setattr(tiling, "materialize", watching)
+    subjects = spark.range(0, 4000, 1, 4).selectExpr("id AS subject", "id % 1000 AS link")
+    partners = subjects.toDF("partner", "link")
+    cut_into_tiles(subjects, partners, same_kind=True)
+    cut_into_tiles(subjects, partners.where("partner < 1000"), same_kind=True)
+    assert counted == [(4000, {(4, 4)}), (5000, {(4, 1)})]
