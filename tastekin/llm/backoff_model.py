@@ -1,15 +1,16 @@
-"""Scoring documents under a stupid-backoff language model (Brants et al. 2007), by joins.
+"""Scoring documents under a stupid-backoff language model (Brants et al. 2007).
 
-For each order, the n-grams of all documents are partitioned by hash, summed into a count table,
-and joined to it. Each word then takes its score from the longest n-gram that was seen, and the
-scores are summed per document. No table is broadcast, sampled or pruned.
+For each order, the n-grams of all documents are partitioned by hash. Each part is summed into its
+share of the count table, and joined to it in the same sorted pass. Each word then takes its score
+from the longest n-gram that was seen, and the scores are summed per document. No table is
+broadcast, sampled or pruned.
 
 A corpus has as many n-grams as words, so three things keep the shuffles small:
 
 * Documents are grouped into blocks, and a block asks for each of its n-grams once. So even the
   commonest n-gram is no hot key.
-* The n-grams that a block has in one partition travel as one row, and are exploded after the
-  shuffle. Counts return by their slot in the block, without the n-gram.
+* The n-grams that a block has in one part travel as one row. Counts return by their slot in the
+  block, without the n-gram.
 * The orders run in turn, and the shuffle files of one are freed before the next begins.
 
 N-grams are told apart by 64-bit hashes.
@@ -27,21 +28,13 @@ from tastekin.llm.documents import text_column
 from tastekin.llm.words import as_lists, gram_hashes, map_blocks, owners, places, split_words
 from tastekin.operators.joins import union_all
 from tastekin.operators.partitioning import share_count, task_count
-from tastekin.settings import overridden
-from tastekin.sources.scratch import materialize
+from tastekin.sources.scratch import freeing_shuffles, materialize
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
-_GRAMS_PER_TASK = 2**20
-_PARTS_PER_TASK = 8
+_GRAMS_PER_PART = 2**20
 # A word that was never seen counts as if it had been seen this often.
 _UNSEEN_COUNT = 0.5
 
-_WHILE_COUNTING = {
-    # Rows dealt out by part are already together by part and n-gram.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
-
 
 def _blocks(documents: DataFrame, counted: bool, scored: bool, block_bytes: int) -> DataFrame:
     """One row for each block of documents, with their words as codes into a list of hashes."""
@@ -68,12 +61,11 @@ def _decode(block: dict) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.frombuffer(block["lengths"], np.int64)
 
 
-def _exploded_grams(blocks: DataFrame, n: int, n_tasks: int) -> DataFrame:
-    """``part, gram, block, slot, times``: each block's distinct n-grams, partitioned by ``part``.
+def _listed_grams(blocks: DataFrame, n: int, n_parts: int) -> DataFrame:
+    """``part, block, first_slot, grams, times``: each block's distinct n-grams in each ``part``.
 
     The slot is the n-gram's place among those of its block, in the order of their hashes.
     """
-    n_parts = n_tasks * _PARTS_PER_TASK
 
     def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_pylist()):
@@ -81,7 +73,7 @@ def _exploded_grams(blocks: DataFrame, n: int, n_tasks: int) -> DataFrame:
             parts, sizes = np.unique(((grams >> 32) + 2**31) * n_parts >> 32, return_counts=True)
             yield pa.record_batch(
                 {
-                    "part": parts,
+                    "part": parts.astype(np.int32),
                     "block": np.full(len(parts), block["block"]),
                     "first_slot": np.cumsum(sizes) - sizes,
                     "grams": as_lists(grams, sizes),
@@ -89,49 +81,51 @@ def _exploded_grams(blocks: DataFrame, n: int, n_tasks: int) -> DataFrame:
                 }
             )
 
-    schema = "part bigint, block bigint, first_slot bigint, grams array<bigint>, times array<int>"
-    return (
-        blocks.drop("doc_ids")
-        .mapInArrow(list_grams, schema)
-        .repartition(n_tasks, "part")
-        .selectExpr("part", "block", "first_slot", "times", "posexplode(grams) AS (at, gram)")
-        .selectExpr("part", "gram", "block", "first_slot + at AS slot", "times[at] AS times")
-    )
+    schema = "part int, block bigint, first_slot bigint, grams array<bigint>, times array<int>"
+    return blocks.drop("doc_ids").mapInArrow(list_grams, schema)
 
 
-def _as_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pack neighbouring rows ``block, slot, count`` of a block, with the steps between slots."""
-    for batch in batches:
-        block, slot = batch["block"].to_numpy(), batch["slot"].to_numpy()
-        starts = np.flatnonzero(np.diff(block, prepend=-1))
-        sizes, steps = np.diff(starts, append=len(block)), np.diff(slot, prepend=0)
-        steps[starts] = slot[starts]
-        yield pa.record_batch(
-            {
-                "block": block[starts],
-                "steps": as_lists(steps.astype(np.int32), sizes),
-                "counts": as_lists(batch["count"], sizes),
-            }
-        )
+def _totals(grams: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """For each entry of a list of n-grams, the summed ``times`` of all entries with its n-gram."""
+    order = _by_hash(grams)
+    grams = grams[order]
+    starts = np.flatnonzero(np.append(True, grams[1:] != grams[:-1]))
+    counts = np.add.reduceat(times[order], starts, dtype=np.int64)
+    totals = np.empty(len(grams), np.int64)
+    totals[order] = np.repeat(counts, np.diff(starts, append=len(grams)))
+    return totals
+
+
+def _count_part(rows: pa.Table) -> pa.Table:
+    """Per block of one part: the counts in other blocks, with the steps between their slots."""
+    grams, times = (pc.list_flatten(rows[name]).to_numpy() for name in ("grams", "times"))
+    elsewhere = _totals(grams, times) - times
+    shared = np.flatnonzero(elsewhere)
+    bounds = np.append(0, np.cumsum(pc.list_value_length(rows["grams"]).to_numpy()))
+    cuts = np.searchsorted(shared, bounds)
+    sizes = np.diff(cuts)
+    slots = shared + np.repeat(rows["first_slot"].to_numpy() - bounds[:-1], sizes)
+    steps, starts = np.diff(slots, prepend=0), cuts[:-1][sizes > 0]
+    steps[starts] = slots[starts]
+    runs = {
+        "block": rows["block"],
+        "steps": as_lists(steps.astype(np.int32), sizes),
+        "counts": as_lists(elsewhere[shared], sizes),
+    }
+    return pa.table(runs).filter(sizes > 0)
 
 
 def _corpus_counts(blocks: DataFrame, n: int, n_words: int) -> DataFrame:
     """``n, block, steps, counts``: how often other blocks have each n-gram that blocks share."""
     spark = blocks.sparkSession
-    n_shares = share_count(spark, n_words, _GRAMS_PER_TASK)
-    n_tasks = task_count(spark, n_shares)
-    grams = _exploded_grams(blocks, n, n_tasks)
-    counts = (
-        grams.groupBy("gram", "part")
-        # Reading the same columns as the join does lets both sides share one shuffle.
-        .agg(F.expr("sum(times) AS total"), F.expr("count(block, slot) AS n_blocks"))
-        .where("n_blocks > 1")
-        .hint("shuffle_hash" if n_tasks == n_shares else "merge")
+    n_parts = share_count(spark, n_words, _GRAMS_PER_PART)
+    runs = (
+        _listed_grams(blocks, n, n_parts)
+        .repartitionById(task_count(spark, n_parts), "part")
+        .groupBy("part")
+        .applyInArrow(_count_part, "block bigint, steps array<int>, counts array<bigint>")
     )
-    found = grams.join(counts, ["gram", "part"])
-    found = found.selectExpr("block", "slot", "total - times AS count")
-    runs = found.mapInArrow(_as_runs, "block bigint, steps array<int>, counts array<bigint>")
-    with overridden(spark, _WHILE_COUNTING):
+    with freeing_shuffles(spark):
         return materialize(runs, f"counts-{n}").withColumn("n", F.lit(n))
 
 
