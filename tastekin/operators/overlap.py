@@ -102,7 +102,7 @@ class Overlap:
         arrow_schema, pair_rule = to_arrow_schema(columns), self._pair_rule
 
         def reduce_tile(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            results = map(reducer, Tile(pa.Table.from_batches(rows), pair_rule).strips())
+            results = map(reducer, Tile(rows, pair_rule).strips())
             for some in batched(results, _STRIPS_PER_BATCH):
                 yield pa.record_batch([np.concatenate(parts) for parts in zip(*some)], arrow_schema)
 

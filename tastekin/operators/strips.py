@@ -4,14 +4,14 @@ A tile is worked off in strips of a few subjects. A strip's pairs exist only as
 and are reduced before the next strip starts.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tastekin.functions.ratings import DECIMALS
 
@@ -57,23 +57,44 @@ def best_per_group(
     return at[kept], place[kept]
 
 
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> dict[str, np.ndarray]:
+    """The lists of a tile laid end to end, and per link its id and the length of either side.
+
+    Values are copied out of each batch, so that it is freed and no tile is ever held twice.
+    """
+    pieces = defaultdict(list)
+    for batch in batches:
+        lists = (name for name in batch.column_names if name.startswith(("left_", "right_")))
+        columns = {name: batch[name].flatten() for name in lists} | {
+            "link": batch["link"],
+            "n_subjects": batch["left_subject"].value_lengths(),
+            "length": batch["right_partner"].value_lengths(),
+        }
+        for name, values in columns.items():
+            pieces[name].append(values.to_numpy(zero_copy_only=False).copy())
+    return {name: np.concatenate(pieces.pop(name)) for name in list(pieces)}
+
+
 class Tile:
     """The subject and partner entries of one tile, unpacked into flat arrays."""
 
-    def __init__(self, table: pa.Table, pair_rule: np.ufunc | None):
+    def __init__(self, batches: Iterable[pa.RecordBatch], pair_rule: np.ufunc | None):
+        flat = _unpacked(batches)
+
         def side(prefix: str) -> dict[str, np.ndarray]:
-            names = [name for name in table.column_names if name.startswith(prefix)]
-            return {name[len(prefix) :]: pc.list_flatten(table[name]).to_numpy() for name in names}
+            return {name[len(prefix) :]: flat[name] for name in flat if name.startswith(prefix)}
 
         self._pair_rule = pair_rule
         self.left, self.right = side("left_"), side("right_")
-        self.row, _ = pd.factorize(self.left["subject"])
-        self.column, partners = pd.factorize(self.right["partner"], sort=True)
+        # Left to itself, pandas sizes a hash table by the entries instead of the distinct ids.
+        self.row, _ = pd.factorize(self.left["subject"], size_hint=1)
+        partners = pd.Index(pa.array(self.right["partner"]).unique().sort().to_numpy())
+        self.column = partners.get_indexer(self.right["partner"])
         self.column_bits = len(partners).bit_length()
-        lengths = pc.list_value_length(table["right_partner"]).to_numpy().astype(np.int64)
-        link_of = pc.list_parent_indices(table["left_subject"]).to_numpy()
-        self.left["link"] = table["link"].to_numpy()[link_of]
-        self._length, self._start = lengths[link_of], (lengths.cumsum() - lengths)[link_of]
+        lengths, n_subjects = flat["length"].astype(np.int64), flat["n_subjects"]
+        self.left["link"] = np.repeat(flat["link"], n_subjects)
+        self._length = np.repeat(lengths, n_subjects)
+        self._start = np.repeat(lengths.cumsum() - lengths, n_subjects)
 
     def strips(self) -> Iterator["Strip"]:
         """Runs of subjects with about ``STRIP_PRODUCTS`` products each."""

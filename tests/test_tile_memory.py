@@ -1,5 +1,11 @@
 """A tile fits in a task's memory, however few links its subjects share."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
+
+from tastekin.operators.strips import Tile
 from tastekin.operators.tiling import cut_into_tiles
 
 
@@ -32,3 +38,30 @@ def test_entries_that_carry_many_columns_get_smaller_blocks(spark, configure):
     sizes = tiles.selectExpr("tile", "size(right_partner) AS n").groupBy("tile").sum("n").collect()
     assert sum(size for _, size in sizes) == 40_000
     assert max(size for _, size in sizes) <= 2000
+
+
+def test_a_tile_is_not_held_twice_while_it_is_unpacked():
+    n_batches, n_links, length, held = 40, 250, 50, []
+
+    def batches():
+        for at in range(n_batches):
+            held.append(pa.total_allocated_bytes())
+            yield pa.record_batch(
+                {
+                    "link": np.arange(n_links) + at * n_links,
+                    "left_subject": [[-1 - at]] * n_links,
+                    "right_partner": [list(range(length))] * n_links,
+                    "right_weight": [[0.5] * length] * n_links,
+                }
+            )
+
+    tracemalloc.start()
+    try:
+        tile = Tile(batches(), np.not_equal)
+        peak = tracemalloc.get_traced_memory()[1] + max(held) - held[0]
+    finally:
+        tracemalloc.stop()
+    n_entries = n_batches * n_links * length
+    assert sum(strip.n_common.sum() for strip in tile.strips()) == n_entries
+    # Partner, weight and column take eight bytes each.
+    assert peak < 28 * n_entries
