@@ -229,7 +229,9 @@ def _tiles(layer: _Layer, n_tasks: int, same_kind: bool) -> DataFrame:
         packed(layer.partners, "slice", "right_").hint("merge"), list(layer.keys)
     )
     if same_kind:
-        rows = rows.where("size(right_partner) > 1 OR left_subject != right_partner")
+        # A subject is listed twice under a link that it both has and asks about.
+        has_others = "array_distinct(left_subject) != right_partner"
+        rows = rows.where(f"size(right_partner) > 1 OR {has_others}")
     if "left_asked" in rows.columns:
         rows = _without_unread_values(rows)
     rows = rows.selectExpr(f"block * {layer.n_slices} + slice AS tile", "*")
