@@ -2,26 +2,28 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
-from itertools import product
+from functools import reduce
+from itertools import accumulate, product, starmap
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastekin.concurrency import together
-from tastekin.functions.hashing import bucket
+from tastekin.functions.hashing import bucket, uniform
 from tastekin.functions.ratings import MID_RATING, clipped, mean_absolute_error
 from tastekin.learning.inner_products import best_inner_products
+from tastekin.learning.least_squares import alternating_least_squares
 from tastekin.operators.alternating import biases
 from tastekin.operators.cleaning import hold_out
-from tastekin.operators.joins import lookup, union_all
-from tastekin.operators.partitioning import share_count
+from tastekin.operators.joins import lookup
+from tastekin.operators.locality import communities, lined_up
+from tastekin.operators.partitioning import deal_tiles, share_count
 from tastekin.operators.ranking import mark_best, running_totals
-from tastekin.settings import HOT_KEY_ROWS
+from tastekin.settings import HOT_KEY_ROWS, TILE_RATINGS
 from tastekin.sources.scratch import materialize
 
-_RATINGS_PER_BLOCK = 5_000_000
+# The starting factors are drawn in one random stream for about this many ratings.
+_RATINGS_PER_STREAM = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,13 @@ class FactorSettings:
     passes: int = 6
 
 
+def _stars(overall: DataFrame, user_factors: str, item_factors: str) -> Column:
+    offset = F.expr(f"""
+        coalesce(user_bias, 0) + coalesce(item_bias, 0) + coalesce(aggregate(
+            zip_with({user_factors}, {item_factors}, (p, q) -> p * q), 0D, (a, b) -> a + b), 0)""")
+    return clipped(overall.scalar() + offset)
+
+
 @dataclass(frozen=True)
 class FactorModel:
     """``keys`` has ``side, key_id, bias, factors``; ``overall`` is one row with ``global_mean``."""
@@ -51,10 +60,7 @@ class FactorModel:
         """Add a ``prediction`` on the star scale. What is unseen has no bias and no factors."""
         known = lookup(rows, self._side("user"), "user_id", "left")
         known = lookup(known, self._side("item"), "item_id", "left")
-        offset = F.expr("""
-            coalesce(user_bias, 0) + coalesce(item_bias, 0) + coalesce(aggregate(
-                zip_with(user_factors, item_factors, (p, q) -> p * q), 0D, (a, b) -> a + b), 0)""")
-        prediction = clipped(self.overall.scalar() + offset)
+        prediction = _stars(self.overall, "user_factors", "item_factors")
         return known.select(*rows.columns, prediction.alias("prediction"))
 
     def recommend(self, users: DataFrame, movies: DataFrame, rated: DataFrame, n: int) -> DataFrame:
@@ -74,56 +80,151 @@ class FactorModel:
         return best.select("user_id", "rank", "item_id", prediction.alias("prediction"))
 
 
+def _users_in_line(ratings: DataFrame, keys: DataFrame, n_ratings: int) -> DataFrame:
+    """The users of the ``keys``, lined up by community with ``load_before`` ratings before each."""
+    users = keys.where("side = 'user'").withColumnRenamed("key_id", "user_id")
+    if n_ratings <= TILE_RATINGS.of(ratings.sparkSession):
+        anywhere = uniform("line", "user_id") * (n_ratings - F.col("n_ratings"))
+        return users.withColumn("load_before", F.floor(anywhere))
+    links = keys.where("side = 'item'").selectExpr("key_id AS link", "n_ratings AS length")
+    found = communities(ratings.selectExpr("user_id AS subject", "item_id AS link"), links)
+    users = users.selectExpr("*", "user_id AS subject", "n_ratings AS load")
+    return lined_up(users.join(found.select("subject", "community"), "subject"))
+
+
+def _packed(ratings: DataFrame, *node: str) -> DataFrame:
+    lists = (F.collect_list(name).alias(f"{name}s") for name in ("other", "offset", "reader"))
+    return ratings.groupBy(*node).agg(*lists)
+
+
 class FactorTraining:
-    """Ratings made ready for any number of ALS fits: biases removed, ids turned into node numbers.
+    """Ratings made ready for any number of ALS fits: with biases, packed per node, cut into tiles.
 
     ALS solves for each node in one place. A hot user or movie is therefore trained as several
-    nodes, each with a share of the ratings, and gets the mean of their factors.
+    nodes, each with a share of the ratings, and gets the mean of their factors. Users of the same
+    movies get the same tile and a movie that of its raters, so that few factors have to travel.
     """
 
     def __init__(self, ratings: DataFrame):
-        max_per_node = HOT_KEY_ROWS.of(ratings.sparkSession)
+        spark = ratings.sparkSession
         ratings = materialize(ratings, "ratings")
         self._n_ratings, mean = ratings.agg(F.count("*"), F.avg("rating")).first()
+        self._n_tiles = share_count(spark, self._n_ratings, TILE_RATINGS.of(spark))
         self._overall = ratings.selectExpr(f"coalesce(avg(rating), {MID_RATING}D) AS global_mean")
         keys = materialize(biases(ratings, passes=2, shrinkage=3.0), "biases")
-        keys = keys.withColumn("n_nodes", F.ceil(F.col("n_ratings") / max_per_node))
+        keys = keys.withColumn("n_nodes", F.ceil(F.col("n_ratings") / HOT_KEY_ROWS.of(spark)))
         keys = running_totals(keys, ["side", "key_id"], last_node=F.col("n_nodes"))
-        self._keys = materialize(keys, "nodes")
-        residuals = ratings.withColumn("residual", F.col("rating") - (mean or MID_RATING))
-        for side, other in (("user", "item"), ("item", "user")):
-            nodes = self._keys.where(f"side = '{side}'").withColumnRenamed("key_id", f"{side}_id")
-            node = F.col("last_node") - bucket(f"{other}_id", F.col("n_nodes"))
-            residuals = (
-                lookup(residuals, nodes, f"{side}_id")
-                .withColumns({side: node, "residual": F.expr("residual - bias")})
-                .select(*residuals.columns, side)
-            )
-        self._residuals = materialize(residuals.select("user", "item", "residual"), "residuals")
+        keys = materialize(keys, "nodes")
+        numbers = "sequence(int(last_node), int(last_node - n_nodes + 1))"
+        self._nodes = keys.selectExpr(
+            "side", "key_id", "bias", "n_nodes", f"posexplode({numbers}) AS (share, node)"
+        )
+        offsets = ratings.withColumn("offset", F.col("rating") - (mean or MID_RATING))
+        self._items = self._by_item(offsets, keys)
 
-    def fit(self, settings: FactorSettings) -> FactorModel:
+    def _by_item(self, ratings: DataFrame, keys: DataFrame) -> DataFrame:
+        """The movies' nodes, whose ``readers`` has a tile for each rating."""
+        rows = lookup(ratings, _users_in_line(ratings, keys, self._n_ratings), "user_id")
+        position = "load_before + share * n_ratings div n_nodes"
+        rows = rows.withColumn("share", bucket("item_id", F.col("n_nodes"))).selectExpr(
+            "user_id",
+            "item_id AS key_id",
+            "int(last_node - share) AS other",
+            "offset",
+            f"int(({position}) * {self._n_tiles} div {self._n_ratings}) AS reader",
+        )
+        hot = keys.where("side = 'item' AND n_nodes > 1").select("key_id", "n_nodes")
+        rows = rows.join(F.broadcast(hot), "key_id", "left").fillna(1, ["n_nodes"])
+        rows = rows.withColumn("share", bucket("user_id", F.col("n_nodes")))
+        node = ["key_id", "share"]
+        items = _packed(rows.repartition(*node), *node)
+        items = items.join(self._nodes.where("side = 'item'"), node).drop("side", "share")
+        # A vote of three random raters finds a movie's community, and fills tiles about evenly.
+        one, two, three = (f"readers[pmod(hash(node, {at}), size(readers))]" for at in range(3))
+        tile = F.expr(f"if({two} = {three}, {two}, {one})")
+        return materialize(items, "item-ratings").withColumn("tile", tile)
+
+    def _by_user(self) -> DataFrame:
+        each_rating = "inline(arrays_zip(others, readers, offsets))"
+        rows = self._items.selectExpr("node", "tile", each_rating)
+        rows = rows.toDF("other", "reader", "node", "tile", "offset").repartition("node")
+        nodes = self._nodes.where("side = 'user'").drop("side", "share")
+        return _packed(rows, "node", "tile").join(nodes, "node")
+
+    def _start(self, sizes: Sequence[int]) -> DataFrame:
+        """``node, factors``: the seeded random vectors of MLlib's ALS, end to end for all sizes."""
+        n_streams = share_count(self._nodes.sparkSession, self._n_ratings, _RATINGS_PER_STREAM)
+        users = self._nodes.where("side = 'user'")
+        users = users.selectExpr("node AS user", "node AS item", "0 AS rating")
+
+        def drawn(size: int) -> DataFrame:
+            unfitted = ALS(rank=size, maxIter=0, seed=1).setNumBlocks(n_streams).fit(users)
+            return unfitted.userFactors.toDF("node", f"start_{size}")
+
+        each = reduce(lambda first, second: first.join(second, "node"), map(drawn, set(sizes)))
+        return each.select("node", F.concat(*(f"start_{size}" for size in sizes)).alias("factors"))
+
+    def _fitted(self, grid: Sequence[FactorSettings]) -> DataFrame:
+        """``side, key_id, bias, factors, tile``, with the factors of all settings end to end."""
+        passes, *other_passes = {settings.passes for settings in grid}
+        if other_passes or passes < 1:
+            raise ValueError("all settings need the same number of passes, and at least one")
+        if any(settings.regularisation < 0 for settings in grid):
+            raise ValueError("the regularisation must not be negative")
+        key, sizes = ("side", "key_id", "bias"), [settings.n_factors for settings in grid]
         if not self._n_ratings:
-            nothing = self._keys.selectExpr("side", "key_id", "bias", "array(0D) AS factors")
-            return FactorModel(nothing, self._overall)
-        n_blocks = share_count(self._keys.sparkSession, self._n_ratings, _RATINGS_PER_BLOCK)
-        solved = ALS(
-            rank=settings.n_factors,
-            regParam=settings.regularisation,
-            maxIter=settings.passes,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
-            ratingCol="residual",
-            seed=1,
-        ).fit(self._residuals)
-        means = ", ".join(f"avg(features[{j}])" for j in range(settings.n_factors))
-        nodes = F.expr("explode(sequence(last_node - n_nodes + 1, last_node))")
-        keys = (
-            self._keys.withColumn("id", nodes)
-            .join(solved.userFactors.union(solved.itemFactors), "id")
-            .groupBy("side", "key_id", "bias")
-            .agg(F.expr(f"array({means}) AS factors"))
+            return self._nodes.selectExpr(*key, "array(0D) AS factors", "0 AS tile")
+        sides = self._by_user().join(self._start(sizes), "node"), self._items
+        sides = (side.withColumn("readers", F.array_distinct("readers")) for side in sides)
+        ridges = [(settings.n_factors, settings.regularisation) for settings in grid]
+        nodes = alternating_least_squares(*sides, self._n_tiles, ridges, passes)
+        means = F.array(*(F.avg(F.col("factors")[at]) for at in range(sum(sizes))))
+        hot = nodes.where("n_nodes > 1").groupBy(*key)
+        hot = hot.agg(means.alias("factors"), F.min("tile").alias("tile"))
+        doubles = F.col("factors").cast("array<double>")
+        whole = nodes.where("n_nodes = 1").select(*key, doubles, "tile")
+        return whole.union(materialize(hot, "factors"))
+
+    def fit(self, settings: FactorSettings) -> FactorModel:
+        return FactorModel(self._fitted([settings]).drop("tile"), self._overall)
+
+    def predict_with_each(self, grid: Sequence[FactorSettings], rows: DataFrame) -> DataFrame:
+        """Fit all settings in the same passes, and add ``prediction_0, prediction_1, ...``.
+
+        Rows, sorted by user, take that user's factors to their movie's tile. Most of a user's go to
+        the same, so the shuffle compresses the repeats. A movie with many rows uses several tiles.
+        """
+        keys, sizes = self._fitted(grid), [settings.n_factors for settings in grid]
+        users, items = (
+            keys.where(f"side = '{side}'")
+            .drop("side")
+            .toDF(f"{side}_id", f"{side}_bias", f"{side}_factors", "home")
+            for side in ("user", "item")
+        )
+        copies = F.ceil(F.count("*") / HOT_KEY_ROWS.of(rows.sparkSession)).cast("int")
+        asked = rows.groupBy("item_id").agg(copies.alias("copies"))
+        asked = asked.join(items.select("item_id", "home"), "item_id", "left")
+        home = F.coalesce("home", bucket("item_id", self._n_tiles))
+        asked = materialize(asked.withColumn("home", home), "homes")
+
+        def dealt(frame: DataFrame, copy: Column) -> DataFrame:
+            frame = frame.withColumn("tile", (F.col("home") + copy) % self._n_tiles)
+            return deal_tiles(frame.drop("home", "copies", "copy"), self._n_tiles)
+
+        known = lookup(rows, asked, "item_id", "left")
+        known = lookup(known, users.drop("home").hint("merge"), "user_id", "left")
+        items = items.join(F.broadcast(asked.where("copies > 1").drop("home")), "item_id", "left")
+        items = items.selectExpr("*", "explode(sequence(0, coalesce(copies, 1) - 1)) AS copy")
+        known = dealt(known, bucket("user_id", F.col("copies"))).join(
+            dealt(items, F.col("copy")), ["tile", "item_id"], "left"
         )
-        return FactorModel(materialize(keys, "factors"), self._overall)
+
+        def stars(at: int, start: int, size: int) -> Column:
+            own = (f"slice({side}_factors, {start}, {size})" for side in ("user", "item"))
+            return _stars(self._overall, *own).alias(f"prediction_{at}")
+
+        starts = accumulate(sizes, initial=1)
+        return known.select(*rows.columns, *map(stars, range(len(grid)), starts, sizes))
 
 
 def tune_factors(
@@ -140,10 +241,11 @@ def tune_factors(
     rows = validation.selectExpr(*columns, "true AS is_validation").union(
         test.selectExpr(*columns, "false")
     )
+    grid = [FactorSettings(*setting) for setting in product(sizes, regularisations)]
 
-    def trial(settings: FactorSettings) -> DataFrame:
-        is_validation, prediction = F.col("is_validation"), F.col("prediction")
-        return training.fit(settings).predict(rows).select(
+    def trial(at: int, settings: FactorSettings) -> Column:
+        is_validation, prediction = F.col("is_validation"), F.col(f"prediction_{at}")
+        return F.struct(
             F.lit(settings.n_factors).alias("n_factors"),
             F.lit(settings.regularisation).alias("regularisation"),
             F.count_if(is_validation).alias("n_validation"),
@@ -151,6 +253,6 @@ def tune_factors(
             mean_absolute_error(F.when(~is_validation, prediction)).alias("test_mae"),
         )
 
-    grid = [partial(trial, FactorSettings(*setting)) for setting in product(sizes, regularisations)]
-    trials = union_all(together(train.sparkSession, *grid))
+    each = F.array(*starmap(trial, enumerate(grid))).alias("trials")
+    trials = training.predict_with_each(grid, rows).agg(each).select(F.inline("trials"))
     return mark_best(trials, "validation_mae", "n_factors", "regularisation")

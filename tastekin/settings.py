@@ -28,6 +28,9 @@ TILE_PRODUCTS = Setting("spark.tastekin.tileProducts", 2**24)
 # Entries of subjects and partners in one such tile. A task needs about 80 bytes for each.
 TILE_ENTRIES = Setting("spark.tastekin.tileEntries", 2**21)
 
+# Ratings in one tile of a factor model's training.
+TILE_RATINGS = Setting("spark.tastekin.tileRatings", 2**19)
+
 # Pairs of a follower and a movie up to which one neighbour's support is scored in full.
 NEIGHBOUR_FAN_OUT = Setting("spark.tastekin.neighbourFanOut", 2**28)
 
